@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
-from tickloom.schemas import LAKE_COLUMNS, TICK_ORDER
-from tickloom.sources.lake import COMPACTED_UNTIL, LAKE_PARTITIONS, compacted_ticks, uncompacted_ticks
+from tickloom.schemas import TICK_ORDER
+from tickloom.sources.lake import COMPACTED_UNTIL, LAKE_PARTITIONS, STORED_COLUMNS, compacted_ticks, uncompacted_ticks
 from tickloom.sources.stored import Load
 from tickloom.workspace import materialize
 
@@ -49,10 +49,10 @@ def compact_lake(
 
     file_number = F.pmod(F.xxhash64(*TICK_ORDER), F.ceil(F.col("count") / rows_per_file))
     files = (
-        rows.select(*LAKE_COLUMNS, folder)
+        rows.select(*STORED_COLUMNS, folder)
         .join(sizes, "folder")
         .repartition("folder", file_number)
-        .select(*LAKE_COLUMNS)
+        .select(*STORED_COLUMNS)
         .sortWithinPartitions(*LAKE_PARTITIONS, *TICK_ORDER)
     )
     compacted.replace_partitions(files, Load(COMPACTED_UNTIL, newest), check_counts)

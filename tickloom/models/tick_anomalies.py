@@ -20,8 +20,8 @@ _BASELINE_TICKS = 3
 # The distance within which 99.9% of a four-dimensional Gaussian lies.
 _NORMAL_DISTANCE = 4.3
 
-# Added to each variance, so that measures which always agree do not make every difference infinite.
-_RIDGE = 0.01
+# Keeps measures that always agree from making every difference between them infinitely odd.
+_SMALLEST_VARIANCE = 0.01
 
 
 def learned_tick_anomalies(ticks: DataFrame, threshold: float = 10.0, passes: int = 2) -> DataFrame:
@@ -34,12 +34,12 @@ def learned_tick_anomalies(ticks: DataFrame, threshold: float = 10.0, passes: in
     """
     jumps = materialize(Series.of(ticks).trailing(_BASELINE_TICKS, _add_jumps).result().select(*PRICE_POINT, *_JUMPS))
     scaled = _scale_by_coin(jumps)
-    distance = _mahalanobis(np.zeros(len(_JUMPS)), np.eye(len(_JUMPS)))
+    scored = _with_scores(scaled, np.zeros(len(_JUMPS)), np.eye(len(_JUMPS)))
     for _ in range(passes):
-        distance = _mahalanobis(*_fit_gaussian(scaled.where(distance <= _NORMAL_DISTANCE)))
+        scored = _with_scores(scaled, *_fit_gaussian(scored.where(F.col("anomaly_score") <= _NORMAL_DISTANCE)))
     sizes = [F.struct(F.abs(jump).alias("size"), F.lit(name).alias("name")) for name, jump in zip(MEASURES, _JUMPS)]
     largest = F.greatest(*sizes)
-    return scaled.withColumn("anomaly_score", distance).select(
+    return scored.select(
         *PRICE_POINT,
         "anomaly_score",
         (F.col("anomaly_score") > threshold).alias("is_anomaly"),
@@ -62,23 +62,29 @@ def _add_jumps(ticks: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _scale_by_coin(jumps: DataFrame) -> DataFrame:
-    """Jumps in units of the size that 68% of the coin's jumps stay within; unknown jumps are 0."""
+    """Jumps in units of the size that 68% of the coin's jumps stay within."""
     # Sizes are binned on a log scale, which makes the exact percentile small to compute and the same on every run.
     usual = [F.exp(F.percentile(F.round(F.log(F.abs(jump)), 1), 0.68)).alias(f"usual_{jump}") for jump in _JUMPS]
-    scaled = {jump: F.coalesce(F.try_divide(jump, f"usual_{jump}"), F.lit(0.0)) for jump in _JUMPS}
+    scaled = {jump: F.try_divide(jump, f"usual_{jump}") for jump in _JUMPS}
     return jumps.join(materialize(jumps.groupBy("coin").agg(*usual)), "coin").withColumns(scaled)
 
 
 def _fit_gaussian(normal: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance of the jumps, each entry over the ticks that have its measures."""
     covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(_JUMPS, 2)]
     fitted = np.nan_to_num(np.array(normal.agg(*map(F.avg, _JUMPS), *covariances).first(), dtype=float)).round(6)
     upper = np.zeros((len(_JUMPS), len(_JUMPS)))
     upper[np.triu_indices(len(_JUMPS))] = fitted[len(_JUMPS) :]
-    return fitted[: len(_JUMPS)], upper + np.triu(upper, 1).T + _RIDGE * np.eye(len(_JUMPS))
-
-
-def _mahalanobis(mean: np.ndarray, covariance: np.ndarray) -> Column:
-    centred = [F.col(jump) - float(centre) for jump, centre in zip(_JUMPS, mean)]
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = [sum(float(weight) * value for weight, value in zip(row, centred) if weight) for row in whitening]
-    return F.sqrt(sum(axis * axis for axis in axes))
+    variances, axes = np.linalg.eigh(upper, UPLO="U")
+    return fitted[: len(_JUMPS)], (axes * np.maximum(variances, _SMALLEST_VARIANCE)) @ axes.T
+
+
+def _with_scores(jumps: DataFrame, mean: np.ndarray, covariance: np.ndarray) -> DataFrame:
+    """Add the Mahalanobis distance, summed from what each measure adds to those before it. A missing one adds 0."""
+    surprises = []
+    for jump, centre, weights in zip(_JUMPS, mean.tolist(), np.linalg.cholesky(covariance).tolist()):
+        expected = sum((weight * earlier for weight, earlier in zip(weights, surprises)), F.lit(centre))
+        surprise = (F.col(jump) - expected) / weights[len(surprises)]
+        jumps = jumps.withColumn(f"{jump}_surprise", F.coalesce(surprise, F.lit(0.0)))
+        surprises.append(F.col(f"{jump}_surprise"))
+    return jumps.withColumn("anomaly_score", F.sqrt(sum(surprise * surprise for surprise in surprises)))

@@ -20,6 +20,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows behind a step that the optimizer does not look through.
+
+    Later filters then read the computed columns, instead of each getting its own copy of their expressions.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def columns_ddl(rows: DataFrame) -> str:
     """The names and types of the columns as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

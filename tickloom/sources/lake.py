@@ -18,10 +18,23 @@ LAKE_PARTITIONS = ("date", "coin")
 # The load whose number is the modification time, in microseconds, up to which appended files are compacted.
 COMPACTED_UNTIL = "appended files"
 
+# A coin that no folder can be named after would fail its batch again and again, and so halt ingest. Such
+# coins share one folder, and their rows carry the name in the column ``odd_coin``.
+STORED_COLUMNS = (*LAKE_COLUMNS, "odd_coin")
+_STORED_SCHEMA = f"{LAKE_SCHEMA}, odd_coin string"
+_ODD_COINS = "__odd__"
+_MAX_FOLDER_BYTES = 250
+_ESCAPED_IN_FOLDER_NAMES = r"[\p{Cntrl}\p{Punct}&&[^-_.]]"
+
 
 def arrange_for_lake(ticks: DataFrame) -> DataFrame:
-    """The lake's columns of cleaned ticks, grouped so that a write adds few files to each folder."""
-    return group_into_files(ticks.select(*LAKE_COLUMNS), LAKE_PARTITIONS)
+    """Cleaned ticks as the lake stores them, grouped so that a write adds few files to each folder."""
+    coin = F.col("coin")
+    folder_bytes = F.octet_length(coin) + 2 * F.regexp_count(coin, F.lit(_ESCAPED_IN_FOLDER_NAMES))
+    too_long = (F.octet_length(coin) > _MAX_FOLDER_BYTES // 3) & (folder_bytes > _MAX_FOLDER_BYTES)
+    is_odd = too_long | coin.startswith("__") | coin.contains("\0")
+    filed = {"coin": F.when(is_odd, _ODD_COINS).otherwise(coin), "odd_coin": F.when(is_odd, coin)}
+    return group_into_files(ticks.withColumns(filed).select(*STORED_COLUMNS), LAKE_PARTITIONS)
 
 
 def write_lake(ticks: DataFrame, path: str) -> None:
@@ -35,8 +48,12 @@ def write_lake(ticks: DataFrame, path: str) -> None:
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The lake's ticks, with ``date`` and ``coin`` taken from the folder names. A missing lake is empty."""
     compacted = compacted_ticks(spark, path)
-    recent = uncompacted_ticks(spark, path, compacted).select(*LAKE_COLUMNS)
-    return recent.unionByName(compacted.read()) if compacted.exists else recent
+    stored = uncompacted_ticks(spark, path, compacted).select(*STORED_COLUMNS)
+    if compacted.exists:
+        stored = stored.unionByName(compacted.read())
+    # Two scans rather than one expression, so that conditions on the coin still choose among the folders.
+    odd = stored.where(F.col("coin") == _ODD_COINS).withColumn("coin", F.col("odd_coin"))
+    return stored.where(~F.col("coin").eqNullSafe(_ODD_COINS)).unionByName(odd).select(*LAKE_COLUMNS)
 
 
 def compacted_ticks(spark: SparkSession, path: str) -> StoredTable:
@@ -47,9 +64,9 @@ def compacted_ticks(spark: SparkSession, path: str) -> StoredTable:
 def uncompacted_ticks(spark: SparkSession, path: str, compacted: StoredTable) -> DataFrame:
     """The rows of the appended files that ``compacted`` does not cover, with the time each was ``written_at``."""
     if not StoragePath(spark, path).exists():
-        return empty_frame(spark, f"{LAKE_SCHEMA}, written_at bigint")
+        return empty_frame(spark, f"{_STORED_SCHEMA}, written_at bigint")
     # The schema keeps a coin such as 007 from being read as a number.
-    appended = spark.read.schema(LAKE_SCHEMA).parquet(path).withColumn("written_at", _written_at())
+    appended = spark.read.schema(_STORED_SCHEMA).parquet(path).withColumn("written_at", _written_at())
     covered = compacted.last_load(COMPACTED_UNTIL)
     return appended if covered is None else appended.where(F.col("written_at") > covered)
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.frames import fenced
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -35,7 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions in the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Spark 4.1 fails to cache a stream's batch that is sorted by a column it no longer has; the fence hides the order.
+    rows = fenced(rows).persist()
     try:
         yield rows
     finally:
