@@ -11,12 +11,11 @@ from tickloom.session import get_spark, override_settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # An awkward zone, with daylight saving, shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

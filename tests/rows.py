@@ -89,3 +89,9 @@ def trade(seq: int, kind: str, amount: float, price: float, coin: str | None = "
     """One trade of account 1."""
     figures = {"amount": float(amount), "price": float(price), "total_usd": float(amount * price)}
     return {"account_id": 1, "seq": seq, "timestamp": START, "coin": coin, "type": kind, **figures, **fields}
+
+
+def listing(response_id: int, posts: Sequence, polled_at: datetime = START, status: int | None = 200) -> dict:
+    """One forum response that lists these posts."""
+    body = json.dumps({"data": {"children": [{"data": post} for post in posts]}})
+    return {"response_id": response_id, "coin": "alpha", "polled_at": polled_at, "status": status, "body": body}

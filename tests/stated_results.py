@@ -23,6 +23,7 @@ STATED_RESULTS = {
     market.high_change_coins: market_sql.HIGH_CHANGE_COINS,
     market.sentiment_price_corr: market_sql.SENTIMENT_PRICE_CORR,
     market.sentiment_price_by_coin: market_sql.SENTIMENT_PRICE_BY_COIN,
+    market.sentiment_scatter: market_sql.SENTIMENT_SCATTER,
     market.list_coins: market_sql.LIST_COINS,
     market.coin_history: market_sql.COIN_HISTORY,
     market.latest_price: market_sql.LATEST_PRICE,
@@ -53,6 +54,7 @@ STATED_RESULTS = {
     indicators.price_anomalies: indicators_sql.PRICE_ANOMALIES,
     indicators.trade_alerts: indicators_sql.TRADE_ALERTS,
     indicators.indicator_crossovers: indicators_sql.INDICATOR_CROSSOVERS,
+    indicators.crossover_returns: indicators_sql.CROSSOVER_RETURNS,
     indicators.bollinger_breakouts: indicators_sql.BOLLINGER_BREAKOUTS,
     indicators.rsi_signal_outcomes: indicators_sql.RSI_SIGNAL_OUTCOMES,
     indicators.trailing_24h_stats: indicators_sql.TRAILING_24H_STATS,
@@ -82,6 +84,7 @@ STATED_RESULTS = {
     accounts.daily_equity: accounts_sql.DAILY_EQUITY,
     accounts.coin_exposure: accounts_sql.COIN_EXPOSURE,
     accounts.price_trades_asof: accounts_sql.TRADES_AT_MARKET_PRICE,
+    accounts.trade_slippage: accounts_sql.TRADE_SLIPPAGE,
     accounts.audit_ledger: accounts_sql.LEDGER_AUDIT,
     accounts.realized_pnl: accounts_sql.REALIZED_PNL,
     accounts.recent_trades: accounts_sql.RECENT_TRADES,
@@ -113,6 +116,7 @@ STATED_RESULTS = {
     streams.stream_indicators: streams_sql.LIVE_INDICATORS,
     streams.stream_trade_alerts: streams_sql.LIVE_ALERTS,
     streams.stream_rollups: streams_sql.LIVE_ROLLUPS,
+    streams.stream_candles: streams_sql.CLOSED_CANDLES,
     streams.stream_latest_prices: streams_sql.PRICE_BOARD,
     streams.stream_consensus_price: streams_sql.POLL_PRICES,
     streams.stream_post_sentiment: streams_sql.HOURLY_SENTIMENT,

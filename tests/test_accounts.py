@@ -26,7 +26,8 @@ def order(seq, limit_price=None, timestamp=START, kind="BUY_LIMIT"):
 def test_a_portfolio_after_a_buy_and_a_sale(spark):
     buy, sale = trade(1, "BUY", 0.02, 50_000), trade(2, "SELL", 0.01, 60_000)
     ignored = [trade(3, "buy", 1, 1), trade(4, "BUY", NAN, 1), trade(5, "SELL", 1, INF), {**buy, "account_id": 9}]
-    books = (table(spark, "trades", [buy, buy, sale, *ignored]), opened(spark, NAN, 0.0), ticks(spark, prices([55_000])))
+    trades = table(spark, "trades", [buy, buy, sale, *ignored])
+    books = (trades, opened(spark, NAN, 0.0), ticks(spark, prices([55_000])))
     traded, idle = portfolio.portfolio_summary(*books).orderBy("account_id").collect()
     assert traded[1:] == approx((99_600, 550, 100_150, 150, 0.15))
     assert idle[1:] == (0, 0, 0, 0, 0)
@@ -64,6 +65,12 @@ def test_the_account_panel_spells_out_each_accounts_profit(spark, data_root):
             assert row["pnl_class"] == ("profit" if profit > 0 else "loss" if profit < 0 else "neutral")
 
 
+def test_slippage_is_positive_where_an_account_did_worse_than_the_market(spark):
+    rows = [trade(1, "BUY", 2, 101), trade(2, "SELL", 1, 90), trade(3, "BUY", 1, 1, timestamp=at(seconds=-1))]
+    result = portfolio.trade_slippage(table(spark, "trades", rows), ticks(spark, prices([100, 500])))
+    assert result.first() == approx((1, 2, 1, 0.055, 12))
+
+
 def test_equal_returns_share_a_rank(spark, any_chunks):
     gains = [5.0] * 150 + [1.00001, 1.00002] + [0.0] * 100 + [9.0]
     rows = [trade(1, "SELL", 1, gain, None, account_id=index) for index, gain in enumerate(gains, 1)]
@@ -105,8 +112,9 @@ def test_the_equity_curve_carries_earlier_trades_and_prices(spark):
     rows = [trade(1, "BUY", 2, 10, timestamp=at(days=-5)), trade(2, "SELL", 1, 30, timestamp=at(days=2))]
     rows.append(trade(3, "SELL", 1, 99, timestamp=at(days=3)))
     known = ticks(spark, [tick(11.0, at(days=-9)), tick(20.0, at(days=1)), tick(99.0, at(days=3))])
-    curve = portfolio.daily_equity(table(spark, "trades", rows), opened(spark, 100.0), known, START.date(), at(days=2).date())
-    assert [row[2:] for row in curve.orderBy("date").collect()] == [(80, 22, 102, 2), (80, 40, 120, 20), (110, 20, 130, 30)]
+    books = (table(spark, "trades", rows), opened(spark, 100.0), known)
+    curve = portfolio.daily_equity(*books, START.date(), at(days=2).date()).orderBy("date")
+    assert [row[2:] for row in curve.collect()] == [(80, 22, 102, 2), (80, 40, 120, 20), (110, 20, 130, 30)]
 
 
 def test_copies_do_not_crowd_out_recent_trades(spark):
@@ -117,7 +125,8 @@ def test_copies_do_not_crowd_out_recent_trades(spark):
 
 
 def test_only_orders_after_the_last_cancel_are_open(spark):
-    events = [order(1, 1.0, at(days=1)), order(2, kind="CANCEL_ALL"), *[order(3, 40_000.0)] * 2, order(4, 0.0), order(5, INF)]
+    events = [order(1, 1.0, at(days=1)), order(2, kind="CANCEL_ALL")]
+    events += [order(3, 40_000.0), order(3, 40_000.0), order(4, 0.0), order(5, INF)]
     assert column(orders.open_orders(table(spark, "order_events", events)), "amount") == [0.025, None, None]
 
 
@@ -130,7 +139,7 @@ def test_a_touch_lies_strictly_between_placing_and_cancelling(spark):
 def test_trader_estimates_are_close_to_the_exact_counts(spark):
     generator, days = random.Random(6), (0, 1, 6, 7, 20)
     traders = {day: generator.sample(range(40_000), 3 if day == 20 else 9000) for day in days}
-    rows = [trade(day, "BUY", 1, 1, account_id=account, timestamp=at(days=day)) for day in days for account in traders[day]]
+    rows = [trade(day, "BUY", 1, 1, account_id=one, timestamp=at(days=day)) for day in days for one in traders[day]]
     estimates = ledger.active_traders(table(spark, "trades", rows + rows[:999] + [trade(99, "BUY", 1, 1, None)]))
     weekly = [len({account for other in days if 0 <= day - other < 7 for account in traders[other]}) for day in days]
     assert column(estimates, "traders_1d", "date") == approx([len(traders[day]) for day in days], rel=0.03)

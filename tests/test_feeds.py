@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.compare import column
-from tests.rows import LEXICON, START, at, records, table, tick, ticks
+from tests.rows import LEXICON, START, at, listing, records, table, tick, ticks
 from tickloom.functions.text import rsi_zone, sentiment_label
 from tickloom.operators import listings, quotes, sentiment
 from tickloom.operators.rule_sentiment import full_rule_sentiment
@@ -23,13 +23,8 @@ def price_responses(spark, answers):
     return table(spark, "price_responses", [{"response_id": index, **row} for index, row in enumerate(rows)])
 
 
-def listing(response_id, posts, polled_at=START, status=200):
-    body = json.dumps({"data": {"children": [{"data": post} for post in posts]}})
-    return {"response_id": response_id, "coin": "alpha", "polled_at": polled_at, "status": status, "body": body}
-
-
 def posts(spark, texts):
-    return table(spark, "posts", [{"post_id": index, "coin": "alpha", "text": text} for index, text in enumerate(texts)])
+    return table(spark, "posts", [{"post_id": n, "coin": "alpha", "text": text} for n, text in enumerate(texts)])
 
 
 @pytest.fixture
@@ -79,7 +74,8 @@ def test_every_element_of_a_good_listing_is_a_post(spark):
     responses = table(spark, "post_responses", [listing(1, odd), cut_off, listing(3, odd, status=503), listing(4, [])])
     flat = records(listings.flatten_posts(listings.parse_listings(responses)), "position")
     assert [(row["response_id"], row["position"], row["text"]) for row in flat] == [(1, n, "") for n in (1, 2, 3, 4)]
-    assert (flat[0]["title"], flat[0]["link"], flat[0]["created"].timestamp()) == ("é\n", "https://forum.example/p", 1.5)
+    assert (flat[0]["title"], flat[0]["link"]) == ("é\n", "https://forum.example/p")
+    assert flat[0]["created"].timestamp() == 1.5
     assert {row[name] for row in flat[1:] for name in ("title", "link", "created")} == {None}
 
 

@@ -80,6 +80,11 @@ def test_an_alert_is_raised_on_entering_a_zone_and_on_a_rise_above_ten_percent(s
     ]
 
 
+def test_following_the_crossover_signal_acts_only_on_the_next_move(spark):
+    rows = ticks(spark, prices([10, 10, 20, 30, 15, 15, 60]))
+    assert signals.crossover_returns(rows, short=1, long=2).first()[1:] == approx((2, 2, -0.25, 5))
+
+
 def test_a_breakout_longer_than_a_chunk_is_one_run(spark, any_chunks):
     (run,) = records(signals.bollinger_breakouts(ticks(spark, prices(1.5**step for step in range(300)))))
     assert (run["first_seq"], run["side"], run["ticks"], run["extreme_price"]) == (20, "above", 281, 1.5**299)

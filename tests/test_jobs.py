@@ -9,8 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, column
-from tests.rows import START, at, messages, prices, records, table, tick, ticks, trade
-from tests.test_feeds import listing
+from tests.rows import START, at, listing, messages, prices, records, table, tick, ticks, trade
 from tickloom.jobs import compaction, exports, flow, merges, report, rollups
 from tickloom.operators import market
 from tickloom.operators.cleaning import clean_ticks
@@ -81,7 +80,8 @@ def test_rebuilding_the_rollups_replaces_their_rows(spark, tmp_path):
 
 
 def test_sql_parameters_are_values_and_faults_are_errors(spark, tmp_path):
-    rows, statement = clean_ticks(ticks(spark, [tick(1.0, coin="o'x")])), "SELECT seq FROM raw_crypto WHERE coin = :coin"
+    rows = clean_ticks(ticks(spark, [tick(1.0, coin="o'x")]))
+    statement = "SELECT seq FROM raw_crypto WHERE coin = :coin"
     assert rollups.run_sql(rows, statement, {"coin": "o'x"}).count() == 1
     assert rollups.run_sql(rows, statement, {"coin": "' OR ''='"}).isEmpty()
     with pytest.raises(AnalysisException):
@@ -104,7 +104,8 @@ def test_refreshing_with_the_same_messages_again_changes_nothing(spark, tmp_path
 
 def test_a_stopped_history_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
-    merges.store_current_ticks(ticks(spark, [tick(9.0), tick(1.0), tick(2.0, at(hours=1)), tick(3.0, at(days=1))]), path)
+    archive = ticks(spark, [tick(9.0), tick(1.0), tick(2.0, at(hours=1)), tick(3.0, at(days=1))])
+    merges.store_current_ticks(archive, path)
     revisions = [tick(8.0, modified_at=START), tick(4.0, modified_at=at(days=1)), tick(5.0, modified_at=at(days=1))]
     revisions += [tick(-1.0, modified_at=at(days=2)), tick(2.0, at(hours=1), modified_at=START)]
     revisions.append(tick(6.0, at(hours=2), modified_at=START))
@@ -165,9 +166,13 @@ def test_a_stopped_or_miscounted_compaction_changes_nothing(spark, tmp_path, mon
     for price in (1.0, 2.0):
         append(spark, tmp_path, [tick(price)])
     replace = StoredTable.replace_partitions
+
+    def lose_a_row(stored, rows, *rest):
+        replace(stored, rows.limit(1), *rest)
+
     faults = [
         (StoragePath, "create", stop, InterruptedError),
-        (StoredTable, "replace_partitions", lambda t, rows, *rest: replace(t, rows.limit(1), *rest), compaction.CompactionError),
+        (StoredTable, "replace_partitions", lose_a_row, compaction.CompactionError),
     ]
     for owner, name, fault, error in faults:
         with monkeypatch.context() as patch, pytest.raises(error):

@@ -42,7 +42,11 @@ def test_constant_input_has_no_correlation(spark):
     assert market.sentiment_price_corr(ticks(spark, calm)).collect() == [(None,)]
     assert market.sentiment_price_corr(ticks(spark, [])).collect() == [(None,)]
     fits = market.sentiment_price_fit(ticks(spark, [*calm, *flat, tick(1.0, coin="single")]))
-    assert sorted(fits.collect()) == [("alpha", 4, None, None, None), ("flat", 3, None, 0, 0), ("single", 0, *[None] * 3)]
+    assert sorted(fits.collect()) == [
+        ("alpha", 4, None, None, None),
+        ("flat", 3, None, 0, 0),
+        ("single", 0, None, None, None),
+    ]
 
 
 def test_the_panel_of_long_short_and_single_series(spark):
@@ -63,7 +67,7 @@ def test_the_log_position_decides_between_ticks_of_one_instant(spark):
 
 def test_a_rank_change_needs_the_previous_calendar_day(spark):
     caps = {0: (2.0, 1.0), 1: (1.0, 3.0), 3: (0.0, 0.0)}
-    rows = [tick(1.0, at(days=day), coin, market_cap=cap) for day, both in caps.items() for coin, cap in zip("ab", both)]
+    rows = [tick(1.0, at(days=day), coin, market_cap=cap) for day in caps for coin, cap in zip("ab", caps[day])]
     ranks = records(market.daily_market_cap_ranks(ticks(spark, rows)), "date", "coin")
     assert [row["rank_change"] for row in ranks] == [None, None, -1, 1, None, None]
     assert [row["share"] for row in ranks[2:]] == [0.25, 0.75, None, None]
@@ -107,7 +111,8 @@ def test_a_gap_is_longer_than_an_hour(spark):
 def test_quality_counts_cover_only_valid_ticks(spark):
     rows = [tick(-1.0, at(days=5)), tick(1.0), tick(1.0, at(days=1)), tick(2.0, vol_24h=NAN), tick(NAN, vol_24h=None)]
     rows += [tick(1.0, at(hours=1), None), tick(1.0, START, None), tick(1.0, START, None)]
-    report = {(row["date"].day, row["coin"]): row[2:] for row in quality.tick_quality_report(ticks(spark, rows)).collect()}
+    counted = quality.tick_quality_report(ticks(spark, rows))
+    report = {(row["date"].day, row["coin"]): row[2:] for row in counted.collect()}
     assert report[9, "alpha"] == (3, 1, 1, 1, 1)
     assert report[9, None] == (3, 0, 0, 0, 0)
 

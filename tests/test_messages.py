@@ -64,7 +64,7 @@ def test_times_are_iso_8601_and_utc_by_default(spark):
 
 def test_encoding_keeps_nulls_and_microseconds(spark):
     rows = ticks(spark, [tick(1e-5, at(microseconds=1), 'a"/é\n'), tick(None, None, None, sentiment=None)])
-    first, second = sorted((json.loads(row["value"]) for row in encode_ticks(rows).collect()), key=lambda m: not m["coin"])
+    first, second = (json.loads(row["value"]) for row in encode_ticks(rows.orderBy("seq")).collect())
     assert first["timestamp"] == "2024-03-09T00:00:00.000001+00:00"
     assert tuple(second) == TICK_FIELDS and second["price"] is None
     assert_same_table(parse_ticks(encode_ticks(rows)), rows.select(*TICK_FIELDS))

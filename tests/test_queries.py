@@ -1,9 +1,12 @@
-"""Every query whose result SQL can state, against that SQL."""
+"""Every query whose result SQL can state, against that SQL; those on series also with the series cut into chunks."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_same_table, run_duckdb
 from tests.stated_results import STATED_RESULTS
+from tickloom.operators.series import DEFAULT_MAX_CHUNK_ROWS, MAX_CHUNK_ROWS_SETTING, SAMPLES_PER_CHUNK
 from tickloom.plans import accounts, feeds, indicators, ingest, market, streams
 
 SERIES_QUERIES = [
@@ -15,6 +18,7 @@ SERIES_QUERIES = [
     feeds.restate_tick_sentiment,
     feeds.sentiment_trend,
     indicators.bollinger_breakouts,
+    indicators.crossover_returns,
     indicators.dashboard_chart_series,
     indicators.exponential_averages,
     indicators.indicator_crossovers,
@@ -33,20 +37,34 @@ SERIES_QUERIES = [
     streams.stream_trade_alerts,
 ]
 
+CASES = [
+    *[pytest.param(query, DEFAULT_MAX_CHUNK_ROWS, id=query.__name__) for query in STATED_RESULTS],
+    *[pytest.param(query, SAMPLES_PER_CHUNK, id=f"{query.__name__}-cut") for query in SERIES_QUERIES],
+]
 
-def name_of(query) -> str:
-    return query.__name__
 
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    return f"{data_root}/sf0.01"
 
-@pytest.mark.parametrize("query", STATED_RESULTS, ids=name_of)
-def test_query_matches_its_sql(spark, data_root, query):
-    data_dir = f"{data_root}/sf0.01"
-    expected = run_duckdb(data_dir, STATED_RESULTS[query])
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir), expected)
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The future result of each selected case. On small tables one query leaves most cores idle, so they overlap."""
+
+    def compute(query, chunk_rows):
+        session = spark.newSession()
+        session.conf.set(MAX_CHUNK_ROWS_SETTING, chunk_rows)
+        return query(session, data_dir).toArrow()
 
-@pytest.mark.parametrize("query", SERIES_QUERIES, ids=name_of)
-def test_cutting_series_into_chunks_changes_no_result(spark, data_root, tiny_chunks, query):
-    data_dir = f"{data_root}/sf0.01"
-    assert_same_table(query(spark, data_dir), run_duckdb(data_dir, STATED_RESULTS[query]))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["query"], case["chunk_rows"]): pool.submit(compute, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "chunk_rows"), CASES)
+def test_query_matches_its_sql(results, data_dir, query, chunk_rows):
+    expected = run_duckdb(data_dir, STATED_RESULTS[query])
+    assert expected.num_rows > 0
+    assert_same_table(results[query, chunk_rows].result(), expected)

@@ -15,7 +15,6 @@ from tickloom.functions.times import HOUR
 from tickloom.models import factor, forecasts, post_labels, regimes, segments, tick_anomalies
 from tickloom.operators import comovement
 from tickloom.operators.graph import connected_components
-from tickloom.operators.sentiment import distinct_posts
 from tickloom.plans.inputs import LAST_TWO_DAYS, LAST_WEEK, archived_ticks
 from tickloom.sources.tables import read_table
 
@@ -59,7 +58,8 @@ def test_components_follow_chains_of_any_length(spark):
 
 
 def test_the_market_factor_is_the_leading_eigenvector(spark, market):
-    centred = (lambda returns: (returns - returns.mean()).fillna(0))(returns_of(market).drop(columns="flat"))
+    returns = returns_of(market).drop(columns="flat")
+    centred = (returns - returns.mean()).fillna(0)
     units = centred / np.linalg.norm(centred, axis=0)
     eigenvalues, vectors = np.linalg.eigh(units.T @ units)
     leading = vectors[:, -1] * np.sign(vectors[:, -1].sum())
@@ -72,7 +72,8 @@ def test_each_coin_is_nearest_to_its_own_segment(spark, data_root):
     archive = archived_ticks(spark, f"{data_root}/sf0.01")
     result = segments.coin_segments(archive)
     coins = pd.DataFrame(records(result))
-    points = (lambda raw: (raw - raw.mean()) / raw.std(ddof=0))(coins[list(segments.FEATURES)])
+    features = coins[list(segments.FEATURES)]
+    points = (features - features.mean()) / features.std(ddof=0)
     centres = points.groupby(coins["segment"]).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]
@@ -110,7 +111,7 @@ def test_forecasts_without_anything_to_learn_from(spark):
 
 
 def test_learned_labels_beat_the_commonest_label(spark, data_root):
-    posts = distinct_posts(read_table(spark, f"{data_root}/sf0.1", "posts"))
+    posts = read_table(spark, f"{data_root}/sf0.1", "posts")
     scored = post_labels.learn_post_labels(posts, LAST_TWO_DAYS)
     rows = pd.DataFrame(records(scored.predictions))
     labelled = rows.dropna()
@@ -140,8 +141,10 @@ def test_planted_regimes_are_recovered(spark):
             price, volume = price * np.exp(generator.normal(drift, spread)), volume * np.exp(generator.normal(0, churn))
             planted[coin, at(hours=hour)] = regime
             if hour % 50 != 25:
-                rows.append(tick(price, at(hours=hour), coin, vol_24h=volume, sentiment=generator.normal(100 * drift, 0.1)))
-    found = {(row["coin"], row["hour_start"].timestamp()): row["regime"] for row in records(regimes.market_regimes(ticks(spark, rows)))}
+                mood = generator.normal(100 * drift, 0.1)
+                rows.append(tick(price, at(hours=hour), coin, vol_24h=volume, sentiment=mood))
+    assigned = records(regimes.market_regimes(ticks(spark, rows)))
+    found = {(row["coin"], row["hour_start"].timestamp()): row["regime"] for row in assigned}
     assert len(found) == len(planted)
     assert np.mean([found[coin, hour.timestamp()] == regime for (coin, hour), regime in planted.items()]) > 0.9
 

@@ -19,7 +19,7 @@ from tickloom.sources.stored import Load, StoredTable
 
 FILES = {
     "plain.csv": "coin,price,timestamp\n alpha ,1,2024-03-09T00:00:00.000001\n\n,,\nshort,2\n",
-    "other order (2).csv": '﻿"price",note,coin\r\n"3","a, ""b""","be""ta"\r\n4,5" nail,,extra\r\n',
+    "order (2).csv": '\N{BYTE ORDER MARK}"price",note,coin\r\n"3","a, ""b""","be""ta"\r\n4,5" nail,,extra\r\n',
     "bad values.csv": "coin,price,market_cap,vol_24h,sentiment,Timestamp\nx,5,n/a,NaN,1.5d,2024-03-09T00:00:00Z",
     "lines.json": '{"coin": "", "price": 6, "sentiment": Infinity}\r\n\n{"price": 99\n{"other": 1}\n{"price": -7}',
     "empty.csv": "",
@@ -92,12 +92,22 @@ def test_kafka_locations_and_records(spark):
     with pytest.raises(ValueError):
         topics.open_topic("kafka://a:9092")
     fetched = [{"partition": partition, "offset": offset} for offset in (0, 1) for partition in (0, 2)]
-    rows = topics.from_kafka_records(table(spark, "partition int, offset bigint, timestamp timestamp, value binary", fetched))
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    rows = topics.from_kafka_records(table(spark, schema, fetched))
     assert rows.dtypes == table(spark, "tick_messages", []).dtypes
     assert column(rows, "topic_partition") == [0, 2, 0, 2]
 
 
-@pytest.mark.parametrize("coins", [["007"], ["a/b=7%", "o'x", "pad ", "Ünï", "*", None], ["x" * 300, "é" * 130, "/" * 90, "plain"], ["__HIVE_DEFAULT_PARTITION__", "a\x00b"]])
+@pytest.mark.parametrize(
+    "coins",
+    [
+        ["007"],
+        ["a/b=7%", "o'x", "pad ", "Ünï", "*", None],
+        ["x" * 300, "é" * 130, "/" * 90, "plain"],
+        ["__HIVE_DEFAULT_PARTITION__", "a\x00b"],
+    ],
+    ids=["digits", "escaped", "long", "reserved"],
+)
 def test_the_lake_returns_every_coin_exactly(spark, tmp_path, coins):
     rows = clean_ticks(ticks(spark, [tick(1.0, time, coin) for coin in coins for time in (at(microseconds=1), None)]))
     write_lake(rows, str(tmp_path))

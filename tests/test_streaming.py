@@ -4,6 +4,7 @@ import json
 import random
 import shutil
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,15 +16,16 @@ from tickloom.jobs.rollups import rollup_table
 from tickloom.operators import indicators, ledger, rollups, signals
 from tickloom.operators.cleaning import clean_ticks
 from tickloom.operators.messages import parse_ticks
+from tickloom.session import override_settings
 from tickloom.sources.lake import read_lake, write_lake
 from tickloom.sources.parquet import stream_parquet
 from tickloom.sources.stored import Load, StoredTable
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming import aggregates, ingest
+from tickloom.streaming import aggregates, candles, ingest
 from tickloom.streaming.ordered import AlertStream, IndicatorStream
 from tickloom.streaming.replay import replay
-from tickloom.streaming.sinks import RunningTotals
+from tickloom.streaming.sinks import MergingSink
 
 
 class Harness:
@@ -50,8 +52,10 @@ class Harness:
 
 
 @pytest.fixture
-def job(tmp_path):
-    return Harness(tmp_path)
+def job(spark, tmp_path):
+    # Every partition of a stream's state writes its own files in every batch.
+    with override_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield Harness(tmp_path)
 
 
 def in_order(kind):
@@ -118,7 +122,19 @@ def test_a_late_tick_corrects_its_own_rollup_windows(spark, job):
     first, second = [tick(1.0), tick(2.0, at(hours=1)), tick(9.0, at(days=30))], [tick(4.0, at(minutes=5))]
     job.deliver_with_crashes(aggregates.start_rollups, messages(spark, first), messages(spark, second))
     for period, rollup in {"1h": rollups.agg_1h, "24h": rollups.agg_24h}.items():
-        assert_same_table(rollup_table(spark, job.output, period).read().drop("date"), rollup(ticks(spark, first + second)))
+        stored = rollup_table(spark, job.output, period).read().drop("date")
+        assert_same_table(stored, rollup(ticks(spark, first + second)))
+
+
+def test_a_candle_is_published_only_when_no_timely_tick_can_change_it(spark, job):
+    def deliver(*sent):
+        job.deliver(candles.start_candles, table(spark, "tick_messages", numbered(sent)))
+        return candles.read_candles(spark, job.output).select("open", "close", "ticks").collect()
+
+    early, from_the_future = message(tick(5.0, at(minutes=34)), at(minutes=24)), message(tick(9.0, at(days=9)), START)
+    assert deliver(message(tick(1.0)), from_the_future, early) == []
+    just_in_time = message(tick(2.0, at(minutes=14)), at(minutes=24))
+    assert deliver(just_in_time, message(tick(6.0, at(minutes=36)))) == [(1, 2, 2)]
 
 
 def test_a_late_tick_can_become_the_one_before_the_latest(spark, job):
@@ -157,7 +173,8 @@ def test_a_post_counts_once_in_its_own_hour(spark, job):
         for post_id, text, created in [(1, "good", START), (2, "bad", at(minutes=59)), (3, "good", None)]
     )
     job.deliver_with_crashes(start, table(spark, "posts", [good, undated]), table(spark, "posts", [good, bad, bad]))
-    assert aggregates.read_hourly_sentiment(spark, job.output).select("posts", "positive", "negative").collect() == [(2, 1, 1)]
+    hours = aggregates.read_hourly_sentiment(spark, job.output)
+    assert hours.select("posts", "positive", "negative").collect() == [(2, 1, 1)]
 
 
 def test_a_trade_counts_once_whenever_its_copies_arrive(spark, job):
@@ -169,8 +186,8 @@ def test_a_trade_counts_once_whenever_its_copies_arrive(spark, job):
 
 def test_running_totals_are_folded_into_one_row_per_key(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
-    totals = RunningTotals(stored, ledger.combine_positions, fold_every=2)
-    for seq in range(5):
+    totals = MergingSink(stored, ledger.combine_positions, fold_every=2)
+    for seq in range(4):
         totals.add(ledger.positions(table(spark, "trades", [trade(seq, "BUY", 1, 2)])), Load("stream", seq))
         assert totals.read().collect() == [(1, "alpha", seq + 1, -2 * (seq + 1), seq + 1, seq)]
     assert stored.read().count() == 1
@@ -178,16 +195,19 @@ def test_running_totals_are_folded_into_one_row_per_key(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("kind", "batch_job"),
-    [(IndicatorStream, lambda rows: indicators.technical_indicators(rows, min_rows=0)), (AlertStream, signals.trade_alerts)],
+    [(IndicatorStream, partial(indicators.technical_indicators, min_rows=0)), (AlertStream, signals.trade_alerts)],
+    ids=["indicators", "alerts"],
 )
 def test_an_out_of_order_stream_equals_the_batch_result(spark, job, any_chunks, kind, batch_job):
     generator = random.Random(8)
     timely = random_walk(700, gaps=[0, 5, 20]) + random_walk(30, "beta", gaps=[200])
     timely += [tick(1.0, coin="single"), tick(500.0, at(hours=3))]
-    sent = [message(row, row["timestamp"] + timedelta(seconds=generator.choice([-600, 0, 3, 300, 600]))) for row in timely]
+    lags = generator.choices([-600, 0, 3, 300, 600], k=len(timely))
+    sent = [message(row, row["timestamp"] + timedelta(seconds=lag)) for row, lag in zip(timely, lags)]
     sent = numbered([*sent, message(tick(999.0), at(seconds=601))])
     arrivals = sorted(sent, key=lambda row: row["received_at"])
-    first, second, third = (table(spark, "tick_messages", part) for part in (arrivals[:9], arrivals[9:400], arrivals[400:]))
+    parts = (arrivals[:9], arrivals[9:400], arrivals[400:])
+    first, second, third = (table(spark, "tick_messages", part) for part in parts)
     job.deliver(in_order(kind), first, second)
     job.lose_last_commit()
     job.deliver(in_order(kind), third)

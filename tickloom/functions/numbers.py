@@ -30,8 +30,8 @@ def finite_or(value: ColumnLike, default: float | None) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite decimal number that ``text`` spells, otherwise null."""
-    return finite_or(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")), None)
+    """The decimal number that ``text`` spells, otherwise null. A plain cast would also accept ``1.5d``."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def relative_change(value: ColumnLike, base: ColumnLike) -> Column:

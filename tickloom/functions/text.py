@@ -7,7 +7,7 @@ from tickloom.functions.columns import ColumnLike, as_column
 
 SENTIMENT_LABELS = ("Negative", "Neutral", "Positive")
 
-WORD = r"[\p{L}\p{N}]+"
+WORD_CHARACTERS = r"\p{L}\p{N}"
 
 
 def post_text() -> Column:
@@ -17,7 +17,7 @@ def post_text() -> Column:
 
 def words(text: ColumnLike) -> Column:
     """The runs of Unicode letters and digits in ``text``, in order and in their original case."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, f"[^{WORD_CHARACTERS}]+"), "")
 
 
 def preview(text: ColumnLike, length: int = 200) -> Column:
@@ -37,7 +37,7 @@ def rsi_zone(rsi: ColumnLike, high: float = 70, low: float = 30) -> Column:
 
     The RSI is rounded to six decimals first, so that rounding noise cannot push it over a bound.
     """
-    rounded = F.round(rsi, 6)
+    rounded = F.rint(as_column(rsi) * 1e6) / 1e6
     return F.when(rounded > high, "Overbought").when(rounded < low, "Oversold").otherwise("Neutral")
 
 

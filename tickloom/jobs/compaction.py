@@ -9,7 +9,7 @@ from tickloom.functions.times import instant
 from tickloom.schemas import TICK_ORDER
 from tickloom.sources.lake import COMPACTED_UNTIL, LAKE_PARTITIONS, STORED_COLUMNS, compacted_ticks, uncompacted_ticks
 from tickloom.sources.stored import Load
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small
 
 
 class CompactionError(RuntimeError):
@@ -37,15 +37,17 @@ def compact_lake(
         rows = rows.unionByName(compacted.partitions_of(fresh), allowMissingColumns=True)
 
     folder = F.struct(*LAKE_PARTITIONS).alias("folder")
-    sizes = materialize(rows.groupBy(folder).agg(F.count("*").alias("count"), F.max("written_at").alias("newest")))
+    counted = rows.groupBy(folder).agg(F.count("*").alias("count"), F.max("written_at").alias("newest"))
+    sizes = broadcast_if_small(counted)
     newest = sizes.agg(F.max("newest")).first()[0]
     if newest is None:
         return
 
     def check_counts(rewritten: DataFrame) -> None:
-        both = rewritten.groupBy(folder).agg(F.count("*").alias("rewritten")).join(sizes, "folder", "full")
-        if wrong := both.where(~F.col("rewritten").eqNullSafe(F.col("count"))).first():
-            raise CompactionError(f"{wrong['folder']} has {wrong['rewritten']} rows instead of {wrong['count']}.")
+        old, new = sizes.select("folder", -F.col("count")), rewritten.select(folder, F.lit(1).alias("surplus"))
+        surplus = new.union(old).groupBy("folder").agg(F.sum("surplus").alias("surplus"))
+        if wrong := surplus.where(F.col("surplus") != 0).first():
+            raise CompactionError(f"The row count of {wrong['folder']} is off by {wrong['surplus']}.")
 
     file_number = F.pmod(F.xxhash64(*TICK_ORDER), F.ceil(F.col("count") / rows_per_file))
     files = (

@@ -7,8 +7,9 @@ from tickloom.operators.cleaning import usable_ticks, with_date
 from tickloom.operators.listings import ARCHIVE_KEY, combine_sightings, flatten_posts, parse_listings, post_sightings
 from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS
 from tickloom.sources.stored import Load, StoredTable
+from tickloom.workspace import broadcast_if_small
 
-TICK_KEY = ("coin", "timestamp")
+TICK_KEY = ["coin", "timestamp"]
 ARCHIVE_COLUMNS = (*ARCHIVE_KEY, "title", "text", "created", "first_seen", "last_seen", "sightings")
 
 
@@ -18,22 +19,22 @@ def store_current_ticks(ticks: DataFrame, path: str) -> None:
 
 
 def upsert_history(records: DataFrame, path: str) -> DataFrame:
-    """Merge history records into the ticks stored at ``path``, rewriting only the dates they fall on.
+    """Merge history records into the ticks stored at ``path``, rewriting only the dates they change.
 
     Of several records for a coin and time, the one from the file modified last wins, then the one with the
     greatest values. The result is the whole table, with the ``action`` that this call took on each row:
     ``inserted``, ``updated`` or ``unchanged``.
     """
     table = StoredTable(records.sparkSession, path, ["date"])
-    changes = _winners(records, "modified_at")
-    before = (table.read() if table.exists else changes.limit(0)).select(*TICK_KEY, _values().alias("before"))
-    table.upsert(changes, TICK_KEY)
-    action = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == _values(), "unchanged")
-        .otherwise("updated")
-    )
-    return table.read().join(before, list(TICK_KEY), "left").select(*TICK_FIELDS, action.alias("action"))
+    changes = broadcast_if_small(_winners(records, "modified_at"))
+    stored = table.read() if table.exists else changes.limit(0)
+    before = stored.join(changes, TICK_KEY, "left_semi").select(*TICK_KEY, _values().alias("before"))
+    action = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != _values(), "updated")
+    compared = changes.join(before, TICK_KEY, "left").select(*changes.columns, action.alias("action"))
+    effective = broadcast_if_small(compared.where(F.col("action").isNotNull()))
+    table.upsert(effective.drop("action"), TICK_KEY)
+    merged = table.read().join(effective.select(*TICK_KEY, "action"), TICK_KEY, "left")
+    return merged.select(*TICK_FIELDS, "action").fillna({"action": "unchanged"})
 
 
 def upsert_post_archive(responses: DataFrame, path: str, load: Load) -> DataFrame:

@@ -59,7 +59,9 @@ def _multiply(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tup
     return total[:, :-1], total[:, -1]
 
 
-def _leading_direction(series: DataFrame, calendar: np.ndarray, tolerance: float, seed: int) -> tuple[float, np.ndarray]:
+def _leading_direction(
+    series: DataFrame, calendar: np.ndarray, tolerance: float, seed: int
+) -> tuple[float, np.ndarray]:
     image = np.random.default_rng(seed).normal(size=(len(calendar), min(_BLOCK_WIDTH, len(calendar))))
     while True:
         basis = np.linalg.qr(image).Q

@@ -71,11 +71,11 @@ def volatility_forecast(ticks: DataFrame, split: datetime) -> Scored:
     heterogeneous autoregressive model (Corsi, 2009). The quality is the rank correlation with ``actual``.
     """
     size = F.log(clamp(F.abs("hourly_return"), 1.0) + _SMALLEST_MOVE)
-    horizons = (1, 6, 24, 168)
-    means = [F.avg(size).over(hours_between(1 - hours, 0)) for hours in horizons]
-    features = {f"size_{hours}h": F.coalesce(*means[index:]) for index, hours in enumerate(horizons)}
-    features["no_history"] = means[-1].isNull().cast("double")
-    bars = hourly_bars(ticks).withColumn("actual", F.abs(hours_away("hourly_return", 1)))
+    means = {f"mean_{hours}h": F.avg(size).over(hours_between(1 - hours, 0)) for hours in (1, 6, 24, 168)}
+    # A mean that has no return to go by is replaced by the next longer one.
+    features = {f"known_{name}": F.coalesce(*list(means)[index:]) for index, name in enumerate(means)}
+    features["no_history"] = F.coalesce(*means).isNull().cast("double")
+    bars = hourly_bars(ticks).withColumns({**means, "actual": F.abs(hours_away("hourly_return", 1))})
     training, scoring = _split_examples(bars, features, F.log(clamp("actual", 1.0) + _SMALLEST_MOVE), split)
 
     log_size = _fit(LinearRegression(regParam=_REGULARIZATION, solver="normal"), training, features)

@@ -6,19 +6,20 @@ from datetime import datetime
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import SENTIMENT_LABELS, post_text, words
 from tickloom.functions.times import instant
 from tickloom.models.scored import Scored
+from tickloom.operators.sentiment import distinct_posts
 from tickloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
 def learn_post_labels(posts: DataFrame, split: datetime, vocabulary_slots: int = 1 << 16) -> Scored:
-    """Train naive Bayes on the distinct hand-labelled posts created before ``split``, and label all others.
+    """Train naive Bayes on the hand-labelled posts created before ``split``, and label all others.
 
     Words are hashed into ``vocabulary_slots``, which fixes the model's size. The quality is the accuracy on
     the labelled posts that were held out, beside that of always guessing their commonest label.
@@ -26,8 +27,12 @@ def learn_post_labels(posts: DataFrame, split: datetime, vocabulary_slots: int =
     is_labelled = F.col("hand_label").isin(*SENTIMENT_LABELS)
     is_training = F.coalesce(is_labelled & (F.col("created") < instant(split)), F.lit(False))
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=vocabulary_slots, binary=True)
-    featured = hasher.transform(posts.withColumn("words", words(F.lower(post_text()))))
-    predictions = materialize(_predict(featured.where(is_training), featured.where(~is_training)))
+
+    def featured(chosen: Column) -> DataFrame:
+        split_up = distinct_posts(posts.where(chosen)).withColumn("words", words(F.lower(post_text())))
+        return hasher.transform(split_up).select("post_id", "hand_label", "features")
+
+    predictions = materialize(_predict(materialize(featured(is_training)), featured(~is_training)))
 
     right = F.count_if(F.col("predicted_label") == F.col("hand_label"))
     by_label = predictions.where(is_labelled).groupBy("hand_label").agg(F.count("*").alias("n"), right.alias("right"))

@@ -92,7 +92,8 @@ class RegimeModel:
         weights, sums, squares = moments.reshape(3, *self.means.shape)
         means = (sums + self.means) / (weights + 1)
         variances = (squares + self.variances + self.means**2) / (weights + 1) - means**2
-        fitted = (transitions / transitions.sum(axis=1, keepdims=True), means, np.maximum(variances, _SMALLEST_VARIANCE))
+        transitions /= transitions.sum(axis=1, keepdims=True)
+        fitted = (transitions, means, np.maximum(variances, _SMALLEST_VARIANCE))
         # Rounding hides the order in which tasks happened to finish.
         return RegimeModel(*[np.round(values, 9) for values in fitted]), likelihood / hours
 

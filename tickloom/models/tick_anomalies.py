@@ -3,14 +3,14 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import clamp
 from tickloom.functions.times import seconds_between
 from tickloom.operators.series import Series
 from tickloom.schemas import PRICE_POINT
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small, materialize
 
 MEASURES = ("price", "vol_24h", "market_cap", "sentiment")
 
@@ -66,7 +66,7 @@ def _scale_by_coin(jumps: DataFrame) -> DataFrame:
     # Sizes are binned on a log scale, which makes the exact percentile small to compute and the same on every run.
     usual = [F.exp(F.percentile(F.round(F.log(F.abs(jump)), 1), 0.68)).alias(f"usual_{jump}") for jump in _JUMPS]
     scaled = {jump: F.try_divide(jump, f"usual_{jump}") for jump in _JUMPS}
-    return jumps.join(materialize(jumps.groupBy("coin").agg(*usual)), "coin").withColumns(scaled)
+    return jumps.join(broadcast_if_small(jumps.groupBy("coin").agg(*usual)), "coin").withColumns(scaled)
 
 
 def _fit_gaussian(normal: DataFrame) -> tuple[np.ndarray, np.ndarray]:

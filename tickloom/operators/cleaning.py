@@ -1,15 +1,18 @@
 """Row-by-row cleaning and selection of ticks, shared by batch and streaming jobs."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or, is_valid_price
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import micros, utc_date
 from tickloom.schemas import METRICS, TICK_FIELDS
 
+# A tick that arrives later than this is history rather than news.
+ARRIVAL_TOLERANCE = timedelta(minutes=10)
+
 
 def drop_invalid_prices(ticks: DataFrame) -> DataFrame:
     """Keep the ticks whose price is finite and above 0."""
@@ -37,6 +40,12 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
     return fill_defaults(drop_invalid_prices(ticks).where((F.col("coin") != "") & F.col("timestamp").isNotNull()))
 
 
+def timely_ticks(decoded: DataFrame, tolerance: timedelta = ARRIVAL_TOLERANCE) -> DataFrame:
+    """The usable ticks that are stamped within ``tolerance`` of their ``received_at``."""
+    lag = F.unix_micros("received_at") - F.unix_micros("timestamp")
+    return usable_ticks(decoded).where(F.abs(lag) <= micros(tolerance))
+
+
 def select_coins(ticks: DataFrame, coins: Sequence[str]) -> DataFrame:
     """Keep the ticks of exactly these coins. On the lake, only their folders are read."""
     return ticks.where(F.col("coin").isin(list(coins)))

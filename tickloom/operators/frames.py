@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +20,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def fenced(rows: DataFrame) -> DataFrame:
-    """The same rows behind a step that the optimizer does not look through.
+def fence(*columns: Column | str) -> Column:
+    """For ``select``: these columns, behind a generator that the optimizer does not look through.
 
-    Later filters then read the computed columns, instead of each getting its own copy of their expressions.
+    Later filters then read the computed values, instead of each getting its own copy of the expressions.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def columns_ddl(rows: DataFrame) -> str:

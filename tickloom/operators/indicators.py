@@ -5,7 +5,7 @@ All take usable ticks and add columns. Their frames count ticks, not time.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import relative_change
@@ -34,7 +34,7 @@ def add_changes(ticks: DataFrame, window: WindowSpec) -> DataFrame:
 
 def add_moving_averages(ticks: DataFrame, window: WindowSpec, lengths: Sequence[int]) -> DataFrame:
     """Window step for :func:`moving_averages`; looks back ``max(lengths) - 1`` rows."""
-    return ticks.withColumns({f"ma_{n}": F.avg("price").over(window.rowsBetween(1 - n, 0)) for n in lengths})
+    return ticks.withColumns({f"ma_{length}": _mean_price(window, length) for length in lengths})
 
 
 def add_rsi(ticks: DataFrame, window: WindowSpec, period: int = RSI_PERIOD) -> DataFrame:
@@ -54,7 +54,7 @@ def add_rsi(ticks: DataFrame, window: WindowSpec, period: int = RSI_PERIOD) -> D
 def add_bands(ticks: DataFrame, window: WindowSpec, period: int = BAND_PERIOD, k: float = 2.0) -> DataFrame:
     """Window step for :func:`bollinger_bands`; looks back ``period - 1`` rows."""
     frame = window.rowsBetween(1 - period, 0)
-    middle = F.when(F.row_number().over(window) >= period, F.avg("price").over(frame))
+    middle = F.when(F.row_number().over(window) >= period, _mean_price(window, period))
     bands = {"bb_upper": F.col("bb_middle") + F.col("_width"), "bb_lower": F.col("bb_middle") - F.col("_width")}
     return (
         ticks.withColumns({"bb_middle": middle, "_width": k * F.stddev_samp("price").over(frame)})
@@ -67,7 +67,7 @@ def with_framed_indicators(series: Series, ma_windows: Sequence[int] = MA_WINDOW
     """Add the moving averages, the RSI and the bands, all in one shuffle."""
 
     def compute(ticks: DataFrame, window: WindowSpec) -> DataFrame:
-        return add_bands(add_rsi(add_moving_averages(ticks, window, ma_windows), window), window)
+        return add_bands(add_moving_averages(add_rsi(ticks, window), window, ma_windows), window)
 
     return series.trailing(max(*ma_windows, BAND_PERIOD, RSI_PERIOD), compute)
 
@@ -137,3 +137,8 @@ def technical_indicators(
     series = smooth(with_framed_indicators(Series.of(ticks), ma_windows).sized("_ticks"), Macd(adjust=adjust))
     shown = [F.when(F.col("_ticks") >= min_rows, F.col(name)).alias(name) for name in indicator_names(ma_windows)]
     return series.result().select(*ticks.columns, "position", *shown)
+
+
+def _mean_price(window: WindowSpec, length: int) -> Column:
+    """Spark goes through the whole frame for every row, and a sum does that at half the cost of ``avg``."""
+    return F.sum("price").over(window.rowsBetween(1 - length, 0)) / F.least(F.row_number().over(window), F.lit(length))

@@ -74,12 +74,10 @@ def trade_count(trades: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def recent_trades(trades: DataFrame, n: int = 10) -> DataFrame:
     """Each account's last ``n`` trades of any kind; ``position`` counts from the oldest of them."""
-    account = Window.partitionBy("account_id")
-    # Copies share a dense rank, so the limit can be applied before the shuffle that removes them.
-    last = trades.withColumn("age", F.dense_rank().over(account.orderBy(F.desc("seq")))).where(F.col("age") <= n)
-    return last.dropDuplicates(list(EVENT_KEY)).select(
+    last = first_rows(trades.dropDuplicates(list(EVENT_KEY)), ["account_id"], [F.desc("seq")], n)
+    return last.select(
         "account_id",
-        F.row_number().over(account.orderBy("seq")).alias("position"),
+        F.row_number().over(Window.partitionBy("account_id").orderBy("seq")).alias("position"),
         "seq",
         clock_text("timestamp").alias("time_text"),
         "coin",
@@ -122,16 +120,16 @@ def realized_pnl(trades: DataFrame) -> DataFrame:
     """
     amount, is_buy = F.col("amount"), F.col("type") == "BUY"
     lots = _settled(counted_trades(trades.where((amount > 0) & F.col("coin").isNotNull())))
-    totals = [F.sum(F.when(side, amount).otherwise(0.0)) for side in (is_buy, ~is_buy)]
-    matched_totals = lots.groupBy(*HOLDING_KEY).agg(
-        F.least(*totals).alias("matched_amount"), (totals[0] <= totals[1]).alias("sold_out")
-    )
-    queued = Series.of(lots, HOLDING_KEY, ["seq"]).running({"queue_end": (F.sum, amount)}, within=["type"]).result()
+    sides = {"bought": F.when(is_buy, amount).otherwise(0.0), "sold": F.when(is_buy, 0.0).otherwise(amount)}
     # The shorter side is matched whole; saying so keeps rounding from leaving a sliver of it open.
     beyond = F.least(amount, F.greatest(F.col("queue_end") - F.col("matched_amount"), F.lit(0.0)))
-    unmatched = F.when(is_buy == F.col("sold_out"), 0.0).otherwise(beyond)
+    unmatched = F.when(is_buy == (F.col("bought") <= F.col("sold")), 0.0).otherwise(beyond)
     return (
-        queued.join(matched_totals, list(HOLDING_KEY))
+        Series.of(lots, HOLDING_KEY, ["seq"])
+        .running({"queue_end": (F.sum, amount)}, within=["type"])
+        .totals({name: (F.sum, quantity) for name, quantity in sides.items()})
+        .result()
+        .withColumn("matched_amount", F.least("bought", "sold"))
         .groupBy(*HOLDING_KEY, "matched_amount")
         .agg(
             F.sum(cash_flow() * ((amount - unmatched) / amount)).alias("realized_pnl"),

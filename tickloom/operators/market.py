@@ -1,19 +1,23 @@
 """The state of the market: rankings, latest prices and their link to sentiment. All take usable ticks."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import correlation, paired, relative_change, varies
+from tickloom.functions.numbers import clamp, correlation, paired, relative_change, varies
 from tickloom.functions.text import rsi_zone
-from tickloom.functions.times import HOUR, instant, shift, utc_date
+from tickloom.functions.times import DAY, HOUR, as_utc, utc_date
 from tickloom.operators.cleaning import select_coins
 from tickloom.operators.indicators import MIN_TICKS, RSI_PERIOD, add_rsi, price_change
 from tickloom.operators.series import Series, first_rows
 from tickloom.operators.signals import JUMP_THRESHOLD
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
+from tickloom.workspace import materialize
+
+# Up to this many coins are named in a filter; beyond that, all coins are read.
+_MAX_NAMED_COINS = 1000
 
 
 def list_coins(ticks: DataFrame) -> DataFrame:
@@ -28,25 +32,35 @@ def coin_history(ticks: DataFrame, coins: Sequence[str] | None = None) -> DataFr
 
 def top_market_cap(ticks: DataFrame, as_of: datetime | None = None, hours: int = 24, n: int = 10) -> DataFrame:
     """The ``n`` coins with the highest mean market cap since ``hours`` before ``as_of`` (default: now)."""
-    means = _since(ticks, as_of, hours).groupBy("coin").agg(F.avg("market_cap").alias("avg_market_cap"))
+    recent = _since(ticks, _hours_before(as_of, hours))
+    means = recent.groupBy("coin").agg(F.avg("market_cap").alias("avg_market_cap"))
     return means.orderBy(F.desc("avg_market_cap"), "coin").limit(n)
 
 
 def high_change_coins(
-    ticks: DataFrame, as_of: datetime | None = None, hours: int = 1, threshold: float = JUMP_THRESHOLD
+    ticks: DataFrame,
+    as_of: datetime | None = None,
+    hours: int = 1,
+    threshold: float = JUMP_THRESHOLD,
+    order: Sequence[str] = TICK_ORDER,
 ) -> DataFrame:
     """The coins with a tick return above ``threshold`` since ``hours`` before ``as_of``. Falls do not count.
 
-    Returns are taken before the time filter. If ``ticks`` has a ``pct_change`` column, that is used.
+    The first return goes back to the coin's last earlier tick, however old. If ``ticks`` has a
+    ``pct_change`` column, that is used instead.
     """
-    recent = _since(_with_returns(ticks), as_of, hours)
+    start = _hours_before(as_of, hours)
+    recent = _since(ticks, start)
+    if "pct_change" not in ticks.columns:
+        recent = price_change(_with_previous_ticks(ticks, start, order), order)
     largest = recent.groupBy("coin").agg(F.max("pct_change").alias("max_pct_change"))
     return largest.where(F.col("max_pct_change") > threshold)
 
 
-def sentiment_price_corr(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sentiment_price_corr(ticks: DataFrame, by: Sequence[str] = (), order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """The correlation of tick sentiment with tick return, overall or per group; null where undefined."""
-    return _with_returns(ticks).groupBy(*by).agg(correlation("sentiment", "pct_change").alias("sentiment_price_corr"))
+    value = correlation("sentiment", "pct_change")
+    return _with_returns(ticks, order).groupBy(*by).agg(value.alias("sentiment_price_corr"))
 
 
 def sentiment_price_fit(ticks: DataFrame) -> DataFrame:
@@ -65,6 +79,22 @@ def sentiment_price_fit(ticks: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_scatter(ticks: DataFrame, bands_per_unit: int = 10) -> DataFrame:
+    """The sentiment-return scatter of each coin, condensed to the returns in each band of sentiment."""
+    band = F.floor(clamp("sentiment", 1.0) * bands_per_unit) / bands_per_unit
+    return (
+        _with_returns(ticks)
+        .where(F.col("pct_change").isNotNull())
+        .groupBy("coin", band.alias("sentiment_from"))
+        .agg(
+            F.count("*").alias("ticks"),
+            F.avg("pct_change").alias("mean_return"),
+            F.min("pct_change").alias("lowest_return"),
+            F.max("pct_change").alias("highest_return"),
+        )
+    )
+
+
 def newest_ticks(ticks: DataFrame, n: int) -> DataFrame:
     """Each coin's ``n`` newest ticks; ``age`` is 1 for the newest."""
     return first_rows(ticks, ["coin"], [F.desc(name) for name in TICK_ORDER], n, rank="age")
@@ -148,12 +178,32 @@ def daily_market_cap_ranks(ticks: DataFrame) -> DataFrame:
     return ranked.withColumn("rank_change", F.max("rank").over(yesterday) - F.col("rank"))
 
 
-def _with_returns(ticks: DataFrame) -> DataFrame:
-    return ticks if "pct_change" in ticks.columns else price_change(ticks)
+def _with_returns(ticks: DataFrame, order: Sequence[str] = TICK_ORDER) -> DataFrame:
+    return ticks if "pct_change" in ticks.columns else price_change(ticks, order)
+
 
+def _hours_before(as_of: datetime | None, hours: int) -> datetime:
+    return as_utc(as_of or datetime.now(UTC)) - hours * HOUR
 
-def _since(ticks: DataFrame, as_of: datetime | None, hours: int) -> DataFrame:
-    start = shift(instant(as_of), -hours * HOUR)
+
+def _since(ticks: DataFrame, start: datetime) -> DataFrame:
     recent = ticks.where(F.col("timestamp") >= start)
     # Spark cannot infer the bound on the lake's partition column from the one on the timestamp.
-    return recent.where(F.col("date") >= utc_date(start)) if "date" in ticks.columns else recent
+    return recent.where(F.col("date") >= start.date()) if "date" in ticks.columns else recent
+
+
+def _with_previous_ticks(ticks: DataFrame, start: datetime, order: Sequence[str]) -> DataFrame:
+    """The ticks from ``start`` on, and the last one before that of each of their coins.
+
+    That tick nearly always lies in the day before, so older history is read only for the coins where it does not.
+    """
+    columns = list(dict.fromkeys([*order, "price"]))
+    near = _since(ticks, start - DAY)
+    resumed = near.groupBy("coin").agg(F.min("timestamp").alias("first")).where(F.col("first") >= start)
+    names = [row["coin"] for row in resumed.take(_MAX_NAMED_COINS + 1)]
+    older = ticks.where(F.col("timestamp") < start - DAY)
+    if len(names) <= _MAX_NAMED_COINS:
+        older = select_coins(older, names)
+    earlier = near.where(F.col("timestamp") < start).unionByName(older)
+    previous = earlier.groupBy("coin").agg(F.max(F.struct(*columns)).alias("tick")).select("coin", "tick.*")
+    return _since(ticks, start).select("coin", *columns).unionByName(materialize(previous))

@@ -1,14 +1,17 @@
 """Ticks as JSON messages: decoding, encoding and diagnosis."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike, as_column
-from tickloom.functions.numbers import is_finite, is_valid_price
+from tickloom.functions.numbers import is_valid_price
 from tickloom.functions.times import parse_iso_time
+from tickloom.operators.frames import fence
 from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS
 
-_TICK_JSON = "struct<coin: string, timestamp: string, {}>".format(", ".join(f"{n}: double" for n in TICK_NUMBERS))
+TICK_JSON = "struct<coin: string, timestamp: string, {}>".format(", ".join(f"{n}: double" for n in TICK_NUMBERS))
 
 # Messages keep their null fields and carry ISO-8601 UTC times with microseconds.
 JSON_WRITE_OPTIONS = {
@@ -70,12 +73,12 @@ def _decode(messages: DataFrame) -> DataFrame:
     def unquoted(field: str) -> Column:
         # from_json rejects quoted numbers, except for "NaN" and the infinities.
         number = tick[field]
-        return F.when(is_finite(number) | number.isNull() | ~text.rlike(rf'"{field}"\s*:\s*"'), number)
-
-    return with_json(messages, "_tick", F.try_validate_utf8(text), _TICK_JSON).withColumns(
-        {
-            "coin": tick["coin"],
-            **{field: unquoted(field) for field in TICK_NUMBERS},
-            "timestamp": parse_iso_time(tick["timestamp"]),
-        }
+        is_quoted = text.rlike(rf'"{field}"\s*:\s*"')
+        return F.when(F.abs(number) >= math.inf, F.when(~is_quoted, number)).otherwise(number)
+
+    fields = fence(
+        tick["coin"].alias("coin"),
+        *[unquoted(field).alias(field) for field in TICK_NUMBERS],
+        parse_iso_time(tick["timestamp"]).alias("timestamp"),
     )
+    return with_json(messages, "_tick", F.try_validate_utf8(text), TICK_JSON).select("*", fields)

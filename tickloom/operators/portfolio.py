@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import finite_or, percent_of
+from tickloom.functions.numbers import finite_or, percent_of, relative_change
 from tickloom.functions.text import money_text, percent_text, profit_class
 from tickloom.functions.times import utc_date
 from tickloom.operators.asof import asof_join
@@ -22,7 +22,7 @@ from tickloom.operators.market import latest_price
 from tickloom.operators.orders import open_orders
 from tickloom.operators.series import Series
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small, materialize
 
 SUMMARY_COLUMNS = ("account_id", "balance", "holdings_value", "total_portfolio_value", "total_pnl", "total_pnl_pct")
 
@@ -33,15 +33,13 @@ _DUST = 1e-9
 def value_holdings(holdings: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add each holding's own coin's ``latest_price`` and its ``value``; without a price it is worth 0."""
     value = F.coalesce(F.col("amount") * F.col("latest_price"), F.lit(0.0))
-    priced = holdings.join(latest_price(ticks), "coin", "left")
+    priced = holdings.join(broadcast_if_small(latest_price(ticks)), "coin", "left")
     return priced.select(*holdings.columns, "latest_price", value.alias("value"))
 
 
 def price_trades_asof(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each distinct trade's last tick at or before its time, and the ``quantity`` its dollars buy at that price."""
-    distinct = trades.select(*EVENT_KEY, "coin", "timestamp", "total_usd").distinct()
-    priced = asof_join(distinct, ticks.select(*PRICE_POINT), key="coin", at="timestamp", order=TICK_ORDER, name="tick")
-    return priced.select(
+    return _with_market_tick(trades.select(*EVENT_KEY, "coin", "timestamp", "total_usd").distinct(), ticks).select(
         *EVENT_KEY,
         "coin",
         "total_usd",
@@ -51,6 +49,22 @@ def price_trades_asof(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def trade_slippage(trades: DataFrame, ticks: DataFrame, off_market: float = 0.05) -> DataFrame:
+    """Per account, how the prices that it stated compare with the market's at the time of each trade.
+
+    Slippage is positive where the account bought dearer or sold cheaper than the market. A trade that is more
+    than ``off_market`` away in either direction is counted, since nothing checks a stated price on entry.
+    """
+    priced = _with_market_tick(counted_trades(trades), ticks).where(F.col("tick").isNotNull())
+    deviation = relative_change("price", "tick.price")
+    return priced.groupBy("account_id").agg(
+        F.count("*").alias("priced_trades"),
+        F.count_if(F.abs(deviation) > off_market).alias("off_market_trades"),
+        F.avg(F.when(F.col("type") == "BUY", deviation).otherwise(-deviation)).alias("mean_slippage"),
+        F.sum(coin_flow() * (F.col("price") - F.col("tick.price"))).alias("slippage_usd"),
+    )
+
+
 def portfolios(trades: DataFrame, accounts: DataFrame, ticks: DataFrame) -> DataFrame:
     """One row per account: cash, value, profit, ``trade_count`` and its ``holdings``, one entry per coin."""
     holding = F.when(F.col("coin").isNotNull(), F.struct("coin", "amount", "latest_price", "value"))
@@ -182,7 +196,7 @@ def daily_equity(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, start
     cash = opening_balance() + F.col("cash_flow")
     return (
         carried_forward(holdings, HOLDING_KEY)
-        .join(carried_forward(closes, ("coin",)), ["coin", "date"], "left")
+        .join(broadcast_if_small(carried_forward(closes, ("coin",))), ["coin", "date"], "left")
         .groupBy("account_id", "date")
         .agg(F.sum("cash_flow").alias("cash_flow"), F.sum(value).alias("holdings_value"))
         .join(accounts, "account_id")
@@ -195,3 +209,8 @@ def daily_equity(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, start
             (F.col("cash_flow") + F.col("holdings_value")).alias("total_pnl"),
         )
     )
+
+
+def _with_market_tick(trades: DataFrame, ticks: DataFrame) -> DataFrame:
+    points = ticks.select(*PRICE_POINT)
+    return asof_join(materialize(trades), points, key="coin", at="timestamp", order=TICK_ORDER, name="tick")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite, is_valid_price, percentiles
 from tickloom.functions.times import HOUR, floor_time, instant, seconds_between, utc_date
+from tickloom.operators.cleaning import ARRIVAL_TOLERANCE
 from tickloom.operators.series import Series
 from tickloom.schemas import METRICS
 
@@ -68,7 +69,7 @@ def feed_gaps(ticks: DataFrame, as_of: datetime | None = None, longer_than: time
 
 
 def ingest_lag_quantiles(
-    decoded: DataFrame, late_after: timedelta = timedelta(minutes=10), percents: Sequence[int] = (50, 95, 99)
+    decoded: DataFrame, late_after: timedelta = ARRIVAL_TOLERANCE, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """Per topic partition and hour: approximate percentiles of the seconds from poll to arrival."""
     lag = seconds_between("timestamp", "received_at")

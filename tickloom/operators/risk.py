@@ -13,6 +13,7 @@ from tickloom.operators.indicators import price_change
 from tickloom.operators.rollups import hourly_bars
 from tickloom.operators.series import Series
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
+from tickloom.workspace import broadcast_if_small
 
 # The events of a sliding window, in the order in which they happen at one instant.
 _LEAVES, _ENTERS, _IS_READ = range(3)
@@ -81,7 +82,7 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
         F.max(drawdown).alias("max_drawdown"),
         F.min_by(F.when(drawdown > 0, fall), F.struct(-drawdown, *TICK_ORDER)).alias("fall"),
     )
-    worst = worst.select("coin", "max_drawdown", "fall.*")
+    worst = broadcast_if_small(worst.select("coin", "max_drawdown", "fall.*"))
     trough = F.struct(F.col("trough_at").alias("timestamp"), F.col("trough_seq").alias("seq"))
     recovered = (F.col("price") >= F.col("peak_price")) & (F.struct(*TICK_ORDER) > trough)
     return (

@@ -18,12 +18,14 @@ from tickloom.functions.times import (
     hour_number,
     hour_start,
     instant,
+    interval,
     micros,
     month_start,
     week_start,
 )
 from tickloom.operators.series import Series
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
+from tickloom.workspace import broadcast_if_small
 
 # The start of the period that holds a time, for each candle timeframe.
 TIMEFRAMES = {
@@ -37,7 +39,7 @@ TIMEFRAMES = {
 
 def time_window(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
     """Spark's tumbling or sliding window; the start belongs to a window and the end does not."""
-    return F.window(time, f"{micros(length)} microseconds", f"{micros(slide or length)} microseconds")
+    return F.window(time, interval(length), interval(slide or length))
 
 
 def pooled_mean(mean: str, count: str) -> Column:
@@ -67,23 +69,33 @@ def agg_24h(ticks: DataFrame, slide: timedelta | None = None) -> DataFrame:
 def join_rollup(ticks: DataFrame, hourly: DataFrame) -> DataFrame:
     """Attach to each tick its coin's row of the tumbling hourly rollup."""
     keyed = ticks.withColumn("window_start_1h", floor_time("timestamp", HOUR))
-    joined = keyed.join(hourly, ["coin", "window_start_1h"], "left")
+    joined = keyed.join(broadcast_if_small(hourly), ["coin", "window_start_1h"], "left")
     return joined.select(*keyed.columns, "window_end_1h", "rolling_avg_1h")
 
 
+def candles(ticks: DataFrame, length: timedelta) -> DataFrame:
+    """Open, high, low and close per coin and period. ``vol_24h``, a gauge, is the last tick's. Works on streams."""
+    place = F.struct(*TICK_ORDER)
+    figures = {
+        "open": F.min_by("price", place),
+        "high": F.max("price"),
+        "low": F.min("price"),
+        "close": F.max_by("price", place),
+        "vol_24h": F.max_by("vol_24h", place),
+        "ticks": F.count("*"),
+    }
+    return (
+        ticks.groupBy("coin", time_window("timestamp", length))
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select("coin", F.col("window.start").alias("period_start"), *figures)
+    )
+
+
 def resample(ticks: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES)) -> DataFrame:
-    """Open, high, low and close per timeframe, coin and period. ``vol_24h``, a gauge, is the last tick's."""
+    """The :func:`candles` of several calendar timeframes at once."""
     if unknown := sorted(set(timeframes) - set(TIMEFRAMES)):
         raise ValueError(f"Unknown timeframes {unknown}; choose from {list(TIMEFRAMES)}.")
-    place = F.struct(*TICK_ORDER)
-    hourly = ticks.groupBy("coin", floor_time("timestamp", HOUR).alias("hour")).agg(
-        F.min_by("price", place).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", place).alias("close"),
-        F.max_by("vol_24h", place).alias("vol_24h"),
-        F.count("*").alias("ticks"),
-    )
+    hourly = candles(ticks, HOUR).withColumnRenamed("period_start", "hour")
     periods = [F.struct(F.lit(t).alias("timeframe"), TIMEFRAMES[t]("hour").alias("period_start")) for t in timeframes]
     return (
         hourly.select("*", F.inline(F.array(*periods)))
@@ -161,7 +173,7 @@ def chart_downsample(ticks: DataFrame, buckets: int = 500) -> DataFrame:
     point = F.struct(*TICK_ORDER, "price")
     extremes = [F.min_by(point, F.struct(price, *TICK_ORDER)) for price in (F.col("price"), -F.col("price"))]
     return (
-        ticks.join(spans, "coin")
+        ticks.join(broadcast_if_small(spans), "coin")
         .groupBy("coin", bucket.cast("int").alias("bucket"))
         .agg(F.array_distinct(F.array(F.min(point), F.max(point), *extremes)).alias("points"))
         .select("coin", "bucket", F.inline("points"))

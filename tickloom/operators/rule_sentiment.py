@@ -6,7 +6,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import WORD, post_text, sentiment_label
+from tickloom.functions.text import WORD_CHARACTERS, post_text, sentiment_label
 from tickloom.operators.sentiment import compound_score
 
 # Used where the lexicon has no entry of its own for the token. A lexicon can add entries of these kinds.
@@ -35,7 +35,7 @@ QUESTION_EMPHASIS, MOST_QUESTIONS, MANY_QUESTIONS_EMPHASIS = 0.18, 3, 0.96
 _IDIOM_LENGTHS = (3, 2)
 
 # A word, with any n't ending, or a single pictograph.
-_TOKEN = rf"{WORD}(?:'t\b)?|\p{{So}}"
+_TOKEN = rf"[{WORD_CHARACTERS}]+(?:'t\b)?|\p{{So}}"
 
 
 def full_rule_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -79,8 +79,12 @@ def _complete(lexicon: DataFrame) -> DataFrame:
 def _tokenize(posts: DataFrame) -> DataFrame:
     text = post_text()
     exclamations, questions = (F.regexp_count(text, F.lit(f"[{mark}]")) for mark in "!?")
-    asking = F.when(questions > MOST_QUESTIONS, MANY_QUESTIONS_EMPHASIS).when(questions > 1, questions * QUESTION_EMPHASIS)
-    emphasis = F.least(exclamations, F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS + asking.otherwise(0.0)
+    asking = (
+        F.when(questions <= 1, 0.0)
+        .when(questions <= MOST_QUESTIONS, questions * QUESTION_EMPHASIS)
+        .otherwise(MANY_QUESTIONS_EMPHASIS)
+    )
+    emphasis = F.least(exclamations, F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS + asking
     whole = posts.select(
         "post_id",
         "coin",
@@ -92,13 +96,29 @@ def _tokenize(posts: DataFrame) -> DataFrame:
 
 
 def _with_entries(tokens: DataFrame, lexicon: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add each token's ``kind`` and ``weight``, and its own ``valence``. An idiom's stands at its first word."""
-    tokens = tokens.withColumn("token", F.lower("word")).join(lexicon, "token", "left")
+    """The tokens that can matter, with their ``kind``, ``weight`` and own ``valence``.
+
+    An idiom's valence stands at its first word. A post's first token always stays, so every post keeps a row.
+    """
     idioms = lexicon.where(F.col("kind") == "idiom")
+    idiom_words = idioms.select(F.explode(F.split("token", " ")).alias("token"), F.lit(True).alias("in_idiom"))
+    tokens = (
+        tokens.withColumn("token", F.lower("word"))
+        .join(lexicon, "token", "left")
+        .join(idiom_words.distinct(), "token", "left")
+        .where(F.col("kind").isNotNull() | F.col("in_idiom") | (F.coalesce("index", F.lit(0)) == 0))
+    )
+    phrases = {
+        f"phrase_{length}": F.when(
+            F.lead("index", length - 1).over(in_order) == F.col("index") + length - 1,
+            F.concat_ws(" ", "token", *[F.lead("token", ahead).over(in_order) for ahead in range(1, length)]),
+        )
+        for length in _IDIOM_LENGTHS
+    }
+    tokens = tokens.withColumns(phrases)
     for length in _IDIOM_LENGTHS:
-        phrase = F.concat_ws(" ", *[F.lead("token", ahead, "").over(in_order) for ahead in range(length)])
-        known = idioms.select(F.col("token").alias("phrase"), F.col("weight").alias(f"idiom_{length}"))
-        tokens = tokens.withColumn("phrase", phrase).join(known, "phrase", "left").drop("phrase")
+        known = idioms.select(F.col("token").alias(f"phrase_{length}"), F.col("weight").alias(f"idiom_{length}"))
+        tokens = tokens.join(known, f"phrase_{length}", "left")
     begun = [F.lag(f"idiom_{length}", back).over(in_order) for length in _IDIOM_LENGTHS for back in range(1, length)]
     own = F.coalesce(*[f"idiom_{n}" for n in _IDIOM_LENGTHS], F.when(F.col("kind") == "valence", F.col("weight")))
     return tokens.withColumn("valence", F.when(F.coalesce(*begun).isNull(), own))
@@ -107,9 +127,11 @@ def _with_entries(tokens: DataFrame, lexicon: DataFrame, in_order: WindowSpec) -
 def _modifiers(in_order: WindowSpec) -> Column:
     """The product of the factors of the negators and boosters just before a token."""
     factors = []
-    for distance, damping in enumerate(BOOSTER_DAMPING, start=1):
-        kind, weight = (F.lag(name, distance).over(in_order) for name in ("kind", "weight"))
-        factors.append(F.when(kind == "negator", weight).when(kind == "booster", 1 + weight * damping).otherwise(1.0))
+    for back in range(1, len(BOOSTER_DAMPING) + 1):
+        index, kind, weight = (F.lag(name, back).over(in_order) for name in ("index", "kind", "weight"))
+        damping = F.try_element_at(F.lit(list(BOOSTER_DAMPING)), F.col("index") - index)
+        factor = F.when(kind == "negator", weight).when(kind == "booster", 1 + weight * damping)
+        factors.append(F.coalesce(F.when(damping.isNotNull(), factor), F.lit(1.0)))
     return reduce(mul, factors)
 
 

@@ -43,6 +43,7 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     modifiers = lexicon.where(kind.isin("negator", "booster")).select(
         F.col("token").alias("previous"), F.when(kind == "negator", weight).otherwise(1 + weight).alias("factor")
     )
+    # The pair after the last word has no word. Keeping it gives a post without any valence word its row.
     word_pairs = F.arrays_zip(F.col("word"), F.array_prepend("word", "").alias("word_before"))
     total = F.coalesce(F.sum(weight * F.coalesce("factor", F.lit(1.0))), F.lit(0.0))
     return (
@@ -50,7 +51,8 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
         .select(*keep, F.inline(word_pairs))
         .withColumn("token", F.lower("word"))
         .join(valences, "token", "left")
-        .withColumn("previous", F.when(weight.isNotNull(), F.lower("word_before")))
+        .where(weight.isNotNull() | F.col("word").isNull())
+        .withColumn("previous", F.lower("word_before"))
         .join(modifiers, "previous", "left")
         .groupBy(*keep)
         .agg(F.count(weight).alias("matched"), compound_score(total).alias("sentiment"))

@@ -37,7 +37,7 @@ _IS_CUT = "_is_cut"
 _IS_CONTEXT = "_is_context"
 
 # ``F.sum``, ``F.min`` or ``F.max``, and the expression to apply it to.
-Aggregate = tuple[Callable[[str], Column], Column]
+Aggregate = tuple[Callable[[Column | str], Column], Column]
 
 
 @dataclass(frozen=True)
@@ -146,14 +146,21 @@ class Series:
         """Add each row's position in its series, counted from 1."""
         return self.running({name: (F.sum, F.lit(1).cast("long"))})
 
-    def sized(self, name: str) -> Series:
-        """Add the number of rows in each row's whole series."""
-        in_chunk = self.rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.chunk_key)))
+    def totals(self, aggregates: Mapping[str, Aggregate]) -> Series:
+        """Add the sum, minimum or maximum over each row's whole series."""
+        chunk = Window.partitionBy(*self.chunk_key)
+        in_chunk = self.rows.withColumns({name: merge(of).over(chunk) for name, (merge, of) in aggregates.items()})
         if not self.is_cut:
             return replace(self, rows=in_chunk)
-        sizes = self.cut_source.groupBy(_group(self.key).alias("_group")).agg(F.count("*").alias("_size"))
-        in_series = in_chunk.join(F.broadcast(sizes), _group(self.key) == F.col("_group"), "left")
-        return replace(self, rows=in_series.withColumn(name, F.coalesce("_size", name)).drop("_group", "_size"))
+        overall = F.struct(*[merge(of).alias(name) for name, (merge, of) in aggregates.items()])
+        cut_keys = self.cut_source.groupBy(_group(self.key).alias("_group")).agg(overall.alias("_overall"))
+        joined = in_chunk.join(F.broadcast(cut_keys), _group(self.key) == F.col("_group"), "left")
+        in_series = joined.withColumns({name: F.coalesce(F.col("_overall")[name], name) for name in aggregates})
+        return replace(self, rows=in_series.drop("_group", "_overall"))
+
+    def sized(self, name: str) -> Series:
+        """Add the number of rows in each row's whole series."""
+        return self.totals({name: (F.sum, F.lit(1))})
 
     def _with_context(self, context: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> Series:
         padded = self.rows.withColumn(_IS_CONTEXT, F.lit(False)).unionByName(

@@ -30,8 +30,9 @@ def with_alerts(series: Series, jump: float = JUMP_THRESHOLD) -> Series:
     def compute(ticks: DataFrame, window: WindowSpec) -> DataFrame:
         zone, change = F.col("zone"), F.col("pct_change")
         entered = (zone != "Neutral") & ~zone.eqNullSafe(F.lag(zone).over(window))
+        reason = F.when(zone == "Overbought", "overbought").otherwise("oversold")
         alerts = F.array(
-            F.when(entered, F.struct(F.lower(zone).alias("reason"), F.col("rsi").alias("value"))),
+            F.when(entered, F.struct(reason.alias("reason"), F.col("rsi").alias("value"))),
             F.when(change > jump, F.struct(F.lit("price_jump").alias("reason"), change.alias("value"))),
         )
         zoned = add_rsi(add_changes(ticks, window), window).withColumn("zone", rsi_zone("rsi"))
@@ -88,6 +89,37 @@ def indicator_crossovers(ticks: DataFrame, short: int = 7, long: int = 20) -> Da
     )
 
 
+def crossover_returns(ticks: DataFrame, short: int = 7, long: int = 20) -> DataFrame:
+    """Per coin, the return of holding it only while the short moving average is above the long one.
+
+    A tick's averages decide whether the coin is held until the next tick, so nothing looks ahead. There are
+    no fees; ``entries`` counts the purchases that would incur them. ``holding_return`` is that of never selling.
+    """
+
+    def follow_signal(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        is_above = F.col(f"ma_{short}") - F.col(f"ma_{long}") > _NOISE * F.col("price")
+        averaged = add_moving_averages(rows, window, (short, long)).withColumn("row", F.row_number().over(window))
+        signalled = averaged.withColumn("wanted", is_above & (F.col("row") >= long))
+        growth = F.log(F.col("price") / F.lag("price").over(window))
+        return signalled.withColumns({"held": F.lag("wanted", 1, False).over(window), "growth": growth})
+
+    def compounded(growth: Column) -> Column:
+        return F.expm1(F.coalesce(F.sum(growth), F.lit(0.0)))
+
+    return (
+        Series.of(ticks.select(*PRICE_POINT))
+        .trailing(long, follow_signal)
+        .result()
+        .groupBy("coin")
+        .agg(
+            F.count_if(F.col("wanted") & ~F.col("held")).alias("entries"),
+            F.count_if("held").alias("ticks_held"),
+            compounded(F.when(F.col("held"), F.col("growth"))).alias("signal_return"),
+            compounded(F.col("growth")).alias("holding_return"),
+        )
+    )
+
+
 def bollinger_breakouts(ticks: DataFrame, period: int = BAND_PERIOD, k: float = 2.0) -> DataFrame:
     """One row per run of consecutive ticks on the same side outside the Bollinger bands."""
 

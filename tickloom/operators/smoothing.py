@@ -132,7 +132,12 @@ def smooth(series: Series, recurrence: Recurrence, column: str = "price") -> Ser
     schema = ", ".join([columns_ddl(series.rows.drop(STATE)), *added_types, *state_type])
     if series.is_cut:
         series = _with_entering_states(series, recurrence, column)
-    return series.transform(lambda rows: apply_per_group(rows, series.chunk_key, finish_chunk, schema))
+    return series.transform(lambda rows: apply_per_group(_for_arrow(rows), series.chunk_key, finish_chunk, schema))
+
+
+def _for_arrow(rows: DataFrame) -> DataFrame:
+    """Make a missing state an empty array: Spark takes quadratic time to hand a run of null arrays to Python."""
+    return rows.withColumn(STATE, F.coalesce(STATE, F.array())) if STATE in rows.columns else rows
 
 
 def _sort_keys(series: Series) -> list[tuple[str, str]]:
@@ -141,7 +146,7 @@ def _sort_keys(series: Series) -> list[tuple[str, str]]:
 
 def _entering_state(chunk: pa.Table, recurrence: Recurrence, first: float) -> tuple[int, np.ndarray]:
     state = chunk[STATE][0].as_py() if STATE in chunk.column_names else None
-    return (0, recurrence.start(first)) if state is None else (int(state[0]), np.array(state[1:]))
+    return (int(state[0]), np.array(state[1:])) if state else (0, recurrence.start(first))
 
 
 def _with_entering_states(series: Series, recurrence: Recurrence, column: str) -> Series:
@@ -188,4 +193,4 @@ def _summarize_chunks(series: Series, recurrence: Recurrence, column: str) -> Da
     rows_so_far = F.sum("count").over(Window.partitionBy(*series.key).orderBy(CHUNK))
     starts = rows.groupBy(*chunk_key).count().select(*chunk_key, (rows_so_far - F.col("count")).alias("_rows_before"))
     schema = f"{columns_ddl(rows.select(*chunk_key))}, seen double, matrix array<double>, offset array<double>"
-    return apply_per_group(rows.join(F.broadcast(starts), chunk_key), chunk_key, summarize, schema)
+    return apply_per_group(_for_arrow(rows).join(F.broadcast(starts), chunk_key), chunk_key, summarize, schema)

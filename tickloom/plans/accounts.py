@@ -77,6 +77,11 @@ def price_trades_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.price_trades_asof(read_table(spark, data_dir, "trades"), archived_ticks(spark, data_dir))
 
 
+def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account's stated prices lie from the market's, and what that cost or gained it."""
+    return portfolio.trade_slippage(read_table(spark, data_dir, "trades"), archived_ticks(spark, data_dir))
+
+
 def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade, checked against the cash and the holding before it."""
     return ledger.audit_ledger(*read_tables(spark, data_dir, "trades", "accounts"))

@@ -101,6 +101,14 @@ SELECT account_id, seq, trade.coin, total_usd, tick_timestamp, tick_price, total
 FROM (SELECT DISTINCT * FROM trades) AS trade
 ASOF LEFT JOIN quotes ON trade.coin = quotes.coin AND timestamp >= tick_timestamp"""
 
+TRADE_SLIPPAGE = f"""
+WITH {_COUNTED}
+SELECT account_id, count(*) AS priced_trades,
+       count(*) FILTER (abs((price - tick_price) / tick_price) > 0.05::DOUBLE) AS off_market_trades,
+       avg((price - tick_price) / tick_price * CASE type WHEN 'BUY' THEN 1 ELSE -1 END) AS mean_slippage,
+       sum(coins * (price - tick_price)) AS slippage_usd
+FROM counted JOIN ({TRADES_AT_MARKET_PRICE}) USING (account_id, seq) WHERE tick_price IS NOT NULL GROUP BY ALL"""
+
 LEDGER_AUDIT = f"""
 WITH {_COUNTED}
 SELECT account_id, seq, coin, type,

@@ -86,7 +86,9 @@ QUALIFY row_number() OVER (PARTITION BY response_id {_NEWEST_FIRST}) <= 5"""
 
 _FEED_POSTS = f"""
 SELECT *, (row_number() OVER (PARTITION BY coin {_NEWEST_FIRST}))::INTEGER AS rank FROM listed_posts
-WHERE response_id IN (SELECT last(response_id ORDER BY polled_at, response_id) FROM listings WHERE is_good GROUP BY coin)
+WHERE response_id IN (
+    SELECT last(response_id ORDER BY polled_at, response_id) FROM listings WHERE is_good GROUP BY coin
+)
 QUALIFY rank <= 5"""
 
 SCORED_ARCHIVE = _scored("SELECT DISTINCT * FROM posts")

@@ -85,6 +85,11 @@ def indicator_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.indicator_crossovers(price_points(spark, data_dir))
 
 
+def crossover_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the moving-average signal would have returned per coin, beside simply holding it."""
+    return signals.crossover_returns(price_points(spark, data_dir))
+
+
 def bollinger_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes in which a price stays outside its Bollinger bands."""
     return signals.bollinger_breakouts(price_points(spark, data_dir))

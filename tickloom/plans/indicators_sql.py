@@ -63,6 +63,17 @@ SELECT {_POINT}, indicator, CASE WHEN gap > 0 THEN 'up' ELSE 'down' END AS direc
 FROM gaps WHERE abs(gap) > 1e-9 * price
 QUALIFY position >= 20 AND sign(gap) <> lag(sign(gap)) OVER (PARTITION BY coin, indicator ORDER BY position)"""
 
+CROSSOVER_RETURNS = f"""
+WITH {USABLE}, {FRAMED},
+signals AS (
+    SELECT *, position >= 20 AND ma_7 - ma_20 > 1e-9 * price AS wanted, lag(wanted, 1, false) OVER ({IN_ORDER}) AS held
+    FROM framed
+)
+SELECT coin, count(*) FILTER (wanted AND NOT held) AS entries, count(*) FILTER (held) AS ticks_held,
+       coalesce(product(1 + pct_change) FILTER (held), 1) - 1 AS signal_return,
+       arg_max(price, position) / arg_min(price, position) - 1 AS holding_return
+FROM signals GROUP BY coin"""
+
 BOLLINGER_BREAKOUTS = f"""
 WITH {USABLE}, {FRAMED},
 sides AS (

@@ -57,6 +57,11 @@ def sentiment_price_by_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sentiment_price_fit(archived_ticks(spark, data_dir))
 
 
+def sentiment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data behind the sentiment scatter chart: each coin's tick returns by tenth of sentiment."""
+    return market.sentiment_scatter(archived_ticks(spark, data_dir))
+
+
 def list_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins that have a valid price, for a market selector."""
     return market.list_coins(drop_invalid_prices(read_table(spark, data_dir, "ticks")))

@@ -53,11 +53,18 @@ fits AS (
 )
 SELECT * FROM (SELECT coin, count(*) - 1 AS pairs FROM usable GROUP BY coin) LEFT JOIN fits USING (coin)"""
 
+SENTIMENT_SCATTER = f"""
+WITH {USABLE}, {CHANGES}
+SELECT coin, floor(greatest(least(sentiment, 1), -1) * 10) / 10 AS sentiment_from, count(*) AS ticks,
+       avg(pct_change) AS mean_return, min(pct_change) AS lowest_return, max(pct_change) AS highest_return
+FROM changes WHERE position > 1 GROUP BY ALL"""
+
 LIST_COINS = "SELECT DISTINCT coin FROM ticks WHERE isfinite(price) AND price > 0 AND coin <> ''"
 
 COIN_HISTORY = f"WITH {USABLE}, {CHANGES} SELECT seq, {TICK_FIELDS}, position FROM changes"
 
-LATEST_PRICE = f"WITH {USABLE} SELECT coin, last(price ORDER BY timestamp, seq) AS latest_price FROM usable GROUP BY coin"
+LATEST_PRICE = f"""
+WITH {USABLE} SELECT coin, last(price ORDER BY timestamp, seq) AS latest_price FROM usable GROUP BY coin"""
 
 MARKET_PANEL = f"""
 WITH {USABLE}, {FRAMED}

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import factor, forecasts, post_labels, regimes, segments, tick_anomalies
 from tickloom.operators import comovement, risk
-from tickloom.operators.sentiment import distinct_posts
 from tickloom.plans.inputs import LAST_TWO_DAYS, LAST_WEEK, archived_ticks
 from tickloom.sources.tables import read_table
 
@@ -51,8 +50,7 @@ def coin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for all other posts, learned from those labelled by hand before the last two days."""
-    posts = distinct_posts(read_table(spark, data_dir, "posts"))
-    return post_labels.learn_post_labels(posts, LAST_TWO_DAYS).predictions
+    return post_labels.learn_post_labels(read_table(spark, data_dir, "posts"), LAST_TWO_DAYS).predictions
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

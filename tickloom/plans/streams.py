@@ -17,7 +17,7 @@ from tickloom.schemas import TICK_FIELDS
 from tickloom.sources.lake import LAKE_PARTITIONS, read_lake
 from tickloom.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from tickloom.sources.topics import read_tick_stream
-from tickloom.streaming import aggregates, ingest
+from tickloom.streaming import aggregates, candles, ingest
 from tickloom.streaming.ordered import AlertStream, IndicatorStream, OrderedTickJob
 from tickloom.streaming.replay import replay, split_at
 from tickloom.workspace import new_folder
@@ -113,6 +113,11 @@ def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(stored, ("1h", "24h")))
 
 
+def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter-hour candles that the stream has closed."""
+    return candles.read_candles(spark, _replay_table(spark, data_dir, "tick_messages", candles.start_candles))
+
+
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live price board after the last message."""
     board = _replay_table(spark, data_dir, "tick_messages", aggregates.start_price_board)

@@ -34,6 +34,14 @@ SELECT hours || 'h' AS period, coin, window_start, window_start + to_hours(hours
        avg(price) AS rolling_avg, count(*) AS ticks
 FROM periods GROUP BY ALL"""
 
+CLOSED_CANDLES = f"""
+WITH {_TIMELY}
+SELECT coin, to_timestamp(floor(epoch(timestamp) / 900) * 900) AS period_start,
+       first(price ORDER BY timestamp, seq) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY timestamp, seq) AS close, last(vol_24h ORDER BY timestamp, seq) AS vol_24h, count(*) AS ticks
+FROM usable WHERE period_start + INTERVAL 15 MINUTE <= (SELECT max(timestamp) FROM usable) - INTERVAL 20 MINUTE
+GROUP BY ALL"""
+
 PRICE_BOARD = f"""
 WITH {_LIVE}, {CHANGES}
 SELECT coin, seq, timestamp, price AS latest_price, coalesce(delta, 0) AS price_change,

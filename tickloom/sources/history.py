@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or, parse_number
 from tickloom.functions.times import parse_iso_time
-from tickloom.operators.messages import parse_ticks
+from tickloom.operators.frames import fence
+from tickloom.operators.messages import TICK_JSON, with_json
 from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS
 from tickloom.sources.files import StoragePath
+from tickloom.workspace import broadcast_if_small
 
 # Larger files are read line by line in several tasks; their quoted cells cannot hold line breaks.
 WHOLE_FILE_BYTES = 32 << 20
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _CELL_AFTER_COMMA = rf",((?:{_QUOTED_CELL})?[^,]*+)"
-_CSV_RECORD = rf'(?:[^"\n]++|(?<![^,\n]){_QUOTED_CELL}|")++'
-_LINE = r"[^\n]++"
-_BYTE_ORDER_MARK_OR_CR = "^﻿|\r$"
+_CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED_CELL}|")++'
+_LINE = r"[^\r\n]++"
+
+# What would hide a restored file from Spark or lead out of its directory, and the code that replaces it.
+_UNSAFE_IN_PATHS = {"%": "%25", ":": "%3A", r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F", "(?<![^/])(?![^/])": "%00"}
 
 
 def read_history(
@@ -35,20 +39,22 @@ def read_history(
     Missing, unreadable and non-finite values are null, and records with nothing else are skipped. Nothing
     is cleaned. As everywhere in Spark, files whose names begin with ``_`` or ``.`` count as hidden.
     """
+    own_depth = len([part for part in StoragePath(spark, directory).uri.split("/") if part])
+    is_own = F.regexp_count("_metadata.file_path", F.lit("/+")) == own_depth
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
 
     def scan(whole: bool) -> DataFrame:
+        # Without the recursive lookup, Spark would take a subfolder such as day=1 for a partition.
         files = spark.read.text(directory, wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
-        depth = F.regexp_count(F.regexp_replace("_metadata.file_path", "/+", "/"), F.lit("/"))
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        return files.where((depth == own_depth) & (is_small if whole else ~is_small)).select(
+        return files.where(is_own & (is_small == whole)).select(
             F.col("_metadata.file_name").alias("path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("content" if whole else "line"),
+            F.col("value").alias("content"),
         )
 
-    own_depth = len([part for part in StoragePath(spark, directory).uri.split("/") if part])
-    return _parse_lines(_split_files(scan(whole=True)).unionByName(_with_headers(scan(whole=False))))
+    lines, large = _split_files(scan(whole=True)), scan(whole=False)
+    return _parse_lines(lines if large.isEmpty() else lines.unionByName(_join_headers(large)))
 
 
 def read_history_csv(spark: SparkSession, directory: str) -> DataFrame:
@@ -74,7 +80,8 @@ def restore_directory(files: DataFrame, directory: str) -> None:
     target = StoragePath(files.sparkSession, directory)
     if target.exists():
         raise FileExistsError(directory)
-    uri = target.uri
+    target.make_folder()
+    uri = target.uri.replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
@@ -86,9 +93,8 @@ def restore_directory(files: DataFrame, directory: str) -> None:
             yield batch.select(["path"])
 
     path = F.col("path")
-    for pattern, code in {"%": "%25", ":": "%3A", r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F"}.items():
-        path = F.regexp_replace(path, pattern, code)
-    target.make_folder()
+    for unsafe, code in _UNSAFE_IN_PATHS.items():
+        path = F.regexp_replace(path, unsafe, code)
     files.select(path.alias("path"), "content").mapInArrow(write_files, "path string").count()
 
 
@@ -96,32 +102,33 @@ def _is_csv() -> Column:
     return F.col("path").endswith(".csv")
 
 
+def _without_byte_order_mark(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.ltrim("content", F.lit("\N{BYTE ORDER MARK}")))
+
+
 def _split_files(files: DataFrame) -> DataFrame:
     """The lines of whole files, each beside its file's header."""
     lines = F.when(_is_csv(), F.regexp_extract_all("content", F.lit(_CSV_RECORD), 0)).otherwise(
         F.regexp_extract_all("content", F.lit(_LINE), 0)
     )
-    header = F.when(_is_csv(), F.regexp_substr("content", F.lit(r"[^\r\n]++")))
-    return files.withColumn("columns", _column_positions(header)).select(
-        "path", "modified_at", "columns", header.alias("header"), F.explode(lines).alias("line")
-    )
+    headed = _without_byte_order_mark(files).withColumn("header", F.regexp_substr("content", F.lit(_LINE)))
+    return _with_positions(headed).select("path", "modified_at", "header", "positions", F.explode(lines).alias("line"))
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def _join_headers(blocks: DataFrame) -> DataFrame:
     """The lines of files that were read in blocks, each beside its file's header."""
-    first_blocks = lines.where(_is_csv() & (F.col("block") == 0) & (F.col("line") != ""))
+    lines = _without_byte_order_mark(blocks).withColumnRenamed("content", "line")
     headers = (
-        first_blocks.withColumn("number", F.monotonically_increasing_id())
+        lines.where(_is_csv() & (F.col("block") == 0) & (F.col("line") != ""))
+        .withColumn("number", F.monotonically_increasing_id())
         .groupBy("path")
         .agg(F.min_by("line", "number").alias("header"))
-        .withColumn("columns", _column_positions(F.col("header")))
     )
-    return lines.join(headers, "path", "left").drop("block")
+    return lines.join(broadcast_if_small(_with_positions(headers)), "path", "left").drop("block")
 
 
-def _cells(line: Column) -> Column:
-    bare = F.regexp_replace(line, _BYTE_ORDER_MARK_OR_CR, "")
-    return F.regexp_extract_all(F.concat(F.lit(","), bare), F.lit(_CELL_AFTER_COMMA), 1)
+def _cells(line: str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
 
 
 def _unquote(cell: Column) -> Column:
@@ -129,27 +136,29 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def _column_positions(header: Column) -> Column:
-    """For each tick field, its index among the header's cells; -1 where the file lacks it."""
-    names = F.transform(_cells(header), _unquote)
-    return F.struct(*[(F.array_position(names, field) - 1).cast("int").alias(field) for field in TICK_FIELDS])
+def _with_positions(files: DataFrame) -> DataFrame:
+    """Add, for each tick field in turn, its index among the header's cells; -1 where the file lacks it."""
+    names = F.transform(_cells("header"), _unquote)
+    positions = F.transform(F.lit(list(TICK_FIELDS)), lambda field: (F.array_position(names, field) - 1).cast("int"))
+    return files.withColumn("positions", F.when(_is_csv(), positions))
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    line = F.regexp_replace("line", _BYTE_ORDER_MARK_OR_CR, "")
-    is_header = line.eqNullSafe(F.regexp_replace("header", _BYTE_ORDER_MARK_OR_CR, ""))
-    # One of the two is null: a line is read either as CSV cells or as a JSON message.
-    either = lines.where(~is_header).select(
-        "modified_at",
-        "columns",
-        F.when(_is_csv(), _cells(F.col("line"))).alias("cells"),
-        F.when(~_is_csv(), line).alias("value"),
+    """Each line is read either as CSV cells or as a JSON object, and the other reading is null."""
+    lines = lines.where(~_is_csv() | (F.col("line") != F.col("header")))
+    lines = with_json(lines, "object", F.when(~_is_csv(), F.col("line")), TICK_JSON)
+    picked = F.transform("positions", lambda position: _unquote(F.get("cells", position)))
+    cell = {field: F.col("picked")[index] for index, field in enumerate(TICK_FIELDS)}
+    fields = fence(
+        F.coalesce(F.nullif(cell["coin"], F.lit("")), "object.coin").alias("coin"),
+        *[F.coalesce(parse_number(cell[name]), f"object.{name}").alias(name) for name in TICK_NUMBERS],
+        parse_iso_time(F.col("time_text")).alias("timestamp"),
     )
-    cells = {field: _unquote(F.get("cells", F.col(f"columns.{field}"))) for field in TICK_FIELDS}
-    record = F.struct(
-        F.coalesce(F.nullif(cells["coin"], F.lit("")), "coin").alias("coin"),
-        *[F.coalesce(parse_number(cells[name]), finite_or(name, None)).alias(name) for name in TICK_NUMBERS],
-        F.coalesce(parse_iso_time(F.trim(cells["timestamp"])), "timestamp").alias("timestamp"),
+    return (
+        lines.select("*", fence(F.when(_is_csv(), _cells("line")).alias("cells")))
+        .withColumn("picked", picked)
+        .withColumn("time_text", F.coalesce(F.trim(cell["timestamp"]), "object.timestamp"))
+        .select(fields, "modified_at")
+        .withColumns({name: finite_or(name, None) for name in TICK_NUMBERS})
+        .dropna(how="all", subset=list(TICK_FIELDS))
     )
-    records = parse_ticks(either).select(F.inline(F.array(record)), "modified_at")
-    return records.dropna(how="all", subset=list(TICK_FIELDS))

@@ -17,7 +17,7 @@ WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.
 
 def group_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so it gets few files. Spark splits a folder too large for one task."""
-    return rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists") -> None:
@@ -27,7 +27,7 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], m
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: str | None = None
+    spark: SparkSession, path: str, schema: StructType | str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of Parquet files from its oldest one on, or read a single file as a stream."""
     if StoragePath(spark, path).is_file():

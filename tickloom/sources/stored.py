@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -112,7 +113,7 @@ class StoredTable:
 
     def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``changes`` has rows."""
-        column = F.col(self.partition_by[0])
+        column = F.col(self.partition_by[0]).cast("string")
         touched = [value for (value,) in changes.select(column).distinct().collect()]
         return self.read().where(column.isin(touched) | (column.isNull() & F.lit(None in touched)))
 
@@ -129,6 +130,12 @@ class StoredTable:
         replaced = set(map(_partition_of, staged))
         self._commit([old for old in self._head.folders if _partition_of(old) not in replaced] + staged, rows, load)
 
+    def fold(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that appends have spread over several folders by ``combine(their rows)``."""
+        pieces = Counter(map(_partition_of, self._head.folders))
+        if spread := [folder for folder in self._head.folders if pieces[_partition_of(folder)] > 1]:
+            self.replace_partitions(group_into_files(combine(self._scan(spread, self._head.schema)), self.partition_by))
+
     def superseded_folders(self) -> list[str]:
         """The version folders that the table no longer reads, for the storage's retention policy to expire."""
         in_force = {folder.partition("/")[0] for folder in self._head.folders}

@@ -21,7 +21,7 @@ class FolderTopic:
     """A topic kept as Parquet files with one row per message."""
 
     path: str
-    max_bytes_per_batch: str | None = None
+    max_bytes_per_batch: int = 64 << 30
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Those that come from another topic keep their position and arrival time."""

@@ -16,12 +16,13 @@ from tickloom.operators.messages import parse_ticks
 from tickloom.operators.quotes import POLL, flatten_quotes, poll_prices
 from tickloom.operators.rollups import agg_1h, pooled_mean, roll_up_to_24h
 from tickloom.operators.sentiment import distinct_posts, score_sentiment
+from tickloom.operators.series import first_rows
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
 from tickloom.sources.stored import Load, StoredTable
-from tickloom.streaming.sinks import DEFAULT_INTERVAL, RunningTotals, start_batches
+from tickloom.streaming.sinks import DEFAULT_INTERVAL, MergingSink, start_batches
 from tickloom.workspace import cached
 
-POLL_PRICE_COLUMNS = (*POLL, "aggregator_price", "exchange_price", "price")
+_PRICES = ("aggregator_price", "exchange_price", "price")
 
 
 def start_rollups(
@@ -77,15 +78,18 @@ def start_consensus_prices(
 
     The streams are united and grouped by poll rather than joined, so a poll has a price as soon as one side answers.
     """
-    table = StoredTable(aggregator.sparkSession, prices, ["date"])
+    sink = _poll_prices(aggregator.sparkSession, prices)
+
+    def revise(changed_polls: DataFrame, load: Load) -> None:
+        sink.add(changed_polls.withColumns({"date": utc_date("polled_at"), "revision": F.lit(load.number)}), load)
+
     polls = poll_prices(flatten_quotes(aggregator.unionByName(exchange)), coins, markets)
-    rows = polls.select(*POLL_PRICE_COLUMNS, utc_date("polled_at").alias("date"))
-    return start_batches(rows, lambda batch, _: table.upsert(batch, POLL), progress, every, mode="update")
+    return start_batches(polls.select(*POLL, *_PRICES), revise, progress, every, mode="update")
 
 
 def read_consensus_prices(spark: SparkSession, prices: str) -> DataFrame:
     """The polls that have a price. A failed retry can take a poll's price away again."""
-    return StoredTable(spark, prices).read().where(F.col("price").isNotNull()).select(*POLL_PRICE_COLUMNS)
+    return _poll_prices(spark, prices).read().where(F.col("price").isNotNull()).select(*POLL, *_PRICES)
 
 
 def start_hourly_sentiment(
@@ -128,12 +132,19 @@ def read_positions(spark: SparkSession, table: str) -> DataFrame:
     return _positions(spark, table).read()
 
 
-def _positions(spark: SparkSession, table: str) -> RunningTotals:
-    return RunningTotals(StoredTable(spark, table), combine_positions)
+def _poll_prices(spark: SparkSession, table: str) -> MergingSink:
+    def latest(revisions: DataFrame) -> DataFrame:
+        return first_rows(revisions, POLL, [F.desc("revision")], 1).drop("rank")
+
+    return MergingSink(StoredTable(spark, table, ["date"]), latest)
+
+
+def _positions(spark: SparkSession, table: str) -> MergingSink:
+    return MergingSink(StoredTable(spark, table), combine_positions)
 
 
-def _hourly_sentiment(spark: SparkSession, table: str) -> RunningTotals:
-    return RunningTotals(StoredTable(spark, table), _combine_sentiment)
+def _hourly_sentiment(spark: SparkSession, table: str) -> MergingSink:
+    return MergingSink(StoredTable(spark, table), _combine_sentiment)
 
 
 def _combine_sentiment(parts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import micros
+from tickloom.functions.times import interval
 from tickloom.operators.cleaning import clean_ticks
 from tickloom.operators.messages import parse_ticks, rejected_messages
 from tickloom.schemas import LAKE_COLUMNS, MESSAGE_SCHEMA, METRICS, TICK_FIELDS
@@ -70,6 +70,6 @@ def start_dedupe(
     if remember is None:
         distinct = ticks.dropDuplicates(list(TICK_FIELDS))
     else:
-        arrivals = ticks.withWatermark("received_at", f"{micros(remember)} microseconds")
+        arrivals = ticks.withWatermark("received_at", interval(remember))
         distinct = arrivals.dropDuplicatesWithinWatermark(list(TICK_FIELDS))
     return start_parquet_sink(distinct.select(*LAKE_COLUMNS), folder, ["date"], progress, every)

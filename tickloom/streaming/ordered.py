@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import micros
-from tickloom.operators.cleaning import usable_ticks
+from tickloom.operators.cleaning import ARRIVAL_TOLERANCE, timely_ticks, with_date
 from tickloom.operators.frames import empty_frame, union_all
 from tickloom.operators.indicators import MA_WINDOWS, with_framed_indicators
 from tickloom.operators.market import newest_ticks
@@ -25,7 +25,7 @@ from tickloom.operators.signals import ALERT_REACH, with_alerts
 from tickloom.operators.smoothing import STATE, Macd, smooth
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
 from tickloom.sources.stored import Load, StoredTable
-from tickloom.streaming.sinks import DEFAULT_INTERVAL, start_batches
+from tickloom.streaming.sinks import DEFAULT_INTERVAL, MergingSink, start_batches
 from tickloom.workspace import cached
 
 # A row with ``is_new`` is waiting, one without it is context, and one with only a coin holds its averages.
@@ -39,12 +39,12 @@ class OrderedTickJob(ABC):
     arrival; one that still turns up after its turn is processed as its coin's next tick, not dropped.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str, tolerance: timedelta = timedelta(minutes=10)):
+    def __init__(self, spark: SparkSession, output: str, progress: str, tolerance: timedelta = ARRIVAL_TOLERANCE):
         self._spark = spark
-        self._output = StoredTable(spark, output)
+        self._output = MergingSink(StoredTable(spark, output, ["date"]), fold_every=500)
         self._state = StoredTable(spark, f"{progress}/ticks")
         self._offsets = f"{progress}/stream"
-        self._tolerance = micros(tolerance)
+        self._tolerance = tolerance
 
     @property
     @abstractmethod
@@ -61,8 +61,7 @@ class OrderedTickJob(ABC):
 
     def start(self, messages: DataFrame, every: timedelta | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume following ``messages``."""
-        lag = F.unix_micros("received_at") - F.unix_micros("timestamp")
-        timely = usable_ticks(parse_ticks(messages)).where(F.abs(lag) <= self._tolerance)
+        timely = timely_ticks(parse_ticks(messages), self._tolerance)
         return start_batches(timely.select(*PRICE_POINT, "received_at"), self._take_batch, self._offsets, every)
 
     def finish(self) -> None:
@@ -71,13 +70,13 @@ class OrderedTickJob(ABC):
 
     def read(self) -> DataFrame:
         """Everything emitted so far."""
-        return self._output.read()
+        return self._output.read().drop("date")
 
     def _held(self) -> DataFrame:
         return self._state.read() if self._state.exists else empty_frame(self._spark, _STATE_SCHEMA)
 
     def _take_batch(self, batch: DataFrame, load: Load) -> None:
-        if self._output.has_applied(Load("finish", self._state.version)):
+        if self._output.table.has_applied(Load("finish", self._state.version)):
             # An earlier finish() stopped between storing its output and its state.
             self.finish()
         if self._state.has_applied(load):
@@ -86,7 +85,7 @@ class OrderedTickJob(ABC):
             last_arrival = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
             if last_arrival is not None:
                 new = batch.select(*PRICE_POINT, F.lit(True).alias("is_new"))
-                is_due = F.unix_micros("timestamp") < last_arrival - self._tolerance
+                is_due = F.unix_micros("timestamp") < last_arrival - micros(self._tolerance)
                 self._advance(self._held().unionByName(new, allowMissingColumns=True), is_due, load)
 
     def _advance(self, held: DataFrame, is_due: Column, load: Load) -> None:
@@ -95,7 +94,7 @@ class OrderedTickJob(ABC):
         ticks = held.where(~has_averages & (~is_new | is_due)).drop(STATE)
         averages = held.where(has_averages).select("coin", STATE)
         with cached(self.analyse(ticks, averages)) as analysed:
-            self._output.append(self.present(analysed), load)
+            self._output.add(with_date(self.present(analysed)), load)
             # The state begins with the number of ticks seen, so the greatest one is the latest.
             advanced = averages.unionByName(analysed, allowMissingColumns=True).where(has_averages)
             kept = (

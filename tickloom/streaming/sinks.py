@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.functions.times import micros
+from tickloom.functions.times import interval
 from tickloom.session import override_settings
 from tickloom.sources.parquet import WRITE_OPTIONS, WRITE_SETTINGS
 from tickloom.sources.stored import Load, StoredTable
@@ -22,7 +22,7 @@ def stream_writer(rows: DataFrame, progress: str, every: timedelta | None) -> Da
     writer = rows.writeStream.option("checkpointLocation", progress)
     if every is None:
         return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{micros(every)} microseconds")
+    return writer.trigger(processingTime=interval(every))
 
 
 def start_parquet_sink(
@@ -46,28 +46,30 @@ def start_batches(
     return writer.foreachBatch(lambda batch, number: handle(batch, Load("stream", number))).start()
 
 
-class RunningTotals:
-    """A stored aggregate to which each batch contributes partial rows that ``combine`` merges by key.
+class MergingSink:
+    """A stored table to which each batch contributes rows, which ``combine`` merges with the stored ones by key.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch's rows are
-    stored beside the table and merged when read, and every ``fold_every``-th batch rewrites the table.
+    stored beside the others and merged when read, and every ``fold_every``-th batch makes the merge permanent.
     """
 
-    def __init__(self, table: StoredTable, combine: Callable[[DataFrame], DataFrame], fold_every: int = 20):
-        self._table = table
+    def __init__(
+        self, table: StoredTable, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, fold_every: int = 100
+    ):
+        self.table = table
         self._combine = combine
         self._fold_every = fold_every
 
-    def add(self, partial: DataFrame, load: Load) -> None:
+    def add(self, rows: DataFrame, load: Load) -> None:
         """Merge one batch's rows in, unless that load is in already."""
-        if self._table.has_applied(load):
+        if self.table.has_applied(load):
             # The stateful steps before this sink still have to process a replayed batch to save their state.
-            partial.write.format("noop").mode("append").save()
-        elif self._table.exists and self._table.version % self._fold_every == 0:
-            self._table.write(self._combine(self._table.read().unionByName(partial)), load)
-        else:
-            self._table.append(partial, load)
+            rows.write.format("noop").mode("append").save()
+            return
+        self.table.append(rows, load)
+        if (load.number + 1) % self._fold_every == 0:
+            self.table.fold(self._combine)
 
     def read(self) -> DataFrame:
-        """The current totals, one row per key."""
-        return self._combine(self._table.read())
+        """The current rows, one per key."""
+        return self._combine(self.table.read())

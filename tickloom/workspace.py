@@ -6,8 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.operators.frames import fenced
+from tickloom.operators.frames import fence
+
+# A lookup table of this many narrow rows takes about 100 MB on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,11 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute ``lookup`` once, count it, and mark it for broadcast if it is small enough.
+
+    Spark cannot estimate the size of an aggregate, and would shuffle the other side of a join before finding
+    out. A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
+    """
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions in the block. Lost blocks are recomputed from lineage."""
     # Spark 4.1 fails to cache a stream's batch that is sorted by a column it no longer has; the fence hides the order.
-    rows = fenced(rows).persist()
+    rows = rows.select(fence("*")).persist()
     try:
         yield rows
     finally:
