@@ -32,6 +32,7 @@ def test_a_portfolio_after_a_buy_and_a_sale(spark):
     assert traded[1:] == approx((99_600, 550, 100_150, 150, 0.15))
     assert idle[1:] == (0, 0, 0, 0, 0)
     assert column(portfolio.allocation(*books), "allocation", "coin") == approx([0.549176], abs=1e-6)
+    assert portfolio.holdings_panel(*books).collect() == [(1, "alpha", "ALPHA", "0.010000", "$550.00", "0.5%")]
     assert column(ledger.trade_count(*books[:2]), "trade_count", "account_id") == [2, 0]
 
 

@@ -219,6 +219,18 @@ def test_an_out_of_order_stream_equals_the_batch_result(spark, job, any_chunks,
     assert_same_table(stopped.read(), batch_job(ticks(spark, timely)).select(*stopped.read().columns))
 
 
+def test_ticks_wait_for_the_partition_that_is_furthest_behind(spark, job):
+    def from_partitions(*ticks_by_partition, first):
+        sent = [{**message(row), "topic_partition": number} for number, row in enumerate(ticks_by_partition)]
+        return table(spark, "tick_messages", numbered(sent, first))
+
+    ahead = from_partitions(tick(1.0), tick(2.0, at(hours=2)), tick(2.0, at(hours=5)), first=1)
+    job.deliver(in_order(AlertStream), ahead, from_partitions(tick(2.0, at(hours=1)), first=4))
+    stopped = AlertStream(spark, job.output, job.progress)
+    stopped.finish()
+    assert column(stopped.read(), "seq") == [4]
+
+
 def test_a_stop_between_output_and_state_doubles_nothing(spark, job, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped")

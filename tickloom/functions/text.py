@@ -47,10 +47,14 @@ def profit_class(amount: ColumnLike) -> Column:
     return F.when(amount > 0, "profit").when(amount < 0, "loss").otherwise("neutral")
 
 
+def dollar_text(amount: ColumnLike) -> Column:
+    """Dollars with cents: ``$1,234.50`` or ``$-1,234.50``."""
+    return F.format_string("$%,.2f", _unsigned_zero(as_column(amount)))
+
+
 def money_text(amount: ColumnLike) -> Column:
-    """Signed dollars: ``+$1,234.50``, ``$-1,234.50`` or ``$0.00``."""
-    amount = as_column(amount)
-    return F.concat(F.when(amount > 0, "+").otherwise(""), F.format_string("$%,.2f", _unsigned_zero(amount)))
+    """A profit in dollars: ``+$1,234.50``, ``$-1,234.50`` or ``$0.00``."""
+    return F.concat(F.when(as_column(amount) > 0, "+").otherwise(""), dollar_text(amount))
 
 
 def percent_text(percent: ColumnLike) -> Column:

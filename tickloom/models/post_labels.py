@@ -1,11 +1,13 @@
-"""Post labels learned from readers' verdicts."""
+"""Post labels learned from readers' verdicts, by naive Bayes on the words that a post contains.
+
+The model is a table with one row per word, so training is an aggregation and labelling a join, and the
+vocabulary has no size limit.
+"""
 
 import logging
+import math
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,26 +15,58 @@ from tickloom.functions.text import SENTIMENT_LABELS, post_text, words
 from tickloom.functions.times import instant
 from tickloom.models.scored import Scored
 from tickloom.operators.sentiment import distinct_posts
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small, materialize
 
 logger = logging.getLogger(__name__)
 
+# Every post is given this word. Its weights say how common each label is.
+_EVERY_POST = ""
+
+# Weights are multiples of this, so their sums are exact and equal texts get equal labels in any row order.
+_WEIGHT_STEP = 2.0**-24
+
+
+def learn_vocabulary(labelled: DataFrame) -> DataFrame:
+    """Per ``word`` of the hand-labelled posts, its smoothed log-probability under each label."""
+    counts = materialize(
+        _words_of(labelled)
+        .groupBy("word")
+        .agg(*[(F.count_if(F.col("hand_label") == label) + 1).alias(label) for label in SENTIMENT_LABELS])
+    )
+    is_word = F.col("word") != _EVERY_POST
+    totals = counts.where(is_word).agg(*[F.sum(label).alias(label) for label in SENTIMENT_LABELS]).first()
+
+    def weight(label: str) -> Column:
+        exact = F.log(label) - F.when(is_word, math.log(totals[label] or 1)).otherwise(0.0)
+        return (F.rint(exact / _WEIGHT_STEP) * _WEIGHT_STEP).alias(label)
+
+    return counts.select("word", *map(weight, SENTIMENT_LABELS))
 
-def learn_post_labels(posts: DataFrame, split: datetime, vocabulary_slots: int = 1 << 16) -> Scored:
-    """Train naive Bayes on the hand-labelled posts created before ``split``, and label all others.
 
-    Words are hashed into ``vocabulary_slots``, which fixes the model's size. The quality is the accuracy on
-    the labelled posts that were held out, beside that of always guessing their commonest label.
+def label_posts(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each distinct post's likeliest label and that label's probability. Unknown words count for nothing."""
+    evidence = (
+        _words_of(posts)
+        .join(broadcast_if_small(vocabulary), "word", "left")
+        .groupBy("post_id", "hand_label")
+        .agg(*[F.coalesce(F.sum(label), F.lit(0.0)).alias(label) for label in SENTIMENT_LABELS])
+    )
+    best = F.greatest(*SENTIMENT_LABELS)
+    ties_to_neutral = ("Neutral", *SENTIMENT_LABELS)
+    label = F.coalesce(*[F.when(F.col(name) == best, name) for name in ties_to_neutral])
+    confidence = 1 / sum(F.exp(F.col(name) - best) for name in SENTIMENT_LABELS)
+    return evidence.select("post_id", "hand_label", label.alias("predicted_label"), confidence.alias("confidence"))
+
+
+def learn_post_labels(posts: DataFrame, split: datetime) -> Scored:
+    """Learn from the hand-labelled posts created before ``split``, and label all others.
+
+    The quality is the accuracy on the labelled posts that were held out, beside that of always guessing their
+    commonest label.
     """
     is_labelled = F.col("hand_label").isin(*SENTIMENT_LABELS)
     is_training = F.coalesce(is_labelled & (F.col("created") < instant(split)), F.lit(False))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=vocabulary_slots, binary=True)
-
-    def featured(chosen: Column) -> DataFrame:
-        split_up = distinct_posts(posts.where(chosen)).withColumn("words", words(F.lower(post_text())))
-        return hasher.transform(split_up).select("post_id", "hand_label", "features")
-
-    predictions = materialize(_predict(materialize(featured(is_training)), featured(~is_training)))
+    predictions = materialize(label_posts(posts.where(~is_training), learn_vocabulary(posts.where(is_training))))
 
     right = F.count_if(F.col("predicted_label") == F.col("hand_label"))
     by_label = predictions.where(is_labelled).groupBy("hand_label").agg(F.count("*").alias("n"), right.alias("right"))
@@ -45,13 +79,6 @@ def learn_post_labels(posts: DataFrame, split: datetime, vocabulary_slots: int =
     return Scored(predictions, quality.asDict())
 
 
-def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
-    seen = training.agg(F.sort_array(F.collect_set("hand_label"))).first()[0]
-    if seen:
-        labels = F.lit(seen)
-        model = NaiveBayes().fit(training.withColumn("label", F.array_position(labels, F.col("hand_label")) - 1))
-        others = model.transform(others)
-        label, confidence = F.get(labels, F.col("prediction").cast("int")), F.array_max(vector_to_array("probability"))
-    else:
-        label, confidence = F.lit("Neutral"), F.lit(1 / len(SENTIMENT_LABELS))
-    return others.select("post_id", "hand_label", label.alias("predicted_label"), confidence.alias("confidence"))
+def _words_of(posts: DataFrame) -> DataFrame:
+    present = F.array_append(F.array_distinct(words(F.lower(post_text()))), _EVERY_POST)
+    return distinct_posts(posts).select("post_id", "hand_label", F.explode(present).alias("word"))

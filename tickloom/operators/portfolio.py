@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or, percent_of, relative_change
-from tickloom.functions.text import money_text, percent_text, profit_class
+from tickloom.functions.text import dollar_text, money_text, percent_text, profit_class, quantity_text
 from tickloom.functions.times import utc_date
 from tickloom.operators.asof import asof_join
 from tickloom.operators.ledger import (
@@ -115,6 +115,17 @@ def allocation(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, include
     return holdings if include_closed else holdings.where(F.col("amount") > 0)
 
 
+def holdings_panel(trades: DataFrame, accounts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each holding above 0, with its coin, quantity, value and allocation as display text."""
+    return allocation(trades, accounts, ticks, include_closed=False).select(
+        *HOLDING_KEY,
+        F.upper("coin").alias("coin_text"),
+        quantity_text("amount").alias("amount_text"),
+        dollar_text("value").alias("value_text"),
+        F.format_string("%.1f%%", "allocation").alias("allocation_text"),
+    )
+
+
 def account_panel(trades: DataFrame, accounts: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each account's number of trades, and its profit and return as display text."""
     return portfolios(trades, accounts, ticks).select(

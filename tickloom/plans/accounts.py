@@ -51,6 +51,11 @@ def dashboard_account_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.account_panel(*_books(spark, data_dir))
 
 
+def dashboard_holdings_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's open holdings as display text."""
+    return portfolio.holdings_panel(*_books(spark, data_dir))
+
+
 def allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding as a percentage of its account's total value."""
     return portfolio.allocation(*_books(spark, data_dir))

@@ -12,9 +12,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a join's hot key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Window frames cost far more per byte than a scan, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Arrow batches are bounded by their row count; measuring their bytes after every row slows the transfer.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Lets each batch and restart of a stream reuse the code compiled for the one before.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark drops the checkpoints that this application made once it no longer uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    # Recording a call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -24,7 +24,10 @@ class FolderTopic:
     max_bytes_per_batch: int = 64 << 30
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages. Those that come from another topic keep their position and arrival time."""
+        """Append messages. Those that come from another topic keep their position and arrival time.
+
+        The others are numbered within this call, so their ``seq`` breaks ties but does not identify them.
+        """
         stamps = {
             "seq": F.monotonically_increasing_id(),
             "topic_partition": F.lit(0),

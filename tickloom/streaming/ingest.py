@@ -37,7 +37,7 @@ def start_debug_tap(
     The tap is a query of its own with its own ``progress``, so it does not affect the lake.
     """
     decoded = parse_ticks(messages).select("seq", *TICK_FIELDS)
-    whole = {"truncate": "false", "numRows": "1000"} if sink == "console" else {}
+    whole = {"truncate": "false", "numRows": str(2**31 - 1)} if sink == "console" else {}
     return stream_writer(decoded, progress, every).format(sink).options(**{**whole, **options}).start()
 
 

@@ -28,15 +28,15 @@ from tickloom.sources.stored import Load, StoredTable
 from tickloom.streaming.sinks import DEFAULT_INTERVAL, MergingSink, start_batches
 from tickloom.workspace import cached
 
-# A row with ``is_new`` is waiting, one without it is context, and one with only a coin holds its averages.
+# Ticks are either waiting (``is_new``) or context. One further row per coin holds the state of its averages.
 _STATE_SCHEMA = f"seq bigint, coin string, timestamp timestamp, price double, is_new boolean, {STATE} array<double>"
 
 
 class OrderedTickJob(ABC):
     """Appends results for each tick, in its coin's order and exactly once, to the table at ``output``.
 
-    Only ticks stamped within ``tolerance`` of their arrival count. Messages are expected in the order of their
-    arrival; one that still turns up after its turn is processed as its coin's next tick, not dropped.
+    Only ticks stamped within ``tolerance`` of their arrival count. Each partition of the topic is expected in
+    the order of arrival; a tick that still turns up after its turn is processed as its coin's next, not dropped.
     """
 
     def __init__(self, spark: SparkSession, output: str, progress: str, tolerance: timedelta = ARRIVAL_TOLERANCE):
@@ -62,7 +62,8 @@ class OrderedTickJob(ABC):
     def start(self, messages: DataFrame, every: timedelta | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume following ``messages``."""
         timely = timely_ticks(parse_ticks(messages), self._tolerance)
-        return start_batches(timely.select(*PRICE_POINT, "received_at"), self._take_batch, self._offsets, every)
+        arrivals = timely.select(*PRICE_POINT, "topic_partition", "received_at")
+        return start_batches(arrivals, self._take_batch, self._offsets, every)
 
     def finish(self) -> None:
         """Emit the ticks that are still waiting. Call this once the input has ended and the stream has stopped."""
@@ -82,10 +83,12 @@ class OrderedTickJob(ABC):
         if self._state.has_applied(load):
             return
         with cached(batch):
-            last_arrival = batch.agg(F.unix_micros(F.max("received_at"))).first()[0]
-            if last_arrival is not None:
+            # While a backlog is worked off, the partition that is furthest behind decides what is complete.
+            reached = batch.groupBy("topic_partition").agg(F.max("received_at").alias("reached"))
+            read_until = reached.agg(F.unix_micros(F.min("reached"))).first()[0]
+            if read_until is not None:
                 new = batch.select(*PRICE_POINT, F.lit(True).alias("is_new"))
-                is_due = F.unix_micros("timestamp") < last_arrival - micros(self._tolerance)
+                is_due = F.unix_micros("timestamp") < read_until - micros(self._tolerance)
                 self._advance(self._held().unionByName(new, allowMissingColumns=True), is_due, load)
 
     def _advance(self, held: DataFrame, is_due: Column, load: Load) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import interval
+from tickloom.operators.frames import fence
 from tickloom.session import override_settings
 from tickloom.sources.parquet import WRITE_OPTIONS, WRITE_SETTINGS
 from tickloom.sources.stored import Load, StoredTable
@@ -42,8 +43,12 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, load)`` for each batch. A batch replayed after a failure has the same load."""
-    writer = stream_writer(rows, progress, every).outputMode(mode)
-    return writer.foreachBatch(lambda batch, number: handle(batch, Load("stream", number))).start()
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        # Spark 4.1 fails to cache a batch that is sorted by a column it no longer has; the fence hides the order.
+        handle(batch.select(fence("*")), Load("stream", number))
+
+    return stream_writer(rows, progress, every).outputMode(mode).foreachBatch(on_batch).start()
 
 
 class MergingSink:

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import fence
-
 # A lookup table of this many narrow rows takes about 100 MB on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -51,8 +49,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions in the block. Lost blocks are recomputed from lineage."""
-    # Spark 4.1 fails to cache a stream's batch that is sorted by a column it no longer has; the fence hides the order.
-    rows = rows.select(fence("*")).persist()
+    rows.persist()
     try:
         yield rows
     finally:
