@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import column
 from tests.rows import INF, NAN, START, at, numbered, random_walk, records, table, tick, ticks
 from tickloom.operators.asof import asof_join
-from tickloom.operators.first_passage import first_tick_at_or_below
+from tickloom.operators.first_passage import first_at_or_below, first_tick_at_or_below
 from tickloom.operators.series import CHUNK, SAMPLES_PER_CHUNK, Series
 from tickloom.operators.smoothing import Ema, Macd
 
@@ -120,6 +120,14 @@ def test_first_passage_matches_a_scan(spark, any_chunks):
     assert [(row["touched_at"], row["touch_price"]) for row in found] == [scan(row) for row in asked]
 
 
+@given(values=st.lists(st.integers(0, 20), max_size=70), limit=st.integers(-1, 5))
+def test_the_search_within_a_chunk_from_every_start(values, limit):
+    starts = np.arange(len(values) + 1)
+    found = first_at_or_below(np.array(values, dtype=float), starts, np.full(len(starts), limit))
+    hits = [index for index, value in enumerate(values) if value <= limit] + [len(values)]
+    assert found.tolist() == [next(hit for hit in hits if hit >= start) for start in starts]
+
+
 def test_first_passage_without_any_ticks(spark, any_chunks):
     asked = numbered({"coin": "alpha", "timestamp": START, "level": 5.0} for _ in range(200))
     left = table(spark, "seq bigint, coin string, timestamp timestamp, level double", asked)

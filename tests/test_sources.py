@@ -18,7 +18,7 @@ from tickloom.sources.records import export_records
 from tickloom.sources.stored import Load, StoredTable
 
 FILES = {
-    "plain.csv": "coin,price,timestamp\n alpha ,1,2024-03-09T00:00:00.000001\n\n,,\nshort,2\n",
+    "plain.csv": "coin,price,timestamp\n alpha ,1,2024-03-09T00:00:00.000001\n\n \n,,\nshort,2\n",
     "order (2).csv": '\N{BYTE ORDER MARK}"price",note,coin\r\n"3","a, ""b""","be""ta"\r\n4,5" nail,,extra\r\n',
     "bad values.csv": "coin,price,market_cap,vol_24h,sentiment,Timestamp\nx,5,n/a,NaN,1.5d,2024-03-09T00:00:00Z",
     "lines.json": '{"coin": "", "price": 6, "sentiment": Infinity}\r\n\n{"price": 99\n{"other": 1}\n{"price": -7}',
@@ -34,7 +34,7 @@ EXPECTED = [
     {"coin": 'be"ta', "price": 3},
     {"price": 4},
     {"coin": "x", "price": 5},
-    {"coin": "", "price": 6},
+    {"price": 6},
 ]
 
 

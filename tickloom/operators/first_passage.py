@@ -87,24 +87,27 @@ def _search(rows: DataFrame, key: list[str]) -> DataFrame:
         is_level = group["_is_level"].to_numpy()
         levels, prices = group.filter(group["_is_level"]), group.filter(pc.invert(group["_is_level"]))
         starts = np.cumsum(~is_level)[is_level]
-        index = _first_at_or_below(prices["_value"].to_numpy(), starts, levels["_value"].to_numpy())
+        index = first_at_or_below(prices["_value"].to_numpy(), starts, levels["_value"].to_numpy())
         hits = prices.select(["_at", "_value"]).take(pa.array(index, mask=index == len(prices)))
         return levels.append_column("_found_at", hits["_at"]).append_column("_found_value", hits["_value"])
 
     return apply_per_group(rows, key, search_group, f"{columns_ddl(rows)}, _found_at bigint, _found_value double")
 
 
-def _first_at_or_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def first_at_or_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For each start, the first index from there whose value is at most its limit, else ``len(values)``.
 
-    ``minima[k][i]`` is the least of the ``2**k`` values from ``i`` on, so stretches that stay above a
-    limit are skipped in halving steps.
+    ``minima[k]`` holds the least value of each block of ``2**k``. Blocks that stay above a limit are skipped,
+    first ever larger ones and then ever smaller ones.
     """
-    minima = [np.append(values, -np.inf)]
-    while (width := 1 << (len(minima) - 1)) <= len(values):
-        last = minima[-1]
-        minima.append(np.concatenate([np.minimum(last[:-width], last[width:]), last[-width:]]))
+    height = len(values).bit_length()
+    minima = [np.pad(values, (0, (1 << height) - len(values)), constant_values=-np.inf)]
+    for _ in range(height):
+        minima.append(np.minimum(minima[-1][::2], minima[-1][1::2]))
     index = starts.copy()
-    for power, lowest in reversed(list(enumerate(minima))):
-        index[lowest[index] > limits] += 1 << power
+    for power in range(height):
+        block = index >> power
+        index[(block % 2 == 1) & (minima[power][block] > limits)] += 1 << power
+    for power in reversed(range(height)):
+        index[minima[power][index >> power] > limits] += 1 << power
     return index

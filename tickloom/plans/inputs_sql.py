@@ -82,7 +82,7 @@ history_values AS (
            cells[list_position(names, 'timestamp')] AS time_text
     FROM csv_lines
     UNION ALL
-    SELECT modified_at, line ->> '$.coin', {", ".join(json_number("line", name) for name in _NUMBERS)},
+    SELECT modified_at, nullif(line ->> '$.coin', ''), {", ".join(json_number("line", name) for name in _NUMBERS)},
            line ->> '$.timestamp'
     FROM json_lines
 ),

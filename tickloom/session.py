@@ -34,6 +34,11 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session shares a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

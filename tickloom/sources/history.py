@@ -36,8 +36,8 @@ def read_history(
 ) -> DataFrame:
     """The records of the ``.csv`` and ``.json`` files directly in ``directory``, with their ``modified_at``.
 
-    Missing, unreadable and non-finite values are null, and records with nothing else are skipped. Nothing
-    is cleaned. As everywhere in Spark, files whose names begin with ``_`` or ``.`` count as hidden.
+    Missing, empty, unreadable and non-finite values are null, and records with nothing else are skipped.
+    Nothing is cleaned. As everywhere in Spark, files whose names begin with ``_`` or ``.`` count as hidden.
     """
     own_depth = len([part for part in StoragePath(spark, directory).uri.split("/") if part])
     is_own = F.regexp_count("_metadata.file_path", F.lit("/+")) == own_depth
@@ -107,24 +107,26 @@ def _without_byte_order_mark(files: DataFrame) -> DataFrame:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """The lines of whole files, each beside its file's header."""
-    lines = F.when(_is_csv(), F.regexp_extract_all("content", F.lit(_CSV_RECORD), 0)).otherwise(
-        F.regexp_extract_all("content", F.lit(_LINE), 0)
-    )
-    headed = _without_byte_order_mark(files).withColumn("header", F.regexp_substr("content", F.lit(_LINE)))
-    return _with_positions(headed).select("path", "modified_at", "header", "positions", F.explode(lines).alias("line"))
+    """The data lines of whole files, each beside the column ``positions`` of its file."""
+    pattern = F.when(_is_csv(), _CSV_RECORD).otherwise(_LINE)
+    split = _without_byte_order_mark(files).withColumn("lines", F.regexp_extract_all("content", pattern, 0))
+    headed = _with_positions(split.withColumn("header", F.get("lines", 0)))
+    lines = headed.select("path", "modified_at", "positions", F.posexplode("lines").alias("number", "line"))
+    return lines.where(~_is_csv() | (F.col("number") > 0)).drop("number")
 
 
 def _join_headers(blocks: DataFrame) -> DataFrame:
-    """The lines of files that were read in blocks, each beside its file's header."""
+    """:func:`_split_files` for files that were read in blocks of lines."""
     lines = _without_byte_order_mark(blocks).withColumnRenamed("content", "line")
+    may_be_header = _is_csv() & (F.col("block") == 0) & (F.col("line") != "")
     headers = (
-        lines.where(_is_csv() & (F.col("block") == 0) & (F.col("line") != ""))
+        lines.where(may_be_header)
         .withColumn("number", F.monotonically_increasing_id())
         .groupBy("path")
         .agg(F.min_by("line", "number").alias("header"))
     )
-    return lines.join(broadcast_if_small(_with_positions(headers)), "path", "left").drop("block")
+    headed = lines.join(broadcast_if_small(_with_positions(headers)), "path", "left")
+    return headed.where(~may_be_header | (F.col("line") != F.col("header"))).drop("block", "header")
 
 
 def _cells(line: str) -> Column:
@@ -145,12 +147,11 @@ def _with_positions(files: DataFrame) -> DataFrame:
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """Each line is read either as CSV cells or as a JSON object, and the other reading is null."""
-    lines = lines.where(~_is_csv() | (F.col("line") != F.col("header")))
-    lines = with_json(lines, "object", F.when(~_is_csv(), F.col("line")), TICK_JSON)
+    lines = with_json(lines.where(F.col("line").rlike(r"\S")), "object", F.when(~_is_csv(), F.col("line")), TICK_JSON)
     picked = F.transform("positions", lambda position: _unquote(F.get("cells", position)))
     cell = {field: F.col("picked")[index] for index, field in enumerate(TICK_FIELDS)}
     fields = fence(
-        F.coalesce(F.nullif(cell["coin"], F.lit("")), "object.coin").alias("coin"),
+        F.nullif(F.coalesce(cell["coin"], "object.coin"), F.lit("")).alias("coin"),
         *[F.coalesce(parse_number(cell[name]), f"object.{name}").alias(name) for name in TICK_NUMBERS],
         parse_iso_time(F.col("time_text")).alias("timestamp"),
     )

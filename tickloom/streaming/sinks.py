@@ -1,14 +1,15 @@
 """How streams are started and where their results go."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import interval
 from tickloom.operators.frames import fence
-from tickloom.session import override_settings
+from tickloom.session import is_local, override_settings
 from tickloom.sources.parquet import WRITE_OPTIONS, WRITE_SETTINGS
 from tickloom.sources.stored import Load, StoredTable
 
@@ -31,7 +32,7 @@ def start_parquet_sink(
 ) -> StreamingQuery:
     """Append ``rows`` to a Parquet folder exactly once. Readers do not see the files of an unfinished batch."""
     writer = stream_writer(rows, progress, every).format("parquet").options(**WRITE_OPTIONS)
-    with override_settings(rows.sparkSession, WRITE_SETTINGS):
+    with _stream_settings(rows.sparkSession):
         return writer.partitionBy(*partition_by).start(path)
 
 
@@ -48,7 +49,16 @@ def start_batches(
         # Spark 4.1 fails to cache a batch that is sorted by a column it no longer has; the fence hides the order.
         handle(batch.select(fence("*")), Load("stream", number))
 
-    return stream_writer(rows, progress, every).outputMode(mode).foreachBatch(on_batch).start()
+    with _stream_settings(rows.sparkSession):
+        return stream_writer(rows, progress, every).outputMode(mode).foreachBatch(on_batch).start()
+
+
+def _stream_settings(spark: SparkSession) -> AbstractContextManager:
+    """A stream's state is never coalesced, so on one machine it gets a partition per core, not the default 200."""
+    partitions = "spark.sql.shuffle.partitions"
+    is_unsized = is_local(spark) and spark.conf.get(partitions, None) is None
+    sizing = {partitions: str(spark.sparkContext.defaultParallelism)} if is_unsized else {}
+    return override_settings(spark, {**WRITE_SETTINGS, **sizing})
 
 
 class MergingSink:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.session import is_local, override_settings
+
 # A lookup table of this many narrow rows takes about 100 MB on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -17,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="tickloom-")
     if context.getCheckpointDir() is None:
@@ -49,7 +51,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions in the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Without this setting, a small result would be cached in as many pieces as a large one.
+    with override_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
