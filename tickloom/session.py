@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     # Lets each batch and restart of a stream reuse the code compiled for the one before.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Java's own case mapping does the job, and ICU's takes seconds to load in every JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Spark drops the checkpoints that this application made once it no longer uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
