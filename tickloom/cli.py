@@ -19,7 +19,7 @@ from tickloom.sources.parquet import stream_parquet
 from tickloom.sources.stored import Load
 from tickloom.sources.tables import SCHEMAS, read_table, read_tables
 from tickloom.sources.topics import open_topic
-from tickloom.streaming import aggregates, ingest, ordered
+from tickloom.streaming import aggregates, candles, ingest, ordered
 from tickloom.streaming.sinks import DEFAULT_INTERVAL
 
 Arguments = argparse.Namespace
@@ -189,6 +189,12 @@ def _stream_rollups(spark: SparkSession, args: Arguments) -> None:
     _follow(aggregates.start_rollups, args, args.topic.stream(spark))
 
 
+@_command("topic", "output", "progress", "--every")
+def _stream_candles(spark: SparkSession, args: Arguments) -> None:
+    """Append each quarter-hour candle once it is final."""
+    _follow(candles.start_candles, args, args.topic.stream(spark))
+
+
 @_command("topic", "output", "progress", "--every")
 def _stream_prices(spark: SparkSession, args: Arguments) -> None:
     """Keep the live price board current."""
