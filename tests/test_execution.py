@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.compare import assert_same_table, run_duckdb
+from tests.stated_results import STATED_RESULTS
 from tickloom import workspace
 from tickloom.plans import accounts, feeds, indicators, ingest, market
 from tickloom.session import override_settings
@@ -49,8 +51,15 @@ def test_long_series_are_shuffled_by_chunk_and_never_paired_up(plan_of, tiny_chu
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     with override_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin" in plan_of(market.join_rollup)
-        monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
-        assert "Broadcast" not in plan_of(market.join_rollup)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
+    assert "Broadcast" not in plan_of(market.join_rollup)
+
+
+@pytest.mark.parametrize("query", [market.join_rollup, ingest.upsert_history])
+def test_a_large_lookup_gives_the_same_result(spark, data_root, monkeypatch, query):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    data_dir = f"{data_root}/sf0.001"
+    assert_same_table(query(spark, data_dir), run_duckdb(data_dir, STATED_RESULTS[query]))
 
 
 def test_intermediate_results_need_a_shared_folder_on_a_cluster():

@@ -42,10 +42,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute ``lookup`` once, count it, and mark it for broadcast if it is small enough.
 
     Spark cannot estimate the size of an aggregate, and would shuffle the other side of a join before finding
-    out. A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
+    out. A larger table gets a sort-merge join, whose hot keys adaptive execution splits.
     """
     lookup = materialize(lookup)
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup.hint("merge")
 
 
 @contextmanager
