@@ -28,6 +28,14 @@ def fence(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by its own key, in a way that lets Spark split a hot key among tasks.
+
+    Spark splits only joins that read both sides straight from a shuffle, so the aggregate is shuffled anew.
+    """
+    return rows.join(summary.select(fence(*summary.columns)), key, how)
+
+
 def columns_ddl(rows: DataFrame) -> str:
     """The names and types of the columns as a schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

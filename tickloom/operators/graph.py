@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.frames import join_summary
 from tickloom.workspace import materialize
 
 
@@ -12,12 +13,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The number of passes grows with the logarithm of a component's size, not with its diameter.
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    links = links.where(F.col("node") != F.col("other"))
-    while True:
+    links = materialize(links.where(F.col("node") != F.col("other")).distinct())
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-        if _are_stars(links):
-            roots = links.select(F.col("other").alias("node"), "other").distinct()
-            return links.unionByName(roots).withColumnRenamed("other", "component")
+    roots = links.select(F.col("other").alias("node"), "other").distinct()
+    return links.unionByName(roots).withColumnRenamed("other", "component")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min(F.least("node", "other")).alias("least")), "node")
+    return join_summary(links, links.groupBy("node").agg(F.min(F.least("node", "other")).alias("least")), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Window frames cost far more per byte than a scan, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Arrow batches are bounded by their row count; measuring their bytes after every row slows the transfer.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Lets each batch and restart of a stream reuse the code compiled for the one before.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -19,6 +19,11 @@ class StoragePath:
         """The absolute location, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute location as Spark's readers take it: with its scheme, but without escapes."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
