@@ -148,7 +148,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str, key: Column |
     """Add, as the struct ``name``, the row of ``findings`` whose ``key`` is the document's; null if there is none."""
     own_key = unused_name(docs, f"{name}_key")
     keyed = docs.withColumn(own_key, document_key() if key is None else key)
-    packed = findings.select(F.struct("*").alias(name))
+    # Findings grow with the corpus, and their compressed size says little about their size in memory.
+    packed = findings.select(F.struct("*").alias(name)).hint("merge")
     return keyed.join(packed, F.col(own_key) == F.col(name)["key"], "left").drop(own_key)
 
 
