@@ -25,6 +25,11 @@ MALFORMED = [
     '{"coin": "alpha", "price": 1} trailing',
     '{"coin": "alpha", "price": 1}}',
     '{"coin": "alpha", "price": 1}{"coin": "beta"}',
+    '{"coin": "alpha", "price": 1},"x":1',
+    '{"coin": "alpha", "price": 1},"x":null',
+    '{"coin": "alpha", "price": 1},"document":{"price": 2}',
+    '{"coin": "alpha", "price": 1},"x":null}}',
+    '{"coin": "alpha", "price": 1}},"x":{"y":1',
     "{'coin': 'alpha', 'price': 1}",
     b'{"coin": "al\xc3(pha", "price": 1}',
 ]
@@ -47,6 +52,12 @@ def test_bare_nan_and_infinity_are_numbers_and_keys_match_exactly(spark):
     assert math.isnan(row["price"]) and row["market_cap"] == -INF and row["coin"] is None
 
 
+def test_a_quoted_value_elsewhere_does_not_spoil_a_bare_nan(spark):
+    text = '{"extra": {"price": "1"}, "price": NaN, "coin": "NaN", "vol_24h": 1e999, "sentiment": "\\u004eaN"}'
+    (row,) = records(parse_ticks(messages(spark, [text])))
+    assert math.isnan(row["price"]) and (row["coin"], row["vol_24h"], row["sentiment"]) == ("NaN", INF, None)
+
+
 def test_times_are_iso_8601_and_utc_by_default(spark):
     expected = {
         "2025-08-14T23:30:00-02:00": datetime(2025, 8, 15, 1, 30, tzinfo=UTC),

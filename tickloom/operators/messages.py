@@ -1,6 +1,6 @@
 """Ticks as JSON messages: decoding, encoding and diagnosis."""
 
-import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +20,23 @@ JSON_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
+_QUOTED_NUMBER = rf'"(?:{"|".join(TICK_NUMBERS)})"\s*:\s*"'
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def with_json(rows: DataFrame, name: str, text: ColumnLike, schema: str) -> DataFrame:
     """Add ``text`` parsed by ``schema`` as the column ``name``; null unless it is one whole JSON document.
 
     A mistyped field is null and leaves the other fields intact.
     """
-    # from_json stops reading after the first value. The envelope makes it reject text that follows.
-    envelope = F.concat(F.lit('{"_document":'), as_column(text), F.lit(',"_complete":true}'))
-    parsed = F.from_json(envelope, f"_document {schema}, _complete boolean", {"allowSingleQuotes": "false"})
+    # from_json stops reading after the first value, so the text is made the first of exactly two entries of a map.
+    # Anything after the document then fails to parse, adds an entry, or cuts off the second, whose key it cannot guess.
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"document":'), as_column(text), F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} map<string, {schema}>", {"allowSingleQuotes": "false"})
+    is_whole = F.map_keys(_SEAL) == F.lit(["document", _SEAL])
     # Filters are not pushed through a generator, so the text is parsed once, not once per condition.
-    return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(name, F.when(F.col("_complete"), F.col("_document")))
-        .drop("_document", "_complete")
-    )
+    opened = rows.select("*", F.inline(F.array(parsed)))
+    return opened.withColumn(name, F.when(is_whole, F.map_values(_SEAL)[0])).drop(_SEAL)
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
@@ -67,18 +69,11 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 
 def _decode(messages: DataFrame) -> DataFrame:
-    text = F.col("value").cast("string")
+    # from_json rejects quoted numbers, except for "NaN" and the infinities. A mark inside the quotes rejects those too.
+    text = F.regexp_replace(F.try_validate_utf8(F.col("value").cast("string")), _QUOTED_NUMBER, "$0?")
     tick = F.col("_tick")
-
-    def unquoted(field: str) -> Column:
-        # from_json rejects quoted numbers, except for "NaN" and the infinities.
-        number = tick[field]
-        is_quoted = text.rlike(rf'"{field}"\s*:\s*"')
-        return F.when(F.abs(number) >= math.inf, F.when(~is_quoted, number)).otherwise(number)
-
     fields = fence(
-        tick["coin"].alias("coin"),
-        *[unquoted(field).alias(field) for field in TICK_NUMBERS],
+        *[tick[field].alias(field) for field in ("coin", *TICK_NUMBERS)],
         parse_iso_time(tick["timestamp"]).alias("timestamp"),
     )
-    return with_json(messages, "_tick", F.try_validate_utf8(text), TICK_JSON).select("*", fields)
+    return with_json(messages, "_tick", text, TICK_JSON).select("*", fields)
