@@ -1,4 +1,6 @@
-"""Small metadata operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small metadata operations on any file system that Spark can reach."""
+
+from __future__ import annotations
 
 import uuid
 
@@ -11,9 +13,12 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self._location}/{name}")
+
     @property
     def uri(self) -> str:
         """The absolute location, with its scheme."""
@@ -59,3 +64,13 @@ class StoragePath:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._location)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder. The target must not exist yet; its parents are made if need be."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._location} to {target._location}.")
+
+    def discard(self) -> None:
+        """Delete this working folder. Only for one that this process made, and that holds nothing but its own files."""
+        self._system.delete(self._path, True)

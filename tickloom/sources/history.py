@@ -4,10 +4,9 @@ Each CSV file may order its columns differently. Spark's CSV reader binds all fi
 positions, so here every line is paired with its own file's header and its cells are picked by name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,54 +16,34 @@ from tickloom.operators.frames import fence
 from tickloom.operators.messages import TICK_JSON, with_json
 from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS
 from tickloom.sources.files import StoragePath
-from tickloom.workspace import broadcast_if_small
+from tickloom.sources.pieces import BLOCK_BYTES, CSV_RECORD, QUOTED_CELL, Directory, read_pieces
 
-# Larger files are read line by line in several tasks; their quoted cells cannot hold line breaks.
-WHOLE_FILE_BYTES = 32 << 20
-
-_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
-_CELL_AFTER_COMMA = rf",((?:{_QUOTED_CELL})?[^,]*+)"
-_CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED_CELL}|")++'
+_CELL_AFTER_COMMA = rf",((?:{QUOTED_CELL})?[^,]*+)"
 _LINE = r"[^\r\n]++"
 
-# What would hide a restored file from Spark or lead out of its directory, and the code that replaces it.
-_UNSAFE_IN_PATHS = {"%": "%25", ":": "%3A", r"(?<![^/])\.": "%2E", "(?<![^/])_": "%5F", "(?<![^/])(?![^/])": "%00"}
+# What would lead a restored file out of its directory, and the code that replaces it.
+_UNSAFE_IN_PATHS = {"%": "%25", r"(?<![^/])\.(?=\.?(?![^/]))": "%2E", "(?<![^/])(?![^/])": "%00"}
 
 
 def read_history(
-    spark: SparkSession, directory: str, pattern: str = "*.{csv,json}", whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, directory: str, endings: Sequence[str] = (".csv", ".json"), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The records of the ``.csv`` and ``.json`` files directly in ``directory``, with their ``modified_at``.
 
-    Missing, empty, unreadable and non-finite values are null, and records with nothing else are skipped.
-    Nothing is cleaned. As everywhere in Spark, files whose names begin with ``_`` or ``.`` count as hidden.
+    Missing, empty, unreadable and non-finite values are null, and records with nothing else are skipped. Nothing is
+    cleaned. Files of any name and size count; a task reads about ``block_bytes`` at a time, which changes no result.
     """
-    own_depth = len([part for part in StoragePath(spark, directory).uri.split("/") if part])
-    is_own = F.regexp_count("_metadata.file_path", F.lit("/+")) == own_depth
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-
-    def scan(whole: bool) -> DataFrame:
-        # Without the recursive lookup, Spark would take a subfolder such as day=1 for a partition.
-        files = spark.read.text(directory, wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
-        return files.where(is_own & (is_small == whole)).select(
-            F.col("_metadata.file_name").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("content"),
-        )
-
-    lines, large = _split_files(scan(whole=True)), scan(whole=False)
-    return _parse_lines(lines if large.isEmpty() else lines.unionByName(_join_headers(large)))
+    return _parse_lines(_split_files(read_pieces(spark, directory, endings, block_bytes)))
 
 
 def read_history_csv(spark: SparkSession, directory: str) -> DataFrame:
     """:func:`read_history` for the CSV files only."""
-    return read_history(spark, directory, "*.csv")
+    return read_history(spark, directory, [".csv"])
 
 
 def read_history_jsonl(spark: SparkSession, directory: str) -> DataFrame:
     """:func:`read_history` for the JSON Lines files only."""
-    return read_history(spark, directory, "*.json")
+    return read_history(spark, directory, [".json"])
 
 
 def read_archived_history(files: DataFrame) -> DataFrame:
@@ -75,16 +54,16 @@ def read_archived_history(files: DataFrame) -> DataFrame:
 def restore_directory(files: DataFrame, directory: str) -> None:
     """Write archived rows of ``path`` and ``content`` as files under ``directory``, which must be new.
 
-    Characters that would hide a file from Spark or lead out of the directory are percent-encoded.
+    Characters that would lead out of the directory are percent-encoded.
     """
     target = StoragePath(files.sparkSession, directory)
     if target.exists():
         raise FileExistsError(directory)
     target.make_folder()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    folder = Directory.at(files.sparkSession, directory)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = folder.system, folder.root
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 system.create_dir(f"{root}/{path}".rpartition("/")[0])
@@ -108,27 +87,13 @@ def _without_byte_order_mark(files: DataFrame) -> DataFrame:
 
 def _split_files(files: DataFrame) -> DataFrame:
     """The data lines of whole files, each beside the column ``positions`` of its file."""
-    pattern = F.when(_is_csv(), _CSV_RECORD).otherwise(_LINE)
+    pattern = F.when(_is_csv(), CSV_RECORD).otherwise(_LINE)
     split = _without_byte_order_mark(files).withColumn("lines", F.regexp_extract_all("content", pattern, 0))
     headed = _with_positions(split.withColumn("header", F.get("lines", 0)))
     lines = headed.select("path", "modified_at", "positions", F.posexplode("lines").alias("number", "line"))
     return lines.where(~_is_csv() | (F.col("number") > 0)).drop("number")
 
 
-def _join_headers(blocks: DataFrame) -> DataFrame:
-    """:func:`_split_files` for files that were read in blocks of lines."""
-    lines = _without_byte_order_mark(blocks).withColumnRenamed("content", "line")
-    may_be_header = _is_csv() & (F.col("block") == 0) & (F.col("line") != "")
-    headers = (
-        lines.where(may_be_header)
-        .withColumn("number", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line", "number").alias("header"))
-    )
-    headed = lines.join(broadcast_if_small(_with_positions(headers)), "path", "left")
-    return headed.where(~may_be_header | (F.col("line") != F.col("header"))).drop("block", "header")
-
-
 def _cells(line: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
 
