@@ -14,8 +14,9 @@ from tests.compare import column
 from tests.rows import INF, NAN, START, at, numbered, random_walk, records, table, tick, ticks
 from tickloom.operators.asof import asof_join
 from tickloom.operators.first_passage import first_at_or_below, first_tick_at_or_below
-from tickloom.operators.series import CHUNK, SAMPLES_PER_CHUNK, Series
+from tickloom.operators.series import CHUNK, MAX_CHUNK_ROWS_SETTING, SAMPLES_PER_CHUNK, Series
 from tickloom.operators.smoothing import Ema, Macd
+from tickloom.session import override_settings
 
 
 def chunk_sizes(series: Series) -> list[int]:
@@ -39,6 +40,22 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_evenly(spark):
     assert max(sizes) < 900_000 / 7
 
 
+@pytest.mark.parametrize("limit", [128, 1000, 5000])
+def test_no_chunk_exceeds_the_limit(spark, limit):
+    rows = spark.range(60_000).selectExpr("id AS seq", "string(floor(log2(id + 1))) AS coin")
+    with override_settings(spark, {MAX_CHUNK_ROWS_SETTING: str(limit)}):
+        assert max(chunk_sizes(Series.of(rows, order=["seq"]))) <= limit
+
+
+def test_a_limit_that_cannot_be_kept_is_reported(spark, tiny_chunks, monkeypatch, caplog):
+    rows = ticks(spark, random_walk(500))
+    Series.of(rows)
+    assert "up to 127 rows" in caplog.text
+    monkeypatch.setattr("tickloom.operators.series.MAX_CUTS", 3)
+    with pytest.raises(ValueError, match=MAX_CHUNK_ROWS_SETTING):
+        Series.of(rows)
+
+
 def test_chunks_follow_the_order_and_ignore_the_layout(spark, tiny_chunks):
     rows = ticks(spark, random_walk(1000))
     series = Series.of(rows)

@@ -5,13 +5,13 @@ All take usable ticks and add columns. Their frames count ticks, not time.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import relative_change
-from tickloom.operators.series import Series
+from tickloom.operators.series import SAMPLES_PER_CHUNK, Series
 from tickloom.operators.smoothing import Averages, Ema, Macd, smooth
-from tickloom.schemas import TICK_ORDER
+from tickloom.schemas import PRICE_POINT, TICK_ORDER
 
 MA_WINDOWS = (7, 20, 50)
 RSI_PERIOD = 14
@@ -134,9 +134,30 @@ def technical_indicators(
 
     A coin with fewer than ``min_rows`` ticks has the same columns, with null indicators.
     """
-    series = smooth(with_framed_indicators(Series.of(ticks), ma_windows).sized("_ticks"), Macd(adjust=adjust))
-    shown = [F.when(F.col("_ticks") >= min_rows, F.col(name)).alias(name) for name in indicator_names(ma_windows)]
-    return series.result().select(*ticks.columns, "position", *shown)
+    computed = with_all_indicators(Series.of(ticks), ma_windows, min_rows, adjust)
+    return computed.select(*ticks.columns, "position", *indicator_names(ma_windows))
+
+
+def chart_series(ticks: DataFrame) -> DataFrame:
+    """The dashboard's chart lines: price, volume, two moving averages, the bands, the RSI and the adjusted MACD."""
+    points = ticks.select(*PRICE_POINT, "vol_24h")
+    lines = ["ma_7", "ma_20", "bb_upper", "bb_lower", "rsi", *Macd.columns]
+    return technical_indicators(points, ma_windows=(7, 20), adjust=True).select(*points.columns, *lines)
+
+
+def with_all_indicators(
+    series: Series, ma_windows: Sequence[int] = MA_WINDOWS, min_rows: int = MIN_TICKS, adjust: bool = False
+) -> DataFrame:
+    """:func:`technical_indicators` over any series of rows that have a ``price``."""
+    framed = with_framed_indicators(series.share_context("price"), ma_windows)
+    if min_rows <= SAMPLES_PER_CHUNK:
+        # No chunk of a cut series is shorter than that, so each chunk can judge by its own size.
+        size = F.count("*").over(Window.partitionBy(*series.chunk_key))
+        framed = framed.transform(lambda rows: rows.withColumn("_size", size))
+    else:
+        framed = framed.sized("_size")
+    shown = {name: F.when(F.col("_size") >= min_rows, F.col(name)) for name in indicator_names(ma_windows)}
+    return smooth(framed, Macd(adjust=adjust)).result().withColumns(shown).drop("_size")
 
 
 def _mean_price(window: WindowSpec, length: int) -> Column:

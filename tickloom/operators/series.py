@@ -10,6 +10,7 @@ rows with the same timestamp, and come out the same when a lost task is run agai
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,20 +19,28 @@ from pyspark.sql import functions as F
 
 from tickloom.schemas import TICK_ORDER
 from tickloom.session import shuffle_partitions
-from tickloom.workspace import materialize
+from tickloom.workspace import MAX_BROADCAST_ROWS, materialize
+
+logger = logging.getLogger(__name__)
 
 MAX_CHUNK_ROWS_SETTING = "spark.tickloom.series.maxChunkRows"
-DEFAULT_MAX_CHUNK_ROWS = 1_000_000
+DEFAULT_MAX_CHUNK_ROWS = 3_000_000
+
+# A series' last chunk can have twice the planned size, and sampling adds some error, so plans stay this far below.
+_HEADROOM = 3
 
 # Smaller chunks cost more in coordination than they save.
 MIN_CHUNK_ROWS = 25_000
 
-# Bounds the tables with a row per chunk, which makes them safe to broadcast. Beyond it, chunks grow.
-MAX_CHUNKS = 500_000
+# The cuts are broadcast, at some 40 bytes each. More are refused, because fewer would mean oversized chunks.
+MAX_CUTS = 10_000_000
 
 # Every chunk of a cut series spans this many sampled rows, so it holds at least as many rows.
 SAMPLES_PER_CHUNK = 64
 
+# Up to this many cut keys are named in the filter that lets a scan for context skip all others.
+_MAX_NAMED_KEYS = 1000
+
 CHUNK = "_chunk"
 _IS_CUT = "_is_cut"
 _IS_CONTEXT = "_is_context"
@@ -44,38 +53,46 @@ Aggregate = tuple[Callable[[Column | str], Column], Column]
 class Series:
     """Rows grouped by ``key`` and ordered by ``order``, cut into chunks where a group is too long.
 
-    ``rows`` gains columns with every step. The context for a step is taken from ``source``, the rows as
-    they were cut, so that earlier windows are not computed twice. Call :meth:`pin` before a step that
-    reads an earlier step's result.
+    ``rows`` gains columns with every step. The context for a step is taken from ``cut_source``, the rows of the cut
+    keys as they were cut, so that neither other keys are read nor earlier windows computed again. Call :meth:`pin`
+    before a step that reads an earlier step's result. Rows that agree on the whole of ``order`` stay in one chunk.
     """
 
     rows: DataFrame
-    source: DataFrame
+    cut_source: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    cuts: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str] = ("coin",), order: Sequence[str] = TICK_ORDER) -> Series:
-        """Measure the keys of ``rows`` with one Spark job, and cut those that would overload a task."""
+        """Sample ``rows`` in one pass, and cut the keys that would overload a task."""
         key, order = tuple(key), tuple(order)
-        stride = _sampling_stride(rows, key, order)
-        if stride is None:
-            chunked = rows.withColumns({CHUNK: F.lit(0), _IS_CUT: F.lit(False)})
-        else:
-            chunked = _assign_chunks(rows, _find_cuts(rows, key, order, stride), key, order)
-        return cls(chunked, chunked, key, order, is_cut=stride is not None)
+        cuts = _find_cuts(rows, key, order)
+        if cuts is None:
+            return cls.whole(rows, key, order)
+        most, total = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
+        if not total:
+            return cls.whole(rows, key, order)
+        chunked, of_cut_keys = (_assign_chunks(r, cuts, most, key, order) for r in (rows, _narrowed(rows, cuts, key)))
+        return cls(chunked, of_cut_keys.where(F.col(_IS_CUT)), key, order, total)
+
+    @classmethod
+    def whole(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
+        """Series that are known to be short, each as a single chunk."""
+        chunked = rows.withColumns({CHUNK: F.lit(0), _IS_CUT: F.lit(False)})
+        return cls(chunked, chunked.limit(0), tuple(key), tuple(order), cuts=0)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any key has more than one chunk."""
+        return self.cuts > 0
 
     @property
     def chunk_key(self) -> list[str]:
         """The columns that identify a chunk."""
         return [*self.key, CHUNK]
 
-    @property
-    def cut_source(self) -> DataFrame:
-        """The source rows of the keys that have more than one chunk."""
-        return self.source.where(F.col(_IS_CUT))
-
     def result(self) -> DataFrame:
         """The rows, with the columns added so far."""
         return self.rows.drop(CHUNK, _IS_CUT)
@@ -86,12 +103,21 @@ class Series:
 
     def where(self, condition: Column) -> Series:
         """Keep the rows that meet ``condition``. Chunks shrink, so do this after any :meth:`trailing`."""
-        return replace(self, rows=self.rows.where(condition), source=self.source.where(condition))
+        return replace(self, rows=self.rows.where(condition), cut_source=self.cut_source.where(condition))
 
     def pin(self) -> Series:
         """Make the columns added so far available to the next step."""
         rows = materialize(self.rows) if self.is_cut else self.rows
-        return replace(self, rows=rows, source=rows)
+        return replace(self, rows=rows, cut_source=rows.where(F.col(_IS_CUT)))
+
+    def share_context(self, *columns: str) -> Series:
+        """Let the next steps, which read only ``columns``, take their context from a single scan and shuffle."""
+        needed = self.cut_source.select(*dict.fromkeys([*self.chunk_key, *self.order, *columns]))
+        return replace(self, cut_source=needed.repartition(*self.chunk_key))
+
+    def lookup(self, per_chunk: DataFrame) -> DataFrame:
+        """Prepare a table with at most one narrow row per chunk of the cut keys for a join with the rows."""
+        return F.broadcast(per_chunk) if 2 * self.cuts <= MAX_BROADCAST_ROWS else per_chunk.hint("merge")
 
     def trailing(self, reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> Series:
         """Apply ``compute(rows, window)``, whose window functions look back at most ``reach`` rows in all."""
@@ -154,7 +180,7 @@ class Series:
             return replace(self, rows=in_chunk)
         overall = F.struct(*[merge(of).alias(name) for name, (merge, of) in aggregates.items()])
         cut_keys = self.cut_source.groupBy(_group(self.key).alias("_group")).agg(overall.alias("_overall"))
-        joined = in_chunk.join(F.broadcast(cut_keys), _group(self.key) == F.col("_group"), "left")
+        joined = in_chunk.join(self.lookup(cut_keys), _group(self.key) == F.col("_group"), "left")
         in_series = joined.withColumns({name: F.coalesce(F.col("_overall")[name], name) for name in aggregates})
         return replace(self, rows=in_series.drop("_group", "_overall"))
 
@@ -188,32 +214,36 @@ def _group(key: Sequence[str]) -> Column:
     return F.struct(*key) if key else F.lit(True)
 
 
-def _sample(rows: DataFrame, key: Sequence[str], order: Sequence[str], stride: int) -> DataFrame:
-    chosen = F.xxhash64(*key, *order) % stride == 0
-    return rows.where(chosen).select(_group(key).alias("_group"), F.struct(*order).alias("_place"))
-
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Per long key, the ordered places at which its later chunks begin; ``None`` if no key is long.
 
-def _sampling_stride(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> int | None:
-    """How many rows each sampled row should stand for, or ``None`` if no key needs cutting."""
+    The sample that measures the keys is fine enough for the smallest chunks, and is thinned out for larger ones.
+    """
     spark = rows.sparkSession
-    largest_chunk = max_chunk_rows(spark)
-    stride = max(1, min(MIN_CHUNK_ROWS, largest_chunk) // SAMPLES_PER_CHUNK)
-    sizes = _sample(rows, key, order, stride).groupBy("_group").agg((F.count("*") * stride).alias("rows"))
+    limit = max_chunk_rows(spark)
+    largest = max(limit // _HEADROOM, SAMPLES_PER_CHUNK)
+    stride = min(MIN_CHUNK_ROWS, largest) // SAMPLES_PER_CHUNK
+    lot = F.xxhash64(*key, *order)
+    fields = [_group(key).alias("_group"), F.struct(*order).alias("_place"), lot.alias("_lot")]
+    sample = materialize(rows.where(lot % stride == 0).select(*fields))
+
+    sizes = sample.groupBy("_group").agg((F.count("*") * stride).alias("rows"))
     longest, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
-    if total is None:
+    half_a_task = (total or 0) // (2 * shuffle_partitions(spark))
+    stride *= min(max(half_a_task, MIN_CHUNK_ROWS), largest) // (stride * SAMPLES_PER_CHUNK)
+    chunk_rows = stride * SAMPLES_PER_CHUNK
+    if (longest or 0) < 2 * chunk_rows:
         return None
-    half_a_task = total // (2 * shuffle_partitions(spark))
-    chunk_rows = max(min(max(half_a_task, MIN_CHUNK_ROWS), largest_chunk), total // MAX_CHUNKS, SAMPLES_PER_CHUNK)
-    return chunk_rows // SAMPLES_PER_CHUNK if longest >= 2 * chunk_rows else None
-
+    if total // chunk_rows > MAX_CUTS:
+        raise ValueError(f"About {total:,} rows need more than {MAX_CUTS:,} chunks; raise {MAX_CHUNK_ROWS_SETTING}.")
+    if limit < 2 * SAMPLES_PER_CHUNK:
+        logger.warning("%s is %d, but chunks hold up to %d rows.", MAX_CHUNK_ROWS_SETTING, limit, 2 * chunk_rows - 1)
 
-def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], stride: int) -> DataFrame:
-    """Per long key, the ordered list of the places at which its second and later chunks begin."""
     in_order = Window.partitionBy("_group").orderBy("_place")
     before = F.row_number().over(in_order) - 1
     fills_a_chunk = F.lead("_place", SAMPLES_PER_CHUNK - 1).over(in_order).isNotNull()
     return materialize(
-        _sample(rows, key, order, stride)
+        sample.where(F.col("_lot") % stride == 0)
         .distinct()
         .withColumn("_starts_chunk", (before > 0) & (before % SAMPLES_PER_CHUNK == 0) & fills_a_chunk)
         .where(F.col("_starts_chunk"))
@@ -222,9 +252,21 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], stride
     )
 
 
-def _assign_chunks(rows: DataFrame, cuts: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _narrowed(rows: DataFrame, cuts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows of the cut keys, chosen by a filter that reaches the scan."""
+    if not key:
+        return rows
+    names = [name for (name,) in cuts.select(F.col("_group")[key[0]]).limit(_MAX_NAMED_KEYS + 1).collect()]
+    if len(names) > _MAX_NAMED_KEYS or not all(isinstance(name, str | int | None) for name in names):
+        return rows
+    is_named = F.col(key[0]).isin([name for name in names if name is not None])
+    return rows.where(is_named | F.col(key[0]).isNull() if None in names else is_named)
+
+
+def _assign_chunks(
+    rows: DataFrame, cuts: DataFrame, most_cuts: int, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Number each row's chunk: the count of its key's cuts at or before it, found by binary search."""
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     located = (
         rows.withColumns({"_group": _group(key), "_place": F.struct(*order), CHUNK: F.lit(0)})
         .join(F.broadcast(cuts), "_group", "left")

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import apply_per_group, columns_ddl
-from tickloom.operators.series import CHUNK, Series
+from tickloom.operators.series import CHUNK, SAMPLES_PER_CHUNK, Series
 
 # An array of the number of rows seen, then the recurrence's levels. Where the input has this column, a
 # series continues from it, and the output has it too: set on each chunk's last row, null elsewhere.
@@ -25,6 +25,9 @@ STATE = "ema_state"
 # After this many spans, the weight of an old value is below the smallest double.
 _SPANS_REMEMBERED = 400
 
+# After this many spans, the adjusted form no longer depends on the number of values seen, to double precision.
+_SPANS_OF_WARM_UP = 20
+
 
 @dataclass(frozen=True)
 class Ema:
@@ -150,20 +153,26 @@ def _entering_state(chunk: pa.Table, recurrence: Recurrence, first: float) -> tu
 
 
 def _with_entering_states(series: Series, recurrence: Recurrence, column: str) -> Series:
-    """Set ``STATE`` on the rows of every chunk that continues another."""
+    """Set ``STATE`` on the rows of every chunk of a cut key."""
     chunk_key = series.chunk_key
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by(CHUNK)
-        states, levels = [None], np.zeros(len(summaries["offset"][0]))
-        for summary in summaries.select(["seen", "matrix", "offset"]).to_pylist():
+        seen, *levels = summaries["initial"][0].as_py()
+        levels, states = np.array(levels), np.empty((len(summaries), 1 + len(levels)))
+        rows = (row for batch in summaries.to_batches(10_000) for row in batch.to_pylist())
+        for state, summary in zip(states, rows):
+            state[:] = seen, *levels
+            if summary["head"]:
+                _, levels = recurrence.run(np.array(summary["head"]), int(seen), levels)
             levels = levels @ np.reshape(summary["matrix"], (len(levels), -1)) + summary["offset"]
-            states.append([summary["seen"], *levels])
-        return summaries.select(chunk_key).append_column("_entering", pa.array(states[:-1], pa.list_(pa.float64())))
+            seen += summary["rows"]
+        entering = pa.FixedSizeListArray.from_arrays(states.ravel(), states.shape[1])
+        return summaries.select(chunk_key).append_column("_entering", entering)
 
     summaries = _summarize_chunks(series, recurrence, column)
     schema = f"{columns_ddl(summaries.select(*chunk_key))}, _entering array<double>"
-    entering = F.broadcast(apply_per_group(summaries, series.key, chain, schema))
+    entering = series.lookup(apply_per_group(summaries, series.key, chain, schema))
     state = F.coalesce("_entering", STATE) if STATE in series.rows.columns else F.col("_entering")
     return series.transform(
         lambda rows: rows.join(entering, chunk_key, "left").withColumn(STATE, state).drop("_entering")
@@ -171,26 +180,29 @@ def _with_entering_states(series: Series, recurrence: Recurrence, column: str) -
 
 
 def _summarize_chunks(series: Series, recurrence: Recurrence, column: str) -> DataFrame:
-    """Per chunk: the rows ``seen`` by its end, and the ``matrix`` and ``offset`` that give its last levels."""
+    """Per chunk: its ``rows``, the ``matrix`` and ``offset`` that give its last levels, and the state it would start.
+
+    The values that may lie within a series' warm-up are not summarized, but passed on as the chunk's ``head``. No
+    chunk therefore needs to know how many rows come before it.
+    """
     chunk_key, sort_keys = series.chunk_key, _sort_keys(series)
+    warm_up = _SPANS_OF_WARM_UP * recurrence.longest_span
 
     def summarize(chunk: pa.Table) -> pa.Table:
         values = chunk.sort_by(sort_keys)[column].to_numpy()
-        rows_before = chunk["_rows_before"][0].as_py()
         seen, levels = _entering_state(chunk, recurrence, values[0])
-        seen += rows_before
-        matrix = np.zeros((len(levels), len(levels)))
-        if rows_before:
-            levels = np.zeros_like(levels)
-            silence = np.zeros(min(len(values), _SPANS_REMEMBERED * recurrence.longest_span))
-            matrix = np.array([recurrence.run(silence, seen, unit)[1] for unit in np.eye(len(levels))])
-        _, offset = recurrence.run(values, seen, levels)
-        summary = {"seen": [float(seen + len(values))], "matrix": [matrix.ravel()], "offset": [offset]}
+        head, rest = np.split(values, [warm_up if chunk[CHUNK][0].as_py() * SAMPLES_PER_CHUNK < warm_up else 0])
+        matrix, offset = np.eye(len(levels)), np.zeros(len(levels))
+        if len(rest):
+            silence = np.zeros(min(len(rest), _SPANS_REMEMBERED * recurrence.longest_span))
+            matrix = np.array([recurrence.run(silence, warm_up, unit)[1] for unit in matrix])
+            _, offset = recurrence.run(rest, warm_up, offset)
+        arrays = {"initial": np.append(seen, levels), "head": head, "matrix": matrix.ravel(), "offset": offset}
+        summary = {"rows": [len(values)], **{name: [array] for name, array in arrays.items()}}
         return pa.table({**{name: chunk[name][:1] for name in chunk_key}, **summary})
 
     needed = {*chunk_key, *series.order, column, STATE}
-    rows = series.cut_source.select([name for name in series.source.columns if name in needed])
-    rows_so_far = F.sum("count").over(Window.partitionBy(*series.key).orderBy(CHUNK))
-    starts = rows.groupBy(*chunk_key).count().select(*chunk_key, (rows_so_far - F.col("count")).alias("_rows_before"))
-    schema = f"{columns_ddl(rows.select(*chunk_key))}, seen double, matrix array<double>, offset array<double>"
-    return apply_per_group(_for_arrow(rows).join(F.broadcast(starts), chunk_key), chunk_key, summarize, schema)
+    rows = series.cut_source.select([name for name in series.cut_source.columns if name in needed])
+    arrays = ", ".join(f"{name} array<double>" for name in ("initial", "head", "matrix", "offset"))
+    schema = f"{columns_ddl(rows.select(*chunk_key))}, rows bigint, {arrays}"
+    return apply_per_group(_for_arrow(rows), chunk_key, summarize, schema)

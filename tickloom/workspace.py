@@ -7,11 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tickloom.session import is_local, override_settings
 
 # A lookup table of this many narrow rows takes about 100 MB on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
+# The most that its texts and nested values may add to that.
+MAX_BROADCAST_BYTES = 64 << 20
+
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,13 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute ``lookup`` once, count it, and mark it for broadcast if it is small enough.
+    """Compute ``lookup`` once, measure it, and mark it for broadcast if it is small enough.
 
     Spark cannot estimate the size of an aggregate, and would shuffle the other side of a join before finding
     out. A larger table gets a sort-merge join, whose hot keys adaptive execution splits.
     """
     lookup = materialize(lookup)
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+    unsized = [field.name for field in lookup.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    width = sum((F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in unsized), F.lit(0))
+    rows, size = lookup.agg(F.count("*"), F.sum(width)).first()
+    is_small = rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(lookup) if is_small else lookup.hint("merge")
 
 
 @contextmanager
