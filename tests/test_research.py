@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.compare import assert_same_table, column
-from tests.rows import START, at, prices, records, table, tick, ticks
+from tests.rows import START, at, prices, random_walk, records, table, tick, ticks
 from tickloom.functions.times import HOUR
 from tickloom.models import factor, forecasts, post_labels, regimes, segments, tick_anomalies
+from tickloom.models.scored import NotConvergedError
 from tickloom.operators import comovement
 from tickloom.operators.graph import connected_components
 from tickloom.plans.inputs import LAST_TWO_DAYS, LAST_WEEK, archived_ticks
@@ -149,6 +150,25 @@ def test_planted_regimes_are_recovered(spark):
     assert np.mean([found[coin, hour.timestamp()] == regime for (coin, hour), regime in planted.items()]) > 0.9
 
 
+def test_every_hour_of_a_long_outage_gets_a_regime(spark):
+    rows = random_walk(50, gaps=[3600]) + [tick(90.0, at(hours=50 + 21 * 24)), tick(1.0, at(hours=7), "single")]
+    assigned = records(regimes.market_regimes(ticks(spark, rows)), "coin", "hour_start")
+    assert [row["hour_start"] for row in assigned] == [at(hours=hour) for hour in [*range(1, 51 + 21 * 24), 7]]
+
+
+@pytest.mark.parametrize("fit", [regimes.market_regimes, segments.coin_segments])
+def test_a_fit_that_has_not_settled_raises(spark, data_root, fit):
+    with pytest.raises(NotConvergedError):
+        fit(archived_ticks(spark, f"{data_root}/sf0.001"), max_passes=1)
+
+
+@pytest.mark.parametrize("others", [0, 600])
+def test_a_spike_on_a_flat_coin_is_flagged(spark, others):
+    rows = prices([1.0] * 50 + [50.0] + [1.0] * 50, "flat") + random_walk(others, gaps=[60])
+    flagged = tick_anomalies.learned_tick_anomalies(ticks(spark, rows)).where("is_anomaly AND coin = 'flat'")
+    assert column(flagged, "price") == [50]
+
+
 def test_planted_oddities_get_the_highest_scores(spark, any_chunks):
     generator = np.random.default_rng(4)
     walk, volumes = np.exp(generator.normal(0, 0.01, (2, 600)).cumsum(axis=1))

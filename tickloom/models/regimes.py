@@ -1,7 +1,7 @@
 """Market regimes: a three-state hidden Markov model over every coin's hours, fitted by Baum-Welch.
 
 All coins share one model. Features are standardized per coin, so a regime is relative to the coin's own
-habits. Each coin's history is cut into fortnights, the sequences over which the tasks run forward-backward.
+habits. A coin's whole history is one sequence, with a step per hour of the calendar whatever its tick rate.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import clamp
 from tickloom.functions.times import hour_start
+from tickloom.models.scored import NotConvergedError
 from tickloom.models.sums import sum_over_tasks
 from tickloom.operators.rollups import hourly_bars, hours_between
 from tickloom.workspace import materialize
@@ -29,7 +30,8 @@ FEATURES = ("move_size", "trend_strength", "volume_shift", "sentiment_strength")
 # Where the fit starts: per regime, the standardized value expected of each feature.
 _STARTING_MEANS = ((-0.8, -0.4, -0.2, -0.3), (0.0, 1.0, 0.0, 0.5), (1.0, -0.4, 0.4, 0.0))
 
-_SEQUENCE_HOURS = 14 * 24
+# Sequences are run side by side, as many as have this many hours together.
+_HOURS_PER_STEP = 200_000
 _SMALLEST_VARIANCE = 0.05
 _LARGEST_DEVIATION = 4.0
 
@@ -78,12 +80,14 @@ class RegimeModel:
 
     def statistics(self, sequences: pd.DataFrame) -> np.ndarray:
         """The additive statistics of one expectation step, as :meth:`refit` reads them."""
-        observed, inside = _unpack(sequences)
+        return sum(self._statistics(observed, inside) for _, observed, inside in _unpack(sequences))
+
+    def _statistics(self, observed: np.ndarray, inside: np.ndarray) -> np.ndarray:
         states, steps, likelihood = self.infer(observed)
         known, values = ~np.isnan(observed), np.nan_to_num(observed)
         moments = [np.einsum("shk,shf->kf", states, power) for power in (known, values, values**2)]
         transitions = steps[inside[:, :-1] & inside[:, 1:]].sum(axis=0)
-        return np.concatenate([[likelihood, inside.sum()], transitions.ravel(), np.ravel(moments)])
+        return np.concatenate([[likelihood, known.any(axis=2).sum()], transitions.ravel(), np.ravel(moments)])
 
     def refit(self, statistics: np.ndarray) -> tuple[RegimeModel, float]:
         """The maximization step, and this model's log-likelihood per hour. The model counts as one observation."""
@@ -98,11 +102,11 @@ class RegimeModel:
         return RegimeModel(*[np.round(values, 9) for values in fitted]), likelihood / hours
 
 
-def market_regimes(ticks: DataFrame, max_passes: int = 50, tolerance: float = 2e-3) -> DataFrame:
+def market_regimes(ticks: DataFrame, max_passes: int = 500, tolerance: float = 2e-3) -> DataFrame:
     """The likeliest ``regime`` of each coin and hour, and its ``probability``, from usable ticks.
 
-    Hours without ticks inside a fortnight get a regime too. The fit stops when a pass adds less than
-    ``tolerance`` to the log-likelihood per hour.
+    Every hour from a coin's first tick to its last gets a regime, outages included. The fit ends when a pass adds
+    less than ``tolerance`` to the log-likelihood per observed hour, and raises if ``max_passes`` do not suffice.
     """
     sequences = materialize(_sequences(ticks))
     model, previous = RegimeModel.starting(), -np.inf
@@ -114,11 +118,12 @@ def market_regimes(ticks: DataFrame, max_passes: int = 50, tolerance: float = 2e
         if likelihood - previous < tolerance:
             break
         previous = likelihood
+    else:
+        raise NotConvergedError(f"The regime model was still improving after {max_passes} passes.")
     logger.info("Regimes %s have the feature means %s.", model.names, model.means.round(2).tolist())
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            observed, inside = _unpack(batch)
+        for batch, observed, inside in (step for sequences in batches for step in _unpack(sequences)):
             states = model.infer(observed)[0][inside]
             sequence, offset = np.nonzero(inside)
             yield pd.DataFrame(
@@ -135,7 +140,7 @@ def market_regimes(ticks: DataFrame, max_passes: int = 50, tolerance: float = 2e
 
 
 def _sequences(ticks: DataFrame) -> DataFrame:
-    """One row per coin and fortnight: the ``offsets`` of its hours that have ticks, and their feature ``values``."""
+    """One row per coin: its ``first_hour``, the ``hours`` that have ticks, and their feature ``values``."""
     coin = Window.partitionBy("coin")
     in_order, recent = coin.orderBy("hour"), hours_between(-5, 0)
     # A move across a gap is scaled to one hour, as for a random walk.
@@ -153,23 +158,26 @@ def _sequences(ticks: DataFrame) -> DataFrame:
         for name in FEATURES
     ]
     volume = F.avg(F.when(F.col("vol_24h") > 0, F.col("vol_24h")))
-    offset = F.pmod("hour", F.lit(_SEQUENCE_HOURS))
     return (
         hourly_bars(ticks, volume.alias("volume"), F.avg("sentiment").alias("sentiment"))
         .withColumns(steps)
         .withColumns(raw)
-        .select("coin", "hour", F.struct(offset.alias("offset"), F.array(*standardized).alias("values")).alias("bar"))
-        .groupBy("coin", (F.col("hour") - offset).alias("first_hour"))
-        .agg(F.collect_list("bar").alias("bars"))
-        .select("coin", "first_hour", F.col("bars.offset").alias("offsets"), F.flatten("bars.values").alias("values"))
+        .select("coin", F.struct("hour", F.array(*standardized).alias("values")).alias("bar"))
+        .groupBy("coin")
+        .agg(F.min("bar.hour").alias("first_hour"), F.collect_list("bar").alias("bars"))
+        .select("coin", "first_hour", F.col("bars.hour").alias("hours"), F.flatten("bars.values").alias("values"))
     )
 
 
-def _unpack(sequences: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The values by (sequence, hour, feature), and which hours lie between a sequence's first and last tick."""
-    observed = np.full((len(sequences), _SEQUENCE_HOURS, len(FEATURES)), np.nan)
-    inside = np.zeros(observed.shape[:2], dtype=bool)
-    for row, (offsets, values) in enumerate(zip(sequences["offsets"], sequences["values"])):
-        observed[row, offsets] = np.reshape(values, (len(offsets), -1))
-        inside[row, offsets.min() : offsets.max() + 1] = True
-    return observed, inside
+def _unpack(sequences: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Sequences of similar length, their values by (sequence, hour, feature), and which hours lie within each."""
+    spans = sequences["hours"].map(np.max) - sequences["first_hour"] + 1
+    waiting = sequences.assign(span=spans).sort_values("span", ascending=False)
+    while len(waiting):
+        longest = waiting["span"].iloc[0]
+        count = max(1, _HOURS_PER_STEP // longest)
+        chosen, waiting = waiting.iloc[:count], waiting.iloc[count:]
+        observed = np.full((len(chosen), longest, len(FEATURES)), np.nan)
+        for row, first_hour, hours, values in zip(observed, chosen["first_hour"], chosen["hours"], chosen["values"]):
+            row[hours - first_hour] = np.reshape(values, (len(hours), -1))
+        yield chosen, observed, np.arange(longest) < chosen["span"].to_numpy()[:, None]

@@ -11,3 +11,7 @@ class Scored:
 
     predictions: DataFrame
     quality: dict[str, float | None]
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit used up its passes before it had settled."""

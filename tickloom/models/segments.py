@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import varies
+from tickloom.models.scored import NotConvergedError
 from tickloom.operators.rollups import hourly_bars, pooled_mean
 from tickloom.workspace import materialize
 
@@ -15,15 +16,20 @@ FEATURES = ("log_cap", "mean_move", "mean_sentiment")
 _PARTITIONS = 4
 
 
-def coin_segments(ticks: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster the coins that have an hourly return by size, price movement and sentiment, with k-means."""
+def coin_segments(ticks: DataFrame, segments: int = 4, seed: int = 7, max_passes: int = 1000) -> DataFrame:
+    """Cluster the coins that have an hourly return by size, price movement and sentiment, with k-means.
+
+    Raises if the centres have not come to rest within ``max_passes``.
+    """
     coins = materialize(_coin_features(ticks).repartition(_PARTITIONS, "coin").sortWithinPartitions("coin"))
     spreads = coins.agg(*[F.when(varies(name), F.stddev_pop(name)).alias(name) for name in FEATURES]).first()
     scaled = [F.col(name) / spreads[name] for name in FEATURES if spreads[name]]
     if not scaled:
         return coins.withColumn("segment", F.lit(0))
     points = coins.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, tol=1e-9, maxIter=1000, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, tol=1e-9, maxIter=max_passes + 1, predictionCol="segment").fit(points)
+    if model.summary.numIter > max_passes:
+        raise NotConvergedError(f"The segments were still moving after {max_passes} passes.")
     return model.transform(points).drop("features")
 
 

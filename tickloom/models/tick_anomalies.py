@@ -23,6 +23,10 @@ _NORMAL_DISTANCE = 4.3
 # Keeps measures that always agree from making every difference between them infinitely odd.
 _SMALLEST_VARIANCE = 0.01
 
+# No coin's usual jump is taken to be below this share of the market's, or below the size of rounding noise.
+_SHARE_OF_MARKET = 0.25
+_SMALLEST_JUMP = 1e-9
+
 
 def learned_tick_anomalies(ticks: DataFrame, threshold: float = 10.0, passes: int = 2) -> DataFrame:
     """Give every usable tick an ``anomaly_score``, flag those above ``threshold``, and name the oddest measure.
@@ -62,11 +66,16 @@ def _add_jumps(ticks: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _scale_by_coin(jumps: DataFrame) -> DataFrame:
-    """Jumps in units of the size that 68% of the coin's jumps stay within."""
+    """Jumps in units of the size that 68% of the coin's jumps stay within, those of 0 included.
+
+    A coin that hardly ever moves has no such size of its own, and is measured by a share of the whole market's.
+    """
     # Sizes are binned on a log scale, which makes the exact percentile small to compute and the same on every run.
-    usual = [F.exp(F.percentile(F.round(F.log(F.abs(jump)), 1), 0.68)).alias(f"usual_{jump}") for jump in _JUMPS]
+    usual = {jump: F.exp(F.percentile(F.round(F.log(F.abs(jump) + _SMALLEST_JUMP), 1), 0.68)) for jump in _JUMPS}
+    floors = [_SHARE_OF_MARKET * (size or 0.0) for size in jumps.agg(*usual.values()).first()]
+    units = [F.greatest(usual[jump], F.lit(floor)).alias(f"usual_{jump}") for jump, floor in zip(_JUMPS, floors)]
     scaled = {jump: F.try_divide(jump, f"usual_{jump}") for jump in _JUMPS}
-    return jumps.join(broadcast_if_small(jumps.groupBy("coin").agg(*usual)), "coin").withColumns(scaled)
+    return jumps.join(broadcast_if_small(jumps.groupBy("coin").agg(*units)), "coin").withColumns(scaled)
 
 
 def _fit_gaussian(normal: DataFrame) -> tuple[np.ndarray, np.ndarray]:

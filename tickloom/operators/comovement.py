@@ -1,7 +1,5 @@
 """How hourly returns move with each other and with sentiment. All take usable ticks."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,7 +76,7 @@ def _correlation_matrix(series: DataFrame, min_hours: int, above: float | None,
     blocks = max(1, -(-series.count() // coins_per_block))
 
     def correlate_tile(tile: tuple[int, int], coins: pd.DataFrame) -> pd.DataFrame:
-        pairs = _correlate_blocks(coins.sort_values("coin"), on_diagonal=tile[0] == tile[1], min_hours=min_hours)
+        pairs = _correlate_blocks(coins.sort_values("coin"), tile, min_hours)
         return pairs if above is None else pairs[pairs["correlation"] > above]
 
     return (
@@ -90,31 +88,34 @@ def _correlation_matrix(series: DataFrame, min_hours: int, above: float | None,
     )
 
 
-def _correlate_blocks(coins: pd.DataFrame, on_diagonal: bool, min_hours: int) -> pd.DataFrame:
+def _correlate_blocks(coins: pd.DataFrame, tile: tuple[int, int], min_hours: int) -> pd.DataFrame:
+    """Multiply the coins of the tile's row block by those of its column block. ``coins`` are sorted by name."""
     hours, column = np.unique(np.concatenate(coins["hours"].tolist()), return_inverse=True)
     row = np.repeat(np.arange(len(coins)), coins["hours"].map(len))
     returns, present = np.zeros((2, len(coins), len(hours)))
     returns[row, column] = np.concatenate(coins["returns"].tolist())
     present[row, column] = 1.0
 
-    shared = present @ present.T
-    block = coins["block"].to_numpy()
-    a, b = np.nonzero(np.triu((shared >= min_hours) & (on_diagonal | (block[:, None] != block)), 1))
-    sums, squares = returns @ present.T, (returns * returns) @ present.T
+    left, right = (np.flatnonzero(coins["block"] == block) for block in tile)
+    x, has_x, y, has_y = returns[left], present[left], returns[right].T, present[right].T
+    shared, sums_x, sums_y = has_x @ has_y, x @ has_y, has_x @ y
+    squares_x, squares_y = (x * x) @ has_y, has_x @ (y * y)
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread = squares - sums * sums / shared
-        matrix = (returns @ returns.T - sums * sums.T / shared) / np.sqrt(spread * spread.T)
-    doubtful = spread <= _ILL_CONDITIONED * squares
-    redo = doubtful[a, b] | doubtful[b, a]
-    values = matrix[a, b]
-    values[redo] = list(_exact_correlations(returns, present, a[redo], b[redo]))
-    names = coins["coin"].to_numpy()
-    return pd.DataFrame(
-        {"coin_a": names[a], "coin_b": names[b], "hours": shared[a, b].astype(np.int64), "correlation": values}
-    )
-
-
-def _exact_correlations(returns: np.ndarray, present: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[float]:
-    for pair in zip(a, b):
-        x, y = returns[list(pair)][:, present[list(pair)].all(axis=0)]
-        yield np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+        spread_x, spread_y = squares_x - sums_x**2 / shared, squares_y - sums_y**2 / shared
+        matrix = (x @ y - sums_x * sums_y / shared) / np.sqrt(spread_x * spread_y)
+    doubtful = (spread_x < _ILL_CONDITIONED * squares_x) | (spread_y < _ILL_CONDITIONED * squares_y)
+    cells = np.nonzero((shared >= min_hours) & ((tile[0] != tile[1]) | (left[:, None] < right)))
+    pairs = np.sort([left[cells[0]], right[cells[1]]], axis=0)
+    values, redo = matrix[cells], np.flatnonzero(doubtful[cells])
+    for some in np.array_split(redo, len(redo) // len(coins) + 1):
+        values[some] = _centred_correlations(returns[pairs[:, some]], present[pairs[:, some]].all(axis=0))
+    first, second = coins["coin"].to_numpy()[pairs]
+    return pd.DataFrame({"coin_a": first, "coin_b": second, "hours": shared[cells].astype(int), "correlation": values})
+
+
+def _centred_correlations(returns: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The correlations of (2, pair, hour) returns over each pair's ``shared`` hours, from deviations from the means."""
+    x, y = (returns - returns.mean(axis=2, where=shared, keepdims=True)) * shared
+    highest, lowest = returns.max(2, where=shared, initial=-np.inf), returns.min(2, where=shared, initial=np.inf)
+    scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return (x * y).sum(axis=1) / np.where((highest > lowest).all(axis=0), scale, np.nan)
