@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.compare import column
+from tests.compare import assert_same_table, column
 from tests.rows import LEXICON, START, at, listing, records, table, tick, ticks
 from tickloom.functions.text import rsi_zone, sentiment_label
 from tickloom.operators import listings, quotes, sentiment
 from tickloom.operators.rule_sentiment import full_rule_sentiment
+from tickloom.plans import feeds
 
 
 def score(total: float) -> float:
@@ -135,6 +136,22 @@ def test_each_further_rule(spark, lexicon):
         "not a rug pull": 2.25,
         "the moon": 0,
         "🚀🚀📉": 2.5,
+        "isn't good": -1.48,
+        "It DOESN’T look so bad": 1.11,
+        "least good": -1.48,
+        "least of good": 2,
+        "at least good": 2,
+        "at the very least good": 2,
+        "never good": -1.48,
+        "never so good": 2.5,
+        "without doubt good": 2,
+        "kind of bad": -1.275,
+        "VERY good": 2.5 + 0.733,
+        "VERY much bad": -1.5 * (1 + 0.25 * 0.95) - 0.733 * 0.95,
+        "VERY GOOD": 2.5,
+        "😀": 2,
+        "so :) :-( :D": 2.4,
+        "https://x.example <30 a:path": 0,
         None: 0,
     }
     scored = column(full_rule_sentiment(posts(spark, totals), lexicon), "sentiment", "post_id")
@@ -147,6 +164,25 @@ def test_a_lexicons_own_idiom_replaces_its_words(spark):
     assert column(scored, "sentiment", "post_id") == approx([score(5), score(-1)])
 
 
+def test_a_lexicon_can_name_its_own_contrast_words(spark):
+    own = table(spark, "lexicon", [*LEXICON, {"token": "aber", "kind": "contrast", "weight": 0.0}])
+    assert full_rule_sentiment(posts(spark, ["good aber bad"]), own).first().sentiment == approx(score(1 - 2.25))
+
+
+@pytest.mark.parametrize("job", [listings.coin_sentiment, listings.post_feed])
+def test_the_producer_and_the_feed_use_the_chosen_scorer(spark, lexicon, job):
+    responses = table(spark, "post_responses", [listing(1, [{"title": "isn't good"}])])
+    assert job(responses, lexicon).first().sentiment == approx(score(2))
+    assert job(responses, lexicon, scorer=full_rule_sentiment).first().sentiment == approx(score(-1.48))
+
+
+def test_the_scorers_differ_only_in_the_published_sentiment(spark, data_root):
+    published = feeds.publish_with_chosen_scorer(spark, f"{data_root}/sf0.001")
+    plain, full = (published.where(F.col("scorer") == name).drop("scorer") for name in ("plain", "full"))
+    assert_same_table(plain.drop("sentiment", "label"), full.drop("sentiment", "label"))
+    assert {row.output for row in full.exceptAll(plain).collect()} == {"tick", "feed"}
+
+
 def test_labels_have_strict_bounds(spark):
     labels = [sentiment_label(F.lit(value)) for value in (0.2, -0.2)]
     zones = [rsi_zone(F.lit(value).cast("double")) for value in (70.0, 30.0, 70.0000001, None)]

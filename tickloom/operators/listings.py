@@ -1,5 +1,7 @@
 """Stored forum search results, turned into posts and poll sentiment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tickloom.functions.text import preview, sentiment_label
 from tickloom.functions.times import from_epoch_seconds
 from tickloom.operators.messages import with_json
 from tickloom.operators.quotes import POLL
-from tickloom.operators.sentiment import POSTS_PER_TICK, score_sentiment
+from tickloom.operators.sentiment import POSTS_PER_TICK, Scorer, score_sentiment
 from tickloom.operators.series import first_rows
 
 FORUM_URL = "https://forum.example"
@@ -37,21 +39,25 @@ def flatten_posts(listings: DataFrame, forum_url: str = FORUM_URL) -> DataFrame:
     )
 
 
-def coin_sentiment(responses: DataFrame, lexicon: DataFrame, n: int = POSTS_PER_TICK) -> DataFrame:
+def coin_sentiment(
+    responses: DataFrame, lexicon: DataFrame, n: int = POSTS_PER_TICK, scorer: Scorer = score_sentiment
+) -> DataFrame:
     """Per poll, the mean score of the ``n`` newest posts in its last response; 0 if there are none."""
     listings = parse_listings(first_rows(responses, POLL, [F.desc("response_id")], 1))
-    scored = score_sentiment(_newest(flatten_posts(listings), POLL, n), lexicon, keep=[*POLL, "position"])
+    scored = scorer(_newest(flatten_posts(listings), POLL, n), lexicon, [*POLL, "position"])
     means = scored.groupBy(*POLL).agg(F.count("*").cast("int").alias("posts"), F.avg("sentiment").alias("sentiment"))
     polls = responses.select(*POLL).distinct()
     return polls.join(means, list(POLL), "left").fillna({"posts": 0, "sentiment": 0.0})
 
 
-def post_feed(responses: DataFrame, lexicon: DataFrame, n: int = POSTS_PER_TICK) -> DataFrame:
+def post_feed(
+    responses: DataFrame, lexicon: DataFrame, n: int = POSTS_PER_TICK, scorer: Scorer = score_sentiment
+) -> DataFrame:
     """Per coin, the ``n`` newest posts of its latest good listing: scored, labelled and with a preview."""
     good = parse_listings(responses).where(F.col("children").isNotNull())
     latest = first_rows(good, ["coin"], [F.desc("polled_at"), F.desc("response_id")], 1)
     columns = ["coin", "rank", "title", "text", "link", "created"]
-    scored = score_sentiment(_newest(flatten_posts(latest), ("coin",), n), lexicon, keep=columns)
+    scored = scorer(_newest(flatten_posts(latest), ("coin",), n), lexicon, columns)
     label = sentiment_label("sentiment")
     return scored.select(*columns, preview("text").alias("preview"), "sentiment", label.alias("label"))
 
@@ -72,13 +78,13 @@ def post_sightings(posts: DataFrame) -> DataFrame:
     )
 
 
-def combine_sightings(archive_rows: DataFrame) -> DataFrame:
+def combine_sightings(archive_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Merge the archive rows of each post. The latest sighting gives the content, so edits replace old text."""
     latest = F.max(F.struct("last_seen", "last_response_id", "title", "text", "created"))
-    merged = archive_rows.groupBy(*ARCHIVE_KEY).agg(
+    merged = archive_rows.groupBy(*ARCHIVE_KEY, *keep).agg(
         latest.alias("latest"), F.min("first_seen").alias("first_seen"), F.sum("sightings").alias("sightings")
     )
-    return merged.select(*ARCHIVE_KEY, "latest.*", "first_seen", "sightings")
+    return merged.select(*ARCHIVE_KEY, "latest.*", "first_seen", "sightings", *keep)
 
 
 def _newest(posts: DataFrame, key: tuple[str, ...], n: int) -> DataFrame:

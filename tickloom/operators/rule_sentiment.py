@@ -1,29 +1,22 @@
-"""Post sentiment with the full set of rules from Hutto and Gilbert's social-media scorer (ICWSM 2014)."""
+"""Post sentiment with the full set of rules from Hutto and Gilbert's social-media scorer (ICWSM 2014).
 
+The rules know no words of their own. They read a table of ``token``, ``kind`` and ``weight``, in which a token is up
+to three lower-case words. The caller's lexicon comes first, and ``rule_entries.tsv`` adds what it lacks. The kinds are
+``valence``, ``idiom``, ``booster``, ``negator``, ``close_negator``, ``contrast`` and ``neutral``.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
-from operator import mul
+from importlib.resources import files
+from operator import add, mul
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import WORD_CHARACTERS, post_text, sentiment_label
-from tickloom.operators.sentiment import compound_score
-
-# Used where the lexicon has no entry of its own for the token. A lexicon can add entries of these kinds.
-DEFAULT_ENTRIES = (
-    ("but", "contrast", 0.0),
-    ("however", "contrast", 0.0),
-    ("to the moon", "idiom", 3.0),
-    ("all time high", "idiom", 2.5),
-    ("dead cat bounce", "idiom", -2.0),
-    ("rug pull", "idiom", -3.0),
-    ("🚀", "valence", 2.0),
-    ("📈", "valence", 1.5),
-    ("👍", "valence", 1.5),
-    ("👎", "valence", -1.5),
-    ("📉", "valence", -1.5),
-    ("😭", "valence", -2.0),
-)
+from tickloom.functions.text import WORD_CHARACTERS, post_text
+from tickloom.operators.sentiment import Scorer, compound_score, score_sentiment
+from tickloom.workspace import broadcast_if_small
 
 # The published strengths of the rules.
 CAPITALS_EMPHASIS = 0.733
@@ -32,51 +25,60 @@ BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
 EXCLAMATION_EMPHASIS, MOST_EXCLAMATIONS = 0.292, 4
 QUESTION_EMPHASIS, MOST_QUESTIONS, MANY_QUESTIONS_EMPHASIS = 0.18, 3, 0.96
 
-_IDIOM_LENGTHS = (3, 2)
+_PHRASE_LENGTHS = (3, 2)
 
-# A word, with any n't ending, or a single pictograph.
-_TOKEN = rf"[{WORD_CHARACTERS}]+(?:'t\b)?|\p{{So}}"
+# A word with any n't ending, an emoticon that is not the start of an address or a number, or a single pictograph.
+_WORD = rf"[{WORD_CHARACTERS}]+(?:(?<=[nN])['’][tT]\b)?"
+_EMOTICON = rf"(?:[:;=][-']?[()DdPp/|]|</?3)(?![{WORD_CHARACTERS}/%]|[.,]\d)"
+_TOKEN = rf"{_WORD}|{_EMOTICON}|\p{{So}}"
 
 
-def full_rule_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Score and label distinct posts from -1 to 1, weighing each word by its surroundings.
+def full_rule_sentiment(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ("post_id",)) -> DataFrame:
+    """Score each post from -1 to 1, weighing each word by its surroundings. The columns are as for the plain scorer.
 
-    - A word in capitals counts for more, unless the whole post is in capitals.
-    - Boosters and negators reach three words ahead; boosters fade with distance.
-    - An idiom of two or three words replaces the valences of its words. Emoji count as words.
+    - A word or booster in capitals counts for more, unless the whole post is in capitals.
+    - Boosters and negators, contractions like *isn't* among them, reach three words ahead; boosters fade with
+      distance. *Least* negates only the next word.
+    - A phrase replaces its words, so idioms have their own valence, *never so* strengthens and *at least* does
+      nothing. Emoji and emoticons count as words.
     - What comes before the first contrast word counts half, and what follows it one and a half times.
     - Exclamation marks, and two or more question marks, strengthen the post's overall direction.
     """
-    post = Window.partitionBy("post_id")
+    post = Window.partitionBy("post")
     in_order = post.orderBy("index")
-    tokens = _with_entries(_tokenize(posts), _complete(lexicon), in_order)
-
-    base = F.col("valence")
-    shouted = _in_capitals(F.col("word")) & F.col("has_lower_case")
-    emphasized = base + F.when(shouted, F.signum(base) * CAPITALS_EMPHASIS).otherwise(0.0)
+    entries = _with_entries(_tokenize(posts, keep), _complete(lexicon), in_order)
     turn = F.min(F.when(F.col("kind") == "contrast", F.col("index"))).over(post)
     clause = F.when(F.col("index") < turn, BEFORE_CONTRAST).when(F.col("index") > turn, AFTER_CONTRAST).otherwise(1.0)
-
     total = F.coalesce(F.sum("valence"), F.lit(0.0))
     return (
-        tokens.withColumn("valence", emphasized * _modifiers(in_order) * clause)
-        .groupBy("post_id", "coin", "emphasis")
+        entries.withColumn("valence", _valence_in_context(in_order) * clause)
+        .groupBy("post", "emphasis")
         .agg(
             F.count("valence").alias("matched"),
             compound_score(total + F.signum(total) * F.col("emphasis")).alias("sentiment"),
         )
-        .select("post_id", "coin", "matched", "sentiment", sentiment_label("sentiment").alias("label"))
+        .select("post.*", "matched", "sentiment")
     )
 
 
-def _complete(lexicon: DataFrame) -> DataFrame:
-    names = ("token", "kind", "weight")
-    entries = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row)]) for row in DEFAULT_ENTRIES]
-    defaults = lexicon.sparkSession.range(1).select(F.inline(F.array(*entries)))
-    return lexicon.select(*names).unionByName(defaults.join(lexicon, "token", "left_anti"))
+SCORERS: dict[str, Scorer] = {"plain": score_sentiment, "full": full_rule_sentiment}
 
 
-def _tokenize(posts: DataFrame) -> DataFrame:
+def _complete(lexicon: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``entry``, which is null for a word that only occurs inside phrases."""
+    lines = files(__package__).joinpath("rule_entries.tsv").read_text(encoding="utf-8").splitlines()
+    tokens, kinds, weights = zip(*[line.split("\t") for line in lines if not line.startswith("# ")])
+    bundled = pa.table({"token": tokens, "kind": kinds, "weight": [float(weight) for weight in weights]})
+    lacking = lexicon.sparkSession.createDataFrame(bundled).join(lexicon, "token", "left_anti")
+    entries = lexicon.select(*bundled.column_names).unionByName(lacking)
+    words = F.split("token", " ")
+    whole = entries.select("token", F.struct("kind", "weight", F.size(words).alias("words")).alias("entry"))
+    inner = entries.where(F.size(words) > 1).select(F.explode(words).alias("token"))
+    known = whole.unionByName(inner, allowMissingColumns=True).groupBy("token").agg(F.max("entry").alias("entry"))
+    return broadcast_if_small(known)
+
+
+def _tokenize(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
     text = post_text()
     exclamations, questions = (F.regexp_count(text, F.lit(f"[{mark}]")) for mark in "!?")
     asking = (
@@ -86,8 +88,7 @@ def _tokenize(posts: DataFrame) -> DataFrame:
     )
     emphasis = F.least(exclamations, F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS + asking
     whole = posts.select(
-        "post_id",
-        "coin",
+        F.struct(*keep).alias("post"),
         emphasis.alias("emphasis"),
         text.rlike(r"\p{Ll}").alias("has_lower_case"),
         F.regexp_extract_all(text, F.lit(_TOKEN), 0).alias("words"),
@@ -95,45 +96,46 @@ def _tokenize(posts: DataFrame) -> DataFrame:
     return whole.select("*", F.posexplode_outer("words").alias("index", "word")).drop("words")
 
 
-def _with_entries(tokens: DataFrame, lexicon: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """The tokens that can matter, with their ``kind``, ``weight`` and own ``valence``.
-
-    An idiom's valence stands at its first word. A post's first token always stays, so every post keeps a row.
-    """
-    idioms = lexicon.where(F.col("kind") == "idiom")
-    idiom_words = idioms.select(F.explode(F.split("token", " ")).alias("token"), F.lit(True).alias("in_idiom"))
+def _with_entries(tokens: DataFrame, known: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The words and phrases that have an entry, each at its first word. A post's first token stays, to keep its row."""
+    is_contraction = F.col("word").contains("'") | F.col("word").contains("’")
+    token = F.when(is_contraction & F.lower("word").endswith("t"), "n't").otherwise(F.lower("word"))
     tokens = (
-        tokens.withColumn("token", F.lower("word"))
-        .join(lexicon, "token", "left")
-        .join(idiom_words.distinct(), "token", "left")
-        .where(F.col("kind").isNotNull() | F.col("in_idiom") | (F.coalesce("index", F.lit(0)) == 0))
+        tokens.withColumn("token", token)
+        .join(known.withColumn("is_known", F.lit(True)), "token", "left")
+        .where(F.col("is_known") | (F.coalesce("index", F.lit(0)) == 0))
     )
     phrases = {
         f"phrase_{length}": F.when(
             F.lead("index", length - 1).over(in_order) == F.col("index") + length - 1,
             F.concat_ws(" ", "token", *[F.lead("token", ahead).over(in_order) for ahead in range(1, length)]),
         )
-        for length in _IDIOM_LENGTHS
+        for length in _PHRASE_LENGTHS
     }
     tokens = tokens.withColumns(phrases)
-    for length in _IDIOM_LENGTHS:
-        known = idioms.select(F.col("token").alias(f"phrase_{length}"), F.col("weight").alias(f"idiom_{length}"))
-        tokens = tokens.join(known, f"phrase_{length}", "left")
-    begun = [F.lag(f"idiom_{length}", back).over(in_order) for length in _IDIOM_LENGTHS for back in range(1, length)]
-    own = F.coalesce(*[f"idiom_{n}" for n in _IDIOM_LENGTHS], F.when(F.col("kind") == "valence", F.col("weight")))
-    return tokens.withColumn("valence", F.when(F.coalesce(*begun).isNull(), own))
-
-
-def _modifiers(in_order: WindowSpec) -> Column:
-    """The product of the factors of the negators and boosters just before a token."""
-    factors = []
+    for phrase in phrases:
+        tokens = tokens.join(known.toDF(phrase, f"{phrase}_entry"), phrase, "left")
+    longest = F.coalesce(*[f"{phrase}_entry" for phrase in phrases], "entry")
+    in_capitals = F.col("word").rlike(r"\A\p{Lu}\P{Ll}*\z") & F.col("has_lower_case")
+    found = tokens.select("post", "emphasis", "index", longest.alias("entry"), in_capitals.alias("is_shouted"))
+    found = found.select("*", "entry.*").withColumn("end", F.col("index") + F.col("words"))
+    covered_until = F.max("end").over(in_order.rowsBetween(1 - max(_PHRASE_LENGTHS), -1))
+    return found.withColumn("is_free", F.coalesce(F.col("index") >= covered_until, F.lit(True))).where("is_free")
+
+
+def _valence_in_context(in_order: WindowSpec) -> Column:
+    """An entry's valence after capitals, and after the boosters and negators that end just before it."""
+    own = F.when(F.col("kind").isin("valence", "idiom"), F.col("weight"))
+    emphasis = F.signum(own) * CAPITALS_EMPHASIS
+    boosts, shouts, negations = [], [], []
     for back in range(1, len(BOOSTER_DAMPING) + 1):
-        index, kind, weight = (F.lag(name, back).over(in_order) for name in ("index", "kind", "weight"))
-        damping = F.try_element_at(F.lit(list(BOOSTER_DAMPING)), F.col("index") - index)
-        factor = F.when(kind == "negator", weight).when(kind == "booster", 1 + weight * damping)
-        factors.append(F.coalesce(F.when(damping.isNotNull(), factor), F.lit(1.0)))
-    return reduce(mul, factors)
-
-
-def _in_capitals(word: Column) -> Column:
-    return word.rlike(r"\p{Lu}") & ~word.rlike(r"\p{Ll}")
+        end, kind, weight, is_shouted = (F.lag(n, back).over(in_order) for n in ("end", "kind", "weight", "is_shouted"))
+        words_between = F.col("index") - end
+        damping = F.get(F.lit(list(BOOSTER_DAMPING)), words_between)
+        reach = F.coalesce(F.when(kind == "booster", damping), F.lit(0.0))
+        negates = ((kind == "negator") & damping.isNotNull()) | ((kind == "close_negator") & (words_between == 0))
+        boosts.append(1 + F.coalesce(weight * reach, F.lit(0.0)))
+        shouts.append(F.when(is_shouted, reach).otherwise(0.0))
+        negations.append(F.when(negates, weight).otherwise(1.0))
+    emphasized = own + F.when(F.col("is_shouted"), emphasis).otherwise(0.0)
+    return (emphasized * reduce(mul, boosts) + emphasis * reduce(add, shouts)) * reduce(mul, negations)

@@ -1,6 +1,6 @@
 """Lexicon sentiment of forum posts, and its course over time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.series import Series, first_rows
 from tickloom.workspace import materialize
 
+# Takes posts, a lexicon and the columns to ``keep``, and returns those with ``matched`` and ``sentiment``.
+Scorer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 POST_ORDER = ("created", "post_id")
 
 # A tick's sentiment is the mean score of this many of its coin's newest posts.

@@ -1,15 +1,19 @@
 """Queries on the stored answers of the price services and the forum, and on the post archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.text import sentiment_label
 from tickloom.jobs import merges
 from tickloom.jobs.exports import export_post_feed
-from tickloom.jobs.publishing import polled_ticks
+from tickloom.jobs.publishing import polled_ticks, produce
 from tickloom.operators import listings, quotes, rule_sentiment, sentiment
+from tickloom.operators.frames import union_all
+from tickloom.operators.messages import parse_ticks
 from tickloom.plans.inputs import LAST_DAY, archived_ticks
-from tickloom.sources.stored import Load
+from tickloom.schemas import TICK_FIELDS
 from tickloom.sources.tables import read_table, read_tables
+from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.replay import split_at
 from tickloom.workspace import new_folder
 
@@ -54,8 +58,8 @@ def upsert_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post archive after two loads: the listings before the last day, then the rest."""
     path = new_folder(spark, "post-archive")
     earlier, later = split_at(read_table(spark, data_dir, "post_responses"), "polled_at", LAST_DAY)
-    merges.upsert_post_archive(earlier, path, Load("post_responses", 0))
-    return merges.upsert_post_archive(later, path, Load("post_responses", 1))
+    merges.upsert_post_archive(earlier, path)
+    return merges.upsert_post_archive(later, path)
 
 
 def coin_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,28 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived post's score and label, with capitals, punctuation, contrast, idioms, emoji and negation."""
     posts, lexicon = read_tables(spark, data_dir, "posts", "lexicon")
-    return rule_sentiment.full_rule_sentiment(sentiment.distinct_posts(posts), lexicon)
+    scored = rule_sentiment.full_rule_sentiment(sentiment.distinct_posts(posts), lexicon, keep=["post_id", "coin"])
+    return scored.withColumn("label", sentiment_label("sentiment"))
+
+
+def publish_with_chosen_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the producer and the forum feed with each ``scorer``, and list what consumers of each ``output`` receive.
+
+    A row is a published ``tick``, or a post of the ``feed`` with its time of creation as ``timestamp``.
+    """
+    received = []
+    for name, scorer in rule_sentiment.SCORERS.items():
+        topic = FolderTopic(new_folder(spark, "topic"))
+        produce(spark, data_dir, topic, scorer)
+        responses, lexicon = read_tables(spark, data_dir, "post_responses", "lexicon")
+        feed = export_post_feed(responses, lexicon, new_folder(spark, "post-feed"), scorer)
+        outputs = {
+            "tick": parse_ticks(topic.read(spark)).select(*TICK_FIELDS),
+            "feed": feed.selectExpr("coin", "sentiment", "created AS timestamp", "rank", "link", "label"),
+        }
+        for output, rows in outputs.items():
+            received.append(rows.select(F.lit(name).alias("scorer"), F.lit(output).alias("output"), "*"))
+    return union_all(received)
 
 
 def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
