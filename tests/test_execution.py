@@ -4,12 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_duckdb
+from tests.rows import prices, random_walk, ticks
 from tests.stated_results import STATED_RESULTS
 from tickloom import workspace
+from tickloom.operators.indicators import technical_indicators
 from tickloom.plans import accounts, feeds, indicators, ingest, market
 from tickloom.session import override_settings
+from tickloom.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -48,6 +52,32 @@ def test_long_series_are_shuffled_by_chunk_and_never_paired_up(plan_of, tiny_chu
     assert not re.search("NestedLoop|CartesianProduct|SortMergeJoin", plan)
 
 
+def test_cut_indicators_read_the_whole_table_twice_and_the_hot_coin_once_more(spark, tiny_chunks, tmp_path):
+    archive = ticks(spark, random_walk(500, "hot") + prices(range(1, 31), "calm"))
+    archive.write.partitionBy("coin").parquet(f"{tmp_path}/t")
+    reads = {coin: spark.sparkContext.accumulator(0) for coin in ("hot", "calm")}
+
+    @F.udf("boolean")
+    def is_counted(coin, _):
+        reads[coin].add(1)
+        return True
+
+    rows = spark.read.schema(SCHEMAS["ticks"]).parquet(f"{tmp_path}/t").where(is_counted("coin", "seq"))
+    assert len(technical_indicators(rows).collect()) == 530
+    assert {coin: count.value for coin, count in reads.items()} == {"hot": 3 * 500, "calm": 2 * 30}
+
+
+def test_the_latest_price_needs_no_sort(plan_of):
+    assert "Sort" not in plan_of(market.latest_price)
+
+
+def test_a_lookup_of_few_but_long_texts_is_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 100)
+    lookup = workspace.broadcast_if_small(spark.range(2).withColumn("word", F.lit("x" * 51)))
+    spark.range(9).join(lookup, "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     with override_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "BroadcastHashJoin" in plan_of(market.join_rollup)

@@ -2,20 +2,26 @@
 
 import json
 import logging
-from datetime import date, timedelta
+import os
+import re
+import shutil
+from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, column
 from tests.rows import START, at, listing, messages, prices, records, table, tick, ticks, trade
-from tickloom.jobs import compaction, exports, flow, merges, report, rollups
+from tickloom.jobs import compaction, exports, flow, merges, publishing, report, rollups
 from tickloom.operators import market
 from tickloom.operators.cleaning import clean_ticks
+from tickloom.operators.messages import parse_ticks
+from tickloom.operators.rollups import agg_1h, agg_24h
+from tickloom.session import override_settings
 from tickloom.sources.files import StoragePath
 from tickloom.sources.lake import read_lake, write_lake
-from tickloom.sources.stored import Load, StoredTable
+from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.topics import FolderTopic
 
@@ -24,9 +30,13 @@ def append(spark, lake, rows):
     write_lake(clean_ticks(ticks(spark, rows)), str(lake))
 
 
-def files_per_coin(spark, lake):
-    located = read_lake(spark, str(lake)).select("coin", F.input_file_name()).distinct()
-    return dict(located.groupBy("coin").count().collect())
+def files_per_coin(lake):
+    return Counter(file.parent.name.removeprefix("coin=") for file in lake.rglob("*.parquet"))
+
+
+def plain_prices(spark, lake):
+    """The prices in all Parquet files under ``lake``, read without this library."""
+    return column(spark.read.parquet(str(lake), recursiveFileLookup=True), "price", "price")
 
 
 def json_lines(folder):
@@ -52,6 +62,27 @@ def test_a_failing_report_is_logged_and_the_others_go_on(spark, tmp_path, monkey
     assert "top_market_cap" in caplog.text
 
 
+def test_the_reports_read_the_recent_days_once(spark, tmp_path, monkeypatch):
+    def after_spoiling_the_recent_files(*arguments, **options):
+        for file in tmp_path.glob("lake/date=2024-03-09/*/*.parquet"):
+            file.write_bytes(b"corrupted for the test")
+        return second_report(*arguments, **options)
+
+    second_report = market.high_change_coins
+    append(spark, tmp_path / "lake", [tick(1.0, at(days=-9)), tick(2.0)])
+    monkeypatch.setattr(market, "high_change_coins", after_spoiling_the_recent_files)
+    results = report.run_market_report(spark, str(tmp_path / "lake"), str(tmp_path / "out"), START)
+    assert len(results) == 3 and results["high_change"].collect() == [("alpha", 1)]
+
+
+def test_the_backfill_publishes_files_of_any_name(spark, tmp_path):
+    (tmp_path / "_a.csv").write_text("price\n1")
+    (tmp_path / ".b.json").write_text('{"price": 2}')
+    topic = FolderTopic(str(tmp_path / "topic"))
+    publishing.backfill(spark, str(tmp_path), topic)
+    assert column(parse_ticks(topic.read(spark)), "price", "price") == [1, 2]
+
+
 def test_the_flow_resends_history_but_not_live_messages(spark, tmp_path):
     (tmp_path / "history").mkdir()
     topic, lake = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "lake")
@@ -77,6 +108,17 @@ def test_rebuilding_the_rollups_replaces_their_rows(spark, tmp_path):
     lake, statement = read_lake(spark, rollups.lake_of(warehouse)), "SELECT rolling_avg_24h, ticks FROM agg_24h"
     assert rollups.run_sql(lake, statement, warehouse=warehouse).collect() == [(2, 2)]
     assert rollups.run_sql(lake, statement).collect() == [(4, 3)]
+    for name in ("agg_1h", "agg_24h"):
+        assert spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True).select("ticks").collect() == [(2,)]
+
+
+@pytest.mark.parametrize("view", ["agg_1h", "agg_24h"])
+def test_a_date_condition_on_a_derived_view_chooses_among_the_lakes_folders(spark, tmp_path, capsys, view):
+    append(spark, tmp_path, [tick(1.0)])
+    with override_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rollups.run_sql(read_lake(spark, str(tmp_path)), f"SELECT * FROM {view} WHERE date >= '2024-03-10'").explain()
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", capsys.readouterr().out)
+    assert filters and all(">= 2024-03-10" in conditions for conditions in filters)
 
 
 def test_sql_parameters_are_values_and_faults_are_errors(spark, tmp_path):
@@ -92,20 +134,31 @@ def test_sql_parameters_are_values_and_faults_are_errors(spark, tmp_path):
 
 
 def test_refreshing_with_the_same_messages_again_changes_nothing(spark, tmp_path):
-    def refresh(rows, number):
-        result = rollups.refresh_hourly_rollup(ticks(spark, rows), str(tmp_path), Load("live", number))
+    def refresh(rows):
+        result = rollups.refresh_hourly_rollup(ticks(spark, rows), str(tmp_path))
         return [row[2:] for row in result.orderBy("window_start_1h").collect()]
 
-    assert refresh([tick(1.0), tick(5.0, at(days=1))], 0) == [(1, 1, "inserted"), (1, 5, "inserted")]
+    assert refresh([tick(1.0), tick(5.0, at(days=1))]) == [(1, 1, "inserted"), (1, 5, "inserted")]
     late = [tick(4.0), tick(4.0), tick(7.0, at(days=-30))]
-    assert refresh(late, 1) == [(1, 7, "inserted"), (3, 3, "updated"), (1, 5, "unchanged")]
-    assert refresh(late, 1) == [(1, 7, "unchanged"), (3, 3, "unchanged"), (1, 5, "unchanged")]
+    assert refresh(late) == [(1, 7, "inserted"), (3, 3, "updated"), (1, 5, "unchanged")]
+    assert refresh(late) == [(1, 7, "unchanged"), (3, 3, "unchanged"), (1, 5, "unchanged")]
+
+
+def test_overlapping_loads_in_any_order_equal_a_rebuild_of_both_rollups(spark, tmp_path):
+    rows = ticks(spark, [tick(float(price), at(hours=price % 5 * 12)) for price in range(1, 31)])
+    write_lake(clean_ticks(rows.where("seq <= 5")), rollups.lake_of(str(tmp_path)))
+    rollups.build_rollups(spark, str(tmp_path))
+    for load in ("seq > 20", "seq BETWEEN 6 AND 12", "seq BETWEEN 10 AND 25"):
+        rollups.refresh_hourly_rollup(rows.where(load), str(tmp_path))
+    assert_same_table(spark.read.parquet(str(tmp_path / "agg_1h")).drop("date"), agg_1h(rows))
+    assert_same_table(spark.read.parquet(str(tmp_path / "agg_24h")).drop("date"), agg_24h(rows))
 
 
 def test_a_stopped_history_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
     archive = ticks(spark, [tick(9.0), tick(1.0), tick(2.0, at(hours=1)), tick(3.0, at(days=1))])
     merges.store_current_ticks(archive, path)
+    (untouched,) = tmp_path.glob("date=2024-03-10/*.parquet")
     revisions = [tick(8.0, modified_at=START), tick(4.0, modified_at=at(days=1)), tick(5.0, modified_at=at(days=1))]
     revisions += [tick(-1.0, modified_at=at(days=2)), tick(2.0, at(hours=1), modified_at=START)]
     revisions.append(tick(6.0, at(hours=2), modified_at=START))
@@ -119,69 +172,73 @@ def test_a_stopped_history_merge_can_be_run_again(spark, tmp_path, monkeypatch):
     first, again = (records(merges.upsert_history(history, path), "timestamp") for _ in range(2))
     assert [row["action"] for row in first] == ["updated", "unchanged", "inserted", "unchanged"]
     assert [(row["price"], row["action"]) for row in again] == [(price, "unchanged") for price in (5, 2, 6, 3)]
-    assert len(list(tmp_path.glob("*/date=2024-03-10"))) == 1
+    assert untouched.exists()
 
 
 def test_the_post_archive_does_not_depend_on_how_it_was_loaded(spark, tmp_path):
     old, edited = {"permalink": "/p", "title": "first", "selftext": "text"}, {"permalink": "/p"}
     responses = [listing(5, [old, {"title": "no link"}]), listing(1, [old, edited], at(hours=1))]
 
-    def load(path, rows, number):
-        return merges.upsert_post_archive(table(spark, "post_responses", rows), str(path), Load("forum", number))
+    def load(path, rows):
+        return merges.upsert_post_archive(table(spark, "post_responses", rows), str(path))
 
-    at_once = load(tmp_path / "whole", responses, 0)
+    at_once = load(tmp_path / "whole", responses)
     assert [list(row.values())[2:] for row in records(at_once)] == [[None, "", None, START, at(hours=1), 2]]
-    load(tmp_path / "split", responses[1:], 0)
-    load(tmp_path / "split", responses[:1], 1)
-    assert_same_table(load(tmp_path / "split", responses[:1], 1), at_once)
+    load(tmp_path / "split", responses[1:])
+    load(tmp_path / "split", responses)
+    assert_same_table(load(tmp_path / "split", responses[:1]), at_once)
+
+    (first_day,) = tmp_path.glob("split/*/*.parquet")
+    assert load(tmp_path / "split", [listing(9, [{"permalink": "/new"}], at(days=3))]).count() == 2
+    assert first_day.exists()
 
 
 def test_compaction_keeps_the_rows_and_sizes_the_files(spark, tmp_path):
+    lake, unnamed = tmp_path / "lake", "__HIVE_DEFAULT_PARTITION__"
     for _ in range(4):
-        append(spark, tmp_path, prices(range(1, 41)) + [tick(1.0, coin="007"), tick(1.0, None, None)])
-    before = read_lake(spark, str(tmp_path)).toArrow()
-    compaction.compact_lake(spark, str(tmp_path), min_age=timedelta(hours=1))
-    assert files_per_coin(spark, tmp_path) == {"alpha": 4, "007": 4, None: 4}
-    compaction.compact_lake(spark, str(tmp_path), rows_per_file=100, min_age=None)
-    files = files_per_coin(spark, tmp_path)
-    assert files.pop("alpha") <= 2 and files == {"007": 1, None: 1}
-    assert_same_table(read_lake(spark, str(tmp_path)), before)
-
-
-def test_compaction_takes_up_later_appends_and_never_opens_the_old_files(spark, tmp_path):
-    append(spark, tmp_path, [tick(1.0), tick(2.0, at(days=1), "beta"), tick(3.0, START, "gamma")])
-    compaction.compact_lake(spark, str(tmp_path), min_age=None)
-    for file in tmp_path.glob("date=*/*/*.parquet"):
-        file.unlink()
-    append(spark, tmp_path, [tick(4.0)])
-    assert files_per_coin(spark, tmp_path) == {"alpha": 2, "beta": 1, "gamma": 1}
+        append(spark, lake, prices(range(1, 41)) + [tick(1.0, coin="007"), tick(1.0, None, None)])
+    before = read_lake(spark, str(lake)).toArrow()
+    compaction.compact_lake(spark, str(lake), before=START.date())
+    assert files_per_coin(lake) == {"alpha": 4, "007": 4, unnamed: 4}
+    compaction.compact_lake(spark, str(lake), rows_per_file=100)
+    files = files_per_coin(lake)
+    assert files.pop("alpha") <= 2 and files == {"007": 1, unnamed: 1}
+    assert_same_table(read_lake(spark, str(lake)), before)
+    shutil.copytree(lake, tmp_path / "copy", copy_function=shutil.copyfile)
+    assert_same_table(read_lake(spark, str(tmp_path / "copy")), before)
+
+
+def test_compaction_takes_up_later_appends_whatever_their_file_times(spark, tmp_path):
+    lake = tmp_path / "lake"
     for _ in range(2):
-        compaction.compact_lake(spark, str(tmp_path), min_age=None)
-    assert files_per_coin(spark, tmp_path) == {"alpha": 1, "beta": 1, "gamma": 1}
-    assert column(read_lake(spark, str(tmp_path)), "price", "price") == [1, 2, 3, 4]
-    assert len(list(tmp_path.glob("_compacted/*/date=2024-03-10"))) == 1
+        append(spark, lake, [tick(1.0), tick(2.0, at(days=1), "beta")])
+    compaction.compact_lake(spark, str(lake))
+    (untouched,) = lake.glob("*/coin=beta/*.parquet")
+    append(spark, lake, [tick(4.0)])
+    for file in lake.rglob("*.parquet"):
+        os.utime(file, (0, 0))
+    assert read_lake(spark, str(lake)).count() == 5
+    for _ in range(2):
+        compaction.compact_lake(spark, str(lake))
+    assert files_per_coin(lake) == {"alpha": 1, "beta": 1} and untouched.exists()
+    assert plain_prices(spark, lake) == [1, 1, 2, 2, 4]
 
 
-def test_a_stopped_or_miscounted_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_stopped_or_miscounted_compaction_loses_nothing(spark, tmp_path, monkeypatch):
+    lake, replace, move = tmp_path / "lake", StoredTable.replace_partitions, StoragePath.move_to
     for price in (1.0, 2.0):
-        append(spark, tmp_path, [tick(price)])
-    replace = StoredTable.replace_partitions
-
-    def lose_a_row(stored, rows, *rest):
-        replace(stored, rows.limit(1), *rest)
-
-    faults = [
-        (StoragePath, "create", stop, InterruptedError),
-        (StoredTable, "replace_partitions", lose_a_row, compaction.CompactionError),
-    ]
-    for owner, name, fault, error in faults:
-        with monkeypatch.context() as patch, pytest.raises(error):
-            patch.setattr(owner, name, fault)
-            compaction.compact_lake(spark, str(tmp_path), min_age=None)
-        assert files_per_coin(spark, tmp_path) == {"alpha": 2}
-    compaction.compact_lake(spark, str(tmp_path), min_age=None)
-    assert files_per_coin(spark, tmp_path) == {"alpha": 1}
-    assert column(read_lake(spark, str(tmp_path)), "price", "price") == [1, 2]
+        append(spark, lake, [tick(price)])
+
+    with monkeypatch.context() as patch, pytest.raises(compaction.CompactionError):
+        patch.setattr(StoredTable, "replace_partitions", lambda own, rows, check: replace(own, rows.limit(1), check))
+        compaction.compact_lake(spark, str(lake))
+    assert files_per_coin(lake) == {"alpha": 2}
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", lambda new, to: stop() if "/lake/" in to.qualified else move(new, to))
+        compaction.compact_lake(spark, str(lake))
+    compaction.compact_lake(spark, str(lake))
+    assert files_per_coin(lake) == {"alpha": 1} and plain_prices(spark, lake) == [1, 2]
 
 
 def test_market_data_records_have_one_schema(spark, tmp_path):

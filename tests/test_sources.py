@@ -1,5 +1,7 @@
 """History files, topics, the lake and stored tables. The broken file contents are made up for the tests."""
 
+import csv
+import random
 from datetime import date
 from pathlib import Path
 
@@ -13,9 +15,10 @@ from tickloom.operators.cleaning import clean_ticks, select_coins, select_dates
 from tickloom.operators.messages import parse_ticks
 from tickloom.schemas import LAKE_COLUMNS, TICK_FIELDS
 from tickloom.sources import history, topics
+from tickloom.sources.files import StoragePath
 from tickloom.sources.lake import read_lake, write_lake
 from tickloom.sources.records import export_records
-from tickloom.sources.stored import Load, StoredTable
+from tickloom.sources.stored import StoredTable, UnfinishedChangeError
 
 FILES = {
     "plain.csv": "coin,price,timestamp\n alpha ,1,2024-03-09T00:00:00.000001\n\n \n,,\nshort,2\n",
@@ -47,11 +50,11 @@ def filled_fields(rows):
     return [{name: value for name, value in row.items() if value is not None} for row in found]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, history.WHOLE_FILE_BYTES])
-def test_history_columns_bind_by_each_files_own_header(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [1, 16, history.BLOCK_BYTES])
+def test_history_columns_bind_by_each_files_own_header(spark, tmp_path, block_bytes):
     directory = str(tmp_path / "history files")
     history.restore_directory(archive(spark, FILES), directory)
-    assert filled_fields(history.read_history(spark, directory, whole_file_bytes=whole_file_bytes)) == EXPECTED
+    assert filled_fields(history.read_history(spark, directory, block_bytes=block_bytes)) == EXPECTED
 
 
 def test_archived_history_reads_like_the_directory(spark):
@@ -63,11 +66,21 @@ def test_a_quoted_cell_may_hold_a_line_break(spark):
     assert filled_fields(history.read_archived_history(files)) == [{"coin": "al\npha", "price": 5}]
 
 
-def test_a_large_history_file_is_read_in_blocks(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("note,price\n" + "".join(f"{'x' * 500},{n}\n" for n in range(1, 30_001)))
-    rows = history.read_history(spark, str(tmp_path), whole_file_bytes=1 << 20)
+@pytest.mark.parametrize("block_bytes", [7, 100])
+def test_files_are_cut_only_between_records(spark, tmp_path, block_bytes):
+    generator = random.Random(1)
+    coins = ["c" + "".join(generator.choices(['"', ",", "\n", "\r\n", "é", "x,5\n"], k=n % 9)) for n in range(200)]
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([[], [], [], [], ["two\nlines", "coin", "price"], *zip(coins, coins, range(200))])
+    assert column(history.read_history(spark, str(tmp_path), block_bytes=block_bytes), "coin", "price") == coins
+
+
+def test_a_large_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    note = "x" * 250 + '\nphantom,1\n""' + "y" * 250
+    (tmp_path / "large.csv").write_text("note,price\n" + "".join(f'"{note}",{n}\n' for n in range(1, 70_001)))
+    rows = history.read_history(spark, str(tmp_path))
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
-    assert rows.agg(F.count("*"), F.sum("price")).first() == (30_000, sum(range(30_001)))
+    assert rows.agg(F.count("*"), F.sum("price")).first() == (70_000, sum(range(70_001)))
 
 
 def test_restored_files_stay_visible_and_inside_their_directory(spark, tmp_path):
@@ -142,30 +155,59 @@ def keyed(spark, *rows):
     return spark.createDataFrame(list(rows), "part string, key int, value int")
 
 
+def stored_values(spark, folder):
+    return sorted(row.value for row in spark.read.parquet(str(folder)).collect())
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), ["part"])
+    stored = StoredTable(spark, str(tmp_path / "table"), ["part"])
     stored.write(keyed(spark, ("a", 1, 1), ("b/[c]", 1, 1), (None, None, 1), (None, 2, 1)))
-    before = stored.read()
+    before = stored.read().inputFiles()
     stored.upsert(keyed(spark, ("a", 2, 2), (None, None, 2)), ["part", "key"])
-    after = StoredTable(spark, str(tmp_path)).read()
+    after = spark.read.parquet(stored.path).select("part", "key", "value")
     assert_same_table(after, keyed(spark, ("a", 1, 1), ("a", 2, 2), ("b/[c]", 1, 1), (None, None, 2), (None, 2, 1)))
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
-    assert before.count() == 4
+    assert len(set(before) & set(after.inputFiles())) == 1
 
 
-def test_a_load_is_applied_once(spark, tmp_path):
-    for load in (Load("feed", 0), Load("feed", 1), Load("feed", 1), Load("feed", 0), Load("other", 0)):
-        StoredTable(spark, str(tmp_path)).append(keyed(spark, ("a", 1, 1)), load)
-    assert StoredTable(spark, str(tmp_path)).read().count() == 3
+def test_files_of_others_are_set_aside_and_never_deleted(spark, tmp_path):
+    folder = tmp_path / "table"
+    keyed(spark, ("a", 1, 0)).write.partitionBy("part").parquet(str(folder))
+    for value in range(1, 5):
+        if value == 4:
+            (folder / "part=a" / "_note").write_text("left here by someone else")
+        StoredTable(spark, str(folder), ["part"]).upsert(keyed(spark, ("a", 1, value)), ["part", "key"])
+    assert stored_values(spark, folder) == [4]
+    assert [stored_values(spark, old) for old in sorted(tmp_path.glob("table.changes/*/old"))] == [[0], [3]]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), ["part"])
+    stored = StoredTable(spark, str(tmp_path / "table"), ["part"])
     stored.write(keyed(spark, ("a", 1, 1)))
     with pytest.raises(Exception, match="stopped"):
         stored.write(stored.read().withColumn("value", F.raise_error(F.lit("stopped")).cast("int")))
-    assert StoredTable(spark, str(tmp_path)).read().collect() == [("a", 1, 1)]
-    assert stored.superseded_folders() == []
+    assert stored.read().collect() == [("a", 1, 1)]
     stored.write(keyed(spark))
-    assert stored.read().isEmpty()
-    assert all(Path(folder).is_dir() for folder in stored.superseded_folders())
+    assert stored.read().dtypes == keyed(spark).dtypes and stored.read().isEmpty()
+
+
+@pytest.mark.parametrize("moves", range(7))
+def test_a_merge_stopped_after_any_step_counts_once_when_run_again(spark, tmp_path, monkeypatch, moves):
+    def merge():
+        fresh = stored.unapplied(keyed(spark, ("a", 2, 2), ("b", 3, 3)), ["key"])
+        stored.merge(fresh, lambda old, new: old.union(new), receipts=fresh.select("key"))
+
+    def move_until_stopped(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(source, target)
+
+    stored, move, allowed = StoredTable(spark, str(tmp_path / "t"), ["part"]), StoragePath.move_to, iter(range(moves))
+    stored.write(keyed(spark, ("a", 0, 0), ("b", 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", move_until_stopped)
+        merge()
+    if moves:
+        with pytest.raises(UnfinishedChangeError):
+            stored.read()
+    merge()
+    assert stored_values(spark, stored.path) == [0, 1, 2, 3]

@@ -1,4 +1,6 @@
-"""Helpers for accepting either a column or its name."""
+"""Helpers for accepting either a column or its name, and for picking a value by the order of ticks."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,19 @@ ColumnLike = Column | str
 def as_column(value: ColumnLike) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def at_first_tick(value: ColumnLike) -> Column:
+    """Aggregate: ``value`` at the oldest tick."""
+    return F.min_by(value, _tick_place())
+
+
+def at_last_tick(value: ColumnLike, among: Column | None = None) -> Column:
+    """Aggregate: ``value`` at the newest tick, or at the newest of those that meet the condition ``among``."""
+    return F.max_by(value, _tick_place() if among is None else F.when(among, _tick_place()))
+
+
+def _tick_place() -> Column:
+    """``timestamp`` and ``seq`` as one number. Spark aggregates by a number in a hash table, but sorts for a struct."""
+    position = F.coalesce("seq", F.lit(-(2**63))).cast("decimal(19)")
+    return F.unix_micros("timestamp").cast("decimal(19)") * F.lit(Decimal(2**64)) + position

@@ -1,14 +1,13 @@
 """Compaction of the small files that appends leave in the lake."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant
 from tickloom.schemas import TICK_ORDER
-from tickloom.sources.lake import COMPACTED_UNTIL, LAKE_PARTITIONS, STORED_COLUMNS, compacted_ticks, uncompacted_ticks
-from tickloom.sources.stored import Load
+from tickloom.sources.lake import LAKE_PARTITIONS, STORED_COLUMNS, belongs_to_stream, stored_ticks
+from tickloom.sources.stored import StoredTable, same_partitions
 from tickloom.workspace import broadcast_if_small
 
 
@@ -17,44 +16,52 @@ class CompactionError(RuntimeError):
 
 
 def compact_lake(
-    spark: SparkSession, lake: str, rows_per_file: int = 1_000_000, min_age: timedelta | None = timedelta(hours=1)
+    spark: SparkSession, lake: str, rows_per_file: int = 1_000_000, before: date | None = None, into: str | None = None
 ) -> None:
-    """Rewrite the days that got new files, with at most one file per coin and started ``rows_per_file`` rows.
+    """Rewrite the days that need it, with at most one file per coin and started ``rows_per_file`` rows.
 
-    The new files go to ``_compacted`` inside the lake, in the same ``date=``/``coin=`` layout. Once their row
-    counts are checked, one commit makes ``read_lake`` use them in place of the appended files up to a certain
-    modification time. Those are not deleted, and can be expired by age. Keep file times when copying a lake.
+    The new folders take the place of the old ones once their row counts are checked, and a stopped compaction can be
+    run again. Nothing may append to the same days meanwhile; ``before`` leaves that day and all later ones alone.
 
-    Files younger than ``min_age`` are left for the next run, so that ingest can go on meanwhile; it must
-    exceed the duration of a write. Pass ``None`` when nothing else is writing.
+    With ``into``, the lake stays as it is and a compacted copy at that location is brought up to date. A lake that
+    belongs to a stream can only be compacted so, because the stream's log names its files.
     """
-    compacted = compacted_ticks(spark, lake)
-    fresh = uncompacted_ticks(spark, lake, compacted)
-    if min_age is not None:
-        fresh = fresh.where(F.col("written_at") <= F.unix_micros(instant(datetime.now(UTC) - min_age)))
-    rows = fresh
-    if compacted.exists:
-        rows = rows.unionByName(compacted.partitions_of(fresh), allowMissingColumns=True)
-
-    folder = F.struct(*LAKE_PARTITIONS).alias("folder")
-    counted = rows.groupBy(folder).agg(F.count("*").alias("count"), F.max("written_at").alias("newest"))
-    sizes = broadcast_if_small(counted)
-    newest = sizes.agg(F.max("newest")).first()[0]
-    if newest is None:
+    if belongs_to_stream(spark, into or lake):
+        raise ValueError(f"The lake at {into or lake} belongs to a stream; compact it into another location.")
+    compacted = StoredTable(spark, into or lake, LAKE_PARTITIONS)
+    compacted.settle()
+    rows = stored_ticks(spark, lake)
+    if before is not None:
+        rows = rows.where(F.col("date") < before)
+    sizes = broadcast_if_small(_folder_sizes(rows))
+    files_needed = F.ceil(F.col("count") / rows_per_file)
+    if into:
+        outdated = sizes.join(_folder_sizes(stored_ticks(spark, into)), ["folder", "count"], "left_anti")
+    else:
+        outdated = sizes.where(F.col("files") > files_needed)
+    days = outdated.select("folder.date")
+    if days.isEmpty():
         return
 
     def check_counts(rewritten: DataFrame) -> None:
-        old, new = sizes.select("folder", -F.col("count")), rewritten.select(folder, F.lit(1).alias("surplus"))
-        surplus = new.union(old).groupBy("folder").agg(F.sum("surplus").alias("surplus"))
-        if wrong := surplus.where(F.col("surplus") != 0).first():
-            raise CompactionError(f"The row count of {wrong['folder']} is off by {wrong['surplus']}.")
+        # Listing the lake anew also notices an append that came in between.
+        old = same_partitions(rows if into else stored_ticks(spark, lake), days, "date")
+        signed = rewritten.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        if wrong := signed.groupBy(*LAKE_PARTITIONS).agg(F.sum("sign").alias("surplus")).where("surplus != 0").first():
+            raise CompactionError(f"The row count of {wrong.coin} on {wrong.date} is off by {wrong.surplus}.")
 
-    file_number = F.pmod(F.xxhash64(*TICK_ORDER), F.ceil(F.col("count") / rows_per_file))
     files = (
-        rows.select(*STORED_COLUMNS, folder)
+        same_partitions(rows, days, "date")
+        .withColumn("folder", F.struct(*LAKE_PARTITIONS))
         .join(sizes, "folder")
-        .repartition("folder", file_number)
+        .repartition("folder", F.pmod(F.xxhash64(*TICK_ORDER), files_needed))
         .select(*STORED_COLUMNS)
         .sortWithinPartitions(*LAKE_PARTITIONS, *TICK_ORDER)
     )
-    compacted.replace_partitions(files, Load(COMPACTED_UNTIL, newest), check_counts)
+    compacted.replace_partitions(files, check_counts)
+
+
+def _folder_sizes(rows: DataFrame) -> DataFrame:
+    located = rows.select(F.struct(*LAKE_PARTITIONS).alias("folder"), F.input_file_name().alias("file"))
+    by_file = located.groupBy("folder", "file").count()
+    return by_file.groupBy("folder").agg(F.sum("count").alias("count"), F.count("*").alias("files"))

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import utc_date
 from tickloom.operators.cleaning import usable_ticks, with_date
 from tickloom.operators.listings import ARCHIVE_KEY, combine_sightings, flatten_posts, parse_listings, post_sightings
 from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS
-from tickloom.sources.stored import Load, StoredTable
-from tickloom.workspace import broadcast_if_small
+from tickloom.sources.stored import StoredTable
+from tickloom.workspace import broadcast_if_small, materialize
 
 TICK_KEY = ["coin", "timestamp"]
 ARCHIVE_COLUMNS = (*ARCHIVE_KEY, "title", "text", "created", "first_seen", "last_seen", "sightings")
@@ -26,6 +27,7 @@ def upsert_history(records: DataFrame, path: str) -> DataFrame:
     ``inserted``, ``updated`` or ``unchanged``.
     """
     table = StoredTable(records.sparkSession, path, ["date"])
+    table.settle()
     changes = broadcast_if_small(_winners(records, "modified_at"))
     stored = table.read() if table.exists else changes.limit(0)
     before = stored.join(changes, TICK_KEY, "left_semi").select(*TICK_KEY, _values().alias("before"))
@@ -37,14 +39,25 @@ def upsert_history(records: DataFrame, path: str) -> DataFrame:
     return merged.select(*TICK_FIELDS, "action").fillna({"action": "unchanged"})
 
 
-def upsert_post_archive(responses: DataFrame, path: str, load: Load) -> DataFrame:
+def upsert_post_archive(responses: DataFrame, path: str) -> DataFrame:
     """Merge forum responses into the archive at ``path``, which has one current row per coin and link.
 
-    Applying the same ``load`` again changes nothing. The result is the archive.
+    The archive remembers the responses merged into it, so loads may repeat, overlap and come in any order. A post is
+    filed under the day of the sighting that brought it in, and a load rewrites only the days of the posts that it
+    lists. The result is the archive.
     """
-    table = StoredTable(responses.sparkSession, path)
-    sightings = post_sightings(flatten_posts(parse_listings(responses)))
-    table.merge(sightings, lambda stored, new: combine_sightings(stored.unionByName(new)), load)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return combine_sightings(stored.unionByName(new), keep=["filed_on"])
+
+    table = StoredTable(responses.sparkSession, path, ["filed_on"])
+    receipts = materialize(table.unapplied(responses.select("response_id"), ["response_id"]))
+    sightings = post_sightings(flatten_posts(parse_listings(responses.join(receipts, "response_id", "left_semi"))))
+    filed_on = utc_date("first_seen")
+    if table.exists:
+        sightings = sightings.join(table.read().select(*ARCHIVE_KEY, "filed_on"), list(ARCHIVE_KEY), "left")
+        filed_on = F.coalesce("filed_on", filed_on)
+    table.merge(sightings.withColumn("filed_on", filed_on), combine, receipts)
     return table.read().select(*ARCHIVE_COLUMNS)
 
 

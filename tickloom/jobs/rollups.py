@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
-from tickloom.operators.cleaning import usable_ticks
+from tickloom.operators.cleaning import usable_ticks, with_date
 from tickloom.operators.rollups import agg_1h, pooled_mean, roll_up_to_24h
+from tickloom.schemas import PRICE_POINT
 from tickloom.sources.lake import read_lake
-from tickloom.sources.stored import Load, StoredTable
+from tickloom.sources.parquet import group_into_files
+from tickloom.sources.stored import StoredTable
+from tickloom.workspace import materialize
 
 
 def lake_of(warehouse: str) -> str:
@@ -44,11 +47,12 @@ def build_rollups(spark: SparkSession, warehouse: str) -> None:
     store_rollup(roll_up_to_24h(hourly), warehouse, "24h")
 
 
-def refresh_hourly_rollup(new_ticks: DataFrame, warehouse: str, load: Load) -> DataFrame:
+def refresh_hourly_rollup(new_ticks: DataFrame, warehouse: str) -> DataFrame:
     """Merge usable ticks, however late, into the stored hourly rollup, rewriting only the days they touch.
 
-    Applying the same ``load`` again changes nothing. The result is the whole rollup, with the ``action``
-    that this call took on each row: ``inserted``, ``updated`` or ``unchanged``.
+    The rollup remembers the messages merged into it since it was last built, so loads may repeat, overlap and come in
+    any order. A stored daily rollup is refreshed for the same days. The result is the whole hourly rollup, with the
+    ``action`` that this call took on each row: ``inserted``, ``updated`` or ``unchanged``.
     """
     key = ["coin", "window_start_1h"]
 
@@ -59,33 +63,45 @@ def refresh_hourly_rollup(new_ticks: DataFrame, warehouse: str, load: Load) -> D
             .agg(pooled_mean("rolling_avg_1h", "ticks").alias("rolling_avg_1h"), F.sum("ticks").alias("ticks"))
         )
 
-    table = rollup_table(new_ticks.sparkSession, warehouse, "1h")
-    changes = with_window_date(agg_1h(new_ticks), "1h")
-    before = (table.read() if table.exists else changes.limit(0)).select(*key, F.col("ticks").alias("before"))
-    table.merge(changes, add_up, load)
+    hourly, daily = (rollup_table(new_ticks.sparkSession, warehouse, period) for period in ("1h", "24h"))
+    arrival = F.col("received_at") if "received_at" in new_ticks.columns else F.lit(None).cast("timestamp")
+    offered = materialize(new_ticks.select(*PRICE_POINT, arrival.alias("received_at")))
+    fresh = materialize(hourly.unapplied(offered, offered.columns))
+    changes = materialize(with_window_date(agg_1h(fresh), "1h"))
+    hourly.merge(changes, add_up, receipts=fresh)
+    if daily.exists:
+        # All offered days, in case an earlier call stopped between the two tables.
+        refresh_daily_rollup(hourly, daily, with_date(offered))
     action = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == F.col("ticks"), "unchanged")
+        F.when(F.col("added").isNull(), "unchanged")
+        .when(F.col("added") == F.col("ticks"), "inserted")
         .otherwise("updated")
     )
-    return table.read().join(before, key, "left").select(*key, "ticks", "rolling_avg_1h", action.alias("action"))
+    added = changes.select(*key, F.col("ticks").alias("added"))
+    return hourly.read().join(added, key, "left").select(*key, "ticks", "rolling_avg_1h", action.alias("action"))
+
+
+def refresh_daily_rollup(hourly: StoredTable, daily: StoredTable, days: DataFrame) -> None:
+    """Compute the daily rollup anew from the hourly one, for each ``date`` in ``days``."""
+    rollup = with_window_date(roll_up_to_24h(hourly.partitions_of(days)), "24h")
+    daily.replace_partitions(group_into_files(rollup, daily.partition_by))
 
 
 def register_views(ticks: DataFrame, warehouse: str | None = None) -> None:
     """Expose cleaned ticks as the view ``raw_crypto``, and their rollups as ``agg_1h`` and ``agg_24h``.
 
-    A rollup is read from ``warehouse`` if it is stored there, and derived otherwise. All three have a ``date``.
+    A rollup is read from ``warehouse`` if it is stored there, and derived otherwise. All three have a ``date``, and a
+    condition on it chooses among the folders either way.
     """
 
     def stored_or(period: str, derived: DataFrame) -> DataFrame:
         table = rollup_table(ticks.sparkSession, warehouse, period) if warehouse else None
-        dated = with_window_date(derived, period)
-        return table.read().select(*dated.columns) if table and table.exists else dated
+        return table.read().select(*derived.columns) if table and table.exists else derived
 
-    hourly = stored_or("1h", agg_1h(usable_ticks(ticks)))
+    hourly = stored_or("1h", agg_1h(usable_ticks(ticks), keep=["date"]))
     ticks.createOrReplaceTempView("raw_crypto")
     hourly.createOrReplaceTempView("agg_1h")
-    stored_or("24h", roll_up_to_24h(hourly)).createOrReplaceTempView("agg_24h")
+    stored_or("24h", roll_up_to_24h(hourly, keep=["date"])).createOrReplaceTempView("agg_24h")
 
 
 def run_sql(

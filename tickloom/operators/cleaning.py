@@ -46,14 +46,15 @@ def timely_ticks(decoded: DataFrame, tolerance: timedelta = ARRIVAL_TOLERANCE) -
     return usable_ticks(decoded).where(F.abs(lag) <= micros(tolerance))
 
 
-def select_coins(ticks: DataFrame, coins: Sequence[str]) -> DataFrame:
-    """Keep the ticks of exactly these coins. On the lake, only their folders are read."""
-    return ticks.where(F.col("coin").isin(list(coins)))
+def select_coins(ticks: DataFrame, coins: Sequence[str] | None) -> DataFrame:
+    """Keep the ticks of exactly these coins, or all for ``None``. On the lake, only their folders are read."""
+    return ticks if coins is None else ticks.where(F.col("coin").isin(list(coins)))
 
 
-def select_dates(ticks: DataFrame, start: date, end: date) -> DataFrame:
-    """Keep the ticks from ``start`` to ``end``, both included. On the lake, only their folders are read."""
-    return ticks.where(F.col("date").between(start, end))
+def select_dates(ticks: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Keep the ticks from ``start`` to ``end``, each included or open. On the lake, only their folders are read."""
+    ticks = ticks if start is None else ticks.where(F.col("date") >= start)
+    return ticks if end is None else ticks.where(F.col("date") <= end)
 
 
 def merge_feeds(live: DataFrame, history: DataFrame, dedupe: bool = False) -> DataFrame:

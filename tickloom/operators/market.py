@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import at_last_tick
 from tickloom.functions.numbers import clamp, correlation, paired, relative_change, varies
 from tickloom.functions.text import rsi_zone
 from tickloom.functions.times import DAY, HOUR, as_utc, utc_date
@@ -102,7 +103,7 @@ def newest_ticks(ticks: DataFrame, n: int) -> DataFrame:
 
 def latest_price(ticks: DataFrame) -> DataFrame:
     """The price of each coin's newest tick."""
-    return ticks.groupBy("coin").agg(F.max_by("price", F.struct(*TICK_ORDER)).alias("latest_price"))
+    return ticks.groupBy("coin").agg(at_last_tick("price").alias("latest_price"))
 
 
 def last_move(price: Column, previous: Column) -> list[Column]:

@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import at_first_tick, at_last_tick
 from tickloom.functions.numbers import relative_change
 from tickloom.functions.times import (
     DAY,
@@ -47,18 +48,22 @@ def pooled_mean(mean: str, count: str) -> Column:
     return F.sum(F.col(mean) * F.col(count)) / F.sum(count)
 
 
-def agg_1h(ticks: DataFrame, slide: timedelta | None = None) -> DataFrame:
-    """Each coin's mean price and tick count per hour; with ``slide``, a window starts that often."""
-    hours = ticks.groupBy("coin", time_window("timestamp", HOUR, slide))
-    return _rollup(hours.agg(F.avg("price").alias("mean"), F.count("*").alias("ticks")), "1h")
+def agg_1h(ticks: DataFrame, slide: timedelta | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Each coin's mean price and tick count per hour; with ``slide``, a window starts that often.
+
+    The columns in ``keep`` join the grouping, so that later conditions on them reach the scan.
+    """
+    hours = ticks.groupBy("coin", time_window("timestamp", HOUR, slide), *keep)
+    return _rollup(hours.agg(F.avg("price").alias("mean"), F.count("*").alias("ticks")), "1h", keep)
 
 
-def roll_up_to_24h(hourly: DataFrame, slide: timedelta | None = None) -> DataFrame:
+def roll_up_to_24h(hourly: DataFrame, slide: timedelta | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The 24-hour rollup from the hourly one, weighting each hour by its ticks."""
     if slide is not None and slide % HOUR:
         raise ValueError("A 24-hour window can only slide by whole hours.")
-    days = hourly.groupBy("coin", time_window("window_start_1h", DAY, slide))
-    return _rollup(days.agg(pooled_mean("rolling_avg_1h", "ticks").alias("mean"), F.sum("ticks").alias("ticks")), "24h")
+    days = hourly.groupBy("coin", time_window("window_start_1h", DAY, slide), *keep)
+    pooled = days.agg(pooled_mean("rolling_avg_1h", "ticks").alias("mean"), F.sum("ticks").alias("ticks"))
+    return _rollup(pooled, "24h", keep)
 
 
 def agg_24h(ticks: DataFrame, slide: timedelta | None = None) -> DataFrame:
@@ -75,13 +80,12 @@ def join_rollup(ticks: DataFrame, hourly: DataFrame) -> DataFrame:
 
 def candles(ticks: DataFrame, length: timedelta) -> DataFrame:
     """Open, high, low and close per coin and period. ``vol_24h``, a gauge, is the last tick's. Works on streams."""
-    place = F.struct(*TICK_ORDER)
     figures = {
-        "open": F.min_by("price", place),
+        "open": at_first_tick("price"),
         "high": F.max("price"),
         "low": F.min("price"),
-        "close": F.max_by("price", place),
-        "vol_24h": F.max_by("vol_24h", place),
+        "close": at_last_tick("price"),
+        "vol_24h": at_last_tick("vol_24h"),
         "ticks": F.count("*"),
     }
     return (
@@ -116,9 +120,8 @@ def hourly_bars(ticks: DataFrame, *extras: Column) -> DataFrame:
 
     The return is null unless the hour before has a close too: gaps are never bridged.
     """
-    bars = ticks.groupBy("coin", hour_number("timestamp").alias("hour")).agg(
-        F.max_by("price", F.struct(*TICK_ORDER)).alias("close"), *extras
-    )
+    hours = ticks.groupBy("coin", hour_number("timestamp").alias("hour"))
+    bars = hours.agg(at_last_tick("price").alias("close"), *extras)
     return bars.withColumn("hourly_return", relative_change("close", hours_away("close", -1)))
 
 
@@ -181,13 +184,14 @@ def chart_downsample(ticks: DataFrame, buckets: int = 500) -> DataFrame:
     )
 
 
-def _rollup(windows: DataFrame, period: str) -> DataFrame:
+def _rollup(windows: DataFrame, period: str, keep: Sequence[str]) -> DataFrame:
     return windows.select(
         "coin",
         F.col("window.start").alias(f"window_start_{period}"),
         F.col("window.end").alias(f"window_end_{period}"),
         F.col("mean").alias(f"rolling_avg_{period}"),
         "ticks",
+        *keep,
     )
 
 
@@ -200,7 +204,7 @@ def _time_weighted_hours(ticks: DataFrame) -> DataFrame:
 
     hour_begin = F.col("hour") * micros(HOUR)
     stood = F.when(F.col("since").isNotNull(), time - F.greatest("since", hour_begin))
-    close = F.max_by("price", F.struct(*TICK_ORDER))
+    close = at_last_tick("price")
     rest = hour_begin + micros(HOUR) - F.max(time)
     area = F.coalesce(F.sum(F.col("standing") * stood), F.lit(0.0)) + close * rest
     return (

@@ -109,7 +109,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     partitions = read_table(spark, data_dir, "tick_messages").agg(F.collect_set("topic_partition")).first()[0]
     for partition in partitions:
         write_lake(ticks.where(F.col("topic_partition") == partition), lake)
-    compaction.compact_lake(spark, lake, min_age=None)
+    compaction.compact_lake(spark, lake)
     return (
         read_lake(spark, lake)
         .withColumn("file", F.input_file_name())

@@ -4,7 +4,7 @@ A lake is filled either by the ingest stream or by :func:`write_lake`, never by
 folder through the stream's own log and would not see other files. Send history through the topic instead.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.frames import empty_frame
@@ -15,9 +15,6 @@ from tickloom.sources.stored import StoredTable
 
 LAKE_PARTITIONS = ("date", "coin")
 
-# The load whose number is the modification time, in microseconds, up to which appended files are compacted.
-COMPACTED_UNTIL = "appended files"
-
 # A coin that no folder can be named after would fail its batch again and again, and so halt ingest. Such
 # coins share one folder, and their rows carry the name in the column ``odd_coin``.
 STORED_COLUMNS = (*LAKE_COLUMNS, "odd_coin")
@@ -37,40 +34,32 @@ def arrange_for_lake(ticks: DataFrame) -> DataFrame:
     return group_into_files(ticks.withColumns(filed).select(*STORED_COLUMNS), LAKE_PARTITIONS)
 
 
+def belongs_to_stream(spark: SparkSession, path: str) -> bool:
+    """Whether the lake at ``path`` is filled by a stream, whose log names its files."""
+    return StoragePath(spark, f"{path}/_spark_metadata").exists()
+
+
 def write_lake(ticks: DataFrame, path: str) -> None:
     """Append cleaned ticks to the lake at ``path``."""
-    if StoragePath(ticks.sparkSession, f"{path}/_spark_metadata").exists():
+    if belongs_to_stream(ticks.sparkSession, path):
         raise ValueError(f"The lake at {path} belongs to a stream; publish these ticks to its topic instead.")
+    StoredTable(ticks.sparkSession, path, LAKE_PARTITIONS).require_settled()
     in_order = arrange_for_lake(ticks).sortWithinPartitions(*LAKE_PARTITIONS, *TICK_ORDER)
     write_partitioned(in_order, path, LAKE_PARTITIONS, mode="append")
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The lake's ticks, with ``date`` and ``coin`` taken from the folder names. A missing lake is empty."""
-    compacted = compacted_ticks(spark, path)
-    stored = uncompacted_ticks(spark, path, compacted).select(*STORED_COLUMNS)
-    if compacted.exists:
-        stored = stored.unionByName(compacted.read())
+    stored = stored_ticks(spark, path)
     # Two scans rather than one expression, so that conditions on the coin still choose among the folders.
     odd = stored.where(F.col("coin") == _ODD_COINS).withColumn("coin", F.col("odd_coin"))
     return stored.where(~F.col("coin").eqNullSafe(_ODD_COINS)).unionByName(odd).select(*LAKE_COLUMNS)
 
 
-def compacted_ticks(spark: SparkSession, path: str) -> StoredTable:
-    """The large files that stand in for the lake's older appended files."""
-    return StoredTable(spark, f"{path}/_compacted", LAKE_PARTITIONS)
-
-
-def uncompacted_ticks(spark: SparkSession, path: str, compacted: StoredTable) -> DataFrame:
-    """The rows of the appended files that ``compacted`` does not cover, with the time each was ``written_at``."""
+def stored_ticks(spark: SparkSession, path: str) -> DataFrame:
+    """The lake's rows under the names of their folders."""
+    StoredTable(spark, path, LAKE_PARTITIONS).require_settled()
     if not StoragePath(spark, path).exists():
-        return empty_frame(spark, f"{_STORED_SCHEMA}, written_at bigint")
+        return empty_frame(spark, _STORED_SCHEMA)
     # The schema keeps a coin such as 007 from being read as a number.
-    appended = spark.read.schema(_STORED_SCHEMA).parquet(path).withColumn("written_at", _written_at())
-    covered = compacted.last_load(COMPACTED_UNTIL)
-    return appended if covered is None else appended.where(F.col("written_at") > covered)
-
-
-def _written_at() -> Column:
-    """Spark applies conditions on this to the file listing, so files that fail them are never opened."""
-    return F.unix_micros("_metadata.file_modification_time")
+    return spark.read.schema(_STORED_SCHEMA).parquet(path)

@@ -11,9 +11,6 @@ from tickloom.sources.files import StoragePath
 # A task's time goes into opening files as much as into bytes, so a small shuffle keeps its parallelism.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
-# On file: paths Hadoop adds a checksum file to every data file. Parquet pages carry their own checksums.
-WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def group_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so it gets few files. Spark splits a folder too large for one task."""
@@ -23,7 +20,7 @@ def group_into_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "errorifexists") -> None:
     """Write ``rows`` as Parquet, with one level of folders per column of ``partition_by``."""
     with override_settings(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+        rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def stream_parquet(

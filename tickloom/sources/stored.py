@@ -1,20 +1,16 @@
-"""Result tables that are replaced or merged into, all or nothing.
+"""Result tables: plain Parquet folders whose partitions a job replaces.
 
-Overwriting Parquet in place deletes the old files before the new ones are safe, and a job that stops in
-between loses rows. Here every change is a plain Spark write to a new ``version=`` folder, followed by one
-small commit file that lists the folders now in force. A stopped job leaves the table as it was, readers
-never see half a change, and nothing is deleted. A table has one writer at a time.
-"""
+Spark's own overwrite deletes the old files before the new ones are in place, so a stop in between loses rows. Here the
+new partitions are first written to ``<table>.changes``, and then exchanged with the old ones by renaming. An exchange
+that was stopped is completed by the next writer. A table has one writer at a time, and any tool can read it.
 
-from __future__ import annotations
+Replaced files are kept in ``<table>.changes/replaced-<time>``, for the owner to restore or expire. Only partitions that
+this very process wrote are discarded instead, so that a stream does not leave a copy behind in every batch.
+"""
 
-import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
-from typing import NamedTuple
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,83 +20,67 @@ from tickloom.sources.files import StoragePath
 from tickloom.sources.parquet import group_into_files, write_partitioned
 from tickloom.workspace import cached
 
+# Parquet readers pass over these two. They hold the column types, and the identities of the inputs merged so far.
+_SCHEMA, _RECEIPTS = "_schema", "_applied"
 
-class Load(NamedTuple):
-    """Names a change, so that it is applied only once: the ``number``-th from ``source``, in rising order."""
+# The names of the files in each partition folder that this process has put in place.
+_own_partitions: dict[str, list[str]] = {}
 
-    source: str
-    number: int = 0
 
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: str | None = None
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
+class UnfinishedChangeError(RuntimeError):
+    """Partitions are being exchanged, or the job that did so has stopped and must be run again."""
 
 
 class StoredTable:
-    """The Parquet table at ``path``. Merges rewrite whole folders of the first ``partition_by`` column."""
+    """The Parquet table at ``path``. Changes replace whole folders of the first ``partition_by`` column."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
-
-    @cached_property
-    def _head(self) -> _Commit:
-        names = [name for name in self._at("_commits").names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._at(f"_commits/{names[-1]}").read_text())) if names else _Commit()
-
-    @property
-    def version(self) -> int:
-        """The number of changes committed so far."""
-        return self._head.version
+        self.path = StoragePath(spark, path).qualified
+        self._root = StoragePath(spark, self.path)
+        self._changes = StoragePath(spark, f"{self.path}.changes")
 
     @property
     def exists(self) -> bool:
-        """Whether anything, even no rows, has been committed."""
-        return self.version > 0
-
-    def last_load(self, source: str) -> int | None:
-        """The number of the last load applied from ``source``."""
-        return self._head.loads.get(source)
+        """Whether anything, even no rows, has been stored."""
+        return (self._root / _SCHEMA).exists() or (self._changes / "pending").exists() or bool(self._root.names())
 
-    def has_applied(self, load: Load | None) -> bool:
-        """Whether ``load`` is already part of the table."""
-        return load is not None and load.source in self._head.loads and self._head.loads[load.source] >= load.number
+    def require_settled(self) -> None:
+        """Raise rather than let a reader see half a change."""
+        if (self._changes / "pending").exists():
+            raise UnfinishedChangeError(f"A change to {self.path} is not complete; wait for its job, or run it again.")
 
     def read(self) -> DataFrame:
-        """The rows now in force. Later changes do not affect the returned frame."""
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been stored at {self.path}.")
-        return self._scan(self._head.folders, self._head.schema)
+        """The stored rows. The frame can be used until one of its partitions is replaced."""
+        self.require_settled()
+        return self._scan(self._root)
 
-    def write(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Replace the whole table by ``rows``."""
-        if not self.has_applied(load):
-            self._commit(self._stage(group_into_files(rows, self.partition_by)), rows, load)
+    def write(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows``, and forget which inputs were merged into it."""
+        self._change("table", group_into_files(rows, self.partition_by))
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` without rewriting anything."""
-        if not self.has_applied(load):
-            self._commit(self._head.folders + self._stage(group_into_files(rows, self.partition_by)), rows, load)
+    def replace_partitions(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace the partitions in which ``rows`` has rows, with one file per task and folder.
+
+        ``check`` is given the new files as read back, and can raise to keep the old ones.
+        """
+        self._change("partitions", rows, check=check)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        receipts: DataFrame | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
-        if self.has_applied(load):
-            return
-        if not self.exists:
-            self.write(changes, load)
-        elif not self.partition_by:
-            self.write(combine(self.read(), changes), load)
-        else:
-            with cached(changes):
-                merged = combine(self.partitions_of(changes), changes)
-                self.replace_partitions(group_into_files(merged, self.partition_by), load)
+        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
+
+        ``receipts`` identify the input behind the changes. They are stored in the same step, for :meth:`unapplied`.
+        """
+        self.settle()
+        with cached(changes):
+            merged = combine(self.partitions_of(changes), changes) if self.exists else changes
+            self._change("partitions", group_into_files(merged, self.partition_by), receipts=receipts)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, each replacing the stored row with the same ``key``."""
@@ -111,61 +91,88 @@ class StoredTable:
 
         self.merge(changes, prefer_new)
 
+    def unapplied(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """One of ``rows`` for each ``identity`` that has no receipt yet.
+
+        Only the receipts within the range of the first identity column are read, so that should be a log position.
+        """
+        self.settle()
+        distinct, position = rows.dropDuplicates(list(identity)), F.col(identity[0])
+        if not (self._root / _RECEIPTS).exists():
+            return distinct
+        low, high = rows.agg(F.min(position), F.max(position)).first()
+        receipts = self.spark.read.schema(rows.select(*identity).schema).orc(f"{self.path}/{_RECEIPTS}/*")
+        nearby = receipts.where(position.between(low, high) | position.isNull())
+        seen = nearby.select(F.struct(*identity).alias("_receipt"))
+        return distinct.join(seen, F.struct(*identity) == F.col("_receipt"), "left_anti")
+
     def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``changes`` has rows."""
-        column = F.col(self.partition_by[0]).cast("string")
-        touched = [value for (value,) in changes.select(column).distinct().collect()]
-        return self.read().where(column.isin(touched) | (column.isNull() & F.lit(None in touched)))
-
-    def replace_partitions(
-        self, rows: DataFrame, load: Load | None = None, check: Callable[[DataFrame], None] | None = None
+        return same_partitions(self.read(), changes, self.partition_by[0])
+
+    def settle(self) -> None:
+        """Complete the pending exchange, if there is one. Only the table's writer may call this."""
+        if (self._changes / "pending").exists():
+            self._complete(is_own=False)
+
+    def _complete(self, is_own: bool) -> None:
+        pending = self._changes / "pending"
+        new, old = pending / "partitions", pending / "old"
+        only_own_files = is_own
+        if (pending / "table").exists():
+            only_own_files &= not self._root.exists()
+            _exchange(pending / "table", self._root, old)
+        for name in [name for name in new.names() if "=" in name]:
+            live = self._root / name
+            only_own_files &= not live.exists() or _own_partitions.pop(live.qualified, None) == live.names()
+            files = (new / name).names()
+            _exchange(new / name, live, old / name)
+            if len(self.partition_by) == 1:
+                _own_partitions[live.qualified] = files
+        for name in [_SCHEMA, *[f"{_RECEIPTS}/{load}" for load in (new / _RECEIPTS).names()]]:
+            if (new / name).exists() and not (self._root / name).exists():
+                (new / name).move_to(self._root / name)
+        if only_own_files:
+            pending.discard()
+        else:
+            pending.move_to(self._changes / f"replaced-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+    def _change(
+        self,
+        extent: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        receipts: DataFrame | None = None,
     ) -> None:
-        """Replace the partitions in which ``rows`` has rows, with one file per task and folder.
-
-        ``check`` is given the new files as read back, and can raise to keep the old ones in force.
-        """
-        staged = self._stage(rows)
+        if extent == "partitions" and not self.partition_by:
+            raise ValueError(f"The table at {self.path} has no partitions.")
+        self.settle()
+        draft = self._changes / f"draft-{uuid.uuid4().hex}"
+        new = draft / extent
+        write_partitioned(rows, new.qualified, self.partition_by)
+        (new / _SCHEMA).create(columns_ddl(rows))
+        if receipts is not None:
+            receipts.write.orc((new / _RECEIPTS / uuid.uuid4().hex).qualified)
         if check:
-            check(self._scan(staged, columns_ddl(rows)))
-        replaced = set(map(_partition_of, staged))
-        self._commit([old for old in self._head.folders if _partition_of(old) not in replaced] + staged, rows, load)
-
-    def fold(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that appends have spread over several folders by ``combine(their rows)``."""
-        pieces = Counter(map(_partition_of, self._head.folders))
-        if spread := [folder for folder in self._head.folders if pieces[_partition_of(folder)] > 1]:
-            self.replace_partitions(group_into_files(combine(self._scan(spread, self._head.schema)), self.partition_by))
-
-    def superseded_folders(self) -> list[str]:
-        """The version folders that the table no longer reads, for the storage's retention policy to expire."""
-        in_force = {folder.partition("/")[0] for folder in self._head.folders}
-        last = f"version={self.version + 1:010d}"
-        versions = [name for name in self._at("").names() if name.startswith("version=") and name < last]
-        return [f"{self.path}/{name}" for name in versions if name not in in_force]
-
-    def _at(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/{name}")
-
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        empty = empty_frame(self.spark, schema)
-        if not folders:
-            return empty
-        reader = self.spark.read.schema(f"{schema}, version string").option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*empty.columns)
-
-    def _stage(self, rows: DataFrame) -> list[str]:
-        version = f"version={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        write_partitioned(rows, f"{self.path}/{version}", self.partition_by)
-        if not self.partition_by:
-            return [version]
-        return [f"{version}/{name}" for name in self._at(version).names() if "=" in name]
-
-    def _commit(self, folders: list[str], rows: DataFrame, load: Load | None) -> None:
-        loads = {**self._head.loads, **({load.source: load.number} if load else {})}
-        commit = _Commit(self.version + 1, columns_ddl(rows), folders, loads)
-        self._at(f"_commits/{commit.version:010d}.json").create(json.dumps(asdict(commit)))
-        self._head = commit
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+            check(self._scan(new))
+        draft.move_to(self._changes / "pending")
+        self._complete(is_own=True)
+
+    def _scan(self, folder: StoragePath) -> DataFrame:
+        if not (folder / _SCHEMA).exists():
+            return self.spark.read.parquet(folder.qualified)
+        schema = (folder / _SCHEMA).read_text()
+        return self.spark.read.schema(schema).parquet(folder.qualified).select(*empty_frame(self.spark, schema).columns)
+
+
+def same_partitions(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` in the partitions in which ``others`` has rows, chosen by a filter that prunes folders."""
+    partition = F.col(column).cast("string")
+    touched = [value for (value,) in others.select(partition).distinct().collect()]
+    return rows.where(partition.isin(touched) | (partition.isNull() & F.lit(None in touched)))
+
+
+def _exchange(new: StoragePath, live: StoragePath, aside: StoragePath) -> None:
+    if live.exists():
+        live.move_to(aside)
+    new.move_to(live)
