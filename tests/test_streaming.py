@@ -19,13 +19,14 @@ from tickloom.operators.messages import parse_ticks
 from tickloom.session import override_settings
 from tickloom.sources.lake import read_lake, write_lake
 from tickloom.sources.parquet import stream_parquet
-from tickloom.sources.stored import Load, StoredTable
+from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming import aggregates, candles, ingest
+from tickloom.streaming import aggregates, ingest
+from tickloom.streaming.candles import CandleStream
 from tickloom.streaming.ordered import AlertStream, IndicatorStream
 from tickloom.streaming.replay import replay
-from tickloom.streaming.sinks import MergingSink
+from tickloom.streaming.sinks import ForeignOutputError
 
 
 class Harness:
@@ -38,6 +39,12 @@ class Harness:
     def deliver(self, start, *deliveries):
         replay(deliveries, self.inbox, lambda stream: start(stream, self.output, self.progress, every=None))
 
+    def finish(self, spark, kind):
+        """End the input of a job that holds ticks back, and return that job."""
+        ended = kind(spark, self.output, self.progress)
+        ended.finish(FolderTopic(self.inbox).stream(spark))
+        return ended
+
     def lose_last_commit(self):
         """Leave the progress as a crash does that comes after a batch's output but before its commit."""
         last = max(self.folder.glob("progress/**/commits/[0-9]*"), key=lambda path: int(path.name))
@@ -58,8 +65,13 @@ def job(spark, tmp_path):
         yield Harness(tmp_path)
 
 
-def in_order(kind):
-    return lambda stream, output, progress, every: kind(stream.sparkSession, output, progress).start(stream, every)
+def in_order(kind, **options):
+    return lambda stream, *places, every: kind(stream.sparkSession, *places, **options).start(stream, every)
+
+
+def from_partitions(spark, ticks_by_partition, first):
+    sent = [{**message(row), "topic_partition": number} for number, row in ticks_by_partition.items()]
+    return table(spark, "tick_messages", numbered(sent, first))
 
 
 def test_ingest_needs_a_stream(spark, job):
@@ -85,13 +97,15 @@ def test_the_files_of_an_unfinished_batch_do_not_show(spark, job):
         write_lake(clean_ticks(ticks(spark, [tick(1.0)])), job.output)
 
 
-def test_a_streams_lake_can_be_compacted_between_batches(spark, job):
-    job.deliver(ingest.start_ingest, *[messages(spark, [tick(1.0)], first=seq) for seq in (1, 2)])
-    compact_lake(spark, job.output, min_age=None)
-    job.deliver(ingest.start_ingest, messages(spark, [tick(1.0)], first=3))
-    lake = read_lake(spark, job.output)
-    assert column(lake, "seq") == [1, 2, 3]
-    assert lake.select(F.input_file_name()).distinct().count() == 2
+def test_a_streams_lake_is_compacted_into_a_copy(spark, job):
+    copy = str(job.folder / "compacted")
+    for seq in (1, 2):
+        job.deliver(ingest.start_ingest, messages(spark, [tick(1.0)], first=seq))
+        compact_lake(spark, job.output, into=copy)
+    assert column(read_lake(spark, copy), "seq") == column(read_lake(spark, job.output), "seq") == [1, 2]
+    assert read_lake(spark, copy).select(F.input_file_name()).distinct().count() == 1
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        compact_lake(spark, job.output)
 
 
 def test_a_running_tap_shows_messages_before_cleaning(spark, job):
@@ -106,16 +120,22 @@ def test_a_running_tap_shows_messages_before_cleaning(spark, job):
     assert column(spark.table("tap"), "price") == [-1, None]
 
 
-@pytest.mark.parametrize("remember", [None, timedelta(days=1)])
-def test_copies_are_recognized_after_a_restart(spark, job, remember):
-    def start(*arguments, every):
-        return ingest.start_dedupe(*arguments, every, remember)
+def test_the_console_tap_prints_every_message_a_page_at_a_time(spark, job, monkeypatch, capsys):
+    monkeypatch.setattr(ingest, "PAGE_ROWS", 3)
+    topic = FolderTopic(job.inbox)
+    topic.publish(messages(spark, [tick(1.0, coin="x" * 500)] * 10))
+    ingest.start_debug_tap(topic.stream(spark), job.progress, every=None).awaitTermination()
+    shown = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert sorted((row["seq"], len(row["coin"])) for row in shown) == [(seq, 500) for seq in range(1, 11)]
+
 
+def test_copies_are_recognized_after_a_restart(spark, job):
     first = messages(spark, [tick(1.0), tick(1.0), tick(2.0, None, None)])
     respelled = '{"timestamp": "2024-03-08T22:00:00-02:00", "sentiment": -0.0, "price": 1, "coin": "alpha", "x": 1}'
     later = [message(value, at(hours=1)) for value in (respelled, tick(2.0, None, ""), tick(3.0, at(days=-99)))]
-    job.deliver_with_crashes(start, first, table(spark, "tick_messages", numbered(later, 10)))
+    job.deliver_with_crashes(ingest.start_dedupe, first, table(spark, "tick_messages", numbered(later, 10)))
     assert column(read_lake(spark, job.output), "price", "price") == [1, 2, 3]
+    assert any(job.folder.glob("progress/state/**/*.changelog"))
 
 
 def test_a_late_tick_corrects_its_own_rollup_windows(spark, job):
@@ -126,15 +146,19 @@ def test_a_late_tick_corrects_its_own_rollup_windows(spark, job):
         assert_same_table(stored, rollup(ticks(spark, first + second)))
 
 
-def test_a_candle_is_published_only_when_no_timely_tick_can_change_it(spark, job):
+def test_every_usable_tick_is_in_a_candle_or_among_the_late_ones(spark, job):
     def deliver(*sent):
-        job.deliver(candles.start_candles, table(spark, "tick_messages", numbered(sent)))
-        return candles.read_candles(spark, job.output).select("open", "close", "ticks").collect()
+        job.deliver_with_crashes(in_order(CandleStream), table(spark, "tick_messages", numbered(sent)))
+        return CandleStream(spark, job.output, job.progress).read().select("open", "close", "ticks").collect()
 
     early, from_the_future = message(tick(5.0, at(minutes=34)), at(minutes=24)), message(tick(9.0, at(days=9)), START)
     assert deliver(message(tick(1.0)), from_the_future, early) == []
-    just_in_time = message(tick(2.0, at(minutes=14)), at(minutes=24))
-    assert deliver(just_in_time, message(tick(6.0, at(minutes=36)))) == [(1, 2, 2)]
+    just_in_time, too_late = (message(tick(2.0, at(minutes=1)), at(minutes=minute)) for minute in (25, 26))
+    assert deliver(just_in_time, too_late) == [(1, 2, 2)]
+    assert deliver(message(tick(3.0, at(minutes=2)))) == [(1, 2, 2)]
+    ended = job.finish(spark, CandleStream)
+    assert column(ended.read(), "close", "period_start") == [2, 5, 9]
+    assert column(ended.read_late(), "price", "price") == [2, 3]
 
 
 def test_a_late_tick_can_become_the_one_before_the_latest(spark, job):
@@ -182,15 +206,16 @@ def test_a_trade_counts_once_whenever_its_copies_arrive(spark, job):
     second = [*first, trade(1, "SELL", 3, 20), trade(7, "GIFT", 1, 1)]
     job.deliver_with_crashes(aggregates.start_positions, table(spark, "trades", first), table(spark, "trades", second))
     assert_same_table(aggregates.read_positions(spark, job.output), ledger.positions(table(spark, "trades", second)))
+    assert spark.read.parquet(job.output, recursiveFileLookup=True).count() == 2
 
 
-def test_running_totals_are_folded_into_one_row_per_key(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path))
-    totals = MergingSink(stored, ledger.combine_positions, fold_every=2)
-    for seq in range(4):
-        totals.add(ledger.positions(table(spark, "trades", [trade(seq, "BUY", 1, 2)])), Load("stream", seq))
-        assert totals.read().collect() == [(1, "alpha", seq + 1, -2 * (seq + 1), seq + 1, seq)]
-    assert stored.read().count() == 1
+def test_a_fresh_progress_folder_is_refused_for_an_output_that_has_data(spark, job):
+    job.deliver(aggregates.start_positions, table(spark, "trades", [trade(1, "BUY", 3, 10)]))
+    job.progress += "-fresh"
+    with pytest.raises(ForeignOutputError):
+        job.deliver(aggregates.start_positions, table(spark, "trades", [trade(2, "BUY", 1, 10)]))
+    with pytest.raises(ForeignOutputError):
+        job.deliver(ingest.start_ingest, messages(spark, []))
 
 
 @pytest.mark.parametrize(
@@ -212,39 +237,44 @@ def test_an_out_of_order_stream_equals_the_batch_result(spark, job, any_chunks,
     job.lose_last_commit()
     job.deliver(in_order(kind), third)
 
-    stopped = kind(spark, job.output, job.progress)
-    emitted_early = stopped.read().count()
-    stopped.finish()
+    emitted_early = kind(spark, job.output, job.progress).read().count()
+    stopped = job.finish(spark, kind)
     assert 0 < emitted_early < stopped.read().count()
     assert_same_table(stopped.read(), batch_job(ticks(spark, timely)).select(*stopped.read().columns))
 
 
-def test_ticks_wait_for_the_partition_that_is_furthest_behind(spark, job):
-    def from_partitions(*ticks_by_partition, first):
-        sent = [{**message(row), "topic_partition": number} for number, row in enumerate(ticks_by_partition)]
-        return table(spark, "tick_messages", numbered(sent, first))
+def test_ticks_wait_for_a_partition_that_is_absent_from_a_batch(spark, job):
+    batches = [
+        {0: tick(10.0), 1: tick(30.0, at(hours=2))},
+        {1: tick(40.0, at(hours=5))},
+        {0: tick(20.0, at(hours=1))},
+    ]
+    job.deliver(in_order(IndicatorStream), *[from_partitions(spark, sent, 10 * n) for n, sent in enumerate(batches)])
+    assert column(job.finish(spark, IndicatorStream).read(), "ma_7", "timestamp") == [10, 15, 20, 25]
 
-    ahead = from_partitions(tick(1.0), tick(2.0, at(hours=2)), tick(2.0, at(hours=5)), first=1)
-    job.deliver(in_order(AlertStream), ahead, from_partitions(tick(2.0, at(hours=1)), first=4))
-    stopped = AlertStream(spark, job.output, job.progress)
-    stopped.finish()
-    assert column(stopped.read(), "seq") == [4]
 
+def test_ticks_wait_for_a_named_partition_that_has_not_spoken_yet(spark, job):
+    first = messages(spark, [tick(1.0), tick(2.0, at(hours=2)), tick(2.0, at(hours=5))])
+    job.deliver(in_order(AlertStream, partitions=[0, 1]), first, from_partitions(spark, {1: tick(2.0, at(hours=1))}, 4))
+    assert column(job.finish(spark, AlertStream).read(), "seq") == [4]
 
-def test_a_stop_between_output_and_state_doubles_nothing(spark, job, monkeypatch):
-    def stop(*_):
-        raise InterruptedError("stopped")
 
-    rows = [tick(float(hour), at(hours=hour)) for hour in range(1, 6)]
+def test_a_stop_between_output_and_context_doubles_nothing_and_leaves_one_context(spark, job, monkeypatch):
+    def stop_at_the_context(stored, rows):
+        if stored.path.endswith("context"):
+            raise InterruptedError("stopped")
+        replace(stored, rows)
+
+    replace, rows = StoredTable.replace_partitions, [tick(float(hour), at(hours=hour)) for hour in range(1, 6)]
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(StoredTable, "write", stop)
+        patch.setattr(StoredTable, "replace_partitions", stop_at_the_context)
         job.deliver(in_order(IndicatorStream), messages(spark, rows[:2]))
     job.deliver(in_order(IndicatorStream), messages(spark, rows[2:3], first=3))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "write", stop)
-        IndicatorStream(spark, job.output, job.progress).finish()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(StoredTable, "replace_partitions", stop_at_the_context)
+        job.finish(spark, IndicatorStream)
     job.deliver(in_order(IndicatorStream), messages(spark, rows[3:], first=4))
 
-    stopped = IndicatorStream(spark, job.output, job.progress)
-    stopped.finish()
-    assert column(stopped.read(), "macd") == column(indicators.macd(ticks(spark, rows)), "macd")
+    emitted = job.finish(spark, IndicatorStream).read()
+    assert column(emitted, "macd") == column(indicators.macd(ticks(spark, rows)), "macd")
+    assert len({file.parent for file in job.folder.glob("progress/**/*.parquet")}) == 1

@@ -43,20 +43,17 @@ def cash_flow() -> Column:
 
 
 def positions(trades: DataFrame) -> DataFrame:
-    """Per account and coin: the net ``amount``, the ``cash_flow``, the ``trade_count`` and the ``last_seq``."""
-    return net_positions(counted_trades(trades))
-
-
-def net_positions(counted: DataFrame) -> DataFrame:
-    """:func:`positions` of trades that :func:`counted_trades` has already passed."""
-    single = {"amount": coin_flow(), "cash_flow": cash_flow(), "trade_count": F.lit(1), "last_seq": F.col("seq")}
-    return combine_positions(counted.withColumns(single))
-
-
-def combine_positions(parts: DataFrame) -> DataFrame:
-    """Add up positions that come from different trades."""
-    sums = [F.sum(name).alias(name) for name in ("amount", "cash_flow", "trade_count")]
-    return parts.groupBy(*HOLDING_KEY).agg(*sums, F.max("last_seq").alias("last_seq"))
+    """Per account and coin: the net ``amount``, ``cash_flow``, ``trade_count`` and ``last_seq``. Works on streams."""
+    return (
+        counted_trades(trades)
+        .groupBy(*HOLDING_KEY)
+        .agg(
+            F.sum(coin_flow()).alias("amount"),
+            F.sum(cash_flow()).alias("cash_flow"),
+            F.count("*").alias("trade_count"),
+            F.max("seq").alias("last_seq"),
+        )
+    )
 
 
 def cash_balance(trades: DataFrame, accounts: DataFrame) -> DataFrame:

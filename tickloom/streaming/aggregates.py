@@ -1,27 +1,30 @@
 """Stored aggregates that streams keep current. Late rows correct them however late they are."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.text import sentiment_label
-from tickloom.functions.times import HOUR, floor_time, utc_date
-from tickloom.jobs.rollups import rollup_table, with_window_date
+from tickloom.functions.times import HOUR, floor_time, hour_number, utc_date
+from tickloom.jobs.rollups import refresh_daily_rollup, rollup_table, with_window_date
 from tickloom.operators.cleaning import usable_ticks
-from tickloom.operators.ledger import combine_positions, counted_trades, net_positions
+from tickloom.operators.ledger import HOLDING_KEY, positions
 from tickloom.operators.market import last_move, newest_ticks
 from tickloom.operators.messages import parse_ticks
 from tickloom.operators.quotes import POLL, flatten_quotes, poll_prices
-from tickloom.operators.rollups import agg_1h, pooled_mean, roll_up_to_24h
+from tickloom.operators.rollups import agg_1h, pooled_mean
 from tickloom.operators.sentiment import distinct_posts, score_sentiment
-from tickloom.operators.series import first_rows
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
-from tickloom.sources.stored import Load, StoredTable
-from tickloom.streaming.sinks import DEFAULT_INTERVAL, MergingSink, start_batches
+from tickloom.sources.stored import StoredTable
+from tickloom.streaming.sinks import DEFAULT_INTERVAL, start_batches
 from tickloom.workspace import cached
 
+# Accounts are filed by ranges of ids, so a batch rewrites only the ranges that traded, and new accounts add new ones.
+ACCOUNTS_PER_BUCKET = 100_000
+
 _PRICES = ("aggregator_price", "exchange_price", "price")
 
 
@@ -31,31 +34,29 @@ def start_rollups(
     """Keep the warehouse's hourly and daily rollups current. The state has one row per coin and hour."""
     hourly, daily = (rollup_table(messages.sparkSession, warehouse, period) for period in ("1h", "24h"))
 
-    def store(changed_hours: DataFrame, _: Load) -> None:
+    def store(changed_hours: DataFrame, _: int) -> None:
         with cached(changed_hours):
             changes = with_window_date(changed_hours, "1h")
             hourly.upsert(changes, ["coin", "window_start_1h"])
-            days = with_window_date(roll_up_to_24h(hourly.partitions_of(changes)), "24h")
-            daily.merge(days, lambda stored, new: new)
+            refresh_daily_rollup(hourly, daily, changes)
 
-    return start_batches(agg_1h(usable_ticks(parse_ticks(messages))), store, progress, every, mode="update")
+    hours = agg_1h(usable_ticks(parse_ticks(messages)))
+    return start_batches(hours, store, hourly.path, progress, every, mode="update")
 
 
 def start_price_board(
     messages: DataFrame, board: str, progress: str, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a board with one row per coin: its newest tick and the one before, which a late tick can replace."""
-    table = StoredTable(messages.sparkSession, board)
-
-    def board_rows(ticks: DataFrame) -> DataFrame:
-        newest_first = F.sort_array(F.collect_list(F.struct(*TICK_ORDER, "price")), asc=False)
-        return newest_ticks(ticks, 2).groupBy("coin").agg(newest_first.alias("ticks"))
+    table = StoredTable(messages.sparkSession, board, ["part"])
+    newest_two = F.slice(F.sort_array(F.flatten(F.collect_list("ticks")), asc=False), 1, 2).alias("ticks")
 
-    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return board_rows(stored.unionByName(new).select("coin", F.inline("ticks")))
+    def board_rows(batch: DataFrame) -> DataFrame:
+        single = newest_ticks(batch, 2).select("coin", F.array(F.struct(*TICK_ORDER, "price")).alias("ticks"))
+        return single.groupBy("coin", F.lit("all").alias("part")).agg(newest_two)
 
     ticks = usable_ticks(parse_ticks(messages)).select(*PRICE_POINT)
-    return start_batches(ticks, lambda batch, load: table.merge(board_rows(batch), keep_newest, load), progress, every)
+    return start_batches(ticks, _merged_once(table, board_rows, ["coin", "part"], [newest_two]), board, progress, every)
 
 
 def read_price_board(spark: SparkSession, board: str) -> DataFrame:
@@ -78,79 +79,82 @@ def start_consensus_prices(
 
     The streams are united and grouped by poll rather than joined, so a poll has a price as soon as one side answers.
     """
-    sink = _poll_prices(aggregator.sparkSession, prices)
+    table = StoredTable(aggregator.sparkSession, prices, ["hour"])
 
-    def revise(changed_polls: DataFrame, load: Load) -> None:
-        sink.add(changed_polls.withColumns({"date": utc_date("polled_at"), "revision": F.lit(load.number)}), load)
+    def revise(changed_polls: DataFrame, _: int) -> None:
+        table.upsert(changed_polls.withColumn("hour", hour_number("polled_at")), POLL)
 
     polls = poll_prices(flatten_quotes(aggregator.unionByName(exchange)), coins, markets)
-    return start_batches(polls.select(*POLL, *_PRICES), revise, progress, every, mode="update")
+    return start_batches(polls.select(*POLL, *_PRICES), revise, prices, progress, every, mode="update")
 
 
 def read_consensus_prices(spark: SparkSession, prices: str) -> DataFrame:
     """The polls that have a price. A failed retry can take a poll's price away again."""
-    return _poll_prices(spark, prices).read().where(F.col("price").isNotNull()).select(*POLL, *_PRICES)
+    return StoredTable(spark, prices).read().where(F.col("price").isNotNull()).select(*POLL, *_PRICES)
 
 
 def start_hourly_sentiment(
     posts: DataFrame, lexicon: DataFrame, table: str, progress: str, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Score each post once, whenever its copies arrive, and keep each coin's sentiment per hour."""
-    totals = _hourly_sentiment(posts.sparkSession, table)
+    key = ["coin", "hour_start", "date"]
+    totals = [
+        F.sum("posts").alias("posts"),
+        pooled_mean("mean_sentiment", "posts").alias("mean_sentiment"),
+        F.sum("positive").alias("positive"),
+        F.sum("negative").alias("negative"),
+    ]
 
-    def score(batch: DataFrame, load: Load) -> None:
+    def hourly_rows(batch: DataFrame) -> DataFrame:
         label = sentiment_label("sentiment")
         single = score_sentiment(batch, lexicon, keep=["post_id", "coin", "created"]).select(
             "coin",
             floor_time("created", HOUR).alias("hour_start"),
+            utc_date("created").alias("date"),
             F.lit(1).alias("posts"),
             F.col("sentiment").alias("mean_sentiment"),
             (label == "Positive").cast("int").alias("positive"),
             (label == "Negative").cast("int").alias("negative"),
         )
-        totals.add(_combine_sentiment(single), load)
+        return single.groupBy(*key).agg(*totals)
 
-    return start_batches(distinct_posts(posts.where(F.col("created").isNotNull())), score, progress, every)
+    store = _merged_once(StoredTable(posts.sparkSession, table, ["date"]), hourly_rows, key, totals)
+    return start_batches(distinct_posts(posts.where(F.col("created").isNotNull())), store, table, progress, every)
 
 
 def read_hourly_sentiment(spark: SparkSession, table: str) -> DataFrame:
     """Per coin and hour: the number of posts, their mean score, and how many were positive and negative."""
-    return _hourly_sentiment(spark, table).read()
+    return StoredTable(spark, table).read().drop("date", "batch")
 
 
 def start_positions(
     trades: DataFrame, table: str, progress: str, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep every account's holdings current, counting a trade once however often it is delivered."""
-    totals = _positions(trades.sparkSession, table)
-    counted = counted_trades(trades)
-    return start_batches(counted, lambda batch, load: totals.add(net_positions(batch), load), progress, every)
-
+    """Keep one row per holding current, counting a trade once however often it is delivered."""
+    stored = StoredTable(trades.sparkSession, table, ["bucket"])
 
-def read_positions(spark: SparkSession, table: str) -> DataFrame:
-    """Per account and coin: the net amount, the cash flow, the number of trades and the last of them."""
-    return _positions(spark, table).read()
+    def revise(changed_holdings: DataFrame, _: int) -> None:
+        bucket = F.call_function("div", F.col("account_id"), F.lit(ACCOUNTS_PER_BUCKET))
+        stored.upsert(changed_holdings.withColumn("bucket", bucket), HOLDING_KEY)
 
+    return start_batches(positions(trades), revise, table, progress, every, mode="update")
 
-def _poll_prices(spark: SparkSession, table: str) -> MergingSink:
-    def latest(revisions: DataFrame) -> DataFrame:
-        return first_rows(revisions, POLL, [F.desc("revision")], 1).drop("rank")
-
-    return MergingSink(StoredTable(spark, table, ["date"]), latest)
 
+def read_positions(spark: SparkSession, table: str) -> DataFrame:
+    """Per account and coin: the net amount, the cash flow, the number of trades and the last of them."""
+    return StoredTable(spark, table).read().drop("bucket")
 
-def _positions(spark: SparkSession, table: str) -> MergingSink:
-    return MergingSink(StoredTable(spark, table), combine_positions)
 
+def _merged_once(
+    table: StoredTable, summarize: Callable[[DataFrame], DataFrame], key: list[str], totals: Sequence[Column]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that merges ``summarize(batch)`` into the stored row of each ``key`` by ``totals``.
 
-def _hourly_sentiment(spark: SparkSession, table: str) -> MergingSink:
-    return MergingSink(StoredTable(spark, table), _combine_sentiment)
+    A row notes the last ``batch`` that went into it, and takes nothing from a replay of that batch.
+    """
 
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        unseen = new.join(stored, [*key, "batch"], "left_anti")
+        return stored.unionByName(unseen).groupBy(*key).agg(*totals, F.max("batch").alias("batch"))
 
-def _combine_sentiment(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("coin", "hour_start").agg(
-        F.sum("posts").alias("posts"),
-        pooled_mean("mean_sentiment", "posts").alias("mean_sentiment"),
-        F.sum("positive").alias("positive"),
-        F.sum("negative").alias("negative"),
-    )
+    return lambda batch, number: table.merge(summarize(batch).withColumn("batch", F.lit(number).cast("long")), combine)

@@ -3,38 +3,44 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import interval, utc_date
-from tickloom.operators.cleaning import ARRIVAL_TOLERANCE, timely_ticks
-from tickloom.operators.messages import parse_ticks
+from tickloom.functions.times import floor_time, shift
+from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.rollups import candles
-from tickloom.streaming.sinks import DEFAULT_INTERVAL, start_parquet_sink
-
-_CANDLE_SCHEMA = (
-    "coin string, period_start timestamp, open double, high double, low double, close double, "
-    "vol_24h double, ticks bigint, date date"
-)
-
-
-def start_candles(
-    messages: DataFrame,
-    folder: str,
-    progress: str,
-    every: timedelta | None = DEFAULT_INTERVAL,
-    length: timedelta = timedelta(minutes=15),
-    tolerance: timedelta = ARRIVAL_TOLERANCE,
-) -> StreamingQuery:
-    """Append each coin's candle once no timely tick can change it any more. Only open candles are kept as state.
-
-    One tick may be stamped ``tolerance`` ahead of its arrival and the next as far behind, so the watermark
-    waits twice as long. It then drops nothing, and a tick stamped far in the future cannot advance it.
-    """
-    ticks = timely_ticks(parse_ticks(messages), tolerance).withWatermark("timestamp", interval(2 * tolerance))
-    closed = candles(ticks, length).withColumn("date", utc_date("period_start"))
-    return start_parquet_sink(closed, folder, ["date"], progress, every)
+from tickloom.schemas import PRICE_POINT
+from tickloom.sources.stored import StoredTable
+from tickloom.streaming.holding import HeldTickJob
+
 
+class CandleStream(HeldTickJob):
+    """Appends each coin's candle to ``output/candles`` once, when it closes: ``tolerance`` after the end of its period.
+
+    Every usable tick that arrives by then is in its candle, however early or late it is stamped. One that arrives
+    afterwards is appended to ``output/late`` instead. :meth:`finish` closes all candles for good.
+    """
 
-def read_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """The candles that have closed."""
-    return spark.read.schema(_CANDLE_SCHEMA).parquet(folder).drop("date")
+    def __init__(
+        self, spark: SparkSession, output: str, progress: str, length: timedelta = timedelta(minutes=15), **options
+    ):
+        super().__init__(spark, output, progress, **options)
+        self.length = length
+        self._candles, self._late = (StoredTable(spark, f"{output}/{name}", ["batch"]) for name in ("candles", "late"))
+
+    def admit(self, decoded: DataFrame) -> DataFrame:
+        closes = shift(floor_time("timestamp", self.length), self.length + self.tolerance).alias("due")
+        return usable_ticks(decoded).select(*PRICE_POINT, "vol_24h", "topic_partition", "received_at", closes)
+
+    def store(self, ticks: DataFrame, number: int) -> None:
+        is_late = F.col("is_late") | F.coalesce(F.col("received_at") > F.col("due"), F.lit(False))
+        batch = F.lit(number).cast("long").alias("batch")
+        self._candles.replace_partitions(candles(ticks.where(~is_late), self.length).select("*", batch))
+        self._late.replace_partitions(ticks.where(is_late).select(*PRICE_POINT, "vol_24h", "received_at", batch))
+
+    def read(self) -> DataFrame:
+        """The candles that have closed."""
+        return self._candles.read().drop("batch")
+
+    def read_late(self) -> DataFrame:
+        """The ticks that missed their candle."""
+        return self._late.read().drop("batch")

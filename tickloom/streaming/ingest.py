@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import interval
 from tickloom.operators.cleaning import clean_ticks
-from tickloom.operators.messages import parse_ticks, rejected_messages
+from tickloom.operators.messages import JSON_WRITE_OPTIONS, parse_ticks, rejected_messages
 from tickloom.schemas import LAKE_COLUMNS, MESSAGE_SCHEMA, METRICS, TICK_FIELDS
 from tickloom.sources.lake import LAKE_PARTITIONS, arrange_for_lake
 from tickloom.streaming.sinks import DEFAULT_INTERVAL, start_parquet_sink, stream_writer
+from tickloom.workspace import cached
+
+PAGE_ROWS = 50_000
 
 
 def start_ingest(
@@ -34,11 +36,12 @@ def start_debug_tap(
 ) -> StreamingQuery:
     """Show every message as decoded, uncleaned and untruncated, on any streaming ``sink``.
 
-    The tap is a query of its own with its own ``progress``, so it does not affect the lake.
+    The console gets one JSON line per message. The tap is a query of its own with its own ``progress``, so it does
+    not affect the lake.
     """
     decoded = parse_ticks(messages).select("seq", *TICK_FIELDS)
-    whole = {"truncate": "false", "numRows": str(2**31 - 1)} if sink == "console" else {}
-    return stream_writer(decoded, progress, every).format(sink).options(**{**whole, **options}).start()
+    writer = stream_writer(decoded, progress, every).options(**options)
+    return (writer.foreachBatch(_print_in_pages) if sink == "console" else writer.format(sink)).start()
 
 
 def start_quarantine(
@@ -54,22 +57,20 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_dedupe(
-    messages: DataFrame,
-    folder: str,
-    progress: str,
-    every: timedelta | None = DEFAULT_INTERVAL,
-    remember: timedelta | None = None,
+    messages: DataFrame, folder: str, progress: str, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append each distinct cleaned tick once to ``folder``, by date. ``read_lake`` reads the result.
 
-    By default every tick is remembered, so the state grows with the distinct ticks. ``remember`` bounds it:
-    copies that arrive further apart may then both pass. It goes by arrival, so no tick is dropped for its age.
+    Copies are recognized however far apart they arrive, so the state, on disk, grows with the distinct ticks.
     """
     # The state store compares bytes, and adding 0 gives -0.0 the bytes of 0.0.
     ticks = clean_ticks(parse_ticks(messages)).withColumns({name: F.col(name) + 0.0 for name in METRICS})
-    if remember is None:
-        distinct = ticks.dropDuplicates(list(TICK_FIELDS))
-    else:
-        arrivals = ticks.withWatermark("received_at", interval(remember))
-        distinct = arrivals.dropDuplicatesWithinWatermark(list(TICK_FIELDS))
-    return start_parquet_sink(distinct.select(*LAKE_COLUMNS), folder, ["date"], progress, every)
+    distinct = ticks.dropDuplicates(list(TICK_FIELDS)).select(*LAKE_COLUMNS)
+    return start_parquet_sink(distinct, folder, ["date"], progress, every)
+
+
+def _print_in_pages(batch: DataFrame, _: int) -> None:
+    """Spark's console sink fetches a whole batch at once; this holds one page of it at a time."""
+    with cached(batch.select(F.to_json(F.struct("*"), JSON_WRITE_OPTIONS))) as lines:
+        for (line,) in lines.repartition(lines.count() // PAGE_ROWS + 1).toLocalIterator():
+            print(line)

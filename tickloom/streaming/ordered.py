@@ -1,51 +1,38 @@
 """Indicators and alerts from a stream whose ticks arrive slightly out of order.
 
-A tick waits until no earlier one can still arrive. The ticks that are due are then run through the batch
-operators, behind the few ticks of context that each coin keeps, so old ticks are never read again.
-
-The waiting ticks and the context are a stored table rather than per-key streaming state. State keyed by coin
-would put all of a busy coin's waiting ticks in one row and one task; a table is spread like any other.
+The ticks that are due are run through the batch operators, behind the few ticks of context that each coin keeps, so old
+ticks are never read again. That context is one small table, which each batch replaces.
 """
 
-from abc import ABC, abstractmethod
-from datetime import timedelta
+from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import micros
-from tickloom.operators.cleaning import ARRIVAL_TOLERANCE, timely_ticks, with_date
+from tickloom.functions.times import shift
+from tickloom.operators.cleaning import timely_ticks
 from tickloom.operators.frames import empty_frame, union_all
 from tickloom.operators.indicators import MA_WINDOWS, with_framed_indicators
 from tickloom.operators.market import newest_ticks
-from tickloom.operators.messages import parse_ticks
 from tickloom.operators.series import Series
 from tickloom.operators.signals import ALERT_REACH, with_alerts
 from tickloom.operators.smoothing import STATE, Macd, smooth
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
-from tickloom.sources.stored import Load, StoredTable
-from tickloom.streaming.sinks import DEFAULT_INTERVAL, MergingSink, start_batches
+from tickloom.sources.stored import StoredTable
+from tickloom.streaming.holding import HeldTickJob
 from tickloom.workspace import cached
 
-# Ticks are either waiting (``is_new``) or context. One further row per coin holds the state of its averages.
-_STATE_SCHEMA = f"seq bigint, coin string, timestamp timestamp, price double, is_new boolean, {STATE} array<double>"
+# Each coin's last ticks, and one further row with the state of its averages, as they stood after a ``batch``.
+_CONTEXT = f"seq bigint, coin string, timestamp timestamp, price double, {STATE} array<double>, batch bigint"
 
 
-class OrderedTickJob(ABC):
+class OrderedTickJob(HeldTickJob):
     """Appends results for each tick, in its coin's order and exactly once, to the table at ``output``.
 
-    Only ticks stamped within ``tolerance`` of their arrival count. Each partition of the topic is expected in
-    the order of arrival; a tick that still turns up after its turn is processed as its coin's next, not dropped.
+    Only ticks stamped within ``tolerance`` of their arrival count. A tick that still turns up after its turn is
+    processed as its coin's next, not dropped.
     """
 
-    def __init__(self, spark: SparkSession, output: str, progress: str, tolerance: timedelta = ARRIVAL_TOLERANCE):
-        self._spark = spark
-        self._output = MergingSink(StoredTable(spark, output, ["date"]), fold_every=500)
-        self._state = StoredTable(spark, f"{progress}/ticks")
-        self._offsets = f"{progress}/stream"
-        self._tolerance = tolerance
-
     @property
     @abstractmethod
     def reach(self) -> int:
@@ -59,53 +46,33 @@ class OrderedTickJob(ABC):
     def present(self, analysed: DataFrame) -> DataFrame:
         """The rows to append for the analysed ticks."""
 
-    def start(self, messages: DataFrame, every: timedelta | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Start or resume following ``messages``."""
-        timely = timely_ticks(parse_ticks(messages), self._tolerance)
-        arrivals = timely.select(*PRICE_POINT, "topic_partition", "received_at")
-        return start_batches(arrivals, self._take_batch, self._offsets, every)
-
-    def finish(self) -> None:
-        """Emit the ticks that are still waiting. Call this once the input has ended and the stream has stopped."""
-        self._advance(self._held(), F.lit(True), Load("finish", self._state.version))
-
     def read(self) -> DataFrame:
         """Everything emitted so far."""
-        return self._output.read().drop("date")
-
-    def _held(self) -> DataFrame:
-        return self._state.read() if self._state.exists else empty_frame(self._spark, _STATE_SCHEMA)
-
-    def _take_batch(self, batch: DataFrame, load: Load) -> None:
-        if self._output.table.has_applied(Load("finish", self._state.version)):
-            # An earlier finish() stopped between storing its output and its state.
-            self.finish()
-        if self._state.has_applied(load):
+        return StoredTable(self.spark, self.output).read().drop("batch")
+
+    def admit(self, decoded: DataFrame) -> DataFrame:
+        due = shift("timestamp", self.tolerance).alias("due")
+        return timely_ticks(decoded, self.tolerance).select(*PRICE_POINT, "topic_partition", "received_at", due)
+
+    def store(self, ticks: DataFrame, number: int) -> None:
+        """Store the output first and the context second, so that a replay completes whichever is missing."""
+        output = StoredTable(self.spark, self.output, ["batch"])
+        table = StoredTable(self.spark, f"{self.progress}/context", ["part"])
+        table.settle()
+        context = table.read() if table.exists else empty_frame(self.spark, _CONTEXT)
+        if context.select("batch").first() == (number,):
             return
-        with cached(batch):
-            # While a backlog is worked off, the partition that is furthest behind decides what is complete.
-            reached = batch.groupBy("topic_partition").agg(F.max("received_at").alias("reached"))
-            read_until = reached.agg(F.unix_micros(F.min("reached"))).first()[0]
-            if read_until is not None:
-                new = batch.select(*PRICE_POINT, F.lit(True).alias("is_new"))
-                is_due = F.unix_micros("timestamp") < read_until - micros(self._tolerance)
-                self._advance(self._held().unionByName(new, allowMissingColumns=True), is_due, load)
-
-    def _advance(self, held: DataFrame, is_due: Column, load: Load) -> None:
-        """Store the output first and the state second, so that a replay completes whichever is missing."""
-        is_new, has_averages = F.col("is_new"), F.col(STATE).isNotNull()
-        ticks = held.where(~has_averages & (~is_new | is_due)).drop(STATE)
-        averages = held.where(has_averages).select("coin", STATE)
+        has_averages, batch = F.col(STATE).isNotNull(), F.lit(number).cast("long").alias("batch")
+        averages = context.where(has_averages).select("coin", STATE)
+        earlier = context.where(~has_averages).select(*PRICE_POINT, F.lit(False).alias("is_new"))
+        ticks = earlier.union(ticks.select(*PRICE_POINT, F.lit(True)))
         with cached(self.analyse(ticks, averages)) as analysed:
-            self._output.add(with_date(self.present(analysed)), load)
+            output.replace_partitions(self.present(analysed).select("*", batch))
             # The state begins with the number of ticks seen, so the greatest one is the latest.
-            advanced = averages.unionByName(analysed, allowMissingColumns=True).where(has_averages)
-            kept = (
-                held.where(is_new & ~is_due),
-                newest_ticks(ticks, self.reach).select(*PRICE_POINT, F.lit(False).alias("is_new")),
-                advanced.groupBy("coin").agg(F.max(STATE).alias(STATE)),
-            )
-            self._state.write(union_all(kept), load)
+            states = union_all([averages, analysed]).where(has_averages)
+            advanced = states.groupBy("coin").agg(F.max(STATE).alias(STATE))
+            kept = union_all([newest_ticks(ticks, self.reach).select(*PRICE_POINT), advanced])
+            table.replace_partitions(kept.select("*", batch, F.lit("all").alias("part")))
 
 
 class IndicatorStream(OrderedTickJob):

@@ -9,13 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import interval
 from tickloom.operators.frames import fence
-from tickloom.session import is_local, override_settings
-from tickloom.sources.parquet import WRITE_OPTIONS, WRITE_SETTINGS
-from tickloom.sources.stored import Load, StoredTable
+from tickloom.session import is_local, override_settings, shuffle_partitions
+from tickloom.sources.files import StoragePath
+from tickloom.sources.parquet import WRITE_SETTINGS
 
 # Every job takes the time between its batches as ``every``. With ``None`` it drains its source and stops.
 DEFAULT_INTERVAL = timedelta(seconds=30)
 
+# Unless the session chooses otherwise, state lives on the executors' disks and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class ForeignOutputError(ValueError):
+    """A stream without any progress was pointed at an output that already holds data."""
+
 
 def stream_writer(rows: DataFrame, progress: str, every: timedelta | None) -> DataStreamWriter:
     """A writer for the stream ``rows`` that keeps its offsets and state in ``progress``."""
@@ -31,60 +43,43 @@ def start_parquet_sink(
     rows: DataFrame, path: str, partition_by: Sequence[str], progress: str, every: timedelta | None
 ) -> StreamingQuery:
     """Append ``rows`` to a Parquet folder exactly once. Readers do not see the files of an unfinished batch."""
-    writer = stream_writer(rows, progress, every).format("parquet").options(**WRITE_OPTIONS)
+    _require_own_output(rows.sparkSession, path, progress)
     with _stream_settings(rows.sparkSession):
-        return writer.partitionBy(*partition_by).start(path)
+        return stream_writer(rows, progress, every).format("parquet").partitionBy(*partition_by).start(path)
 
 
 def start_batches(
     rows: DataFrame,
-    handle: Callable[[DataFrame, Load], None],
+    handle: Callable[[DataFrame, int], None],
+    output: str,
     progress: str,
     every: timedelta | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle(batch, load)`` for each batch. A batch replayed after a failure has the same load."""
+    """Let ``handle(batch, number)`` store each batch at ``output``. A replayed batch has the same rows and number."""
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # Spark 4.1 fails to cache a batch that is sorted by a column it no longer has; the fence hides the order.
-        handle(batch.select(fence("*")), Load("stream", number))
+        handle(batch.select(fence("*")), number)
 
+    _require_own_output(rows.sparkSession, output, progress)
     with _stream_settings(rows.sparkSession):
         return stream_writer(rows, progress, every).outputMode(mode).foreachBatch(on_batch).start()
 
 
-def _stream_settings(spark: SparkSession) -> AbstractContextManager:
+def state_partitions(spark: SparkSession) -> int:
     """A stream's state is never coalesced, so on one machine it gets a partition per core, not the default 200."""
-    partitions = "spark.sql.shuffle.partitions"
-    is_unsized = is_local(spark) and spark.conf.get(partitions, None) is None
-    sizing = {partitions: str(spark.sparkContext.defaultParallelism)} if is_unsized else {}
-    return override_settings(spark, {**WRITE_SETTINGS, **sizing})
-
-
-class MergingSink:
-    """A stored table to which each batch contributes rows, which ``combine`` merges with the stored ones by key.
-
-    Rewriting a large table for every small batch would cost far more than the batch. So a batch's rows are
-    stored beside the others and merged when read, and every ``fold_every``-th batch makes the merge permanent.
-    """
-
-    def __init__(
-        self, table: StoredTable, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, fold_every: int = 100
-    ):
-        self.table = table
-        self._combine = combine
-        self._fold_every = fold_every
-
-    def add(self, rows: DataFrame, load: Load) -> None:
-        """Merge one batch's rows in, unless that load is in already."""
-        if self.table.has_applied(load):
-            # The stateful steps before this sink still have to process a replayed batch to save their state.
-            rows.write.format("noop").mode("append").save()
-            return
-        self.table.append(rows, load)
-        if (load.number + 1) % self._fold_every == 0:
-            self.table.fold(self._combine)
-
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        return self._combine(self.table.read())
+    is_unsized = is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    return spark.sparkContext.defaultParallelism if is_unsized else shuffle_partitions(spark)
+
+
+def _require_own_output(spark: SparkSession, output: str, progress: str) -> None:
+    """A new stream counts its batches and its totals from 0, and would skip or overwrite those of an earlier one."""
+    if not StoragePath(spark, f"{progress}/metadata").exists() and StoragePath(spark, output).names():
+        raise ForeignOutputError(f"{output} was not written with {progress}; use its own progress, or a new output.")
+
+
+def _stream_settings(spark: SparkSession) -> AbstractContextManager:
+    state = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    return override_settings(spark, {**WRITE_SETTINGS, **state, **sizing})
