@@ -14,12 +14,14 @@ from tickloom.sources.tables import SCHEMAS, table_path
 _NET_FIGURES = {
     "amount",
     "cash_flow",
+    "expected_shortfall",
     "holdings_value",
     "open_amount",
     "open_cost",
     "position_before",
     "realized_pnl",
     "total_pnl",
+    "value_at_risk",
 }
 
 
@@ -61,7 +63,7 @@ def _agrees(name: str, value: object, wanted: dict) -> bool:
     if not (isinstance(value, float) and isinstance(other, float)):
         return value == other
     if name.startswith("macd"):
-        slack = 1e-12 * wanted["price"]
+        slack = 1e-12 * next(wanted[price] for price in ("price", "close", "latest_price") if price in wanted)
     else:
         slack = 1e-6 if name in _NET_FIGURES else 1e-12
     return math.isclose(value, other, rel_tol=1e-9, abs_tol=slack) or (math.isnan(value) and math.isnan(other))

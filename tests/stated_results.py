@@ -38,6 +38,9 @@ STATED_RESULTS = {
     market.refresh_rollup: market_sql.REFRESHED_ROLLUP,
     market.join_rollup: market_sql.TICKS_WITH_HOURLY_MEAN,
     market.lake_sql: market_sql.DAILY_ACTIVITY,
+    market.candle_indicators: market_sql.CANDLE_INDICATORS,
+    market.market_index: market_sql.MARKET_INDEX,
+    market.market_betas: market_sql.MARKET_BETAS,
     market.resample_candles: market_sql.CANDLES,
     market.hourly_price_grid: market_sql.HOURLY_PRICE_GRID,
     market.chart_downsample: market_sql.CHART_POINTS,
@@ -79,6 +82,7 @@ STATED_RESULTS = {
     accounts.value_holdings: accounts_sql.VALUED_HOLDINGS,
     accounts.portfolio_summary: accounts_sql.PORTFOLIO_SUMMARY,
     accounts.portfolio_report: accounts_sql.PORTFOLIO_SUMMARY,
+    accounts.portfolio_value_at_risk: accounts_sql.VALUE_AT_RISK,
     accounts.allocation: accounts_sql.ALLOCATION,
     accounts.account_leaderboard: accounts_sql.ACCOUNT_LEADERBOARD,
     accounts.daily_equity: accounts_sql.DAILY_EQUITY,
@@ -111,6 +115,7 @@ STATED_RESULTS = {
     ingest.feed_gaps: ingest_sql.FEED_GAPS,
     streams.stream_ingest: streams_sql.INGESTED_LAKE,
     streams.stream_resume: streams_sql.INGESTED_FOLDERS,
+    streams.lake_dashboard: streams_sql.DASHBOARD_REFRESHES,
     streams.debug_tap: streams_sql.TAPPED_MESSAGES,
     streams.stream_dedupe: streams_sql.DISTINCT_TICKS,
     streams.stream_indicators: streams_sql.LIVE_INDICATORS,

@@ -68,8 +68,9 @@ def test_the_account_panel_spells_out_each_accounts_profit(spark, data_root):
 
 def test_slippage_is_positive_where_an_account_did_worse_than_the_market(spark):
     rows = [trade(1, "BUY", 2, 101), trade(2, "SELL", 1, 90), trade(3, "BUY", 1, 1, timestamp=at(seconds=-1))]
+    rows += [trade(4, "BUY", 1, NAN, total_usd=5.0), trade(5, "SELL", 1, INF, total_usd=5.0)]
     result = portfolio.trade_slippage(table(spark, "trades", rows), ticks(spark, prices([100, 500])))
-    assert result.first() == approx((1, 2, 1, 0.055, 12))
+    assert result.first() == approx((1, 2, 2, 1, 0.055, 12))
 
 
 def test_equal_returns_share_a_rank(spark, any_chunks):

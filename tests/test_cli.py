@@ -18,13 +18,21 @@ def test_from_responses_to_reports_and_exports(spark, data_root, tmp_path, capsy
     history.mkdir()
     (history / "old.csv").write_text("coin,price,market_cap,timestamp\ngiant,7,1e20,2024-01-30T12:00:00Z\n")
 
-    run("produce", tables, topic)
+    run("produce", tables, topic, "--scorer", "full")
     run("backfill", history, topic)
     run("ingest", topic, lake, tmp_path / "progress", "--every", 0)
-    run("compact", lake, "--min-age", 0)
-    run("report", lake, tmp_path / "reports", "--as-of", "2024-01-31")
+    run("compact", lake, "--into", tmp_path / "compacted")
+    run("report", tmp_path / "compacted", tmp_path / "reports", "--as-of", "2024-01-31")
     assert "giant" in capsys.readouterr().out
 
+    run("dashboard", lake, tmp_path / "dashboard", "--coins", "giant", "--start", "2024-01-30", "--timeframe", "1D")
+    assert "giant" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "dashboard" / "market_panel")).first()[:2] == ("giant", 7)
+    run("header", tables, lake, "--save", tmp_path / "header")
+    assert spark.read.parquet(str(tmp_path / "header")).where("coin = 'giant'").first().value_text == "$7.00"
+    run("export-candles", lake, tmp_path / "candles", "--coins", "giant", "--timeframe", "1W", "--end", "2024-01-29")
+    assert spark.read.json(str(tmp_path / "candles")).select("close").collect() == [(7,)]
+
     run("build-rollups", tmp_path)
     run("sql", tmp_path, "SELECT rolling_avg_24h FROM agg_24h WHERE coin = :coin", "--param", "coin=giant")
     assert "7.0" in capsys.readouterr().out

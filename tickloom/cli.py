@@ -3,23 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.jobs import compaction, exports, flow, merges, publishing, report, rollups
+from tickloom.jobs import compaction, dashboard, exports, flow, merges, publishing, report, rollups
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.messages import parse_ticks
+from tickloom.operators.portfolio import dashboard_header
+from tickloom.operators.rollups import TIMEFRAMES
+from tickloom.operators.rule_sentiment import SCORERS
 from tickloom.plans.catalog import all_queries
 from tickloom.session import get_spark
 from tickloom.sources.history import read_history
 from tickloom.sources.lake import read_lake
 from tickloom.sources.parquet import stream_parquet
-from tickloom.sources.stored import Load
 from tickloom.sources.tables import SCHEMAS, read_table, read_tables
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import aggregates, candles, ingest, ordered
+from tickloom.streaming.holding import HeldTickJob
 from tickloom.streaming.sinks import DEFAULT_INTERVAL
 
 Arguments = argparse.Namespace
@@ -46,14 +49,19 @@ _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the lake as raw, and the rollups beside it"},
     "progress": {"help": "where the stream keeps its offsets and state"},
     "output": {"help": "where the result is stored"},
-    "load": {"type": int, "help": "the rising number of this load; one that was applied before is skipped"},
     "statement": {"help": "SQL over the views raw_crypto, agg_1h and agg_24h"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the reporting time, UTC if zoneless (default: now)"},
     "--coins": {"nargs": "+", "help": "only these coins"},
     "--every": {"type": _seconds, "default": DEFAULT_INTERVAL, "help": "seconds between batches; 0 drains and stops"},
-    "--finish": {"action": "store_true", "help": "the input has ended: also emit the ticks that still wait"},
-    "--min-age": {"type": _seconds, "default": timedelta(hours=1), "help": "leave files younger than these seconds"},
+    "--finish": {"action": "store_true", "help": "the input has ended: drain it, emit the waiting ticks and stop"},
+    "--partitions": {"type": int, "nargs": "+", "default": [], "help": "the topic's partitions, to wait for all"},
+    "--start": {"type": date.fromisoformat, "help": "the first day to show"},
+    "--end": {"type": date.fromisoformat, "help": "the last day to show"},
+    "--timeframe": {"choices": list(TIMEFRAMES), "help": "the length of the candles"},
+    "--scorer": {"choices": list(SCORERS), "default": "plain", "help": "how posts are scored (default: plain)"},
+    "--before": {"type": date.fromisoformat, "help": "leave this day and later ones alone"},
+    "--into": {"help": "keep the compacted copy here and the lake as it is; needed for a stream's lake"},
     "--param": {"type": _name_and_value, "action": "append", "default": [], "help": "NAME=VALUE, bound to :NAME"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
@@ -71,10 +79,10 @@ def _command(*arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("tables", "topic")
+@_command("tables", "topic", "--scorer")
 def _produce(spark: SparkSession, args: Arguments) -> None:
     """Publish one tick per stored poll."""
-    publishing.produce(spark, args.tables, args.topic)
+    publishing.produce(spark, args.tables, args.topic, SCORERS[args.scorer])
 
 
 @_command("history", "topic")
@@ -108,10 +116,30 @@ def _flow(spark: SparkSession, args: Arguments) -> int:
     return _show_reports(reports)
 
 
-@_command("lake", "output", "--coins")
+@_command("lake", "output", "--as-of", "--coins", "--start", "--end", "--timeframe")
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Store the coin list, market panel, charts and alerts of the lake, and show the panel."""
+    selection = dashboard.Selection(args.as_of, args.coins, args.start, args.end, args.timeframe)
+    dashboard.refresh_dashboard(spark, args.lake, args.output, selection)["market_panel"].show(truncate=False)
+
+
+@_command("tables", "lake", "--save")
+def _header(spark: SparkSession, args: Arguments) -> None:
+    """Show the dashboard's header figures for all coins and accounts."""
+    trades, accounts = read_tables(spark, args.tables, "trades", "accounts")
+    _emit(dashboard_header(trades, accounts, usable_ticks(read_lake(spark, args.lake))), args.save)
+
+
+@_command("lake", "output", "--coins", "--timeframe", "--start", "--end")
+def _export_candles(spark: SparkSession, args: Arguments) -> None:
+    """Export each coin's candles and their indicators as JSON records."""
+    exports.export_candles(read_lake(spark, args.lake), args.output, args.coins, args.timeframe, args.start, args.end)
+
+
+@_command("lake", "output", "--coins", "--start", "--end")
 def _export_market_data(spark: SparkSession, args: Arguments) -> None:
     """Export each coin's history and indicators as JSON records."""
-    exports.export_market_data(read_lake(spark, args.lake), args.output, args.coins)
+    exports.export_market_data(read_lake(spark, args.lake), args.output, args.coins, args.start, args.end)
 
 
 @_command("tables", "lake", "output")
@@ -121,10 +149,11 @@ def _export_portfolios(spark: SparkSession, args: Arguments) -> None:
     exports.export_portfolios(trades, accounts, read_lake(spark, args.lake), args.output)
 
 
-@_command("tables", "output")
+@_command("tables", "output", "--scorer")
 def _export_posts(spark: SparkSession, args: Arguments) -> None:
     """Export each coin's newest forum posts as JSON records."""
-    exports.export_post_feed(*read_tables(spark, args.tables, "post_responses", "lexicon"), args.output)
+    responses, lexicon = read_tables(spark, args.tables, "post_responses", "lexicon")
+    exports.export_post_feed(responses, lexicon, args.output, SCORERS[args.scorer])
 
 
 @_command("warehouse")
@@ -133,11 +162,11 @@ def _build_rollups(spark: SparkSession, args: Arguments) -> None:
     rollups.build_rollups(spark, args.warehouse)
 
 
-@_command("inbox", "warehouse", "load")
+@_command("inbox", "warehouse")
 def _refresh_rollup(spark: SparkSession, args: Arguments) -> None:
-    """Merge one folder of new messages into the hourly rollup."""
+    """Merge a folder of messages into the rollups; those merged before are passed over."""
     ticks = usable_ticks(parse_ticks(open_topic(args.inbox).read(spark)))
-    rollups.refresh_hourly_rollup(ticks, args.warehouse, Load("messages", args.load))
+    rollups.refresh_hourly_rollup(ticks, args.warehouse)
 
 
 @_command("history", "output")
@@ -146,16 +175,16 @@ def _upsert_history(spark: SparkSession, args: Arguments) -> None:
     merges.upsert_history(read_history(spark, args.history), args.output)
 
 
-@_command("tables", "output", "load")
+@_command("tables", "output")
 def _archive_posts(spark: SparkSession, args: Arguments) -> None:
     """Merge stored forum responses into the post archive."""
-    merges.upsert_post_archive(read_table(spark, args.tables, "post_responses"), args.output, Load("forum", args.load))
+    merges.upsert_post_archive(read_table(spark, args.tables, "post_responses"), args.output)
 
 
-@_command("lake", "--min-age")
+@_command("lake", "--before", "--into")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the lake's small files into large ones."""
-    compaction.compact_lake(spark, args.lake, min_age=args.min_age)
+    compaction.compact_lake(spark, args.lake, before=args.before, into=args.into)
 
 
 @_command("warehouse", "statement", "--param", "--save")
@@ -189,10 +218,10 @@ def _stream_rollups(spark: SparkSession, args: Arguments) -> None:
     _follow(aggregates.start_rollups, args, args.topic.stream(spark))
 
 
-@_command("topic", "output", "progress", "--every")
+@_command("topic", "output", "progress", "--every", "--finish", "--partitions")
 def _stream_candles(spark: SparkSession, args: Arguments) -> None:
     """Append each quarter-hour candle once it is final."""
-    _follow(candles.start_candles, args, args.topic.stream(spark))
+    _follow_in_order(candles.CandleStream, spark, args)
 
 
 @_command("topic", "output", "progress", "--every")
@@ -201,16 +230,16 @@ def _stream_prices(spark: SparkSession, args: Arguments) -> None:
     _follow(aggregates.start_price_board, args, args.topic.stream(spark))
 
 
-@_command("topic", "output", "progress", "--every", "--finish")
+@_command("topic", "output", "progress", "--every", "--finish", "--partitions")
 def _stream_indicators(spark: SparkSession, args: Arguments) -> None:
     """Append the indicators of each new tick."""
-    _follow_in_order(ordered.IndicatorStream(spark, args.output, args.progress), args, args.topic.stream(spark))
+    _follow_in_order(ordered.IndicatorStream, spark, args)
 
 
-@_command("topic", "output", "progress", "--every", "--finish")
+@_command("topic", "output", "progress", "--every", "--finish", "--partitions")
 def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
     """Append RSI and price-jump alerts."""
-    _follow_in_order(ordered.AlertStream(spark, args.output, args.progress), args, args.topic.stream(spark))
+    _follow_in_order(ordered.AlertStream, spark, args)
 
 
 @_command("aggregator", "exchange", "tables", "output", "progress", "--every")
@@ -237,10 +266,12 @@ def _follow(start: Callable[..., StreamingQuery], args: Arguments, *inputs: Data
     start(*inputs, args.output, args.progress, args.every).awaitTermination()
 
 
-def _follow_in_order(job: ordered.OrderedTickJob, args: Arguments, messages: DataFrame) -> None:
-    job.start(messages, args.every).awaitTermination()
+def _follow_in_order(kind: type[HeldTickJob], spark: SparkSession, args: Arguments) -> None:
+    job = kind(spark, args.output, args.progress, partitions=args.partitions)
     if args.finish:
-        job.finish()
+        job.finish(args.topic.stream(spark))
+    else:
+        job.start(args.topic.stream(spark), args.every).awaitTermination()
 
 
 def _show_reports(reports: Mapping[str, DataFrame]) -> int:

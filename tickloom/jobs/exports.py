@@ -4,20 +4,46 @@ Each writes to a new folder and returns the records as stored.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.cleaning import select_coins, usable_ticks, with_date
+from tickloom.operators.candle_series import candle_indicators
+from tickloom.operators.cleaning import select_coins, select_dates, usable_ticks, with_date
 from tickloom.operators.indicators import technical_indicators
 from tickloom.operators.listings import post_feed
 from tickloom.operators.portfolio import portfolios
+from tickloom.operators.rollups import TIMEFRAMES
+from tickloom.operators.sentiment import Scorer, score_sentiment
 from tickloom.sources.records import export_records
 
 
-def export_market_data(ticks: DataFrame, output: str, coins: Sequence[str] | None = None) -> DataFrame:
-    """One record per usable tick of ``coins`` (default: all), with its position, metrics and indicators."""
-    chosen = ticks if coins is None else select_coins(ticks, coins)
-    return export_records(with_date(technical_indicators(usable_ticks(chosen))), output)
+def export_market_data(
+    ticks: DataFrame,
+    output: str,
+    coins: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """One record per usable tick of ``coins`` (default: all), with its position, metrics and indicators.
+
+    The days from ``start`` to ``end`` select records, and change none of their values.
+    """
+    history = with_date(technical_indicators(usable_ticks(select_coins(ticks, coins))))
+    return export_records(select_dates(history, start, end), output)
+
+
+def export_candles(
+    ticks: DataFrame,
+    output: str,
+    coins: Sequence[str] | None = None,
+    timeframe: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """One record per candle of ``coins`` and ``timeframe`` (default: all) that overlaps the days, with indicators."""
+    timeframes = list(TIMEFRAMES) if timeframe is None else [timeframe]
+    return export_records(candle_indicators(usable_ticks(select_coins(ticks, coins)), timeframes, start, end), output)
 
 
 def export_portfolios(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, output: str) -> DataFrame:
@@ -25,6 +51,8 @@ def export_portfolios(trades: DataFrame, accounts: DataFrame, ticks: DataFrame,
     return export_records(portfolios(trades, accounts, usable_ticks(ticks)), output)
 
 
-def export_post_feed(responses: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
+def export_post_feed(
+    responses: DataFrame, lexicon: DataFrame, output: str, scorer: Scorer = score_sentiment
+) -> DataFrame:
     """One record for each of a coin's newest forum posts, with its full text, score and label."""
-    return export_records(post_feed(responses, lexicon), output)
+    return export_records(post_feed(responses, lexicon, scorer=scorer), output)

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import at_last_tick
 from tickloom.functions.numbers import finite_or, percent_of, relative_change
 from tickloom.functions.text import dollar_text, money_text, percent_text, profit_class, quantity_text
 from tickloom.functions.times import utc_date
 from tickloom.operators.asof import asof_join
+from tickloom.operators.frames import union_all
 from tickloom.operators.ledger import (
     EVENT_KEY,
     HOLDING_KEY,
@@ -18,7 +20,7 @@ from tickloom.operators.ledger import (
     opening_balance,
     positions,
 )
-from tickloom.operators.market import latest_price
+from tickloom.operators.market import latest_price, market_snapshot, newest_ticks
 from tickloom.operators.orders import open_orders
 from tickloom.operators.series import Series
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
@@ -54,11 +56,14 @@ def trade_slippage(trades: DataFrame, ticks: DataFrame, off_market: float = 0.05
 
     Slippage is positive where the account bought dearer or sold cheaper than the market. A trade that is more
     than ``off_market`` away in either direction is counted, since nothing checks a stated price on entry.
+    Trades whose stated price is not finite are counted as ``unpriced_trades``, and in nothing else.
     """
-    priced = _with_market_tick(counted_trades(trades), ticks).where(F.col("tick").isNotNull())
+    stated = counted_trades(trades).withColumn("price", finite_or("price", None))
+    priced = _with_market_tick(stated, ticks).where(F.col("tick").isNotNull())
     deviation = relative_change("price", "tick.price")
     return priced.groupBy("account_id").agg(
-        F.count("*").alias("priced_trades"),
+        F.count("price").alias("priced_trades"),
+        F.count_if(F.col("price").isNull()).alias("unpriced_trades"),
         F.count_if(F.abs(deviation) > off_market).alias("off_market_trades"),
         F.avg(F.when(F.col("type") == "BUY", deviation).otherwise(-deviation)).alias("mean_slippage"),
         F.sum(coin_flow() * (F.col("price") - F.col("tick.price"))).alias("slippage_usd"),
@@ -137,6 +142,31 @@ def account_panel(trades: DataFrame, accounts: DataFrame, ticks: DataFrame) -> D
     )
 
 
+def dashboard_header(trades: DataFrame, accounts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The header figures as text: each coin's price, and each account's portfolio value, balance and holdings."""
+
+    def figure(name: str, coin: Column, value: Column, delta: Column) -> Column:
+        fields = {"figure": F.lit(name), "coin": coin, "value_text": value, "delta_text": delta}
+        return F.struct(*[field.cast("string").alias(label) for label, field in fields.items()])
+
+    def holding(held: Column) -> Column:
+        return figure("holdings", held["coin"], quantity_text(held["amount"]), dollar_text(held["value"]))
+
+    # Every figure needs at most a coin's last two ticks, so all ticks are read only once.
+    newest, nothing = materialize(newest_ticks(ticks.select(*PRICE_POINT), 2).drop("age")), F.lit(None)
+    price = figure("price", F.col("coin"), dollar_text("latest_price"), percent_text("price_change_pct"))
+    totals = F.array(
+        figure("portfolio_value", nothing, dollar_text("total_portfolio_value"), percent_text("total_pnl_pct")),
+        figure("balance", nothing, dollar_text("balance"), nothing),
+    )
+    of_account = F.inline(F.concat(totals, F.transform("holdings", holding)))
+    parts = [
+        market_snapshot(newest).select(F.inline(F.array(price))),
+        portfolios(trades, accounts, newest).select("account_id", of_account),
+    ]
+    return union_all(parts).select("figure", "account_id", "coin", "value_text", "delta_text")
+
+
 def account_leaderboard(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, decimals: int = 4) -> DataFrame:
     """All accounts that traded, ranked by return. Returns that agree to ``decimals`` places share a rank."""
     returns = (
@@ -202,7 +232,7 @@ def daily_equity(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, start
         .agg(F.sum(coin_flow()).alias("amount"), F.sum(cash_flow()).alias("cash_flow"))
         .withColumns({name: F.sum(name).over(so_far) for name in ("amount", "cash_flow")})
     )
-    closes = by_day(ticks).groupBy("coin", "date").agg(F.max_by("price", F.struct(*TICK_ORDER)).alias("close"))
+    closes = by_day(ticks).groupBy("coin", "date").agg(at_last_tick("price").alias("close"))
     value = F.col("amount") * F.coalesce("close", F.lit(0.0))
     cash = opening_balance() + F.col("cash_flow")
     return (

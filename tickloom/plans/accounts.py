@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.exports import export_portfolios
-from tickloom.operators import ledger, orders, portfolio
+from tickloom.operators import ledger, orders, portfolio, value_at_risk
 from tickloom.plans.inputs import LAST_DAY, PERIOD_START, archived_ticks
 from tickloom.sources.tables import read_table, read_tables
 from tickloom.workspace import new_folder
@@ -56,6 +56,17 @@ def dashboard_holdings_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.holdings_panel(*_books(spark, data_dir))
 
 
+def dashboard_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header figures of every coin and account as display text."""
+    return portfolio.dashboard_header(*_books(spark, data_dir))
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's holdings could lose in an hour: the 95% value at risk and the expected shortfall."""
+    trades = read_table(spark, data_dir, "trades")
+    return value_at_risk.portfolio_value_at_risk(trades, archived_ticks(spark, data_dir))
+
+
 def allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding as a percentage of its account's total value."""
     return portfolio.allocation(*_books(spark, data_dir))

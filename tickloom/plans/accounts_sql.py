@@ -1,6 +1,6 @@
 """The results of the account queries, stated in DuckDB SQL."""
 
-from tickloom.plans.inputs_sql import USABLE, finite_or, utc_date
+from tickloom.plans.inputs_sql import BARS, USABLE, finite_or, utc_date
 from tickloom.plans.market_sql import LATEST_PRICE
 
 _OPENING = finite_or("initial_balance", "100000")
@@ -101,13 +101,25 @@ SELECT account_id, seq, trade.coin, total_usd, tick_timestamp, tick_price, total
 FROM (SELECT DISTINCT * FROM trades) AS trade
 ASOF LEFT JOIN quotes ON trade.coin = quotes.coin AND timestamp >= tick_timestamp"""
 
+VALUE_AT_RISK = f"""
+WITH {_BOOKS}, {BARS},
+moves AS (SELECT * FROM bars WHERE hourly_return IS NOT NULL),
+hours AS (SELECT DISTINCT hour FROM moves),
+losses AS (
+    SELECT account_id, -sum(value * coalesce(hourly_return, 0)) AS loss
+    FROM (FROM valued, hours) LEFT JOIN moves USING (coin, hour) GROUP BY account_id, hour
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY loss DESC) <= (SELECT ceil(count(*) / 20) FROM hours)
+)
+SELECT account_id, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+FROM (SELECT DISTINCT account_id FROM valued) LEFT JOIN losses USING (account_id) GROUP BY account_id"""
+
 TRADE_SLIPPAGE = f"""
-WITH {_COUNTED}
-SELECT account_id, count(*) AS priced_trades,
+WITH {_COUNTED}, stated AS (SELECT * REPLACE ({finite_or("price", "NULL")} AS price) FROM counted)
+SELECT account_id, count(price) AS priced_trades, count(*) - count(price) AS unpriced_trades,
        count(*) FILTER (abs((price - tick_price) / tick_price) > 0.05::DOUBLE) AS off_market_trades,
        avg((price - tick_price) / tick_price * CASE type WHEN 'BUY' THEN 1 ELSE -1 END) AS mean_slippage,
        sum(coins * (price - tick_price)) AS slippage_usd
-FROM counted JOIN ({TRADES_AT_MARKET_PRICE}) USING (account_id, seq) WHERE tick_price IS NOT NULL GROUP BY ALL"""
+FROM stated JOIN ({TRADES_AT_MARKET_PRICE}) USING (account_id, seq) WHERE tick_price IS NOT NULL GROUP BY ALL"""
 
 LEDGER_AUDIT = f"""
 WITH {_COUNTED}

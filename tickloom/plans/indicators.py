@@ -6,7 +6,6 @@ from tickloom.jobs.exports import export_market_data
 from tickloom.operators import indicators, risk, signals
 from tickloom.operators.smoothing import Ema
 from tickloom.plans.inputs import archived_ticks, price_points
-from tickloom.schemas import PRICE_POINT
 from tickloom.sources.tables import read_table
 from tickloom.workspace import new_folder
 
@@ -23,9 +22,7 @@ def market_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart lines of every coin: price, volume, moving averages, bands, RSI and the adjusted MACD."""
-    ticks = archived_ticks(spark, data_dir).select(*PRICE_POINT, "vol_24h")
-    lines = ["ma_7", "ma_20", "bb_upper", "bb_lower", "rsi", "macd", "macd_signal", "macd_histogram"]
-    return indicators.technical_indicators(ticks, ma_windows=(7, 20), adjust=True).select(*ticks.columns, *lines)
+    return indicators.chart_series(archived_ticks(spark, data_dir))
 
 
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import HOUR
+from tickloom.jobs.exports import export_candles
 from tickloom.jobs.report import as_one_table, run_market_report
 from tickloom.jobs.rollups import refresh_hourly_rollup, run_sql, store_rollup
 from tickloom.operators import market, rollups
+from tickloom.operators import market_index as index
 from tickloom.operators.cleaning import clean_ticks, drop_invalid_prices, usable_ticks
 from tickloom.operators.messages import parse_ticks
 from tickloom.plans.inputs import AS_OF, PERIOD_START, archived_ticks, load_lake, price_points
-from tickloom.sources.stored import Load
 from tickloom.sources.tables import read_table
 from tickloom.workspace import new_folder
 
@@ -125,7 +126,7 @@ def refresh_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_folder(spark, "warehouse")
     store_rollup(rollups.agg_1h(archived_ticks(spark, data_dir)), warehouse, "1h")
     live_ticks = usable_ticks(parse_ticks(read_table(spark, data_dir, "tick_messages")))
-    return refresh_hourly_rollup(live_ticks, warehouse, Load("tick_messages"))
+    return refresh_hourly_rollup(live_ticks, warehouse)
 
 
 def join_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,21 @@ def resample_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.resample(archived_ticks(spark, data_dir))
 
 
+def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every coin's candles of all timeframes, with ten indicators, as JSON records, and read them back."""
+    return export_candles(read_table(spark, data_dir, "ticks"), new_folder(spark, "candles"))
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly index of the whole market, weighted by market cap, with the numbers of rising and falling coins."""
+    return index.market_index(archived_ticks(spark, data_dir))
+
+
+def market_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each coin moves with the market index, and what it returns beyond that."""
+    return index.market_betas(archived_ticks(spark, data_dir))
+
+
 def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All coins on one hourly grid over the reporting period, with time-weighted prices."""
     return rollups.hourly_price_grid(archived_ticks(spark, data_dir), PERIOD_START, AS_OF)

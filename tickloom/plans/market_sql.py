@@ -2,10 +2,12 @@
 
 from tickloom.plans.inputs_sql import (
     AS_OF,
+    BARS,
     CHANGES,
     DECODED,
     FRAMED,
     IN_ORDER,
+    SMOOTHED,
     TICK_FIELDS,
     USABLE,
     pearson,
@@ -156,6 +158,43 @@ SELECT timeframe, coin, period_start, first(price ORDER BY timestamp, seq) AS op
        last(vol_24h ORDER BY timestamp, seq) AS vol_24h, count(*) AS ticks
 FROM periods GROUP BY ALL"""
 
+_INDICATORS = "ma_7 ma_20 ma_50 rsi bb_middle bb_upper bb_lower macd macd_signal macd_histogram".split()
+
+CANDLE_INDICATORS = f"""
+WITH RECURSIVE candles AS MATERIALIZED ({CANDLES}),
+usable AS (
+    SELECT * EXCLUDE (coin), coin AS name, timeframe || coin AS coin, period_start AS timestamp,
+           0 AS seq, close AS price
+    FROM candles
+), {SMOOTHED}
+SELECT timeframe, name AS coin, period_start, open, high, low, close,
+       {", ".join(f"CASE WHEN coin_ticks >= 20 THEN {name} END AS {name}" for name in _INDICATORS)}
+FROM smoothed"""
+
+MARKET_INDEX = f"""
+WITH {USABLE},
+hours AS (SELECT DISTINCT {_HOUR} AS hour_start FROM usable),
+prices AS (SELECT coin, timestamp, arg_max(price, seq) AS price FROM usable GROUP BY ALL),
+caps AS (SELECT coin, timestamp, arg_max(market_cap, seq) AS cap FROM usable WHERE market_cap > 0 GROUP BY ALL),
+grid AS (SELECT *, hour_start + INTERVAL 1 HOUR AS hour_end FROM hours, (SELECT DISTINCT coin FROM usable)),
+members AS (
+    SELECT hour_start, cap, (closing.price - opening.price) / opening.price AS change FROM grid
+    ASOF JOIN caps ON caps.coin = grid.coin AND hour_start > caps.timestamp
+    ASOF JOIN prices AS opening ON opening.coin = grid.coin AND hour_start > opening.timestamp
+    ASOF JOIN prices AS closing ON closing.coin = grid.coin AND hour_end > closing.timestamp
+)
+SELECT hour_start, count(cap) AS members, coalesce(sum(cap * change) / sum(cap), 0) AS index_return,
+       100 * product(1 + index_return) OVER (ORDER BY hour_start) AS level,
+       count(*) FILTER (change > 0) AS advancers, count(*) FILTER (change < 0) AS decliners
+FROM hours LEFT JOIN members USING (hour_start) GROUP BY hour_start"""
+
+MARKET_BETAS = f"""
+WITH market AS MATERIALIZED ({MARKET_INDEX}), {BARS}
+SELECT coin, count(*) AS hours, regr_slope(hourly_return, index_return) AS beta,
+       regr_intercept(hourly_return, index_return) AS alpha, {pearson("hourly_return", "index_return")} AS correlation
+FROM bars JOIN market ON hour * 3600 = epoch(hour_start)
+WHERE hourly_return IS NOT NULL AND members > 0 GROUP BY coin HAVING hours >= 3"""
+
 HOURLY_PRICE_GRID = f"""
 WITH {USABLE},
 spans AS (

@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.columns import at_last_tick
+from tickloom.jobs.dashboard import refresh_dashboard
 from tickloom.jobs.rollups import rollup_table
 from tickloom.operators.frames import union_all
 from tickloom.operators.quotes import SOURCES
+from tickloom.operators.rollups import candles
 from tickloom.plans.inputs import LAST_DAY
 from tickloom.schemas import TICK_FIELDS
 from tickloom.sources.lake import LAKE_PARTITIONS, read_lake
 from tickloom.sources.tables import SCHEMAS, read_table, read_tables, table_path
-from tickloom.sources.topics import read_tick_stream
-from tickloom.streaming import aggregates, candles, ingest
-from tickloom.streaming.ordered import AlertStream, IndicatorStream, OrderedTickJob
+from tickloom.sources.topics import FolderTopic, read_tick_stream
+from tickloom.streaming import aggregates, ingest
+from tickloom.streaming.candles import CandleStream
+from tickloom.streaming.holding import HeldTickJob
+from tickloom.streaming.ordered import AlertStream, IndicatorStream
 from tickloom.streaming.replay import replay, split_at
 from tickloom.workspace import new_folder
 
@@ -38,14 +43,35 @@ def _replay_table(spark: SparkSession, data_dir: str, table: str, start: Callabl
     return output
 
 
-def _replay_in_order(spark: SparkSession, data_dir: str, job: type[OrderedTickJob]) -> DataFrame:
+def _replay_to_the_end[Job: HeldTickJob](spark: SparkSession, data_dir: str, kind: type[Job]) -> Job:
     root = new_folder(spark, "stream")
-    locations = (spark, f"{root}/output", f"{root}/progress")
-    messages = _deliveries(spark, data_dir, "tick_messages")
-    replay(messages, f"{root}/inbox", lambda stream: job(*locations).start(stream, every=None))
-    stopped = job(*locations)
-    stopped.finish()
-    return stopped.read()
+    topic, job = FolderTopic(f"{root}/topic"), kind(spark, f"{root}/output", f"{root}/progress")
+    earlier, later = _deliveries(spark, data_dir, "tick_messages")
+    topic.publish(earlier)
+    job.start(topic.stream(spark), every=None).awaitTermination()
+    topic.publish(later)
+    job.finish(topic.stream(spark))
+    return job
+
+
+def lake_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the messages in two loads, refresh the dashboard from the lake after each, and sum up its views."""
+    root = new_folder(spark, "dashboard")
+    topic, lake, summaries = FolderTopic(f"{root}/topic"), f"{root}/lake", []
+    last_points = [at_last_tick(line).alias(line) for line in ("ma_20", "bb_upper", "bb_lower", "macd")]
+    for refresh, messages in enumerate(_deliveries(spark, data_dir, "tick_messages"), 1):
+        topic.publish(messages)
+        ingest.start_ingest(topic.stream(spark), lake, f"{root}/progress", every=None).awaitTermination()
+        views = refresh_dashboard(spark, lake, f"{root}/refresh-{refresh}")
+        summaries.append(
+            views["coins"]
+            .join(views["market_panel"].drop("price_change"), "coin")
+            .join(views["charts"].groupBy("coin").agg(*last_points), "coin")
+            .join(views["alerts"].groupBy("coin").agg(F.count("*").alias("alerts")), "coin", "left")
+            .fillna({"alerts": 0})
+            .select(F.lit(refresh).alias("refresh"), "*")
+        )
+    return union_all(summaries)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +119,12 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technical indicators of every timely tick of the stream."""
-    return _replay_in_order(spark, data_dir, IndicatorStream)
+    return _replay_to_the_end(spark, data_dir, IndicatorStream).read()
 
 
 def stream_trade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RSI and price-jump alerts that the stream raises."""
-    return _replay_in_order(spark, data_dir, AlertStream)
+    return _replay_to_the_end(spark, data_dir, AlertStream).read()
 
 
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +140,10 @@ def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter-hour candles that the stream has closed."""
-    return candles.read_candles(spark, _replay_table(spark, data_dir, "tick_messages", candles.start_candles))
+    """The stream's quarter-hour candles and, marked ``is_late``, those of the ticks that arrived after the close."""
+    job = _replay_to_the_end(spark, data_dir, CandleStream)
+    missed = candles(job.read_late(), job.length)
+    return job.read().withColumn("is_late", F.lit(False)).union(missed.withColumn("is_late", F.lit(True)))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

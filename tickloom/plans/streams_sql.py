@@ -1,7 +1,17 @@
 """What the streaming jobs have stored once their input has ended, stated as batch DuckDB SQL."""
 
 from tickloom.plans.feeds_sql import POLLS, SCORED_ARCHIVE
-from tickloom.plans.inputs_sql import ALERTS, CHANGES, DECODED, SMOOTHED, TICK_FIELDS, cleaned, usable, utc_floor
+from tickloom.plans.inputs_sql import (
+    ALERTS,
+    CHANGES,
+    DECODED,
+    IN_ORDER,
+    SMOOTHED,
+    TICK_FIELDS,
+    cleaned,
+    usable,
+    utc_floor,
+)
 
 _LIVE = f"{DECODED}, usable AS ({usable('decoded')})"
 _TIMELY = f"{DECODED}, usable AS ({usable('decoded')} AND abs(epoch_us(received_at) - epoch_us(timestamp)) <= 600e6)"
@@ -35,12 +45,32 @@ SELECT hours || 'h' AS period, coin, window_start, window_start + to_hours(hours
 FROM periods GROUP BY ALL"""
 
 CLOSED_CANDLES = f"""
-WITH {_TIMELY}
+WITH {_LIVE}
 SELECT coin, to_timestamp(floor(epoch(timestamp) / 900) * 900) AS period_start,
        first(price ORDER BY timestamp, seq) AS open, max(price) AS high, min(price) AS low,
-       last(price ORDER BY timestamp, seq) AS close, last(vol_24h ORDER BY timestamp, seq) AS vol_24h, count(*) AS ticks
-FROM usable WHERE period_start + INTERVAL 15 MINUTE <= (SELECT max(timestamp) FROM usable) - INTERVAL 20 MINUTE
-GROUP BY ALL"""
+       last(price ORDER BY timestamp, seq) AS close, last(vol_24h ORDER BY timestamp, seq) AS vol_24h,
+       count(*) AS ticks, received_at > period_start + INTERVAL 25 MINUTE AS is_late
+FROM usable GROUP BY ALL"""
+
+
+def _dashboard(refresh: int, is_loaded: str) -> str:
+    long_only = {"rsi": "rsi", "rsi_signal": "rsi_zone", "ma_20": "ma_20", "bb_upper": "bb_upper"}
+    long_only |= {"bb_lower": "bb_lower", "macd": "adjusted_macd"}
+    return f"""(
+WITH RECURSIVE {DECODED}, usable AS ({usable("decoded")} AND {is_loaded}), {SMOOTHED},
+raised AS (WITH {ALERTS} SELECT coin, count(*) AS alerts FROM alerts GROUP BY coin)
+SELECT {refresh} AS refresh, coin, coin_ticks AS ticks, price AS latest_price,
+       coalesce(pct_change * 100, 0) AS price_change_pct,
+       CASE WHEN position > 1 THEN max(price) OVER w END AS recent_high,
+       CASE WHEN position > 1 THEN min(price) OVER w END AS recent_low,
+       {", ".join(f"CASE WHEN position >= 20 THEN {source} END AS {name}" for name, source in long_only.items())},
+       coalesce(alerts, 0) AS alerts
+FROM smoothed LEFT JOIN raised USING (coin) WINDOW w AS ({IN_ORDER} ROWS 23 PRECEDING) QUALIFY position = coin_ticks)"""
+
+
+_FIRST_LOAD = "received_at < TIMESTAMPTZ '2024-01-30 00:00:00+00'"
+
+DASHBOARD_REFRESHES = f"{_dashboard(1, _FIRST_LOAD)} UNION ALL {_dashboard(2, 'true')}"
 
 PRICE_BOARD = f"""
 WITH {_LIVE}, {CHANGES}
