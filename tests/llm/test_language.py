@@ -70,7 +70,8 @@ def test_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     languages = list(SYLLABLES) * 20
     texts = [sentence(generator, language).upper() for language in languages]
     assert model.languages == ("aa", "bb", "cc")
-    assert column(identify_language(documents(spark, texts, lang=["cc"] * 60), model), "lang_pred", "doc_id") == languages
+    identified = identify_language(documents(spark, texts, lang=["cc"] * 60), model)
+    assert column(identified, "lang_pred", "doc_id") == languages
 
 
 def test_the_whole_text_counts(spark, model):

@@ -58,7 +58,8 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
     mixed = draw_mix(docs, plan, block_size=100, blocks_per_shard=200)
     rows = records(mixed, "shard", "position")
     for share in plan.shares:
-        assert sum(sizes[row["doc_id"]] for row in rows if row["source"] == share.source) == approx(share.target, abs=20)
+        taken = sum(sizes[row["doc_id"]] for row in rows if row["source"] == share.source)
+        assert taken == approx(share.target, abs=20)
     assert len({(row["doc_id"], row["epoch"]) for row in rows}) == len(rows)
     assert {row["epoch"] for row in rows} == {0, 1}
     for shard in range(rows[-1]["shard"] + 1):

@@ -36,7 +36,8 @@ def test_the_gradients_are_those_of_the_loss():
 
     def loss():
         ones = network.probabilities(features)
-        return -np.log(np.where(truth, ones, 1 - ones)).mean() + 0.05 * ((weights[0] ** 2).sum() + weights[2] @ weights[2])
+        squares = (weights[0] ** 2).sum() + (weights[2] ** 2).sum()
+        return -np.log(np.where(truth, ones, 1 - ones)).mean() + 0.05 * squares
 
     for weight, gradient in zip(weights, network.gradients(features, truth, penalty=0.1)):
         for place in np.ndindex(weight.shape):
@@ -56,7 +57,8 @@ def test_calibration_undoes_overconfidence():
     generator = np.random.default_rng(2)
     log_odds = generator.normal(0, 2, (20_000, 1))
     truth = generator.random(20_000) < 1 / (1 + np.exp(-log_odds[:, 0]))
-    tripled = Network(np.zeros(1), np.ones(1), (np.array([[1.0, -1.0]]), np.zeros(2), np.array([3.0, -3.0]), np.zeros(1)))
+    weights = (np.array([[1.0, -1.0]]), np.zeros(2), np.array([3.0, -3.0]), np.zeros(1))
+    tripled = Network(np.zeros(1), np.ones(1), weights)
     assert tripled.calibrated(log_odds, truth).temperature == approx(3, rel=0.06)
 
 

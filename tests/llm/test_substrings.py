@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -30,7 +29,7 @@ def kept_words(texts, window):
     split = [words_of(text) for text in texts]
     repeats = [place for place, first in first_holders(split, window).items() if first < place[0]]
     covered = {(number, start + offset) for number, start in repeats for offset in range(window)}
-    return [[word for at, word in enumerate(words) if (number, at) not in covered] for number, words in enumerate(split)]
+    return [[word for at, word in enumerate(words) if (row, at) not in covered] for row, words in enumerate(split)]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +40,8 @@ def planted():
     texts = [[*prose(generator, generator.randint(0, 40), 2), *passage, *prose(generator, 30, 2)] for _ in range(30)]
     texts += [[*prose(generator, 30), *line, *prose(generator, 30)] for _ in range(20)]
     texts += [other, other, *[[f"x{n}", *other[n : 2 * n], f"y{n}"] for n in (49, 50, 51)], prose(generator, 60) * 2]
-    texts += [["la"] * 49, ["la"] * 120, ["la"] * 50, ["a", "b"] * 40, ["b", "a"] * 25, [word.upper() for word in other]]
+    texts += [["la"] * 49, ["la"] * 120, ["la"] * 50, ["a", "b"] * 40, ["b", "a"] * 25]
+    texts.append([word.upper() for word in other])
     generator.shuffle(texts)
     return [generator.choice([" ", "\n", " \t "]).join(words) for words in texts]
 
@@ -54,7 +54,8 @@ def test_the_sparse_tree_finds_the_first_holder_of_every_window(split, window, d
     rows, starts, holders = found["row"], found["start"], {}
     if len(rows):
         texts = [" ".join(split[r][s : s + n + window - 1]) for r, s, n in zip(rows, starts, found["windows"])]
-        for leaf, offset, count, first in zip(*earliest_holders(Words.of(pa.array(texts)), found["lead"], rows, window)):
+        repeats = earliest_holders(Words.of(pa.array(texts)), found["lead"], rows, window)
+        for leaf, offset, count, first in zip(*repeats):
             holders |= {(rows[leaf], starts[leaf] + offset + step): first for step in range(count)}
     assert holders == first_holders(split, window)
 
@@ -77,7 +78,8 @@ def test_prefixes_grow_until_every_subtree_fits(spark, planted):
 
 
 def test_odd_rows(spark):
-    texts = [*ODD_TEXTS, ODD_TEXTS[-1], "a b c d", "a b c d", "x\ta b c\n\ny  b c d ", "a b c", "a b c", "p q r", "p q r"]
+    texts = [*ODD_TEXTS, ODD_TEXTS[-1], "a b c d", "a b c d", "x\ta b c\n\ny  b c d ", "a b c", "a b c"]
+    texts += ["p q r", "p q r"]
     ids = [*range(9), 10, 10, 11, 11, None, None, 12]
     docs = with_clashing_columns(documents(spark, texts, doc_id=ids, n_chars=range(16)), "n_words", "removed")
     rows = records(remove_repeated_passages(docs, window=3), "n_chars")

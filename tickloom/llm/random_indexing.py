@@ -1,8 +1,8 @@
 """Word vectors by random indexing (Kanerva et al., CogSci 2000), and documents as pools of them.
 
-Every word has a sparse random *index vector* of +1 and -1 entries, which follows from its hash. Its *word vector* is the
-sum of the index vectors of the words next to it, over the whole corpus, so words used alike get similar vectors. Words
-are hashed into a fixed number of rows, which bounds the table however large the vocabulary grows.
+Every word has a sparse random *index vector* of +1 and -1 entries, which follows from its hash. Its *word vector* is
+the sum of the index vectors of the words next to it, over the whole corpus, so words used alike get similar vectors.
+Words are hashed into a fixed number of rows, which bounds the table however large the vocabulary grows.
 """
 
 import string

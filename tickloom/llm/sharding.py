@@ -76,7 +76,8 @@ def shard_documents(
         pages = _split(numbered.select(root, address, n_bytes).toDF(*_MEASURED), max_bytes)
         rows = rows.where(~root.isin(*crowded)).union(numbered.withColumn(shard, _look_up(pages, root, F.col(address))))
         manifest = [bucket for bucket in manifest if f"{bucket.name}-" not in crowded]
-        manifest += [page._replace(depth=b.depth, prefix=b.prefix) for name, b in crowded.items() for page in pages[name]]
+        for name, bucket in crowded.items():
+            manifest += [page._replace(depth=bucket.depth, prefix=bucket.prefix) for page in pages[name]]
     rows = rows.withColumn("shard", F.col(shard)).drop(shard, address, n_bytes)
     return Sharding(rows, small_table(spark, manifest, _MANIFEST))
 
