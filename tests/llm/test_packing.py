@@ -17,7 +17,7 @@ from tests.rows import records
 from tickloom.llm.packing import TOKENIZER_FILE, Piece, best_fit, pack_documents, packed_pieces
 from tickloom.llm.tokenizing import TextEncoder, tokenizer_file
 
-FRAGMENTS = [*"aZ7.' \n\t\r\x0b\x1c\x7f\x85\xa0 　àéя中😀", "'s", "  ", "\n\n", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7.,' \n\t\r\x0b\x1c\x7f\x85\xa0 　àéя中😀", "'s", "  ", "\n\n", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def definition():
 
 @pytest.fixture(scope="module")
 def encoder(definition):
-    return TextEncoder.from_json(definition)
+    return TextEncoder(definition)
 
 
 def plain_ids(encoder, text, *ending):
@@ -44,7 +44,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
 def test_other_tokenizers_get_whole_texts(definition):
     changed = json.loads(definition)
     changed["pre_tokenizer"]["add_prefix_space"] = True
-    encoder = TextEncoder.from_json(json.dumps(changed))
+    encoder = TextEncoder(json.dumps(changed))
     assert list(encoder.encode(pa.array(["one\ntwo three"]))) == [plain_ids(encoder, "one\ntwo three")]
 
 

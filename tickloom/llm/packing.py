@@ -98,7 +98,7 @@ def pack_documents(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = None
         for batch in batches:
-            encoder = encoder or TextEncoder.from_json(definition)
+            encoder = encoder or TextEncoder(definition)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 yield from _cut(doc_id, ids + ending, max_tokens)
 

@@ -2,14 +2,14 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.arrays import binary_array, bounds_of, byte_view, parts
 from tickloom.llm.words import text_slices
@@ -17,8 +17,10 @@ from tickloom.llm.words import text_slices
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES = 8 << 20
-_ENCODING_BYTES = 1 << 16
+_TEXT_BYTES = 4 << 20
+_WORDS_PER_CALL = 64
+# An encoder remembers words until their ids take this much memory.
+_MEMORY_BYTES = 16 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -28,69 +30,92 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@dataclass(frozen=True)
 class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library that adds no special tokens, and neither pads nor truncates."""
+    """A tokenizer of the ``tokenizers`` library that adds no special tokens, and neither pads nor truncates.
 
-    tokenizer: Tokenizer
-    by_word: bool
+    A plain byte-level tokenizer never looks past the end of a word. It is therefore run ``by_word``: texts are cut at
+    word ends, and only the words not seen before are encoded. The ids are those of the whole texts.
+    """
 
-    @classmethod
-    def from_json(cls, definition: str) -> "TextEncoder":
-        """Build the encoder inside a task, where it keeps to the task's one core."""
+    def __init__(self, definition: str):
+        # An encoder lives in a task, which has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return cls(tokenizer, _stops_at_word_ends(json.loads(definition)))
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self.by_word = self._token_bytes is not None
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each whole text; none for null.
-
-        Where the tokenizer never looks past the end of a word, each distinct word is encoded only once.
-        """
+        """The ids of each whole text; none for null."""
+        if not self.by_word:
+            yield from (self._ids_of(text.as_py() or "").tobytes() for text in texts)
+            return
         for part in text_slices(texts, _TEXT_BYTES):
             data, text_bounds = byte_view(texts[part])
-            is_cut = _word_ends(data) if self.by_word else np.zeros(len(data) + 1, bool)
+            is_cut = _word_ends(data)
             is_cut[text_bounds] = True
             cuts = np.flatnonzero(is_cut)
-            chunks = binary_array(data, cuts).dictionary_encode()
-            ids, chunk_bounds = byte_view(self._encode_each(chunks.dictionary).take(chunks.indices))
-            for text in parts(chunk_bounds[np.searchsorted(cuts, text_bounds)]):
+            words = binary_array(data, cuts).dictionary_encode()
+            ids, word_bounds = byte_view(self._look_up(words.dictionary).take(words.indices))
+            for text in parts(word_bounds[np.searchsorted(cuts, text_bounds)]):
                 yield ids[text].tobytes()
 
-    def _encode_each(self, chunks: pa.Array) -> pa.Array:
-        encoded = []
-        for part in text_slices(chunks, _ENCODING_BYTES):
-            strings = chunks[part].cast(pa.large_string()).to_pylist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            bounds = bounds_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
-            encoded.append(binary_array(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds))
-        return pa.chunked_array(encoded, pa.large_binary()).combine_chunks()
-
-
-def _stops_at_word_ends(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose split pattern always breaks where white space begins."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known_words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(unknown))])
+        if ids.nbytes <= _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(unknown)]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so words that join at a word end go in together and are told apart by size."""
+        data, bounds = byte_view(words)
+        is_break = ~_word_ends(data)[bounds]
+        is_break[::_WORDS_PER_CALL] = is_break[-1] = True
+        calls = [self._ids_of(data[run].tobytes().decode()) for run in parts(bounds[is_break])]
+        ids = np.concatenate([np.empty(0, ID_TYPE), *calls])
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_TYPE.itemsize)
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or ``None`` unless this is a plain byte-level tokenizer."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition.get("added_tokens", [])
+    is_plain = (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
-            for token in definition.get("added_tokens", [])
-        )
+        and model.get("type") == "BPE"
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows visible ASCII or a character from U+00C0 to U+07FF.
+    """Marks places where the byte-level split pattern is sure to break. Missing some only makes the words longer.
 
-    None of those characters is white space. After any other the text is simply not cut.
+    They are before a space or line feed that follows visible ASCII or a character from U+00C0 to U+07FF, and before a
+    comma or full stop that follows a letter from a to z.
     """
-    after_visible = np.zeros(len(data) + 1, bool)
+    after_visible, after_letter = np.zeros((2, len(data) + 1), bool)
     after_visible[1:] = (data > 0x20) & (data < 0x7F)
     after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     after_visible[:-1] &= (data == ord(" ")) | (data == ord("\n"))
-    return after_visible
+    after_letter[1:] = (data >= ord("a")) & (data <= ord("z"))
+    after_letter[:-1] &= (data == ord(",")) | (data == ord("."))
+    return after_visible | after_letter
