@@ -75,6 +75,15 @@ def test_arriving_batches_are_cleaned_and_a_replay_changes_nothing(spark, tmp_pa
     assert arrive(["aa\nbb\nx", "bb"], [1, 2]) == ["aa\nx", "bb"]
 
 
+def test_compaction_merges_runs_into_one_file_per_bucket_without_repeats(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), fanout=2)
+    for _ in range(2):
+        index.add(hashes(spark, 1, *range(50)))
+    (run,) = index.runs()
+    assert len(list(tmp_path.glob(f"{run.name}/*.parquet"))) == run.buckets
+    assert index.entries().count() == 50
+
+
 def test_runs_are_sorted_and_compacted_level_by_level(spark, tmp_path, capsys):
     folder = tmp_path / "it's an index"
     (folder / "level0_batches0to0_buckets3_0").mkdir(parents=True)

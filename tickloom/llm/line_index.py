@@ -12,11 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import empty_frame, union_all
-from tickloom.session import shuffle_partitions
+from tickloom.operators.frames import empty_frame, fence, union_all
+from tickloom.session import override_settings, shuffle_partitions
 from tickloom.sources.files import StoragePath
 
 _SCHEMA = "hash binary, owner bigint"
+# Lets a merge join read a run in its stored order instead of sorting it again.
+_TRUST_SORTED_RUNS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 _RUN_NAME = re.compile(r"level(\d+)_batches(\d+)to(\d+)_buckets(\d+)_[0-9a-f]+")
 
 
@@ -55,7 +57,7 @@ class LineIndex:
 
     def entries(self) -> DataFrame:
         """All hashes with their owners. A batch that was added twice is listed twice until it is compacted."""
-        return union_all([empty_frame(self._spark, _SCHEMA), *map(self._read, self.runs())])
+        return self._read_all(self.runs())
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Take in a batch of ``hash`` and ``doc_id``, and return the hashes that it owns, with their ``owner``.
@@ -78,17 +80,22 @@ class LineIndex:
     def _compact(self, runs: list[Run]) -> None:
         while len(newest := runs[-self._fanout :]) == self._fanout and newest[0].level == newest[-1].level:
             oldest = newest[0]
-            merged = union_all(map(self._read, newest)).repartition(oldest.buckets, "hash").distinct()
+            merged = self._read_all(newest).repartition(oldest.buckets, "hash").distinct()
             compacted = self._write(merged, oldest.level + 1, oldest.first, newest[-1].last, oldest.buckets)
             runs = [*runs[: -self._fanout], compacted]
 
     def _write(self, entries: DataFrame, level: int, first: int, last: int, buckets: int) -> Run:
         name = f"level{level}_batches{first}to{last}_buckets{buckets}_{uuid.uuid4().hex}"
         writer = entries.write.format("parquet").bucketBy(buckets, "hash").sortBy("hash")
-        writer.option("path", f"{self._path}/{name}").saveAsTable(name)
+        with override_settings(self._spark, _TRUST_SORTED_RUNS):
+            writer.option("path", f"{self._path}/{name}").saveAsTable(name)
         self._forget(name)
         return Run(name, level, first, last, buckets)
 
+    def _read_all(self, runs: list[Run]) -> DataFrame:
+        # Spark 4.1 takes a union of bucketed scans to be bucketed too, though it is not; the fence hides the buckets.
+        return union_all([empty_frame(self._spark, _SCHEMA), *[self._read(run).select(fence("*")) for run in runs]])
+
     def _read(self, run: Run) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
         location = f"{self._path}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")
