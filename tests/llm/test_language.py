@@ -80,6 +80,11 @@ def test_the_whole_text_counts(spark, model):
     assert identify_language(documents(spark, [text]), model).first().lang_pred == "cc"
 
 
+def test_megabytes_without_a_space_count_to_their_end(spark, model):
+    unbroken = "kalo" * 100_000 + "дани" * 500_000
+    assert identify_language(documents(spark, [unbroken]), model).first().lang_pred == "cc"
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*ODD_TEXTS, "kalomi", "kalomi", "даними"], doc_id=[*range(8), 9, 9, None])
     rows = records(identify_language(with_clashing_columns(docs, "score"), model), "doc_id")

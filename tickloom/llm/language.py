@@ -41,6 +41,8 @@ _PSEUDO_COUNT = 0.01
 # Larger slices repeat more of their words; smaller lattices stay in the processor's cache.
 _TEXT_BYTES = 6 << 20
 _LATTICE_BYTES = 1 << 16
+# A longer run without white space is scored as several words, which bounds the size and depth of a lattice.
+_WORD_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log-likelihood of each lower-cased text (row) in each language (column)."""
-        words = Words.of(pc.utf8_lower(texts))
+        words = _words(texts)
         codes, distinct = words.encode()
         by_word = np.empty((len(self.languages), len(distinct)))
         for part in text_slices(distinct, _LATTICE_BYTES):
@@ -81,14 +83,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have both a ``text`` and a ``lang``.
 
-    A language with more than ``documents_per_language`` rows is learned from a hash sample of that expected size, in
-    which copies of a text count once. ``vocabulary_path`` names a tiktoken file, by default the multilingual one in
+    Copies of a text count once, and a language with more than ``documents_per_language`` texts is learned from a hash
+    sample of about that size. ``vocabulary_path`` names a tiktoken file, by default the multilingual one in
     ``TOKENIZER_DIR``. The probabilities start out equal and are re-estimated exactly ``iterations`` times.
     """
     vocabulary = Vocabulary.from_rank_file(vocabulary_path or tokenizer_file(VOCABULARY_FILE))
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
-    sizes = dict(sorted(collect_at_most(examples.groupBy("lang").count(), MAX_LANGUAGES, "languages")))
-    rates = [(language, number, documents_per_language / sizes[language]) for number, language in enumerate(sizes)]
+    sizes = examples.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = sorted(collect_at_most(sizes, MAX_LANGUAGES, "languages"))
+    rates = [(size.lang, number, documents_per_language / size.texts) for number, size in enumerate(sizes)]
     sample = (
         examples.join(small_table(labelled.sparkSession, rates, "lang string, language int, rate double"), "lang")
         .where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < F.col("rate") * (1 << 52))
@@ -102,8 +105,8 @@ def fit_language_model(
     for _ in range(iterations):
         counts = _expected_counts(word_counts, vocabulary, log_pieces) + _PSEUDO_COUNT
         log_pieces = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    documents = np.array(list(sizes.values()), float)
-    return LanguageModel(vocabulary, tuple(sizes), np.log(documents / documents.sum()), log_pieces)
+    rows = np.array([size.rows for size in sizes], float)
+    return LanguageModel(vocabulary, tuple(size.lang for size in sizes), np.log(rows / rows.sum()), log_pieces)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,8 +131,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return lettered.where(score(F.make_valid_utf8("text")) >= min_score)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts)).chopped(_WORD_BYTES)
+
+
 def _count_words(batch: pa.RecordBatch) -> Columns:
-    words = Words.of(pc.utf8_lower(batch["text"]))
+    words = _words(batch["text"])
     codes, distinct = words.encode()
     languages = batch["language"].to_numpy().astype(np.int64)[words.owners]
     pairs, counts = np.unique(languages << 32 | codes, return_counts=True)

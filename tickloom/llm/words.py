@@ -60,6 +60,13 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
+    def chopped(self, max_bytes: int) -> "Words":
+        """These words, with any of over ``max_bytes`` divided into several."""
+        pieces = -((self.starts - self.ends) // max_bytes)
+        starts = np.repeat(self.starts, pieces) + max_bytes * ranges(np.zeros_like(pieces), pieces)
+        ends = np.minimum(starts + max_bytes, np.repeat(self.ends, pieces))
+        return Words(self.data, starts, ends, bounds_of(pieces)[self.bounds])
+
     def encode(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's position in the list of distinct words, and that list."""
         with_gaps = binary_array(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
