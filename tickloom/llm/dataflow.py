@@ -21,8 +21,13 @@ _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-# Small row groups keep the writers' memory low and let many tasks share a file.
-_STAGING_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
+_STAGING_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    # Small row groups, also where single rows are large, keep memory low and let many tasks share a file.
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 2,
+}
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
