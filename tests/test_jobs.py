@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_table, column
-from tests.rows import START, at, listing, messages, prices, records, table, tick, ticks, trade
+from tests.rows import START, at, listing, messages, prices, random_walk, records, table, tick, ticks, trade
 from tickloom.jobs import compaction, exports, flow, merges, publishing, report, rollups
 from tickloom.operators import market
 from tickloom.operators.cleaning import clean_ticks
@@ -75,6 +75,22 @@ def test_the_reports_read_the_recent_days_once(spark, tmp_path, monkeypatch):
     assert len(results) == 3 and results["high_change"].collect() == [("alpha", 1)]
 
 
+def test_the_correlation_rereads_only_changed_days_and_equals_that_over_all_ticks(spark, tmp_path):
+    def correlation():
+        results = report.run_market_report(spark, str(tmp_path / "lake"), str(tmp_path / "out"), at(days=99))
+        return results["sentiment_price_corr"]
+
+    walks = random_walk(60, gaps=[9000]) + random_walk(5, "beta", gaps=[100_000])
+    rows = [{**row, "sentiment": number % 7 / 10} for number, row in enumerate(walks)]
+    append(spark, tmp_path / "lake", rows)
+    assert_same_table(correlation(), market.sentiment_price_corr(ticks(spark, rows)))
+    for file in tmp_path.glob("lake/date=2024-03-11/*/*.parquet"):
+        file.write_bytes(b"corrupted for the test")
+    late = [tick(70.0, at(hours=47.9), sentiment=-0.5)]
+    append(spark, tmp_path / "lake", late)
+    assert_same_table(correlation(), market.sentiment_price_corr(ticks(spark, rows + late)))
+
+
 def test_the_backfill_publishes_files_of_any_name(spark, tmp_path):
     (tmp_path / "_a.csv").write_text("price\n1")
     (tmp_path / ".b.json").write_text('{"price": 2}')
