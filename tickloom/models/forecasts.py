@@ -39,12 +39,9 @@ def price_direction(ticks: DataFrame, split: datetime) -> Scored:
     The quality is the area under the ROC curve.
     """
     sentiment = clamp("sentiment", 1.0)
-    move = clamp("hourly_return", _LARGEST_MOVE) / _LARGEST_MOVE
     features = {
         "mood": sentiment,
         "mood_6h": F.avg(sentiment).over(hours_between(-5, 0)),
-        "move": move,
-        "move_6h": F.avg(move).over(hours_between(-5, 0)),
         "late_move": clamp(relative_change("close", "mean_price"), _LARGEST_MOVE) / _LARGEST_MOVE,
         "stillness": F.avg((F.col("hourly_return") == 0).cast("double")).over(hours_between(-23, 0)),
     }
@@ -67,11 +64,11 @@ def price_direction(ticks: DataFrame, split: datetime) -> Scored:
 def volatility_forecast(ticks: DataFrame, split: datetime) -> Scored:
     """``forecast``, the typical size of the next hour's return.
 
-    Log move sizes are regressed on their means over the last hour, six hours, day and week, as in the
+    Log move sizes are regressed on their means over the last hour, six hours and week, as in the
     heterogeneous autoregressive model (Corsi, 2009). The quality is the rank correlation with ``actual``.
     """
     size = F.log(clamp(F.abs("hourly_return"), 1.0) + _SMALLEST_MOVE)
-    means = {f"mean_{hours}h": F.avg(size).over(hours_between(1 - hours, 0)) for hours in (1, 6, 24, 168)}
+    means = {f"mean_{hours}h": F.avg(size).over(hours_between(1 - hours, 0)) for hours in (1, 6, 168)}
     # A mean that has no return to go by is replaced by the next longer one.
     features = {f"known_{name}": F.coalesce(*list(means)[index:]) for index, name in enumerate(means)}
     features["no_history"] = F.coalesce(*means).isNull().cast("double")
