@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.rows import records
-from tickloom.llm.packing import TOKENIZER_FILE, Piece, best_fit, pack_documents, packed_pieces
+from tickloom.llm.packing import TOKENIZER_FILE, Piece, best_fit, pack_documents, packed_pieces, pad_sequences
 from tickloom.llm.tokenizing import TextEncoder, tokenizer_file
 
 FRAGMENTS = [*"aZ7.,' \n\t\r\x0b\x1c\x7f\x85\xa0 　àéя中😀", "'s", "  ", "\n\n", " the", "<|endoftext|>"]
@@ -76,6 +76,12 @@ def test_the_leftovers_of_all_partitions_are_merged(spark):
     assert pack_documents(documents(spark, ["a"] * 8).repartition(8), max_tokens=16).count() == 1
 
 
+@pytest.mark.parametrize(("text", "padding"), [("a b", 5), ("a b c", 0), ("a b c d e f g", 0)])
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encoder, text, padding):
+    (padded,) = records(pad_sequences(pack_documents(documents(spark, [text]), max_tokens=8), max_tokens=8, pad_id=300))
+    assert (padded["ids"], padded["padding"]) == (plain_ids(encoder, text, 1, *[300] * padding), padding)
+
+
 def test_odd_rows(spark, encoder):
     texts, ids = [*ODD_TEXTS, "twice", "twice", "no id"], [*range(8), 9, 9, None]
     docs = with_clashing_columns(documents(spark, texts, doc_id=ids), "ids", "offset")

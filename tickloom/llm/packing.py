@@ -7,7 +7,7 @@ of bounded size, and each group is packed again, longest piece first. Only those
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import batched
 from operator import attrgetter
@@ -124,14 +124,27 @@ def pack_documents(
     return windows.where("NOT leftover").unionByName(merged).drop("leftover")
 
 
-def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """A row per piece: its place in its document and in its sequence, the ``ids`` stored there and their CRC-32."""
+def pad_sequences(sequences: DataFrame, max_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Fill ``ids`` up to ``max_tokens``, and add the number of ``padding`` tokens.
+
+    A sequence whose length is a power of two stays as it is, to be batched with others of that length.
+    """
+    padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(max_tokens - F.col("n_tokens"))
+    size = ((F.col("n_tokens") + padding) * ID_TYPE.itemsize).cast("int")
+    padded = F.rpad("ids", size, F.lit(np.array([pad_id], ID_TYPE).tobytes()))
+    return sequences.withColumns({"ids": padded, "padding": padding})
+
+
+def packed_pieces(sequences: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A row per piece: its place in its document and in its sequence, the ``ids`` stored there and their CRC-32.
+
+    ``keep`` names further columns of the sequences.
+    """
     width = ID_TYPE.itemsize
     stored = F.substring("ids", (F.col("offset") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", stored)
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    pieces = sequences.select("sequence_id", "ids", *keep, F.inline("pieces")).withColumn("ids", stored)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids", *keep)
 
 
 def _first_id(packer: int, merged: bool) -> int:

@@ -14,7 +14,7 @@ from tickloom.llm.language import fit_language_model, identify_language
 from tickloom.llm.lines import drop_common_lines
 from tickloom.llm.mixing import draw_mix, plan_mix, repeating_weights
 from tickloom.llm.near_duplicates import near_duplicate_groups
-from tickloom.llm.packing import pack_documents, packed_pieces
+from tickloom.llm.packing import pack_documents, packed_pieces, pad_sequences
 from tickloom.llm.quality import fit_quality_model, score_quality
 from tickloom.llm.sharding import read_shards, shard_documents, write_shards
 from tickloom.llm.substrings import remove_repeated_passages
@@ -32,19 +32,24 @@ def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources, weighted 5, 2, 1, 5, ... in name order, to 150% of the corpus and at most twice each.
 
-    Each document comes with its words, its source's words and target, and the words ``taken`` from it.
+    Each document comes with its words, its source's words and target, the words ``taken`` from it and its ``places``
+    in the shards.
     """
     docs = read_documents(spark, data_dir, "source")
     sized = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     plan = plan_mix(sized, repeating_weights(5, 2, 1), total_share=1.5, max_epochs=2, size=F.col("size"))
     shares = [(share.source, share.size, share.target) for share in plan.shares]
     targets = small_table(spark, shares, "planned string, source_size long, target double")
-    draws = draw_mix(sized, plan).groupBy("doc_id").agg(F.size(F.collect_set("epoch")).alias("times"))
-    taken = (F.coalesce("times", F.lit(0)) * F.col("size")).alias("taken")
+    key = F.struct("doc_id", "source").alias("key")
+    places = F.sort_array(F.collect_list(F.struct("epoch", "shard", "position"))).alias("places")
+    first_copies = draw_mix(sized, plan).groupBy(key, "epoch", "shard").agg(F.min("position").alias("position"))
     return (
-        sized.join(draws, "doc_id", "left")
+        sized.select("*", key)
+        .join(first_copies.groupBy("key").agg(places), "key", "left")
         .join(targets, F.col("source").eqNullSafe(F.col("planned")))
-        .select("doc_id", "size", "source_size", "target", taken, "source")
+        .withColumn("places", F.coalesce("places", F.array()))
+        .withColumn("taken", F.size("places") * F.col("size"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", F.to_json("places").alias("places"))
     )
 
 
@@ -94,7 +99,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens, and list where each piece of each one lies."""
-    return packed_pieces(pack_documents(read_documents(spark, data_dir), max_tokens=2048, end_id=1)).drop("ids")
+    sequences = pack_documents(read_documents(spark, data_dir), max_tokens=2048, end_id=1)
+    return packed_pieces(pad_sequences(sequences, max_tokens=2048), keep=["padding"]).drop("ids")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
