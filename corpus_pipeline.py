@@ -2,8 +2,12 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return the columns they were given, whatever those are called. An empty table passes through every stage.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from tickloom.llm.lines import drop_common_lines
 from tickloom.llm.mixing import draw_mix, plan_mix, repeating_weights
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.packing import pack_documents, packed_pieces
+from tickloom.session import get_spark
 from tickloom.sources.tables import table_path
 
 
@@ -74,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_spark(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
