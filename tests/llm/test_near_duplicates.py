@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.rows import records
-from tickloom.llm import hyperminhash
+from tickloom.llm import hyperminhash, near_duplicates
 from tickloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -73,6 +73,21 @@ def test_groups_match_all_pairs(spark, width, tile_rows):
     assert sorted(groups.collect()) == [(n, len(sets[n]), least, least == n) for n, least in enumerate(components)]
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    def counting(members):
+        meetings = meet_in_tiles(members)
+        seats.append(meetings.count())
+        return meetings
+
+    generator, seats, meet_in_tiles = random.Random(3), [], near_duplicates.meet_in_tiles
+    passage = prose(generator, 75)
+    texts = [" ".join([*passage, *prose(generator, 25)]) for _ in range(1500)]
+    monkeypatch.setattr(near_duplicates, "meet_in_tiles", counting)
+    groups = near_duplicate_groups(documents(spark, [*texts, f"{texts[7]} again"]), tile_rows=16)
+    assert groups.where("NOT kept").select("doc_id", "component_id").collect() == [(1500, 7)]
+    assert sum(seats) < 1500
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"{ODD_TEXTS[-1]} more", "twice", "twice", "same id", "twice", "twice"]
     ids = [*range(17), 20, 20, 20, None, None]

@@ -6,146 +6,30 @@ capped, and yet its pairs are never listed, because the search has two steps:
 
 1. Every member is compared with one pivot of its bucket. That takes linear time and unites nearly all near copies.
 2. A bucket whose other members still lie in several groups is cut into tiles, and only pairs from different groups are
-   compared. The tiles of its largest group do not meet each other at all.
+   compared. The tiles of its largest group do not meet each other at all. Where a common passage crowds a bucket, the
+   members that have too many shingles all to themselves are first ruled out, which is exact and takes linear time.
 
 Both steps run in *meetings* of bounded size, first on sketches and then on the texts of the plausible pairs. A meeting
 returns a spanning forest of its links.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm import hyperminhash
-from tickloom.llm.arrays import (
-    bounds_of,
-    byte_view,
-    list_array,
-    merge_labels,
-    numpy_columns,
-    parts,
-    ranges,
-    run_bounds,
-)
-from tickloom.llm.dataflow import (
-    Columns,
-    document_key,
-    keyed_texts,
-    map_batches,
-    map_groups,
-    map_texts,
-    staged,
-    unused_name,
-)
-from tickloom.llm.tiling import meet_in_tiles, pairs_to_compare
-from tickloom.llm.words import shingle_counts
+from tickloom.llm.dataflow import document_key, keyed_texts, map_batches, map_groups, map_texts, staged, unused_name
+from tickloom.llm.matching import Matcher
+from tickloom.llm.tiling import meet_in_tiles
 from tickloom.operators.frames import join_summary
 from tickloom.operators.graph import connected_components
 
-# A pair is verified unless its estimate falls short of the threshold by this many standard errors.
-_STANDARD_ERRORS = 5
 # A tile holds fewer documents once they have more shingles than this each.
 _SHINGLES_PER_SEAT = 512
+# A bucket is crowded if more tiles than this lie outside its largest group.
+_CROWDED_TILES = 4
 _BANDED = "node long, size long, buckets array<long>"
 _PLAUSIBLE = "meeting long, node long, group long, seat int, partners array<int>"
 
 
-@dataclass(frozen=True)
-class Matcher:
-    """The task kernels for one definition of similarity."""
-
-    shingle_words: int
-    threshold: float
-
-    def sketch(self, batch: pa.RecordBatch) -> Columns:
-        """Each document's set size, a 128-bit digest of its set, and its registers."""
-        sets = list(self._sets(batch["text"]))
-        return {
-            "key": batch["key"],
-            "size": [len(members) for members in sets],
-            "digest": [xxhash.xxh3_128_digest(members) for members in sets],
-            "registers": [row.tobytes() for row in hyperminhash.sketch(sets)],
-        }
-
-    def band(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The ``buckets`` of each node, one per band."""
-        for batch in batches:
-            keys = hyperminhash.band_keys(_registers(batch), hyperminhash.band_width(self.threshold))
-            buckets = list_array(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-            yield {"node": batch["node"], "size": batch["size"], "buckets": buckets}
-
-    def screen(self, batch: pa.RecordBatch) -> Columns:
-        """Keep the rows of some meetings that are in a plausible pair, each with the seats of its later partners.
-
-        Where the rows name their ``bucket``, a pair is left to the first band on which it agrees.
-        """
-        meetings, sides, groups, sizes = numpy_columns(batch, "meeting", "side", "group", "size")
-        registers = _registers(batch)
-        by_band = "bucket" in batch.schema.names
-        keys = hyperminhash.band_keys(registers, hyperminhash.band_width(self.threshold)) if by_band else None
-        found = [np.empty((2, 0), np.int32)]
-        for pairs in pairs_to_compare(meetings, sides):
-            first, second = pairs
-            smaller, larger = np.sort(sizes[pairs], axis=0)
-            pairs = pairs[:, (groups[first] != groups[second]) & self._reaches(smaller, larger)]
-            estimates, used = hyperminhash.estimate_jaccard(*registers[pairs], *sizes[pairs])
-            margin = _STANDARD_ERRORS * np.sqrt(self.threshold * (1 - self.threshold) / used) + 1 / used
-            first, second = pairs = pairs[:, estimates >= self.threshold - margin]
-            if by_band:
-                first_shared = keys[first, (keys[first] == keys[second]).argmax(axis=1)]
-                pairs = pairs[:, first_shared == batch["bucket"].to_numpy()[first]]
-            found.append(pairs.astype(np.int32))
-        first, second = np.concatenate(found, axis=1)
-        partner_counts = np.bincount(first, minlength=len(batch))
-        seats = np.flatnonzero(partner_counts + np.bincount(second, minlength=len(batch)))
-        partners = list_array(second[np.argsort(first, kind="stable")], bounds_of(partner_counts[seats]))
-        attendees = {name: batch[name].take(seats) for name in ("meeting", "node", "group")}
-        return {**attendees, "seat": seats, "partners": partners}
-
-    def confirm(self, batch: pa.RecordBatch) -> Columns:
-        """Compare partners by their full sets, and return edges that join the groups of the similar ones."""
-        meetings, groups, seats = numpy_columns(batch, "meeting", "group", "seat")
-        sets, labels = self._sets(batch["text"]), groups.copy()
-        for meeting in parts(run_bounds(meetings)):
-            by_seat = np.argsort(seats[meeting])
-            partners = (
-                by_seat[np.searchsorted(seats[meeting], listed.values.to_numpy(), sorter=by_seat)]
-                for listed in batch["partners"][meeting]
-            )
-            self._unite_similar([next(sets) for _ in by_seat], partners, labels[meeting])
-        return {"a": groups[labels != groups], "b": labels[labels != groups]}
-
-    def _unite_similar(self, sets: list[np.ndarray], partners: Iterator[np.ndarray], labels: np.ndarray) -> None:
-        sizes = np.array([len(members) for members in sets])
-        bounds = bounds_of(sizes)
-        shingles, members = np.unique(np.concatenate(sets), return_inverse=True)
-        present = np.zeros(len(shingles), bool)
-        for row, others in enumerate(partners):
-            others = others[labels[others] != labels[row]]
-            if not len(others):
-                continue
-            own = members[bounds[row] : bounds[row + 1]]
-            present[own] = True
-            hits = present[members[ranges(bounds[others], sizes[others])]]
-            present[own] = False
-            shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
-            merge_labels(labels, np.append(others[self._reaches(shared, sizes[row] + sizes[others] - shared)], row))
-
-    def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """Whether ``part / whole`` reaches the threshold, decided in whole numbers."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return part * ratio.denominator >= whole * ratio.numerator
-
-    def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        return (shingles for shingles, _ in shingle_counts(texts, self.shingle_words))
-
-
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_rows: int = 1024
 ) -> DataFrame:
@@ -211,7 +95,8 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, matcher: Matcher, tile_rows:
 
     others = members.where("node != pivot")
     groups = regrouped(candidates.selectExpr("node", "node AS group"), _meet_pivots(others, tile_rows))
-    return regrouped(groups, _meet_across_groups(staged(others.join(groups, "node"), "buckets"), tile_rows))
+    grouped = _without_loners(staged(others.join(groups, "node"), "buckets"), candidates, matcher, tile_rows)
+    return regrouped(groups, _meet_across_groups(grouped, tile_rows))
 
 
 def _meet_pivots(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -223,25 +108,39 @@ def _meet_pivots(members: DataFrame, tile_rows: int) -> DataFrame:
     return join_summary(pairs, tiles, "pivot").select(meeting, sides).distinct().withColumn("group", F.col("node"))
 
 
-def _meet_across_groups(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Meetings that cover every pair of a bucket's members, except the pairs within its largest group."""
+def _without_loners(members: DataFrame, candidates: DataFrame, matcher: Matcher, tile_rows: int) -> DataFrame:
+    """Take out of the crowded buckets each node that shares too few shingles even with all their members together."""
+    crowded = staged(_layout(members, tile_rows).where(F.col("open_tiles") > _CROWDED_TILES).select("bucket"), "crowds")
+    if crowded.isEmpty():
+        return members
+    crowd = members.join(crowded, "bucket", "left_semi")
+    texts = candidates.join(crowd.select("node").distinct(), "node", "left_semi").select("node", "text")
+    holders = map_texts(texts, matcher.list_shingles, "node long, shingle long").groupBy("shingle")
+    own = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    measured = crowd.join(own.groupBy("node").agg(F.count("*").alias("own")), "node")
+    loners = measured.where(~matcher.reaches(F.col("size") - F.col("own"), F.col("size")))
+    return staged(members.join(loners, ["bucket", "node"], "left_anti"), "buckets")
+
+
+def _layout(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Each bucket's ``largest`` group, the ``settled_tiles`` that it fills, and the ``open_tiles`` of all others."""
     groups = members.groupBy("bucket", "group").agg(F.sum(_seats()).alias("seats"))
-    layout = groups.groupBy("bucket").agg(
+    return groups.groupBy("bucket").agg(
         F.max(F.struct("seats", "group"))["group"].alias("largest"),
         F.ceil((F.sum("seats") - F.max("seats")) / tile_rows).alias("open_tiles"),
         F.ceil(F.max("seats") / tile_rows).alias("settled_tiles"),
     )
+
+
+def _meet_across_groups(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Meetings that cover every pair of a bucket's members, except the pairs within its largest group."""
     open_tiles, settled_tiles, lot = F.col("open_tiles"), F.col("settled_tiles"), F.xxhash64("node")
     tile = F.when(F.col("group") == F.col("largest"), open_tiles + F.pmod(lot, settled_tiles))
     tiling = {"tile": tile.otherwise(F.pmod(lot, open_tiles)), "tiles": open_tiles + settled_tiles}
-    tiled = join_summary(members, layout.where(open_tiles > 0), "bucket").withColumns(tiling)
+    tiled = join_summary(members, _layout(members, tile_rows).where(open_tiles > 0), "bucket").withColumns(tiling)
     return meet_in_tiles(tiled).select("meeting", "side", "bucket", "node", "group")
 
 
 def _seats() -> Column:
     """How much of a tile a document takes."""
     return F.ceil(F.col("size") / _SHINGLES_PER_SEAT)
-
-
-def _registers(batch: pa.RecordBatch) -> np.ndarray:
-    return byte_view(batch["registers"])[0].view(np.uint16).reshape(-1, hyperminhash.BUCKETS)
