@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, column
 from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents, with_clashing_columns, words_of
 from tests.rows import records
 from tickloom.llm import mixing
@@ -70,6 +70,13 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
     assert_same_table(draw_mix(docs.repartition(7), plan, block_size=100, blocks_per_shard=200), mixed)
 
 
+def test_rows_come_in_shuffled_order_also_without_their_position(spark):
+    docs = documents(spark, ["word"] * 200)
+    mixed = draw_mix(docs, plan_mix(docs, {None: 1}), block_size=10)
+    as_stored = [row.doc_id for row in mixed.select("doc_id").collect()]
+    assert as_stored == column(mixed, "doc_id", "position") != [*range(200)]
+
+
 def test_odd_rows_are_all_taken_when_every_source_is_taken_whole(spark):
     texts = [*ODD_TEXTS, "again", "again", "no id", "nor here"]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[*range(8), 9, 9, None, None]), "shard", "epoch")

@@ -19,15 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import ranges
-from tickloom.llm.dataflow import (
-    Columns,
-    collect_at_most,
-    map_batches,
-    small_table,
-    staged,
-    unused_name,
-    word_count,
-)
+from tickloom.llm.dataflow import Columns, collect_at_most, map_batches, small_table, staged, unused_name, word_count
+from tickloom.session import shuffle_partitions
 from tickloom.workspace import MAX_BROADCAST_ROWS
 
 Source = str | None
@@ -120,7 +113,7 @@ def draw_mix(docs: DataFrame, plan: MixPlan, block_size: int = 4096, blocks_per_
     """The mix: a row for each time a document is taken, with its ``epoch``, ``shard`` and ``position`` in the shard.
 
     Blocks hold ``block_size`` on average, and the shards' numbers of blocks differ by at most one. The result depends
-    on the rows and the plan, not on how the rows are partitioned.
+    on the rows and the plan, not on how the rows are partitioned. Each shard's rows come together and in order.
     """
     spark = docs.sparkSession
     shares = [share for share in plan.shares if share.cutoff]
@@ -131,7 +124,8 @@ def draw_mix(docs: DataFrame, plan: MixPlan, block_size: int = 4096, blocks_per_
         [(s.source, number, s.cutoff, -(-s.cutoff // quotas[number])) for number, s in enumerate(shares)],
         "source string, number int, cutoff long, block_width long",
     )
-    blocks = deal_blocks(spark, quotas, math.ceil(sum(quotas) / blocks_per_shard), plan.seed)
+    shards = math.ceil(sum(quotas) / blocks_per_shard)
+    blocks = deal_blocks(spark, quotas, shards, plan.seed)
 
     names = [unused_name(docs, stem) for stem in ("stream", "place", "dealt")]
     stream, place, dealt = map(F.col, names)
@@ -147,13 +141,11 @@ def draw_mix(docs: DataFrame, plan: MixPlan, block_size: int = 4096, blocks_per_
             (dealt["number"] == stream["number"]) & (dealt["block"] == block),
         )
     )
-    shuffled = Window.partitionBy(dealt["shard"]).orderBy(F.xxhash64(place), stream["number"])
-    placement = {
-        "epoch": F.shiftright(place, _RANK_BITS),
-        "shard": dealt["shard"],
-        "position": F.row_number().over(shuffled).cast("long") - 1,
-    }
-    return drawn.withColumns(placement).drop(*names)
+    tasks, order = max(1, min(shards, shuffle_partitions(spark))), unused_name(docs, "order")
+    placed = {"epoch": F.shiftright(place, _RANK_BITS), "shard": dealt["shard"], order: F.xxhash64(place, dealt)}
+    gathered = drawn.withColumns(placed).drop(*names).repartitionById(tasks, "shard")
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(order)).cast("long") - 1
+    return gathered.sortWithinPartitions("shard", order).withColumn("position", position).drop(order)
 
 
 def deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: int) -> DataFrame:
@@ -171,7 +163,7 @@ def deal_blocks(spark: SparkSession, quotas: Sequence[int], shards: int, seed: i
                 block = (ranges(first_slots, taken) * strides[number] + shifts[number]) % counts[number]
                 yield {"number": number, "block": block, "shard": np.full(len(block), shard)}
 
-    return map_batches(spark.range(shards), deal, "number int, block long, shard long")
+    return map_batches(spark.range(shards), deal, "number int, block long, shard int")
 
 
 def split_quotas(
