@@ -31,7 +31,7 @@ _PLAUSIBLE = "meeting long, node long, group long, seat int, partners array<int>
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_rows: int = 256
 ) -> DataFrame:
     """A row per document: its ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
