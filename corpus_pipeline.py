@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.dataflow import staged, with_own_columns
+from tickloom.llm.dataflow import prefer_small_batches, staged, with_own_columns
 from tickloom.llm.language import fit_language_model, keep_identified
 from tickloom.llm.lines import drop_common_lines
 from tickloom.llm.mixing import draw_mix, plan_mix, repeating_weights
@@ -26,6 +26,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts that are null or have no letter go. A null or wrong ``lang`` is no reason to go.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 

@@ -30,6 +30,13 @@ _STAGING_OPTIONS = {
 }
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python 8 MB of text at a time, unless the session has chosen a size. Batches live outside the JVM's heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table in the shared folder, where they outlive any executor.
 

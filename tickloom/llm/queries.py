@@ -8,7 +8,7 @@ ids, the query reports a digest of them, so that two runs are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.dataflow import small_table, staged, word_count
+from tickloom.llm.dataflow import prefer_small_batches, small_table, staged, word_count
 from tickloom.llm.embeddings import embedding_duplicates
 from tickloom.llm.language import fit_language_model, identify_language
 from tickloom.llm.lines import drop_common_lines
@@ -24,6 +24,7 @@ from tickloom.workspace import new_folder
 
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The ``doc_id``, ``text`` and ``columns`` of all documents. A table of few splits is spread over the cores."""
+    prefer_small_batches(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", *columns)
     cores = spark.sparkContext.defaultParallelism
     return docs.repartition(cores, F.xxhash64("doc_id")) if docs.rdd.getNumPartitions() < cores else docs
