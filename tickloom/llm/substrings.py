@@ -15,7 +15,7 @@ by prefix, and each group's subtree is built in one task:
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binary_array, bounds_of, byte_view, list_array, numpy_columns, run_bounds, struct_array
@@ -37,7 +37,7 @@ _EXCERPT = "excerpt struct<prefix: long, digest: long>"
 _CLEANED = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, length: long>>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, max_leaves: int = 2048) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, max_leaves: int = 512) -> DataFrame:
     """Cut from ``text`` every word of any ``window`` consecutive words that a smaller ``doc_id`` also has.
 
     Words are runs of anything but ASCII white space, and compare exactly. Repeats are judged on the input, and a
@@ -51,11 +51,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, max_leaves: int
     found = unused_name(docs, "repeats")
     spans = repeated_spans(docs, window, max_leaves).select("key", F.struct("start", "length").alias("span"))
     joined = with_findings(docs, spans.groupBy("key").agg(F.collect_set("span").alias("spans")), found)
-    cleaned = F.arrow_udf(_without_spans, _CLEANED)("text", F.col(found)["spans"])
+    cleaned = F.arrow_udf(_without_spans, _CLEANED)("text", F.coalesce(F.col(found)["spans"], F.array()))
     return with_fields(joined, cleaned, "text", "n_words", "n_removed", "removed").drop(found)
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, max_leaves: int = 2048) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 50, max_leaves: int = 512) -> DataFrame:
     """Spans (``start``, ``length``) of the document ``key`` whose windows first occur in an ``earlier_doc``.
 
     Together they cover all such windows. They may overlap, and repeated rows repeat them.
@@ -65,42 +65,51 @@ def repeated_spans(docs: DataFrame, window: int = 50, max_leaves: int = 2048) ->
     def search_subtrees(batch: pa.RecordBatch) -> Columns:
         leads, holders = numpy_columns(batch, "lead", "first_doc")
         rows, offsets, windows, earliest = earliest_holders(Words.of(batch["text"]), leads, holders, window)
-        excerpts = batch["excerpt"].take(rows)
-        return {"excerpt": excerpts, "offset": offsets, "length": windows + window - 1, "earlier_doc": earliest}
-
-    grouped = leaves.select("excerpt.prefix", "excerpt", "lead", "first_doc", "text")
-    repeats = map_groups(grouped, "prefix", search_subtrees, f"{_EXCERPT}, offset int, length int, earlier_doc long")
-    return (
-        places.join(repeats.hint("merge"), "excerpt")
-        .where(F.col("earlier_doc") < F.col("key.doc_id"))
-        .select("key", (F.col("start") + F.col("offset")).alias("start"), "length", "earlier_doc")
-    )
+        origin = {name: batch[name].take(rows) for name in ("level", "excerpt")}
+        return {**origin, "offset": offsets, "windows": windows, "earlier_doc": earliest}
+
+    grouped = leaves.select("excerpt.prefix", "level", "excerpt", "lead", "first_doc", "text")
+    schema = f"level int, {_EXCERPT}, offset long, windows long, earlier_doc long"
+    in_subtrees = staged(map_groups(grouped, "prefix", search_subtrees, schema), "repeats")
+
+    # From the longest prefixes back to the documents, so that an excerpt is settled once however often it occurs.
+    settled_below: list[DataFrame] = []
+    for level in reversed(range(len(places))):
+        repeats = union_all([in_subtrees.where(F.col("level") == level), *settled_below])
+        found = places[level].join(repeats.hint("merge"), "excerpt").where("earlier_doc < last_doc")
+        spans = found.selectExpr("key", "start + offset AS start", "windows", "earlier_doc")
+        settled_below = [_joined(spans).toDF("excerpt", "offset", "windows", "earlier_doc")]
+    return spans.select("key", "start", (F.col("windows") + window - 1).alias("length"), "earlier_doc")
 
 
-def partition_suffixes(docs: DataFrame, window: int, max_leaves: int) -> tuple[DataFrame, DataFrame]:
-    """Lengthen prefixes until none has over ``max_leaves`` distinct excerpts.
+def partition_suffixes(docs: DataFrame, window: int, max_leaves: int) -> tuple[list[DataFrame], DataFrame]:
+    """Lengthen prefixes, ``level`` by level, until none has over ``max_leaves`` distinct excerpts.
 
-    Returns the places (``key``, ``start``) where each ``excerpt`` occurs, and the leaves: each distinct excerpt with
-    its ``text`` and the least id, ``first_doc``, that holds it.
+    Returns each level's places (``key``, ``start``) of each ``excerpt``: in the documents at first, and later in the
+    excerpts of the level before. Also returns the leaves: each distinct excerpt with its ``text`` and the least id,
+    ``first_doc``, that holds it.
     """
     if window < 1 or max_leaves < 1:
         raise ValueError("window and max_leaves must be positive.")
     texts = keyed_texts(docs).withColumns({"first_doc": F.col("key.doc_id"), "last_doc": F.col("key.doc_id")})
     places, leaves = [], []
-    for prefix_words in sorted({max(1, window * quarters // 4) for quarters in range(1, 5)}):
+    for level, prefix_words in enumerate(sorted({max(1, window * quarters // 4) for quarters in range(1, 5)})):
         anchored = _shared_suffixes(texts, window, prefix_words)
-        found = anchored.select("key", "start", "excerpt")
-        if places:
-            inner = places[-1].join(found.toDF("excerpt", "offset", "inner"), "excerpt")
-            found = inner.selectExpr("key", "start + offset AS start", "inner AS excerpt")
-            found = staged(found, "places")
-        places.append(found)
+        places.append(anchored.select("key", "last_doc", "start", "excerpt"))
         excerpts = _distinct_excerpts(anchored, texts, window)
-        leaves.append(excerpts.where(F.col("leaves") <= max_leaves))
+        leaves.append(excerpts.where(F.col("leaves") <= max_leaves).withColumn("level", F.lit(level)))
         texts = excerpts.where(F.col("leaves") > max_leaves).withColumnRenamed("excerpt", "key")
         if texts.isEmpty():
             break
-    return union_all(places), union_all(leaves)
+    return places, union_all(leaves)
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Join the runs of windows that follow each other in one excerpt and have the same ``earlier_doc``."""
+    so_far = F.sum("windows").over(Window.partitionBy("key", "earlier_doc").orderBy("start"))
+    runs = spans.withColumn("skipped", F.col("start") + F.col("windows") - so_far)
+    totals = [F.min("start").alias("start"), F.sum("windows").alias("windows")]
+    return runs.groupBy("key", "earlier_doc", "skipped").agg(*totals).select(*spans.columns)
 
 
 def _shared_suffixes(texts: DataFrame, window: int, prefix_words: int) -> DataFrame:
