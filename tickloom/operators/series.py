@@ -41,6 +41,9 @@ SAMPLES_PER_CHUNK = 64
 # Up to this many cut keys are named in the filter that lets a scan for context skip all others.
 _MAX_NAMED_KEYS = 1000
 
+# Each row draws a lot from its hash, and a sample of one row in n holds the lowest n-th of the lots.
+_LAST_LOT = 2**63 - 1
+
 CHUNK = "_chunk"
 _IS_CUT = "_is_cut"
 _IS_CONTEXT = "_is_context"
@@ -223,14 +226,14 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     limit = max_chunk_rows(spark)
     largest = max(limit // _HEADROOM, SAMPLES_PER_CHUNK)
     stride = min(MIN_CHUNK_ROWS, largest) // SAMPLES_PER_CHUNK
-    lot = F.xxhash64(*key, *order)
+    lot = F.shiftrightunsigned(F.xxhash64(*key, *order), 1)
     fields = [_group(key).alias("_group"), F.struct(*order).alias("_place"), lot.alias("_lot")]
-    sample = materialize(rows.where(lot % stride == 0).select(*fields))
+    sample = materialize(rows.where(lot <= _LAST_LOT // stride).select(*fields))
 
     sizes = sample.groupBy("_group").agg((F.count("*") * stride).alias("rows"))
     longest, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
     half_a_task = (total or 0) // (2 * shuffle_partitions(spark))
-    stride *= min(max(half_a_task, MIN_CHUNK_ROWS), largest) // (stride * SAMPLES_PER_CHUNK)
+    stride = min(max(half_a_task, MIN_CHUNK_ROWS), largest) // SAMPLES_PER_CHUNK
     chunk_rows = stride * SAMPLES_PER_CHUNK
     if (longest or 0) < 2 * chunk_rows:
         return None
@@ -243,7 +246,7 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     before = F.row_number().over(in_order) - 1
     fills_a_chunk = F.lead("_place", SAMPLES_PER_CHUNK - 1).over(in_order).isNotNull()
     return materialize(
-        sample.where(F.col("_lot") % stride == 0)
+        sample.where(F.col("_lot") <= _LAST_LOT // stride)
         .distinct()
         .withColumn("_starts_chunk", (before > 0) & (before % SAMPLES_PER_CHUNK == 0) & fills_a_chunk)
         .where(F.col("_starts_chunk"))
