@@ -8,6 +8,7 @@ from tickloom.functions.times import HOUR, floor_time
 from tickloom.operators.cleaning import fill_defaults
 from tickloom.operators.messages import with_json
 from tickloom.schemas import TICK_FIELDS
+from tickloom.workspace import broadcast_if_small
 
 POLL = ("coin", "polled_at")
 AGGREGATOR, EXCHANGE = SOURCES = ("aggregator", "exchange")
@@ -47,9 +48,9 @@ def with_listing(rows: DataFrame, coins: DataFrame, markets: DataFrame, quote_as
     """Add each coin's exchange ``pair`` and whether it is ``listed``. A coin without a symbol goes by its name."""
     pair = F.concat(F.upper(F.coalesce("symbol", "coin")), F.lit(f"/{quote_asset}"))
     return (
-        rows.join(coins.select("coin", "symbol"), "coin", "left")
+        rows.join(broadcast_if_small(coins.select("coin", "symbol")), "coin", "left")
         .withColumn("pair", pair)
-        .join(markets.select("pair", F.lit(True).alias("listed")), "pair", "left")
+        .join(broadcast_if_small(markets.select("pair", F.lit(True).alias("listed"))), "pair", "left")
         .select(*rows.columns, "pair", F.col("listed").isNotNull().alias("listed"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import post_text, words
 from tickloom.operators.asof import asof_join
 from tickloom.operators.series import Series, first_rows
-from tickloom.workspace import materialize
+from tickloom.workspace import broadcast_if_small, materialize
 
 # Takes posts, a lexicon and the columns to ``keep``, and returns those with ``matched`` and ``sentiment``.
 Scorer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -39,9 +39,9 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     ``1 + w`` directly after a booster. The result has the columns ``keep``, which must identify a post,
     the number of valence words ``matched``, and the ``sentiment``.
 
-    Spark broadcasts the lexicon while it is small, and the words are then summed in the task that split them.
+    The lexicon is broadcast if it measures small, and the words are then summed in the task that split them.
     """
-    kind, weight = F.col("kind"), F.col("weight")
+    kind, weight, lexicon = F.col("kind"), F.col("weight"), broadcast_if_small(lexicon)
     valences = lexicon.where(kind == "valence").select("token", "weight")
     modifiers = lexicon.where(kind.isin("negator", "booster")).select(
         F.col("token").alias("previous"), F.when(kind == "negator", weight).otherwise(1 + weight).alias("factor")
