@@ -33,11 +33,13 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop long lines that three or more documents share, except from the last of them, and recount ``n_chars``.
 
-    Every row stays, even if its text is now empty. Null texts and rows without an id keep their text.
+    A document goes only if this takes its last word. Null texts and rows without an id stay as they are.
     """
-    return with_own_columns(docs, ["doc_id", "text"], drop_common_lines).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+
+    def trim(narrow: DataFrame) -> DataFrame:
+        return drop_common_lines(narrow).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+
+    return with_own_columns(docs, ["doc_id", "text"], trim).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

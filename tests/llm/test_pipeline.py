@@ -12,7 +12,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     generator, footer = random.Random(1), "\nA footer that several documents share"
     clean = [" ".join(prose(generator, 200)) for _ in range(60)]
     texts = [*ODD_TEXTS, *clean[:57], *[text + footer for text in clean[57:]], clean[0], f"{clean[1]} more", clean[2]]
-    ids, sources = [*range(70), 10], ["a", "b", None] * 24
+    texts.append(footer)
+    ids, sources = [*range(70), 10, -1], ["a", "b", None] * 24
     clashes = ("score", "lang_pred", "n_lines", "n_dropped", "kept", "epoch", "shard", "position")
     docs = with_clashing_columns(documents(spark, texts, doc_id=ids, lang=["en", None] * 36, source=sources), *clashes)
     columns, results = docs.dtypes, []
@@ -24,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     identified, trimmed, distinct, mixed, pieces = results
 
     assert [row["doc_id"] for row in identified] == sorted(ids[4:])
-    assert [row["doc_id"] for row in trimmed] == sorted(ids[4:])
+    assert [row["doc_id"] for row in trimmed] == sorted(ids[4:-1])
     assert [row["doc_id"] for row in trimmed if footer in row["text"]] == [67]
     assert all(row["n_chars"] == len(row["text"]) for row in trimmed)
     assert [row["doc_id"] for row in distinct] == list(range(4, 68))
