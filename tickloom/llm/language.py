@@ -6,8 +6,9 @@ sum is a product over words and a task scores each distinct word once. The proba
 maximisation (Kudo, ACL 2018), with one Spark job per iteration.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import numpy_columns, struct_array
+from tickloom.llm.arrays import binary_array, byte_view, numpy_columns, struct_array
 from tickloom.llm.dataflow import (
     Columns,
     collect_at_most,
@@ -28,7 +29,7 @@ from tickloom.llm.dataflow import (
 )
 from tickloom.llm.lattice import Lattice, Vocabulary
 from tickloom.llm.tokenizing import tokenizer_file
-from tickloom.llm.words import Words, text_slices
+from tickloom.llm.words import WordMemo, Words, text_slices
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -39,7 +40,7 @@ MAX_LANGUAGES = 500
 _LETTER = r"\p{L}"
 _PSEUDO_COUNT = 0.01
 # Larger slices repeat more of their words; smaller lattices stay in the processor's cache.
-_TEXT_BYTES = 6 << 20
+_TEXT_BYTES = 2 << 20
 _LATTICE_BYTES = 1 << 16
 # A longer run without white space is scored as several words, which bounds the size and depth of a lattice.
 _WORD_BYTES = 1024
@@ -54,22 +55,26 @@ class LanguageModel:
     log_priors: np.ndarray
     log_pieces: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The log-likelihood of each lower-cased text (row) in each language (column)."""
-        words = _words(texts)
-        codes, distinct = words.encode()
-        by_word = np.empty((len(self.languages), len(distinct)))
-        for part in text_slices(distinct, _LATTICE_BYTES):
-            lattice = Lattice(self.vocabulary, distinct[part])
-            by_word[:, part] = [lattice.log_likelihoods(logs[lattice.pieces]) for logs in self.log_pieces]
-        owners = words.owners
-        return np.column_stack([np.bincount(owners, scores[codes], len(texts)) for scores in by_word])
-
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's likeliest language and its posterior probability."""
+    def predictor(self) -> Callable[[pa.Array], pa.Array]:
+        """A function that gives each text its likeliest language and that language's posterior probability."""
+        return partial(self._predict, WordMemo(self._score_words))
+
+    def _score_words(self, words: pa.Array) -> pa.Array:
+        """Each word's log-likelihoods in all languages, as the bytes of their floats."""
+        scores = np.empty((len(words), len(self.languages)), np.float32)
+        for part in text_slices(words, _LATTICE_BYTES):
+            lattice = Lattice(self.vocabulary, words[part])
+            scores[part] = np.transpose([lattice.log_likelihoods(logs[lattice.pieces]) for logs in self.log_pieces])
+        return binary_array(scores.ravel(), np.arange(len(words) + 1) * scores.itemsize * len(self.languages))
+
+    def _predict(self, word_scores: WordMemo, texts: pa.Array) -> pa.Array:
         if not self.languages:
             return struct_array(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
-        joint = self.log_likelihoods(texts) + self.log_priors
+        words = _words(texts)
+        (codes, distinct), owners = words.encode(), words.owners
+        by_language = byte_view(word_scores(distinct))[0].view(np.float32).reshape(-1, len(self.languages)).T
+        joint = np.transpose([np.bincount(owners, scores[codes], len(texts)) for scores in by_language])
+        joint = joint + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         return struct_array(
@@ -115,7 +120,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     Of equally likely languages the first by code point wins.
     """
-    predict = text_function(model.predict, "struct<lang_pred: string, score: double>", _TEXT_BYTES)
+    predict = text_function(model.predictor(), "struct<lang_pred: string, score: double>", _TEXT_BYTES)
     return with_fields(docs, predict(F.make_valid_utf8("text")), "lang_pred", "score")
 
 
@@ -127,7 +132,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     lettered = docs.where(F.col("text").rlike(_LETTER))
     if not model.languages:
         return lettered
-    score = text_function(lambda texts: model.predict(texts).field("score"), "double", _TEXT_BYTES)
+    predict = model.predictor()
+    score = text_function(lambda texts: predict(texts).field("score"), "double", _TEXT_BYTES)
     return lettered.where(score(F.make_valid_utf8("text")) >= min_score)
 
 
@@ -157,8 +163,8 @@ def _expected_counts(word_counts: DataFrame, vocabulary: Vocabulary, log_pieces:
         used = np.flatnonzero(totals)
         yield {"cell": used, "count": totals[used]}
 
-    partial = map_batches(word_counts, accumulate, "cell long, count double")
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    by_task = map_batches(word_counts, accumulate, "cell long, count double")
+    summed = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros(log_pieces.size)
     totals[summed["cell"].to_numpy()] = summed["count"].to_numpy()
     return totals.reshape(log_pieces.shape)

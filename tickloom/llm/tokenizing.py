@@ -7,20 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.arrays import binary_array, bounds_of, byte_view, parts
-from tickloom.llm.words import text_slices
+from tickloom.llm.words import WordMemo, text_slices
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 2 << 20
 _WORDS_PER_CALL = 64
-# An encoder remembers words until their ids take this much memory.
-_MEMORY_BYTES = 16 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,7 +42,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self._token_bytes = _token_bytes(json.loads(definition))
         self.by_word = self._token_bytes is not None
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._word_ids = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each whole text; none for null."""
@@ -58,19 +55,10 @@ class TextEncoder:
             is_cut[text_bounds] = True
             cuts = np.flatnonzero(is_cut)
             words = binary_array(data, cuts).dictionary_encode()
-            ids, word_bounds = byte_view(self._look_up(words.dictionary).take(words.indices))
+            ids, word_bounds = byte_view(self._word_ids(words.dictionary).take(words.indices))
             for text in parts(word_bounds[np.searchsorted(cuts, text_bounds)]):
                 yield ids[text].tobytes()
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known_words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(unknown))])
-        if ids.nbytes <= _MEMORY_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(unknown)]), ids
-        return ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word, so words that join at a word end go in together and are told apart by size."""
         data, bounds = byte_view(words)

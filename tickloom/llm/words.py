@@ -1,6 +1,6 @@
 """Words and shingles of many texts at once, found in their UTF-8 bytes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,6 +90,25 @@ class Words:
         return hashes
 
 
+class WordMemo:
+    """Remembers the binary value that ``compute`` gives each word, until words and values take ``max_bytes``."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._known = pa.schema({"word": pa.large_binary(), "value": pa.large_binary()}).empty_table()
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The values of distinct ``words``."""
+        places = pc.index_in(self._known["word"], words)
+        remembered, seen = self._known["value"].filter(places.is_valid()), places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        new = pa.table({"word": words.take(unseen), "value": self._compute(words.take(unseen))})
+        if self._known.nbytes < self._max_bytes:
+            self._known = pa.concat_tables([self._known, new])
+        values = pa.concat_arrays([*remembered.chunks, *new["value"].chunks])
+        return values.take(np.argsort(np.concatenate([seen, unseen])))
+
+
 class SpanHasher:
     """Hashes any run of consecutive words in constant time, as a polynomial in the hashes of its words."""
 
