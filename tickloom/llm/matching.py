@@ -55,7 +55,7 @@ class Matcher:
         return {"node": nodes, "shingle": np.concatenate(sets).view(np.int64)}
 
     def screen(self, batch: pa.RecordBatch) -> Columns:
-        """Keep the rows of some meetings that are in a plausible pair, each with the seats of its later partners.
+        """Keep the rows of some meetings that are in a plausible pair, each with the seats of its partners.
 
         Where the rows name their ``bucket``, a pair is left to the first band on which it agrees.
         """
