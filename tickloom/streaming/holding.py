@@ -55,7 +55,7 @@ class HeldTickJob(ABC):
 
     @abstractmethod
     def admit(self, decoded: DataFrame) -> DataFrame:
-        """The ticks that count, with ``topic_partition``, ``received_at`` and the arrival time that makes them ``due``."""
+        """The ticks that count, with ``topic_partition``, ``received_at`` and the arrival time they are ``due``."""
 
     @abstractmethod
     def store(self, ticks: DataFrame, number: int) -> None:
