@@ -74,6 +74,14 @@ def test_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     assert column(identified, "lang_pred", "doc_id") == languages
 
 
+def test_fitting_goes_on_until_the_probabilities_reproduce_themselves(spark):
+    words = sentence(random.Random(4), "bb", 3000).split()
+    fitted = fit_language_model(documents(spark, [" ".join(words)], lang=["bb"]), tolerance=0.005)
+    lattice, logs = Lattice(fitted.vocabulary, pa.array(words)), fitted.log_pieces[0]
+    counts = np.bincount(lattice.pieces, lattice.posteriors(logs[lattice.pieces]), len(logs)) + 0.01
+    assert np.abs(counts / counts.sum() - np.exp(logs)).sum() / 2 <= 0.005
+
+
 def test_the_whole_text_counts(spark, model):
     generator = random.Random(3)
     text = f"{sentence(generator, 'aa', 20_000)} {sentence(generator, 'cc', 60_000)}"
@@ -97,12 +105,12 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected_as_doubtful(spark):
     twins = documents(spark, ["kalo mita", "kalo mita", "дани", "42"], lang=["y", "x", "z", None])
-    model = fit_language_model(twins, iterations=1)
+    model = fit_language_model(twins)
     assert identify_language(twins, model).select("lang_pred", "score").first() == ("x", approx(0.5, abs=0.01))
     assert keep_identified(twins, model).collect() == twins.where("doc_id = 2").collect()
 
 
 def test_without_labels_nothing_is_determined_and_only_letterless_texts_go(spark):
-    model, docs = fit_language_model(documents(spark, []), iterations=1), documents(spark, ["word", "42", None])
+    model, docs = fit_language_model(documents(spark, [])), documents(spark, ["word", "42", None])
     assert set(identify_language(docs, model).select("lang_pred", "score").collect()) == {("und", 0)}
     assert column(keep_identified(docs, model), "text", "doc_id") == ["word"]

@@ -39,6 +39,8 @@ MAX_LANGUAGES = 500
 
 _LETTER = r"\p{L}"
 _PSEUDO_COUNT = 0.01
+# Smaller steps drown in the rounding of the stored logarithms.
+_LEAST_TOLERANCE = 1e-5
 # Larger slices repeat more of their words; smaller lattices stay in the processor's cache.
 _TEXT_BYTES = 2 << 20
 _LATTICE_BYTES = 1 << 16
@@ -84,14 +86,17 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, vocabulary_path: str | None = None, documents_per_language: int = 2000, iterations: int = 3
+    labelled: DataFrame, vocabulary_path: str | None = None, documents_per_language: int = 2000, tolerance: float = 0.01
 ) -> LanguageModel:
     """Learn from the rows that have both a ``text`` and a ``lang``.
 
     Copies of a text count once, and a language with more than ``documents_per_language`` texts is learned from a hash
     sample of about that size. ``vocabulary_path`` names a tiktoken file, by default the multilingual one in
-    ``TOKENIZER_DIR``. The probabilities start out equal and are re-estimated exactly ``iterations`` times.
+    ``TOKENIZER_DIR``. The probabilities start out equal, and are re-estimated until an iteration moves no more than
+    ``tolerance`` of any language's probability between pieces. The steps of EM shrink to nothing, so that always ends.
     """
+    if not tolerance >= _LEAST_TOLERANCE:
+        raise ValueError(f"The tolerance must be at least {_LEAST_TOLERANCE}.")
     vocabulary = Vocabulary.from_rank_file(vocabulary_path or tokenizer_file(VOCABULARY_FILE))
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
     sizes = examples.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
@@ -106,10 +111,7 @@ def fit_language_model(
     word_counts = map_texts(sample, _count_words, "language int, word binary, count long", _TEXT_BYTES)
     word_counts = staged(word_counts.groupBy("language", "word").agg(F.sum("count").alias("count")), "words")
 
-    log_pieces = np.full((len(sizes), len(vocabulary)), -np.log(len(vocabulary)), np.float32)
-    for _ in range(iterations):
-        counts = _expected_counts(word_counts, vocabulary, log_pieces) + _PSEUDO_COUNT
-        log_pieces = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    log_pieces = _settled_log_pieces(word_counts, vocabulary, len(sizes), tolerance)
     rows = np.array([size.rows for size in sizes], float)
     return LanguageModel(vocabulary, tuple(size.lang for size in sizes), np.log(rows / rows.sum()), log_pieces)
 
@@ -149,6 +151,16 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     return {"language": pairs >> 32, "word": distinct.take(pairs & 0xFFFFFFFF), "count": counts}
 
 
+def _settled_log_pieces(word_counts: DataFrame, vocabulary: Vocabulary, languages: int, tolerance: float) -> np.ndarray:
+    """Alternate between expected counts and their shares until the shares stand still."""
+    shares, moved = np.full((languages, len(vocabulary)), 1 / len(vocabulary)), np.inf
+    while moved > tolerance:
+        counts = _expected_counts(word_counts, vocabulary, np.log(shares).astype(np.float32)) + _PSEUDO_COUNT
+        previous, shares = shares, counts / counts.sum(axis=1, keepdims=True)
+        moved = np.abs(shares - previous).sum(axis=1).max(initial=0) / 2
+    return np.log(shares).astype(np.float32)
+
+
 def _expected_counts(word_counts: DataFrame, vocabulary: Vocabulary, log_pieces: np.ndarray) -> np.ndarray:
     """How often each language uses each piece, averaged over the segmentations of its words."""
 
