@@ -37,6 +37,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, "8m")
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to a new Parquet folder, in row groups that suit long texts."""
+    with override_settings(rows.sparkSession, _STAGING_SETTINGS):
+        rows.write.options(**_STAGING_OPTIONS).parquet(folder)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table in the shared folder, where they outlive any executor.
 
@@ -45,8 +51,7 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    with override_settings(spark, _STAGING_SETTINGS):
-        rows.write.options(**_STAGING_OPTIONS).parquet(folder)
+    write_table(rows, folder)
     written = spark._jvm.org.apache.hadoop.fs.Path(folder)
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
