@@ -3,10 +3,12 @@
 A stage is a function of a session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return the columns they were given, whatever those are called. An empty table passes through every stage.
 
-Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``. After a stop, the same command goes on from the last stage
+that was finished.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tickloom.llm.lines import drop_common_lines
 from tickloom.llm.mixing import draw_mix, plan_mix, repeating_weights
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.packing import pack_documents, packed_pieces
+from tickloom.llm.stages import run_stages
 from tickloom.session import get_spark
 from tickloom.sources.tables import table_path
 
@@ -84,13 +87,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep and return every stage's result, under ``output``. Finished stages are not run again."""
+    prefer_small_batches(spark)
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    return run_stages(spark, table_path(sf_dir, "documents"), stages, output)
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print how many rows each stage returned."""
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the stages' results: a new one, or that of a stopped run")
     args = parser.parse_args()
-    run(get_spark(), args.tables).write.parquet(args.output)
+    for name, rows in run_into(get_spark(), args.tables, args.output).items():
+        print(f"{args.output}/{name}: {rows.count():,} rows")
 
 
 if __name__ == "__main__":
