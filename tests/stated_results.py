@@ -89,6 +89,8 @@ STATED_RESULTS = {
     accounts.coin_exposure: accounts_sql.COIN_EXPOSURE,
     accounts.price_trades_asof: accounts_sql.TRADES_AT_MARKET_PRICE,
     accounts.trade_slippage: accounts_sql.TRADE_SLIPPAGE,
+    accounts.trade_markouts: accounts_sql.TRADE_MARKOUTS,
+    accounts.account_risk: accounts_sql.ACCOUNT_RISK,
     accounts.audit_ledger: accounts_sql.LEDGER_AUDIT,
     accounts.realized_pnl: accounts_sql.REALIZED_PNL,
     accounts.recent_trades: accounts_sql.RECENT_TRADES,

@@ -15,6 +15,7 @@ SERIES_QUERIES = [
     accounts.limit_order_first_touch,
     accounts.price_trades_asof,
     accounts.realized_pnl,
+    accounts.trade_markouts,
     feeds.restate_tick_sentiment,
     feeds.sentiment_trend,
     indicators.bollinger_breakouts,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.exports import export_portfolios
-from tickloom.operators import ledger, orders, portfolio, value_at_risk
+from tickloom.operators import ledger, orders, performance, portfolio, value_at_risk
 from tickloom.plans.inputs import LAST_DAY, PERIOD_START, archived_ticks
 from tickloom.sources.tables import read_table, read_tables
 from tickloom.workspace import new_folder
@@ -82,6 +82,11 @@ def daily_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.daily_equity(*_books(spark, data_dir), PERIOD_START.date(), LAST_DAY.date())
 
 
+def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trading account's daily volatility, Sharpe ratio and deepest fall over the reporting period."""
+    return performance.account_risk(daily_equity(spark, data_dir))
+
+
 def coin_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coin: total holdings, their concentration, and the limit buys that wait."""
     trades, order_events = read_tables(spark, data_dir, "trades", "order_events")
@@ -98,6 +103,11 @@ def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.trade_slippage(read_table(spark, data_dir, "trades"), archived_ticks(spark, data_dir))
 
 
+def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the market moved each account's way in the hour after its trades, and by how much."""
+    return performance.trade_markouts(read_table(spark, data_dir, "trades"), archived_ticks(spark, data_dir))
+
+
 def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade, checked against the cash and the holding before it."""
     return ledger.audit_ledger(*read_tables(spark, data_dir, "trades", "accounts"))

@@ -71,6 +71,17 @@ SELECT account_id, date, {_OPENING} + flow AS cash, holdings_value, cash + holdi
        flow + holdings_value AS total_pnl
 FROM totals JOIN accounts USING (account_id)"""
 
+ACCOUNT_RISK = f"""
+WITH curve AS (
+    SELECT account_id, total_value, lag(total_value) OVER by_day AS previous, max(total_value) OVER by_day AS peak,
+           CASE WHEN previous > 0 THEN (total_value - previous) / previous END AS change
+    FROM ({DAILY_EQUITY}) WINDOW by_day AS (PARTITION BY account_id ORDER BY date)
+)
+SELECT account_id, count(change) AS days, avg(change) AS mean_daily_return, stddev_samp(change) AS daily_volatility,
+       CASE WHEN daily_volatility > 1e-9 THEN mean_daily_return / daily_volatility * sqrt(365) END AS sharpe_ratio,
+       max((peak - total_value) / peak) FILTER (peak > 0) AS max_drawdown
+FROM curve GROUP BY account_id"""
+
 OPEN_ORDERS = f"""
 SELECT DISTINCT account_id, seq, timestamp, {_TIME_TEXT} AS time_text, coin, limit_price, total_usd,
        CASE WHEN isfinite(total_usd) AND isfinite(limit_price) THEN total_usd / nullif(limit_price, 0) END AS amount,
@@ -121,6 +132,21 @@ SELECT account_id, count(price) AS priced_trades, count(*) - count(price) AS unp
        sum(coins * (price - tick_price)) AS slippage_usd
 FROM stated JOIN ({TRADES_AT_MARKET_PRICE}) USING (account_id, seq) WHERE tick_price IS NOT NULL GROUP BY ALL"""
 
+TRADE_MARKOUTS = f"""
+WITH {USABLE}, {_COUNTED},
+quotes AS (SELECT coin, timestamp, arg_max(price, seq) AS price FROM usable GROUP BY ALL),
+moves AS (
+    SELECT account_id, coins, CASE WHEN later.timestamp > known.timestamp THEN later.price - known.price END AS move,
+           move / known.price * CASE type WHEN 'BUY' THEN 1 ELSE -1 END AS markout
+    FROM counted
+    ASOF LEFT JOIN quotes AS known ON counted.coin = known.coin AND counted.timestamp >= known.timestamp
+    ASOF LEFT JOIN quotes AS later
+        ON counted.coin = later.coin AND counted.timestamp + INTERVAL 1 HOUR >= later.timestamp
+)
+SELECT account_id, count(*) AS trades, count(move) AS judged_trades, count(*) FILTER (markout > 0) AS well_timed_trades,
+       avg(markout) AS mean_markout, sum(coins * move) AS markout_usd
+FROM moves GROUP BY account_id"""
+
 LEDGER_AUDIT = f"""
 WITH {_COUNTED}
 SELECT account_id, seq, coin, type,
