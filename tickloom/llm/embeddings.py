@@ -24,8 +24,8 @@ from tickloom.operators.frames import apply_per_group, columns_ddl, join_summary
 from tickloom.operators.graph import connected_components
 
 _MAX_CODE = 127
-# Far more than the rounding errors of the double-precision steps can add up to.
-_ROUNDING_SLACK = 1e-9
+# More than the rounding errors in scaling the integer products can add up to, even in single precision.
+_ROUNDING_SLACK = 1e-6
 _ROWS_PER_PRODUCT = 256
 _GROUP = ["label", "dimensions"]
 _CODED = "codes binary, scales binary, errors binary"
@@ -52,13 +52,17 @@ class QuantisedTile:
         """Marks every pair whose cosine may reach ``threshold``."""
         # The integer products are exact in floating point, where the fast matrix kernels are.
         exact_type = np.float32 if self.codes.shape[1] * _MAX_CODE**2 < 2**24 else np.float64
-        columns = other.codes.astype(exact_type).T
-        possible = np.empty((len(self.codes), len(other.codes)), bool)
+        columns, column_scales = other.codes.astype(exact_type).T, other.scales.astype(exact_type)
+        widest_bounds = (1 + self.errors) * (1 + other.errors.max()) - 1
+        possible, least = np.zeros((len(self.codes), len(other.codes)), bool), threshold - _ROUNDING_SLACK
         for start in range(0, len(possible), _ROWS_PER_PRODUCT):
-            rows = slice(start, start + _ROWS_PER_PRODUCT)
-            estimates = (self.codes[rows].astype(exact_type) @ columns) * other.scales * self.scales[rows, None]
-            bounds = np.outer(1 + self.errors[rows], 1 + other.errors) - 1
-            possible[rows] = estimates + bounds >= threshold - _ROUNDING_SLACK
+            rows = np.arange(start, min(start + _ROWS_PER_PRODUCT, len(possible)))
+            products = self.codes[rows].astype(exact_type) @ columns
+            # Most rows fall short even with their best estimate and their widest bound, and need no bound per pair.
+            hopeful = (products * column_scales).max(axis=1) * self.scales[rows] + widest_bounds[rows] >= least
+            rows = rows[hopeful]
+            estimates = products[hopeful] * other.scales * self.scales[rows, None]
+            possible[rows] = estimates + np.outer(1 + self.errors[rows], 1 + other.errors) - 1 >= least
         return possible
 
 
