@@ -36,8 +36,8 @@ def test_the_bound_rules_out_nearly_all_other_pairs():
     assert cosines(vectors)[tile.possibly_above(tile, 0.2)].min() > 0.175
 
 
-@pytest.mark.parametrize(("tile_rows", "label"), [(2048, None), (25, "label")])
-def test_links_and_components_match_all_pairs(spark, tile_rows, label):
+@pytest.mark.parametrize(("tile_rows", "partners", "label"), [(2048, 8, None), (25, 8, "label"), (25, 3, "label")])
+def test_links_and_components_match_all_pairs(spark, tile_rows, partners, label):
     generator = np.random.default_rng(1)
     centres = generator.normal(size=(40, 16))[np.minimum(generator.integers(0, 60, 400), 39)]
     vectors = (centres + generator.normal(0, 0.15, centres.shape)) * generator.uniform(0.1, 9, (400, 1))
@@ -46,10 +46,17 @@ def test_links_and_components_match_all_pairs(spark, tile_rows, label):
     linked = (cosines(vectors) >= 0.98) & ~np.eye(400, dtype=bool) & ((labels[:, None] == labels) | (label is None))
     components = least_reachable(400, np.argwhere(linked))
     rows = embeddings(spark, zip(range(400), vectors.tolist(), labels.tolist()))
-    found = results(records(embedding_duplicates(rows, 0.98, label, tile_rows), "vec_id"))
+    found = results(records(embedding_duplicates(rows, 0.98, label, tile_rows, partners), "vec_id"))
     assert found == [(linked[row].sum(), least, least == row) for row, least in enumerate(components)]
 
 
+def test_a_chain_whose_links_are_found_in_different_waves_is_one_group(spark):
+    steps = [(number, [np.cos(0.15 * number), np.sin(0.15 * number)], 0) for number in range(9)]
+    rows = embeddings(spark, [*steps, (9, [1.0, 0.0], 1), (10, [1.0, 0.01], 1)])
+    found = results(records(embedding_duplicates(rows, tile_rows=3, partners_per_wave=1), "vec_id"))
+    assert found == [(1, 0, True), *[(2, 0, False)] * 7, (1, 0, False), (1, 9, True), (1, 9, False)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [-INF, 1.0]] * 2
     rows = [(None, [1.0, 2.0], 0), *[(number, vector, 0) for number, vector in enumerate(unusable)]]

@@ -5,9 +5,10 @@ lost. By Cauchy-Schwarz the product of two stored vectors is within ``e_x + e_y
 codes are multiplied with each other, and only the pairs that this bound cannot rule out are computed again in double
 precision. The result is that of an exhaustive search.
 
-Work grows with the square of the distinct vectors under one label, but is spread over tile pairs of fixed size. Full
-vectors travel only to the tile pairs that have a candidate, and links leave a task only as counts and a spanning
-forest, never as a list of pairs.
+Work grows with the square of the distinct vectors under one label, but is spread over tile pairs of fixed size. Those
+are taken in *waves*, in each of which a tile meets a fixed number of others, so the shuffle files on the executors'
+disks grow only linearly, and a lost executor costs at most one wave. Only the full vectors that have a candidate travel
+to another tile, and links leave a task only as counts and a spanning forest, never as a list of pairs.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import merge_labels
 from tickloom.llm.dataflow import Columns, map_batches, staged, unused_name, with_findings
-from tickloom.operators.frames import apply_per_group, columns_ddl, join_summary
+from tickloom.operators.frames import apply_per_group, columns_ddl, empty_frame, join_summary
 from tickloom.operators.graph import connected_components
 
 _MAX_CODE = 127
@@ -30,6 +31,7 @@ _ROWS_PER_PRODUCT = 256
 _GROUP = ["label", "dimensions"]
 _CODED = "codes binary, scales binary, errors binary"
 _EXACT = "nodes binary, copies binary, vectors binary"
+_LINKS = "node long, links long, joined long"
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,11 @@ class QuantisedTile:
 
 
 def embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.98, label: str | None = "label", tile_rows: int = 2048
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    label: str | None = "label",
+    tile_rows: int = 2048,
+    partners_per_wave: int = 8,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` has a cosine of ``threshold`` or more with another of the same ``label``.
 
@@ -76,18 +82,19 @@ def embedding_duplicates(
 
     A row links with nothing, and is kept, if its id or label is null, or if its vector is null, empty or zero or has
     a null or non-finite component. Vectors of different lengths never link. Equal vectors always do, repeated rows
-    too. Different vectors under one id count as one row that has the links of all.
+    too. Different vectors under one id count as one row that has the links of all. The result depends neither on
+    ``tile_rows`` nor on ``partners_per_wave``.
     """
+    if tile_rows < 1 or partners_per_wave < 1:
+        raise ValueError("tile_rows and partners_per_wave must be positive.")
     group = F.col(label) if label else F.lit(0)
     key = F.when(_is_comparable(group), F.struct(group.alias("label"), F.col("embedding").alias("vector")))
     keyed = vectors.select(key.alias("key"), F.col("vec_id").cast("long").alias("node")).where("key IS NOT NULL")
     distinct = staged(keyed.groupBy("key").agg(F.min("node").alias("node"), F.count("*").alias("copies")), "vectors")
 
-    links = staged(_links(_tiles(distinct, tile_rows), threshold), "links")
-    components = connected_components(links.selectExpr("node AS a", "joined AS b"))
-    counted = distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    findings = counted.join(components, "node", "left").selectExpr(
-        "key", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS component_id"
+    linked = _link_in_waves(_tiles(distinct, tile_rows), threshold, partners_per_wave)
+    findings = distinct.join(linked, "node", "left").selectExpr(
+        "key", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(joined, node) AS component_id"
     )
     found = unused_name(vectors, "links")
     component = F.coalesce(F.col(found)["component_id"], F.col("vec_id").cast("long"))
@@ -123,8 +130,22 @@ def _tiles(distinct: DataFrame, tile_rows: int) -> DataFrame:
     return staged(apply_per_group(dealt, place, pack, schema), "tiles")
 
 
-def _links(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of tiles, each linked ``node`` with its number of ``links`` and the least node it is ``joined`` to."""
+def _link_in_waves(tiles: DataFrame, threshold: float, partners_per_wave: int) -> DataFrame:
+    """Each linked ``node``, once, with its number of ``links`` and the least node that it is ``joined`` to."""
+    linked = empty_frame(tiles.sparkSession, _LINKS)
+    most_tiles = tiles.agg(F.max("tiles")).first()[0] or 0
+    for nearest in range(0, most_tiles, partners_per_wave):
+        found = _links(tiles, range(nearest, nearest + partners_per_wave), threshold)
+        links = staged(linked.unionByName(found), "links")
+        components = connected_components(links.selectExpr("node AS a", "joined AS b"))
+        totals = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
+        linked = totals.select("node", "links", F.coalesce("component", "node").alias("joined"))
+    return linked
+
+
+def _links(tiles: DataFrame, distances: range, threshold: float) -> DataFrame:
+    """The linked nodes of each pair of tiles whose numbers are one of ``distances`` apart."""
+    tiles = tiles.where(F.col("tiles") > distances[0])
 
     def side(name: str, *fields: str) -> DataFrame:
         return tiles.select(*_GROUP, "tiles", F.col("tile").alias(f"{name}_tile"), F.struct(*fields).alias(name))
@@ -139,35 +160,42 @@ def _links(tiles: DataFrame, threshold: float) -> DataFrame:
                     marks = {"rows": [rows], "marks": [np.packbits(possible[rows], axis=1).tobytes()]}
                     yield {name: batch[name][row : row + 1] for name in pair} | marks
 
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            picked = [
+                {name: values[rows.values.to_numpy()].tobytes() for name, values in _exact(left).items()}
+                for left, rows in zip(batch["left"], batch["rows"])
+            ]
+            yield {name: batch[name] for name in [*right_key, "marks"]} | {"left": picked}
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for left, right, rows, marks in zip(batch["left"], batch["right"], batch["rows"], batch["marks"]):
-                yield _confirm(left, right, rows.as_py(), _array(marks, np.uint8).reshape(len(rows), -1), threshold)
+            for left, right, marks in zip(batch["left"], batch["right"], batch["marks"]):
+                yield _confirm(_exact(left), _exact(right), _array(marks, np.uint8), threshold)
 
     left_key, right_key = ([*_GROUP, "tiles", name] for name in ("left_tile", "right_tile"))
     pair = [*left_key, "right_tile"]
     coded, exact = ("codes", "scales", "errors"), ("nodes", "copies", "vectors")
+    first_partner, last_partner = (F.col("left_tile") + distance for distance in (distances[0], distances[-1]))
     meetings = (
         side("left", *coded)
-        .withColumn("right_tile", F.explode(F.sequence("left_tile", F.col("tiles") - 1)))
+        .where(first_partner < F.col("tiles"))
+        .withColumn("right_tile", F.explode(F.sequence(first_partner, F.least(last_partner, F.col("tiles") - 1))))
         .join(side("right", *coded).hint("merge"), right_key)
     )
     candidates = map_batches(meetings, screen, f"{columns_ddl(meetings.select(*pair))}, rows array<long>, marks binary")
-    detailed = candidates.join(side("left", *exact), left_key).join(side("right", *exact), right_key)
-    return map_batches(detailed, confirm, "node long, links long, joined long")
+    beside_left = candidates.join(side("left", *exact), left_key)
+    travelling = map_batches(beside_left, pick, columns_ddl(beside_left.select(*right_key, "marks", "left")))
+    return map_batches(travelling.join(side("right", *exact), right_key), confirm, _LINKS)
 
 
-def _confirm(left: pa.Scalar, right: pa.Scalar, rows: list[int], marks: np.ndarray, threshold: float) -> Columns:
-    """Compute the cosines of the ``rows`` of the left tile with their marked partners in the right one."""
-    nodes, copies, vectors = (
-        np.concatenate([_array(left[name], kind), _array(right[name], kind)])
-        for name, kind in (("nodes", np.int64), ("copies", np.int64), ("vectors", np.float64))
-    )
-    vectors = vectors.reshape(len(nodes), -1)
+def _confirm(left: dict[str, np.ndarray], right: dict[str, np.ndarray], marks: np.ndarray, threshold: float) -> Columns:
+    """Compute the cosine of each left vector with its marked partners among the right ones."""
+    nodes, copies, vectors = (np.concatenate([left[name], right[name]]) for name in ("nodes", "copies", "vectors"))
     norms = np.linalg.norm(vectors, axis=1)
-    right_start = len(_array(left["nodes"], np.int64))
+    right_start = len(left["nodes"])
     links, labels = np.zeros(len(nodes), np.int64), nodes.copy()
-    for row, row_marks in zip(rows, marks):
+    for row, row_marks in enumerate(marks.reshape(right_start, -1)):
         partners = right_start + np.flatnonzero(np.unpackbits(row_marks))
         partners = partners[vectors[partners] @ vectors[row] / (norms[partners] * norms[row]) >= threshold]
         links[row] += copies[partners].sum()
@@ -182,5 +210,10 @@ def _coded(tile: pa.Scalar) -> QuantisedTile:
     return QuantisedTile(_array(tile["codes"], np.int8).reshape(len(scales), -1), scales, errors)
 
 
+def _exact(tile: pa.Scalar) -> dict[str, np.ndarray]:
+    nodes, copies = _array(tile["nodes"], np.int64), _array(tile["copies"], np.int64)
+    return {"nodes": nodes, "copies": copies, "vectors": _array(tile["vectors"], np.float64).reshape(len(nodes), -1)}
+
+
 def _array(blob: pa.Scalar, kind: type) -> np.ndarray:
     return np.frombuffer(blob.as_py(), kind)
