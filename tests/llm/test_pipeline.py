@@ -37,6 +37,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {tuple(row[name] for name in clashes) for row in mixed} == {clashes}
 
 
+def test_a_second_run_into_the_same_folder_reuses_every_stage(spark, data_root, tmp_path):
+    first, second = (corpus_pipeline.run_into(spark, f"{data_root}/sf0.001", str(tmp_path)) for _ in range(2))
+    assert list(first) == [name for name, _ in corpus_pipeline.STAGES]
+    assert all(sorted(first[name].inputFiles()) == sorted(second[name].inputFiles()) for name in first)
+    assert first["sequence_packing"].where("start = 0").count() == first["source_mix"].count() > 0
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "sequence_id", "ids").isEmpty()
