@@ -20,7 +20,7 @@ from tickloom.operators.messages import parse_ticks
 from tickloom.operators.rollups import agg_1h, agg_24h
 from tickloom.session import override_settings
 from tickloom.sources.files import StoragePath
-from tickloom.sources.lake import read_lake, write_lake
+from tickloom.sources.lake import count_lake, read_lake, write_lake
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.topics import FolderTopic
@@ -115,6 +115,18 @@ def test_the_flow_resends_history_but_not_live_messages(spark, tmp_path):
     assert column(read_lake(spark, lake), "price", "price") == [1, 1, 2]
 
 
+def test_each_run_of_the_flow_adds_a_single_file_to_a_folder_and_all_rows_count(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("coin,price,timestamp\n007,1,2024-03-09\n007,2,2024-03-09\n__x,3,2024-03-09\n,4,\n")
+    topic, lake = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "lake")
+    assert count_lake(spark, lake) == 0
+    for _ in range(2):
+        flow.run_flow(spark, str(tmp_path), topic, lake, f"{lake}-progress", f"{lake}-out", START)
+    files = list(tmp_path.glob("lake/date=*/coin=*/*"))
+    assert list(Counter(file.parent for file in files).values()) == [2, 2, 2]
+    shutil.copy(files[0], files[0].with_name("left-by-an-unfinished-batch.parquet"))
+    assert count_lake(spark, lake) == read_lake(spark, lake).count() == 8
+
+
 def test_rebuilding_the_rollups_replaces_their_rows(spark, tmp_path):
     warehouse = str(tmp_path)
     for price in (1.0, 3.0):
