@@ -10,6 +10,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, column
 from tests.rows import START, at, listing, messages, prices, random_walk, records, table, tick, ticks, trade
@@ -91,6 +92,23 @@ def test_the_correlation_rereads_only_changed_days_and_equals_that_over_all_tick
     assert_same_table(correlation(), market.sentiment_price_corr(ticks(spark, rows + late)))
 
 
+def test_the_correlation_reads_each_older_tick_once(spark, tmp_path, any_chunks):
+    walks = random_walk(900, gaps=[0, 1, 600]) + random_walk(5, "beta", gaps=[100_000])
+    rows = [{**row, "sentiment": number % 7 / 10} for number, row in enumerate(walks)]
+    append(spark, tmp_path / "lake", rows)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    lake = read_lake(spark, str(tmp_path / "lake")).where(is_counted("seq"))
+    results = report.store_reports(lake, str(tmp_path / "out"), at(days=99))
+    assert_same_table(results["sentiment_price_corr"], market.sentiment_price_corr(ticks(spark, rows)))
+    assert reads.value == len(rows)
+
+
 def test_the_backfill_publishes_files_of_any_name(spark, tmp_path):
     (tmp_path / "_a.csv").write_text("price\n1")
     (tmp_path / ".b.json").write_text('{"price": 2}')

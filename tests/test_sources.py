@@ -2,6 +2,7 @@
 
 import csv
 import random
+import struct
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.rows import START, at, records, table, tick, ticks
 from tickloom.operators.cleaning import clean_ticks, select_coins, select_dates
 from tickloom.operators.messages import parse_ticks
 from tickloom.schemas import LAKE_COLUMNS, TICK_FIELDS
+from tickloom.session import override_settings
 from tickloom.sources import history, topics
 from tickloom.sources.files import StoragePath
 from tickloom.sources.lake import read_lake, write_lake
@@ -137,6 +139,16 @@ def test_a_slice_opens_only_its_own_folders(spark, tmp_path):
     assert column(select_dates(chosen, date(2024, 3, 10), date(2024, 3, 11)), "seq") == [3, 5]
 
 
+def test_the_lake_notices_a_damaged_value_without_checksum_files(spark, tmp_path):
+    with override_settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        write_lake(clean_ticks(ticks(spark, [tick(1.0), tick(2.5), tick(4.0)])), str(tmp_path))
+    (file,) = tmp_path.glob("date=*/coin=*/*")
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(struct.pack("<d", 2.5), struct.pack("<d", 3.5)))
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        read_lake(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("name", ["", "missing"])
 def test_an_empty_or_missing_lake_has_columns_but_no_rows(spark, tmp_path, name):
     lake = read_lake(spark, str(tmp_path / name))
