@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and that they can be stopped and run again."""
 
+import gzip
 import json
 import logging
 import os
@@ -301,3 +302,13 @@ def test_portfolio_records_list_the_holdings(spark, tmp_path):
     exports.export_portfolios(trades, accounts, ticks(spark, prices([10])), str(tmp_path / "out"))
     holdings = {record["account_id"]: record["holdings"] for record in json_lines(tmp_path / "out")}
     assert holdings == {1: [{"coin": "alpha", "amount": 2, "latest_price": 10, "value": 20, "allocation": 20}], 2: []}
+
+
+@pytest.mark.parametrize("export", [exports.export_market_data, exports.export_candles])
+def test_exports_of_the_history_hold_the_same_records_in_under_half_the_space(spark, tmp_path, export):
+    rows = ticks(spark, random_walk(300))
+    assert_same_table(export(rows, str(tmp_path / "packed")), export(rows, str(tmp_path / "plain"), compress=False))
+    packed = b"".join(file.read_bytes() for file in tmp_path.glob("packed/*.json.gz"))
+    plain = b"".join(file.read_bytes() for file in tmp_path.glob("plain/*.json"))
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert 0 < len(packed) < len(plain) / 2

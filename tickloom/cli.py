@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--end": {"type": date.fromisoformat, "help": "the last day to show"},
     "--timeframe": {"choices": list(TIMEFRAMES), "help": "the length of the candles"},
     "--scorer": {"choices": list(SCORERS), "default": "plain", "help": "how posts are scored (default: plain)"},
+    "--plain": {"action": "store_false", "dest": "compress", "help": "write .json files instead of .json.gz"},
     "--before": {"type": date.fromisoformat, "help": "leave this day and later ones alone"},
     "--into": {"help": "keep the compacted copy here and the lake as it is; needed for a stream's lake"},
     "--param": {"type": _name_and_value, "action": "append", "default": [], "help": "NAME=VALUE, bound to :NAME"},
@@ -130,16 +131,17 @@ def _header(spark: SparkSession, args: Arguments) -> None:
     _emit(dashboard_header(trades, accounts, usable_ticks(read_lake(spark, args.lake))), args.save)
 
 
-@_command("lake", "output", "--coins", "--timeframe", "--start", "--end")
+@_command("lake", "output", "--coins", "--timeframe", "--start", "--end", "--plain")
 def _export_candles(spark: SparkSession, args: Arguments) -> None:
     """Export each coin's candles and their indicators as JSON records."""
-    exports.export_candles(read_lake(spark, args.lake), args.output, args.coins, args.timeframe, args.start, args.end)
+    ticks = read_lake(spark, args.lake)
+    exports.export_candles(ticks, args.output, args.coins, args.timeframe, args.start, args.end, args.compress)
 
 
-@_command("lake", "output", "--coins", "--start", "--end")
+@_command("lake", "output", "--coins", "--start", "--end", "--plain")
 def _export_market_data(spark: SparkSession, args: Arguments) -> None:
     """Export each coin's history and indicators as JSON records."""
-    exports.export_market_data(read_lake(spark, args.lake), args.output, args.coins, args.start, args.end)
+    exports.export_market_data(read_lake(spark, args.lake), args.output, args.coins, args.start, args.end, args.compress)
 
 
 @_command("tables", "lake", "output")

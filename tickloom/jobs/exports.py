@@ -1,6 +1,7 @@
 """JSON exports for the services that show market data, portfolios and forum posts.
 
-Each writes to a new folder and returns the records as stored.
+Each writes to a new folder and returns the records as stored. Market data and candles grow with the history and take
+many times its space as text, so their files are compressed with gzip unless ``compress`` is false.
 """
 
 from collections.abc import Sequence
@@ -24,13 +25,14 @@ def export_market_data(
     coins: Sequence[str] | None = None,
     start: date | None = None,
     end: date | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """One record per usable tick of ``coins`` (default: all), with its position, metrics and indicators.
 
     The days from ``start`` to ``end`` select records, and change none of their values.
     """
     history = with_date(technical_indicators(usable_ticks(select_coins(ticks, coins))))
-    return export_records(select_dates(history, start, end), output)
+    return export_records(select_dates(history, start, end), output, compress)
 
 
 def export_candles(
@@ -40,10 +42,12 @@ def export_candles(
     timeframe: str | None = None,
     start: date | None = None,
     end: date | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """One record per candle of ``coins`` and ``timeframe`` (default: all) that overlaps the days, with indicators."""
     timeframes = list(TIMEFRAMES) if timeframe is None else [timeframe]
-    return export_records(candle_indicators(usable_ticks(select_coins(ticks, coins)), timeframes, start, end), output)
+    candles = candle_indicators(usable_ticks(select_coins(ticks, coins)), timeframes, start, end)
+    return export_records(candles, output, compress)
 
 
 def export_portfolios(trades: DataFrame, accounts: DataFrame, ticks: DataFrame, output: str) -> DataFrame:

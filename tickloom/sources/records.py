@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators.messages import JSON_WRITE_OPTIONS
 
+# The fastest level already removes the repeated field names. One task reads a gzip file whole, so files are kept short.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "250000"}
 
-def export_records(rows: DataFrame, path: str) -> DataFrame:
-    """Write one JSON object per row, null fields included, to the new folder ``path``; return them as stored."""
-    rows.write.options(**JSON_WRITE_OPTIONS).json(path)
+
+def export_records(rows: DataFrame, path: str, compress: bool = False) -> DataFrame:
+    """Write one JSON object per row, null fields included, to the new folder ``path``; return them as stored.
+
+    With ``compress``, the files are ``.json.gz``.
+    """
+    rows.write.options(**JSON_WRITE_OPTIONS, **(_GZIP_OPTIONS if compress else {})).json(path)
     return rows.sparkSession.read.schema(rows.schema).option("mode", "FAILFAST").json(path)
