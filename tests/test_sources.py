@@ -18,8 +18,9 @@ from tickloom.schemas import LAKE_COLUMNS, TICK_FIELDS
 from tickloom.session import override_settings
 from tickloom.sources import history, topics
 from tickloom.sources.files import StoragePath
-from tickloom.sources.lake import read_lake, write_lake
+from tickloom.sources.lake import arrange_for_lake, open_lake, read_lake, write_lake
 from tickloom.sources.records import export_records
+from tickloom.sources.small_files import SMALL_FILE_BYTES
 from tickloom.sources.stored import StoredTable, UnfinishedChangeError
 
 FILES = {
@@ -147,6 +148,46 @@ def test_the_lake_notices_a_damaged_value_without_checksum_files(spark, tmp_path
     file.write_bytes(file.read_bytes().replace(struct.pack("<d", 2.5), struct.pack("<d", 3.5)))
     with pytest.raises(Exception, match="CRC checksum verification failed"):
         read_lake(spark, str(tmp_path)).collect()
+    _, read_days = open_lake(spark, str(tmp_path))
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        read_days(F.lit(True)).collect()
+
+
+@pytest.mark.parametrize("encoding", ["INT96", "TIMESTAMP_MICROS"])
+def test_whole_days_hold_the_same_rows_from_small_and_large_files(spark, tmp_path, encoding):
+    rows = [tick(1.0, coin=coin) for coin in ("007", "7", "a/b=c %41", "__x", "x" * 300, None)]
+    rows += [tick(2.0, None), tick(3.0, START.replace(year=1400)), tick(4.0, at(days=1)), tick(5.0, coin="busy")]
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("coin").isin("busy", "7"), 120_000).otherwise(1)))
+    price = F.when(F.col("coin") == "busy", F.sqrt("copy")).otherwise(F.col("price"))
+    with override_settings(spark, {"spark.sql.parquet.outputTimestampType": encoding}):
+        write_lake(clean_ticks(ticks(spark, rows).withColumn("copy", copies).withColumn("price", price)), str(tmp_path))
+    assert sum(file.stat().st_size > SMALL_FILE_BYTES for file in tmp_path.glob("*/*/*")) == 1
+    for file in tmp_path.glob("date=2024-03-10/*/*"):
+        file.write_bytes(b"corrupted for the test")
+    lake, read_days = open_lake(spark, str(tmp_path))
+    days = ~F.col("date").eqNullSafe(date(2024, 3, 10))
+    assert read_days(days).dtypes == lake.dtypes
+    assert read_days(days).count() == 240_007 and read_days(days).exceptAll(lake.where(days)).isEmpty()
+
+
+@pytest.mark.parametrize("folders", [["date"], ["date", "coin"]])
+def test_whole_days_can_be_read_from_a_lake_that_lacks_columns(spark, tmp_path, folders):
+    rows = clean_ticks(ticks(spark, [tick(1.0, coin="007"), tick(2.0, at(days=1), coin="007")]))
+    rows.drop("vol_24h").write.partitionBy(*folders).parquet(str(tmp_path / "lake"))
+    lake, read_days = open_lake(spark, str(tmp_path / "lake"))
+    assert sorted(read_days(F.lit(True)).collect()) == sorted(lake.collect())
+
+
+def test_folders_with_plain_names_are_made_ahead_of_the_writer(spark, tmp_path):
+    def folders(lake):
+        return {str(folder.relative_to(lake)): folder.stat().st_mode for folder in lake.rglob("*/")}
+
+    rows = clean_ticks(ticks(spark, [tick(1.0, coin=coin) for coin in ("007", "__x", "a/b=c", "../..", "a:b", None)]))
+    assert len(arrange_for_lake(rows, folders_at=str(tmp_path / "a head")).collect()) == 6
+    write_lake(rows, str(tmp_path / "written"))
+    made = folders(tmp_path / "a head")
+    assert sorted(made) == ["date=2024-03-09", "date=2024-03-09/coin=007", "date=2024-03-09/coin=__odd__"]
+    assert made.items() <= folders(tmp_path / "written").items()
 
 
 @pytest.mark.parametrize("name", ["", "missing"])
