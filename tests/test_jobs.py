@@ -23,6 +23,7 @@ from tickloom.operators.rollups import agg_1h, agg_24h
 from tickloom.session import override_settings
 from tickloom.sources.files import StoragePath
 from tickloom.sources.lake import count_lake, read_lake, write_lake
+from tickloom.sources.small_files import decode_parquet
 from tickloom.sources.stored import StoredTable
 from tickloom.sources.tables import SCHEMAS
 from tickloom.sources.topics import FolderTopic
@@ -110,6 +111,20 @@ def test_the_correlation_reads_each_older_tick_once(spark, tmp_path, any_chunks)
     assert reads.value == len(rows)
 
 
+def test_the_reports_fetch_the_small_files_of_recent_and_older_days_whole(spark, tmp_path, monkeypatch):
+    def counting(files, schema):
+        fetched.append(files.count())
+        return decode_parquet(files, schema)
+
+    fetched = []
+    rows = [tick(float(2 + day % 3), at(days=-day), sentiment=day % 2 / 2) for day in range(7)]
+    append(spark, tmp_path / "lake", rows)
+    monkeypatch.setattr("tickloom.sources.lake.decode_parquet", counting)
+    results = report.run_market_report(spark, str(tmp_path / "lake"), str(tmp_path / "out"), START)
+    assert_same_table(results["sentiment_price_corr"], market.sentiment_price_corr(ticks(spark, rows)))
+    assert fetched == [3, 4]
+
+
 def test_the_backfill_publishes_files_of_any_name(spark, tmp_path):
     (tmp_path / "_a.csv").write_text("price\n1")
     (tmp_path / ".b.json").write_text('{"price": 2}')

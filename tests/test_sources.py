@@ -178,6 +178,21 @@ def test_whole_days_can_be_read_from_a_lake_that_lacks_columns(spark, tmp_path,
     assert sorted(read_days(F.lit(True)).collect()) == sorted(lake.collect())
 
 
+def test_an_opened_lake_names_and_chooses_its_files_without_discovering_partitions(spark, tmp_path, capsys):
+    coins = ["007", "a+b", "a+b c", "a/b=c %41", "%2B", "?#*[{:", "\u00e9\u00a0\U0001f600\n", "__x", None]
+    rows, path = [tick(1.0, coin=coin) for coin in coins] + [tick(2.0, None)], str(tmp_path / "a lake")
+    write_lake(clean_ticks(ticks(spark, rows)), path)
+    lake, read_days = open_lake(spark, path)
+    expected = sorted(read_lake(spark, path).collect())
+    assert sorted(lake.collect()) == sorted(read_days(F.lit(True)).collect()) == expected
+    for file in tmp_path.glob("*/*/coin=007/*"):
+        file.write_bytes(b"corrupted for the test")
+    chosen = select_coins(lake, ["a+b c", "__x"])
+    assert column(chosen, "coin") == ["a+b c", "__x"]
+    chosen.explain()
+    assert capsys.readouterr().out.count("PartitionFilters: []") == 2
+
+
 def test_folders_with_plain_names_are_made_ahead_of_the_writer(spark, tmp_path):
     def folders(lake):
         return {str(folder.relative_to(lake)): folder.stat().st_mode for folder in lake.rglob("*/")}
