@@ -6,12 +6,13 @@ import struct
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, column
-from tests.rows import START, at, records, table, tick, ticks
+from tests.rows import INF, NAN, START, at, prices, records, table, tick, ticks
 from tickloom.operators.cleaning import clean_ticks, select_coins, select_dates
 from tickloom.operators.messages import parse_ticks
 from tickloom.schemas import LAKE_COLUMNS, TICK_FIELDS
@@ -131,6 +132,39 @@ def test_the_lake_returns_every_coin_exactly(spark, tmp_path, coins):
     assert select_coins(read_lake(spark, str(tmp_path)), coins[:1]).count() == 2
 
 
+@pytest.fixture
+def untuned(spark):
+    """A session that does not say how times are stored."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.parquet.outputTimestampType")
+    return session
+
+
+def test_the_lake_stores_plain_numbers_and_times(untuned, tmp_path):
+    write_lake(clean_ticks(ticks(untuned, prices(range(1, 101)))), str(tmp_path))
+    (file,) = tmp_path.glob("date=*/coin=*/*")
+    (group,) = pq.read_metadata(file).to_dict()["row_groups"]
+    columns = {chunk["path_in_schema"]: chunk for chunk in group["columns"]}
+    assert columns["timestamp"]["physical_type"] == "INT64"
+    assert not any(chunk["has_dictionary_page"] for chunk in columns.values())
+    assert untuned.conf.get("parquet.enable.dictionary", None) is None
+
+
+def test_odd_and_repeated_ticks_can_be_appended_to_a_lake_in_the_legacy_encoding(untuned, tmp_path):
+    odd = [tick(1.0, None), tick(2.0, coin=None), tick(3.0, coin=""), tick(4.0, START.replace(year=1400))]
+    odd += [tick(5e-324, at(microseconds=1), sentiment=NAN, vol_24h=INF, market_cap=None, seq=7)] * 2
+    rows = clean_ticks(ticks(untuned, odd)).select(*LAKE_COLUMNS)
+    legacy = {"spark.sql.parquet.outputTimestampType": "INT96", "parquet.enable.dictionary": "true"}
+    with override_settings(untuned, legacy):
+        write_lake(rows, str(tmp_path))
+    for appended in (rows, rows.limit(0)):
+        write_lake(appended, str(tmp_path))
+    stored = [field for file in tmp_path.glob("date=*/coin=*/*") for field in pq.read_metadata(file).schema]
+    assert {field.physical_type for field in stored if field.name == "timestamp"} == {"INT96", "INT64"}
+    lake = read_lake(untuned, str(tmp_path))
+    assert lake.count() == 12 and lake.exceptAll(rows.union(rows)).isEmpty()
+
+
 def test_a_slice_opens_only_its_own_folders(spark, tmp_path):
     rows = [tick(1.0, at(days=day), coin) for day in range(4) for coin in ("alpha", "beta")]
     write_lake(clean_ticks(ticks(spark, rows)), str(tmp_path))
