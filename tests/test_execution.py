@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, run_duckdb
-from tests.rows import prices, random_walk, ticks
+from tests.rows import NAN, prices, random_walk, tick, ticks
 from tests.stated_results import STATED_RESULTS
 from tickloom import workspace
+from tickloom.jobs.exports import export_market_data
+from tickloom.operators.cleaning import usable_ticks, with_date
 from tickloom.operators.indicators import technical_indicators
 from tickloom.plans import accounts, feeds, indicators, ingest, market
 from tickloom.session import override_settings
@@ -67,6 +69,36 @@ def test_cut_indicators_read_the_whole_table_twice_and_the_hot_coin_once_more(sp
     assert {coin: count.value for coin, count in reads.items()} == {"hot": 3 * 500, "calm": 2 * 30}
 
 
+def test_the_export_reads_each_tick_once_and_keeps_no_copy(spark, any_chunks, tmp_path):
+    ticks(spark, random_walk(500, "hot") + prices(range(1, 31), "calm")).write.parquet(f"{tmp_path}/t")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_counted(_):
+        reads.add(1)
+        return True
+
+    rows = spark.read.parquet(f"{tmp_path}/t").where(is_counted("seq"))
+    assert export_market_data(rows, f"{tmp_path}/out").count() == 530
+    assert reads.value == 530
+    assert not usable_ticks(rows).storageLevel.useDisk
+
+
+def test_the_export_treats_odd_and_repeated_ticks_as_the_indicators_do(spark, any_chunks, tmp_path):
+    odd = [tick(None), tick(NAN), tick(1.0, None), tick(1.0, coin=None), tick(1.0, coin=""), tick(1.0, coin="short")]
+    rows = ticks(spark, random_walk(300) + odd + [tick(2.0, seq=999, sentiment=None)] * 2)
+    exported = export_market_data(rows, f"{tmp_path}/all")
+    assert exported.count() == 303
+    assert_same_table(exported, with_date(technical_indicators(usable_ticks(rows))))
+    assert export_market_data(rows, f"{tmp_path}/none", coins=["unknown"]).isEmpty()
+
+
+def test_of_cached_chunks_only_the_last_rows_are_shuffled_as_context(spark, tiny_chunks, capsys):
+    with workspace.cached(ticks(spark, random_walk(500))) as rows:
+        technical_indicators(rows).explain()
+    assert re.search(r"Exchange[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", capsys.readouterr().out)
+
+
 def test_the_latest_price_needs_no_sort(plan_of):
     assert "Sort" not in plan_of(market.latest_price)
 

@@ -7,6 +7,7 @@ many times its space as text, so exports of all coins are compressed with gzip u
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tickloom.operators.candle_series import candle_indicators
@@ -17,6 +18,7 @@ from tickloom.operators.portfolio import portfolios
 from tickloom.operators.rollups import TIMEFRAMES
 from tickloom.operators.sentiment import Scorer, score_sentiment
 from tickloom.sources.records import export_records
+from tickloom.workspace import cached
 
 
 def export_market_data(
@@ -31,8 +33,10 @@ def export_market_data(
 
     The days from ``start`` to ``end`` select records, and change none of their values.
     """
-    history = with_date(technical_indicators(usable_ticks(select_coins(ticks, coins))))
-    return export_records(select_dates(history, start, end), output, compress and coins is None)
+    # The indicators pass over the ticks several times. A copy on the executors' disks lets the source be read once.
+    with cached(usable_ticks(select_coins(ticks, coins)), StorageLevel.DISK_ONLY) as usable:
+        history = with_date(technical_indicators(usable))
+        return export_records(select_dates(history, start, end), output, compress and coins is None)
 
 
 def export_candles(
