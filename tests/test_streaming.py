@@ -16,6 +16,7 @@ from tickloom.jobs.rollups import rollup_table
 from tickloom.operators import indicators, ledger, rollups, signals
 from tickloom.operators.cleaning import clean_ticks
 from tickloom.operators.messages import parse_ticks
+from tickloom.operators.quotes import SOURCES
 from tickloom.session import override_settings
 from tickloom.sources.lake import read_lake, write_lake
 from tickloom.sources.parquet import stream_parquet
@@ -188,6 +189,37 @@ def test_poll_prices_are_matched_and_revised_across_batches(spark, job):
     assert after(9, "aggregator", {}) == []
 
 
+def take_answers(spark, job, *answers):
+    """Run the consensus stream over one delivery of responses, which are made up for the tests."""
+    fields = ("response_id", "source", "coin", "polled_at", "body")
+    delivery = table(spark, "price_responses", [dict(zip(fields, answer)) for answer in answers])
+    delivery.write.mode("append").parquet(job.inbox)
+    responses = stream_parquet(spark, job.inbox, delivery.schema)
+    streams = [responses.where(F.col("source") == source) for source in SOURCES]
+    lookups = table(spark, "coins", []), table(spark, "markets", [{"pair": "ALPHA/USDT"}])
+    query = aggregates.start_consensus_prices(*streams, *lookups, job.output, job.progress, None)
+    query.awaitTermination()
+    return query
+
+
+def test_a_revised_poll_is_written_to_the_state_once(spark, job):
+    take_answers(spark, job, (1, "exchange", "alpha", START, '{"last": 4}'))
+    query = take_answers(spark, job, (2, "exchange", "alpha", START, '{"last": 6}'))
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+    assert column(aggregates.read_consensus_prices(spark, job.output), "price", "price") == [6]
+
+
+def test_poll_prices_bear_null_keys_repeated_responses_and_empty_deliveries(spark, job):
+    repeated = [(1, "exchange", "alpha", START, '{"last": 4}')] * 2
+    unkeyed = [(2, "exchange", "alpha", None, '{"last": 5}'), (3, "exchange", None, START, '{"last": 6}')]
+    unreadable = [(4, "aggregator", "alpha", START, None), (5, "aggregator", "beta", START, "")]
+    take_answers(spark, job)
+    assert aggregates.read_consensus_prices(spark, job.output).isEmpty()
+    take_answers(spark, job, *repeated, *unkeyed, *unreadable)
+    take_answers(spark, job, *repeated, (6, "exchange", "alpha", None, '{"last": 7}'), (7, None, "alpha", START, "{}"))
+    assert column(aggregates.read_consensus_prices(spark, job.output), "price", "price") == [4, 7]
+
+
 def test_a_post_counts_once_in_its_own_hour(spark, job):
     def start(stream, *locations, every):
         return aggregates.start_hourly_sentiment(stream, table(spark, "lexicon", LEXICON), *locations, every)

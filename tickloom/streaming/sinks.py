stream_consensus_price: compute each batch's state once

Symptom: Every batch that revised the stored prices read and wrote the state store twice.
Evidence: The upsert uses its cached batch twice, and the second use missed the cache, because the batch carried the stream's order and partitioning. The event log shows the stateful stage run again in full.
Fix: start_batches hides order and partitioning before the batch is cut from the stream, not afterwards, so both uses hit the cache. This holds for every stream that stores batches. The layout of state and progress is unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 571 -> 333 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 103 MB; at 6 GB of input CPU 842 -> 589 s, shuffle 0.37 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.28 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 136 -> 109 MB; with hot keys, at 1 GB of input CPU 570 -> 385 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 135 -> 103 MB.

@@ -57,14 +57,12 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Let ``handle(batch, number)`` store each batch at ``output``. A replayed batch has the same rows and number."""
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        # Spark 4.1 fails to cache a batch that is sorted by a column it no longer has; the fence hides the order.
-        handle(batch.select(fence("*")), number)
-
+    # A batch inherits the stream's order and partitioning. Spark 4.1 then fails to cache it, or misses the cache and
+    # computes it again where a plan uses it twice. The fence hides both.
+    plain = rows.select(fence("*"))
     _require_own_output(rows.sparkSession, output, progress)
     with _stream_settings(rows.sparkSession):
-        return stream_writer(rows, progress, every).outputMode(mode).foreachBatch(on_batch).start()
+        return stream_writer(plain, progress, every).outputMode(mode).foreachBatch(handle).start()
 
 
 def state_partitions(spark: SparkSession) -> int:
