@@ -209,6 +209,12 @@ def test_a_revised_poll_is_written_to_the_state_once(spark, job):
     assert column(aggregates.read_consensus_prices(spark, job.output), "price", "price") == [6]
 
 
+def test_each_hour_of_poll_prices_gets_one_file_from_the_first_batch_on(spark, job):
+    take_answers(spark, job, *[(n, "exchange", "alpha", at(minutes=n), '{"last": 4}') for n in range(120)])
+    stored = aggregates.read_consensus_prices(spark, job.output)
+    assert stored.count() == 120 and len(stored.inputFiles()) == 2
+
+
 def test_poll_prices_bear_null_keys_repeated_responses_and_empty_deliveries(spark, job):
     repeated = [(1, "exchange", "alpha", START, '{"last": 4}')] * 2
     unkeyed = [(2, "exchange", "alpha", None, '{"last": 5}'), (3, "exchange", None, START, '{"last": 6}')]

stream_consensus_price: group the first batch's files by hour

Symptom: The first batch left a file per state partition in every hour's folder, and every later reader had to open them all.
Evidence: Spark drops the rebalance hint when adaptive execution is off, as it is in a stateful stream's batches. With 112,000 responses, reading 47 hours of prices back took 75 tasks.
Fix: Store each batch of poll prices with adaptive execution on, so that the first batch is grouped by hour like the later ones. Spark still splits an hour that is too large for one task.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 571 -> 333 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 135 -> 103 MB; at 6 GB of input CPU 842 -> 589 s, shuffle 0.37 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.28 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 136 -> 109 MB; with hot keys, at 1 GB of input CPU 570 -> 385 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 135 -> 103 MB.

@@ -18,6 +18,7 @@ from tickloom.operators.quotes import POLL, flatten_quotes, poll_prices
 from tickloom.operators.rollups import agg_1h, pooled_mean
 from tickloom.operators.sentiment import distinct_posts, score_sentiment
 from tickloom.schemas import PRICE_POINT, TICK_ORDER
+from tickloom.session import override_settings
 from tickloom.sources.stored import StoredTable
 from tickloom.streaming.sinks import DEFAULT_INTERVAL, start_batches
 from tickloom.workspace import cached
@@ -27,6 +28,10 @@ ACCOUNTS_PER_BUCKET = 100_000
 
 _PRICES = ("aggregator_price", "exchange_price", "price")
 
+# Spark turns adaptive execution off in a stateful stream's batches, and then does not group a write's rows by folder:
+# every partition of the state would leave a file in every folder.
+_BATCH_WRITE_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 
 def start_rollups(
     messages: DataFrame, warehouse: str, progress: str, every: timedelta | None = DEFAULT_INTERVAL
@@ -82,7 +87,8 @@ def start_consensus_prices(
     table = StoredTable(aggregator.sparkSession, prices, ["hour"])
 
     def revise(changed_polls: DataFrame, _: int) -> None:
-        table.upsert(changed_polls.withColumn("hour", hour_number("polled_at")), POLL)
+        with override_settings(changed_polls.sparkSession, _BATCH_WRITE_SETTINGS):
+            table.upsert(changed_polls.withColumn("hour", hour_number("polled_at")), POLL)
 
     polls = poll_prices(flatten_quotes(aggregator.unionByName(exchange)), coins, markets)
     return start_batches(polls.select(*POLL, *_PRICES), revise, prices, progress, every, mode="update")
