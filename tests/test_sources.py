@@ -140,21 +140,21 @@ def untuned(spark):
     return session
 
 
-def test_the_lake_stores_plain_numbers_and_times(untuned, tmp_path):
+def test_the_lake_builds_dictionaries_only_for_values_that_repeat(untuned, tmp_path):
     write_lake(clean_ticks(ticks(untuned, prices(range(1, 101)))), str(tmp_path))
     (file,) = tmp_path.glob("date=*/coin=*/*")
     (group,) = pq.read_metadata(file).to_dict()["row_groups"]
     columns = {chunk["path_in_schema"]: chunk for chunk in group["columns"]}
     assert columns["timestamp"]["physical_type"] == "INT64"
-    assert not any(chunk["has_dictionary_page"] for chunk in columns.values())
-    assert untuned.conf.get("parquet.enable.dictionary", None) is None
+    assert [columns[name]["has_dictionary_page"] for name in ("seq", "timestamp", "sentiment")] == [False, False, True]
+    assert untuned.conf.get("parquet.page.size", None) is None
 
 
 def test_odd_and_repeated_ticks_can_be_appended_to_a_lake_in_the_legacy_encoding(untuned, tmp_path):
     odd = [tick(1.0, None), tick(2.0, coin=None), tick(3.0, coin=""), tick(4.0, START.replace(year=1400))]
     odd += [tick(5e-324, at(microseconds=1), sentiment=NAN, vol_24h=INF, market_cap=None, seq=7)] * 2
     rows = clean_ticks(ticks(untuned, odd)).select(*LAKE_COLUMNS)
-    legacy = {"spark.sql.parquet.outputTimestampType": "INT96", "parquet.enable.dictionary": "true"}
+    legacy = {"spark.sql.parquet.outputTimestampType": "INT96", "parquet.enable.dictionary#timestamp": "true"}
     with override_settings(untuned, legacy):
         write_lake(rows, str(tmp_path))
     for appended in (rows, rows.limit(0)):
